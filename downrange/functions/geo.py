@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from downrange.functions.numbers import is_finite
+
 # The radius behind every distance that the library reports.
 EARTH_RADIUS_KM = 6373.0
 
@@ -17,7 +19,7 @@ def is_valid_point(lat: Column, lon: Column) -> Column:
 def haversine_distance(
     lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM
 ) -> Column:
-    """Give the great-circle distance in km: 0 for equal points, null if a coordinate is null."""
+    """Give the great-circle distance in km: 0 for equal points, null if a coordinate is missing."""
 
     def haversine(degrees: Column) -> Column:
         return F.pow(F.sin(F.radians(degrees) / 2), 2)
@@ -26,8 +28,7 @@ def haversine_distance(
     half_chord = F.sqrt(haversine(lat2 - lat1) + narrowing * haversine(lon2 - lon1))
     # For opposite points floating-point error can pass 1, where asin is NaN.
     angle = 2 * F.asin(F.least(half_chord, F.lit(1.0)))
-    known = F.nanvl(lat1 + lon1 + lat2 + lon2, F.lit(None)).isNotNull()
-    return F.when(known, radius_km * angle)
+    return F.when(is_finite(lat1 + lon1 + lat2 + lon2), radius_km * angle)
 
 
 def cartesian_km(lat: Column, lon: Column) -> list[Column]:

@@ -17,8 +17,10 @@ from downrange.arrays import to_matrix
 NO_FOLD = -1
 HOLD_OUT_NOTHING = -2
 
+# A task holds at most about this many rows, and no fewer than are worth starting it for.
+TASK_ROWS = 500_000
 _MIN_TASK_ROWS = 2_000
-_MAX_TASK_ROWS = 1_000_000
+
 _SUMS_PER_TASK = 64
 
 
@@ -36,7 +38,7 @@ class TrainingSet:
     Use it in a ``with`` block, which releases the cache. Spark recomputes lost blocks.
     """
 
-    def __init__(self, examples: DataFrame):
+    def __init__(self, examples: DataFrame, task_rows: int = TASK_ROWS):
         self.spark = examples.sparkSession
         self.examples = examples
         self.n_rows, self.width = examples.agg(F.count("*"), F.max(F.size("features"))).first()
@@ -45,7 +47,7 @@ class TrainingSet:
         cores = self.spark.sparkContext.defaultParallelism
         self.n_tasks = max(
             min(cores, math.ceil(self.n_rows / _MIN_TASK_ROWS)),
-            math.ceil(self.n_rows / _MAX_TASK_ROWS),
+            math.ceil(self.n_rows / task_rows),
         )
         fold = F.col("fold") if "fold" in examples.columns else F.lit(NO_FOLD)
         rows = examples.repartition(self.n_tasks, "row_id").sortWithinPartitions("row_id")

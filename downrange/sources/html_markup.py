@@ -31,6 +31,10 @@ _CELL_TAGS = {"td", "th"}
 _ROW_TAGS = {"tr", *_CELL_TAGS}
 _TABLE_TAGS = {"table", "thead", "tbody", "tfoot", *_ROW_TAGS}
 
+# As in browsers, elements below this depth become siblings. No text is lost, and no end tag has to
+# search an endless chain of open elements.
+_MAX_DEPTH = 512
+
 
 class Element:
     """An element of a page. Its children are elements and runs of text."""
@@ -146,7 +150,7 @@ def _start(path: list[Element], rows: list[list[Element]], element: Element) ->
         elif in_row:
             rows[-1].append(element)
     path[-1].children.append(element)
-    if element.tag not in _VOID_TAGS:
+    if element.tag not in _VOID_TAGS and (len(path) < _MAX_DEPTH or element.tag in _ROW_TAGS):
         path.append(element)
 
 

@@ -68,7 +68,7 @@ def decode_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """
     parsed = parse_responses(responses.where(F.col("endpoint") == endpoint))
     good = F.col("verdict") == OK
-    items = parsed.select(
+    items = parsed.where(~good | (F.array_size("items") > 0)).select(
         "response_id",
         "url",
         "fetched_at",

@@ -1,0 +1,74 @@
+"""The session and the input folders that the tests share."""
+
+import os
+from contextlib import contextmanager
+
+import pytest
+
+from downrange.runtime import build_session
+from tests.support import handmade
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(scratch / "checkpoints"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+        # Far from UTC, so that a result which depends on the session's time zone shows.
+        "spark.sql.session.timeZone": "America/Anchorage",
+    }
+    session = build_session("downrange tests", **settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def handmade_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("handmade")
+    for name, rows in handmade.tables().items():
+        handmade.write_table(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sample", "handmade"])
+def data_dir(request) -> str:
+    """Runs a test on the sample tables, and again on a few rows that are odd on purpose."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def setting(spark):
+    """Gives a context manager that changes one session setting."""
+
+    @contextmanager
+    def changed(name: str, value: str):
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
+
+    return changed
+
+
+@pytest.fixture
+def no_broadcast(setting):
+    """Makes joins behave as they do when both sides are large."""
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
