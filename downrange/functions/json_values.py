@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
+from downrange.functions.text import map_literal
+
 # How the type names of schema_of_variant begin, and the JSON type each stands for.
 _JSON_TYPES = {
     "VOID": "null",
@@ -33,7 +35,7 @@ def parse_whole_json(text: Column) -> Column:
 def json_type(value: Column) -> Column:
     """Name a variant's JSON type: null, boolean, number, string, array or object."""
     type_name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    return F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))[type_name]
+    return map_literal(_JSON_TYPES)[type_name]
 
 
 def json_string(record: Column, key: str) -> Column:

@@ -1,5 +1,7 @@
 """Expressions over text and column names."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,13 @@ def squeeze(text: Column) -> Column:
 def empty_to_null(text: Column) -> Column:
     """Give null for empty text."""
     return F.nullif(text, F.lit(""))
+
+
+def first_match(text: Column, pattern: str) -> Column:
+    """Give the first group of the pattern's first match, or null without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
+def map_literal(entries: Mapping[str, object]) -> Column:
+    """Give a constant map, in which text can be looked up."""
+    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))

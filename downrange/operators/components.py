@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downrange.operators.joins import lookup_join
-from downrange.runtime import checkpoint
+from downrange.runtime import checkpoint, checkpoint_as_table
 
 # A graph with at most this many edges is finished in a single task.
 TASK_EDGES = 500_000
@@ -24,19 +24,20 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     A component is named after one of its nodes. Edges from a node to itself are ignored.
     """
     steps = []
-    edges = _simplify(edges)
+    edges = checkpoint(_simplify(edges))
     while edges.count() > task_edges:
-        steps.append(checkpoint(_merge_targets(edges, seed=len(steps))))
-        edges = _simplify(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1]))
-    labels = checkpoint(_label_in_one_task(edges))
+        step = checkpoint_as_table(_merge_targets(edges, seed=len(steps)))
+        edges = checkpoint_as_table(_simplify(_relabel(_relabel(edges, "a", step), "b", step)))
+        steps.append(step)
+    labels = checkpoint_as_table(_label_in_one_task(edges))
     for step in reversed(steps):
-        labels = checkpoint(_relabel(step, "component", labels))
+        labels = checkpoint_as_table(_relabel(step, "component", labels))
     return labels
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

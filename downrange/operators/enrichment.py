@@ -19,12 +19,23 @@ from downrange.operators.shaping import (
     unwrap_first,
     utc_date,
 )
-from downrange.sources.tables import load_table
+from downrange.sources.tables import load_tables
 
 # The last day that the launch table covers, and the early small rocket that it leaves out.
 CUTOFF = dt.date(2020, 11, 13)
 EXCLUDED_ROCKET = "Orvane 1"
 
+# The columns of a launch record that the launch table is built from.
+SOURCE_COLUMNS = (
+    "launch_id",
+    "flight_number",
+    "date_utc",
+    "rocket",
+    "launchpad",
+    "payloads",
+    "cores",
+)
+
 # The columns of the launch table, in order.
 LAUNCH_COLUMNS = (
     "flight_number",
@@ -75,7 +86,7 @@ class Lookups:
     @classmethod
     def load(cls, spark: SparkSession, input_dir: str) -> Lookups:
         """Read the tables from a folder and check their schemas."""
-        return cls(*(load_table(spark, input_dir, name) for name in cls.table_names()))
+        return cls(*load_tables(spark, input_dir, *cls.table_names()))
 
 
 def distinct_launches(launches: DataFrame, *columns: Column | str) -> DataFrame:
@@ -86,6 +97,22 @@ def distinct_launches(launches: DataFrame, *columns: Column | str) -> DataFrame:
     return launches.select("launch_id", *columns).distinct()
 
 
+def used_ids(launches: DataFrame, key: str) -> DataFrame:
+    """Give ``launch_id``, ``flight_number``, ``place`` and ``key`` for each use of an id.
+
+    ``key`` is 'rocket', 'launchpad', 'payload_id' or 'core_id'. Copies and null ids stay, and
+    nothing is shuffled, so this is also a cheap frame in which to look for heavy keys.
+    """
+    ids = {
+        "rocket": F.array("rocket"),
+        "launchpad": F.array("launchpad"),
+        "payload_id": F.col("payloads"),
+        "core_id": F.col("cores.core"),
+    }
+    uses = F.posexplode_outer(ids[key]).alias("place", key)
+    return launches.select("launch_id", "flight_number", uses)
+
+
 def describe_core_flight(df: DataFrame, struct: str) -> DataFrame:
     """Replace one element of a launch's ``cores`` with its fields and the landing ``outcome``."""
     outcome = outcome_label(F.col(f"{struct}.landing_success"), F.col(f"{struct}.landing_type"))
@@ -94,10 +121,10 @@ def describe_core_flight(df: DataFrame, struct: str) -> DataFrame:
 
 
 def single_flights(launches: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Keep, once each and flattened, the launches of one core and one payload up to ``cutoff``."""
+    """Keep and flatten the launches of one core and one payload up to ``cutoff``. Copies stay."""
     arrays = ["cores", "payloads"]
     return (
-        launches.select("launch_id", "flight_number", "date_utc", "rocket", "launchpad", *arrays)
+        launches.select(*SOURCE_COLUMNS)
         .transform(filter_array_size, arrays)
         .transform(unwrap_first, arrays)
         .transform(utc_date, "date_utc", "date")
@@ -105,7 +132,6 @@ def single_flights(launches: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
         .transform(describe_core_flight, "cores")
         .withColumnRenamed("payloads", "payload_id")
         .drop("date_utc")
-        .transform(_once_per_launch)
     )
 
 
@@ -134,24 +160,29 @@ def lookup_core(df: DataFrame, cores: DataFrame, **options) -> DataFrame:
 
 
 def enrich_flights(
-    flights: DataFrame, lookups: Lookups, excluded_rocket: str = EXCLUDED_ROCKET
+    flights: DataFrame, lookups: Lookups, excluded_rocket: str = EXCLUDED_ROCKET, **options
 ) -> DataFrame:
     """Turn ``single_flights`` into ``launch_id`` and the launch table's columns.
 
     Flight numbers are still the original ones, and masses are not filled yet. The rocket is
     resolved first, so that excluded launches never reach the joins with the large tables.
     """
-    kept = lookup_rocket(flights, lookups.rockets).transform(
-        exclude_value, "booster_version", excluded_rocket
-    )
     return (
-        kept.transform(lookup_payload, lookups.payloads)
-        .transform(lookup_core, lookups.cores, fact_keys=kept)
-        .transform(lookup_site, lookups.launchpads, fact_keys=kept)
+        flights.transform(lookup_rocket, lookups.rockets, **options)
+        .transform(exclude_value, "booster_version", excluded_rocket)
+        .transform(lookup_payload, lookups.payloads, **options)
+        .transform(lookup_core, lookups.cores, **options)
+        .transform(lookup_site, lookups.launchpads, **options)
         .select("launch_id", *LAUNCH_COLUMNS)
     )
 
 
-def _once_per_launch(flights: DataFrame) -> DataFrame:
-    # A stream keeps less state by id alone; a batch hashes whole rows faster than it sorts by id.
-    return flights.dropDuplicates(["launch_id"]) if flights.isStreaming else flights.distinct()
+def enrich_launches(
+    launches: DataFrame,
+    lookups: Lookups,
+    cutoff: dt.date = CUTOFF,
+    excluded_rocket: str = EXCLUDED_ROCKET,
+) -> DataFrame:
+    """Filter nested launch records, remove their copies and enrich the rest."""
+    with_copies = single_flights(launches, cutoff)
+    return enrich_flights(with_copies.distinct(), lookups, excluded_rocket, fact_keys=with_copies)

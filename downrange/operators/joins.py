@@ -107,13 +107,14 @@ def _salt(
         return hashed.join(F.broadcast(heavy), "_key_hash", "left").drop("_key_hash")
 
     splits = F.coalesce("_splits", F.lit(1))
-    # The salt comes from the row's content, so a retried task sends each row to the same place.
+    # A retried task must send each row to the same place, so the salt is no random number. It
+    # hashes the row with its partition, which sets even exact copies apart.
     hashable = [
         column(name)
         for name, kind in scattered.dtypes
         if "map<" not in kind and "variant" not in kind
     ]
-    one_split = F.pmod(F.xxhash64(*hashable), splits).cast("int")
+    one_split = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), splits).cast("int")
     every_split = F.explode(F.sequence(F.lit(0), splits - 1))
     return (
         with_splits(scattered).withColumn(salt, one_split).drop("_splits"),

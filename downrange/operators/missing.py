@@ -16,10 +16,15 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return (nan_to_null(column(name)) if floating else column(name)).isNull()
 
 
+def count_missing(df: DataFrame, name: str) -> Column:
+    """Aggregate a column of ``df`` to its number of missing values."""
+    return F.count_if(is_missing(df, name))
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Give ``column_name``, ``n_rows`` and ``n_missing`` for every column, in one pass."""
     per_column = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(is_missing(df, name)).alias("n"))
+        F.struct(F.lit(name).alias("column_name"), count_missing(df, name).alias("n"))
         for name in df.columns
     ]
     counts = df.agg(F.count("*").alias("n_rows"), F.array(per_column).alias("columns"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField, StructType
 
 from downrange.arrays import to_matrix
 from downrange.operators.regions import TIE_DECIMALS, Points, Regions, nearest_in_block
-from downrange.runtime import checkpoint, local_frame, run_together
+from downrange.runtime import checkpoint, local_frame, run_together, with_fields
 
 # Cells hold up to about this many candidates, and more only once the sample is at its limit.
 CELL_ROWS = 4096
@@ -34,8 +34,8 @@ CELL_ROWS = 4096
 _SAMPLE_VALUES = 1 << 24
 _BLOCK_VALUES = 1 << 23
 
-_QUERIES_PER_BLOCK = 50_000
 _SAMPLED_PER_CELL = 64
+_MIN_QUERIES_PER_BLOCK = 16_384
 
 
 def nearest_neighbors(
@@ -61,7 +61,7 @@ def nearest_neighbors(
         p: 1 for Manhattan distance, 2 for Euclidean.
         max_distance: candidates farther away do not qualify.
         same: integer columns in which a candidate must equal the query. Needs ``max_distance``.
-        different: a numeric column, such as the fold, in which it must differ from the query.
+        different: a numeric column of few values, such as the fold, in which it must differ.
         slack: above 1, the search is approximate. It skips cells that could only bring the k-th
             neighbour nearer by less than this factor.
         block_rows: the most rows of either side in one task; by default set from memory use.
@@ -71,43 +71,48 @@ def nearest_neighbors(
     if same:
         queries, candidates = (_set_apart(df, same, max_distance) for df in (queries, candidates))
     spark = queries.sparkSession
-    neighbor = StructField("neighbor", candidates.drop("point").schema.toNullable())
-    matched = _extend(StructType([*queries.drop("point").schema, neighbor]), "distance double")
+    asked, offered = (df.drop("point").schema.toNullable() for df in (queries, candidates))
+    matched = with_fields(StructType([*asked, StructField("neighbor", offered)]), "distance double")
 
     n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("point"))).first()
     if not n_candidates:
-        return spark.createDataFrame([], _extend(matched, "rank int"))
+        return spark.createDataFrame([], with_fields(matched, "rank int"))
     cells = _cut_cells(candidates, n_candidates, width, cell_rows)
-    (placed, cell_sizes), located = run_together(
+    unbounded = queries.withColumn("_reach", F.lit(float(max_distance)))
+    placed, at_home = run_together(
         spark,
         [
-            partial(_place_candidates, candidates, cells, k, different),
-            lambda: checkpoint(_locate(queries, cells)),
+            lambda: _place_candidates(candidates, cells, k, different),
+            lambda: _InCells.counted(checkpoint(_locate(unbounded, cells))),
         ],
     )
-    search = _BlockSearch(cells, matched.names[:-2], neighbor.dataType.names, k, p, different, slack)
-    meet = partial(
-        _meet_in_blocks,
-        placed=placed,
-        shards={
-            cell: math.ceil(size / (block_rows or _BLOCK_VALUES // width))
-            for cell, size in cell_sizes.items()
-        },
-        queries_per_block=block_rows or _QUERIES_PER_BLOCK,
-    )
 
-    at_home = located.withColumn("_reach", F.lit(float(max_distance)))
-    matches_and_visits = _extend(matched, "point array<double>, _cell bigint, _reach double")
-    first = checkpoint(meet(at_home, search.at_home, matches_and_visits))
+    search = _BlockSearch(cells, asked.names, offered.names, k, p, different, slack)
+    block_rows = block_rows or _BLOCK_VALUES // width
+    matches_or_visits = with_fields(matched, "point array<double>, _cell bigint, _reach double")
+    first = checkpoint(_meet(at_home, placed, search.at_home, matches_or_visits, block_rows))
     is_visit = F.col("_cell").isNotNull()
-    second = meet(first.where(is_visit).drop("neighbor", "distance"), search.away, matched)
+    matches = first.where(~is_visit).select(matched.names)
+    visits = _InCells.counted(first.where(is_visit).drop("neighbor", "distance"))
+    if visits.sizes:
+        matches = matches.union(_meet(visits, placed, search.away, matched, block_rows))
 
-    matches = first.where(~is_visit).select(matched.names).union(second)
     comparable = F.rint(F.col("distance") * 10.0**TIE_DECIMALS)
-    nearest_first = Window.partitionBy("id").orderBy(comparable, "neighbor.id")
+    nearest_first = Window.partitionBy(F.xxhash64("id"), "id").orderBy(comparable, "neighbor.id")
     return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
+class _InCells(NamedTuple):
+    """Rows with a ``_cell``, and their number per occupied cell."""
+
+    rows: DataFrame
+    sizes: dict[int, int]
+
+    @classmethod
+    def counted(cls, rows: DataFrame) -> _InCells:
+        return cls(rows, dict(rows.groupBy("_cell").count().collect()))
+
+
 @dataclass(frozen=True)
 class _BlockSearch:
     """What a task does with one block of queries and candidates."""
@@ -122,26 +127,29 @@ class _BlockSearch:
 
     def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Give the matches in the queries' own cell, and a row for each other cell to visit."""
-        matches, reach, is_complete = self._match(queries, candidates)
-        worthwhile = np.where(is_complete, reach / self.slack, reach)
+        matches, reach, has_all = self._match(queries, candidates)
+        worthwhile = np.where(has_all, reach / self.slack, reach)
         in_reach = self.cells.leaves_within(to_matrix(queries["point"]), worthwhile, self.p)
         rows, cells = map(np.concatenate, zip(*in_reach))
-        elsewhere = cells != queries["_cell"][0].as_py()
+        # Every shard of a cell sees the same queries, so only the first one sends them on.
+        home, shard = (queries[name][0].as_py() for name in ("_cell", "_shard"))
+        onward = (cells != home) & (shard == 0)
         visits = (
             queries.select([*self.query_columns, "point"])
-            .take(rows[elsewhere])
-            .append_column("_cell", pa.array(cells[elsewhere]))
-            .append_column("_reach", pa.array(reach[rows[elsewhere]]))
+            .take(rows[onward])
+            .append_column("_cell", pa.array(cells[onward]))
+            .append_column("_reach", pa.array(reach[rows[onward]]))
         )
-        if queries["_shard"][0].as_py() > 0:
-            visits = visits.slice(0, 0)
         return pa.concat_tables([matches, visits], promote_options="default")
 
     def away(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Give the matches of visiting queries."""
         return self._match(queries, candidates)[0]
 
-    def _match(self, queries: pa.Table, candidates: pa.Table):
+    def _match(
+        self, queries: pa.Table, candidates: pa.Table
+    ) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """Give the matches, and per query its new reach and whether it has all k of them."""
         candidates = candidates.sort_by("id")
         reach = queries["_reach"].to_numpy().copy()
         rows = found = rank = np.empty(0, dtype=np.int64)
@@ -176,7 +184,7 @@ def _set_apart(df: DataFrame, same: Sequence[str], max_distance: float) -> DataF
 
 
 def _cut_cells(candidates: DataFrame, n_rows: int, width: int, cell_rows: int) -> Regions:
-    wanted = _SAMPLED_PER_CELL * max(n_rows / cell_rows, 1)
+    wanted = _SAMPLED_PER_CELL * max(n_rows / cell_rows, 0.5)
     fraction = min(wanted, _SAMPLE_VALUES / width, n_rows) / n_rows
     sample = to_matrix(candidates.select("point").sample(fraction, seed=0).toArrow()["point"])
     return Regions(np.unique(sample, axis=0), min(_SAMPLED_PER_CELL, cell_rows))
@@ -187,64 +195,71 @@ def _locate(df: DataFrame, cells: Regions) -> DataFrame:
         for batch in batches:
             yield batch.append_column("_cell", pa.array(cells.locate(to_matrix(batch["point"]))))
 
-    return df.mapInArrow(locate, _extend(df.schema, "_cell bigint"))
+    return df.mapInArrow(locate, with_fields(df.schema, "_cell bigint"))
 
 
 def _place_candidates(
     candidates: DataFrame, cells: Regions, k: int, different: str | None
-) -> tuple[DataFrame, dict[int, int]]:
-    """Put the candidates into cells, count them per cell and fit the cells' boxes to them."""
+) -> _InCells:
+    """Put the candidates into ``cells``, and refit the cells' boxes to all of them."""
     group = [different] if different else []
     # Beyond the k lowest ids, a copy of a point loses every tie. Spark applies this limit on the
-    # map side too, so even a much-repeated point is never gathered in one task.
-    copy_no = F.row_number().over(Window.partitionBy("point", *group).orderBy("id"))
-    needed = candidates.withColumn("_copy", copy_no).where(F.col("_copy") <= k).drop("_copy")
-    placed = checkpoint(_locate(needed, cells))
+    # map side too, so even a much-repeated point is never gathered in one task. Here and in the
+    # final merge, the leading hash only makes the sort cheap.
+    copies = Window.partitionBy(F.xxhash64("point", *group), "point", *group).orderBy("id")
+    numbered = candidates.withColumn("_copy", F.row_number().over(copies))
+    placed = checkpoint(_locate(numbered.where(F.col("_copy") <= k).drop("_copy"), cells))
 
     axes = [F.col("point")[axis] for axis in range(cells.low.shape[1])]
-    parts = placed.groupBy("_cell", *group).agg(
+    measured = placed.groupBy("_cell", *group).agg(
         F.count("*").alias("n"),
         F.array([F.min(axis) for axis in axes]).alias("low"),
         F.array([F.max(axis) for axis in axes]).alias("high"),
     )
-    parts = parts.toArrow().sort_by("_cell")
+    parts = measured.toArrow().sort_by("_cell")
     leaves, starts = np.unique(parts["_cell"], return_index=True)
     sizes = np.add.reduceat(parts["n"].to_numpy(), starts)
-    barred = np.maximum.reduceat(parts["n"].to_numpy(), starts) if different else 0
+    largest_group = np.maximum.reduceat(parts["n"].to_numpy(), starts) if different else 0
     low = np.minimum.reduceat(to_matrix(parts["low"]), starts)
     high = np.maximum.reduceat(to_matrix(parts["high"]), starts)
-    cells.refit(leaves, low, high, enough=sizes - barred >= k)
-    return placed, dict(zip(leaves.tolist(), sizes.tolist()))
+    cells.refit(leaves, low, high, enough=sizes - largest_group >= k)
+    return _InCells(placed, dict(zip(leaves.tolist(), sizes.tolist())))
 
 
-def _meet_in_blocks(
-    queries: DataFrame,
+def _meet(
+    queries: _InCells,
+    candidates: _InCells,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
-    placed: DataFrame,
-    shards: dict[int, int],
-    queries_per_block: int,
+    block_rows: int,
 ) -> DataFrame:
     """Run ``search`` on each cell as a grid: shards of its candidates by chunks of its queries."""
-    layout = [
-        (cell, shards.get(cell, 1), math.ceil(n_queries / queries_per_block))
-        for cell, n_queries in queries.groupBy("_cell").count().collect()
-    ]
+    layout = []
+    for cell, n_queries in queries.sizes.items():
+        n_candidates = candidates.sizes.get(cell, 1)
+        # A chunk is no smaller than the shard that is copied for it.
+        chunk_rows = min(max(n_candidates, _MIN_QUERIES_PER_BLOCK), block_rows)
+        n_shards, n_chunks = math.ceil(n_candidates / block_rows), math.ceil(n_queries / chunk_rows)
+        layout.append((cell, n_shards, n_chunks))
     # One row per cell, and the sample's limit bounds the number of cells.
-    grid = local_frame(queries.sparkSession, layout, "_cell bigint, _shards int, _chunks int")
-    asking = queries.join(F.broadcast(grid), "_cell").select(
-        *queries.columns, _each_of("_shards").alias("_shard"), _one_of("_chunks").alias("_chunk")
-    )
-    offered = placed.join(F.broadcast(grid), "_cell").select(
-        *placed.columns, _one_of("_shards").alias("_shard"), _each_of("_chunks").alias("_chunk")
-    )
-    nothing = to_arrow_schema(schema).empty_table()
+    grid = local_frame(queries.rows.sparkSession, layout, "_cell bigint, _shards int, _chunks int")
+
+    def in_blocks(rows: DataFrame, shard: Column, chunk: Column):
+        assigned = rows.join(F.broadcast(grid), "_cell").select(
+            *rows.columns, shard.alias("_shard"), chunk.alias("_chunk")
+        )
+        return assigned.groupBy("_cell", "_shard", "_chunk")
+
+    arrow_schema = to_arrow_schema(schema)
 
     def search_block(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        return search(some_queries, some_candidates) if len(some_queries) else nothing
+        if not len(some_queries):
+            return arrow_schema.empty_table()
+        return search(some_queries, some_candidates).cast(arrow_schema)
 
-    block = ["_cell", "_shard", "_chunk"]
-    return asking.groupBy(block).cogroup(offered.groupBy(block)).applyInArrow(search_block, schema)
+    asking = in_blocks(queries.rows, _each_of("_shards"), _one_of("_chunks"))
+    offered = in_blocks(candidates.rows, _one_of("_shards"), _each_of("_chunks"))
+    return asking.cogroup(offered).applyInArrow(search_block, schema)
 
 
 def _one_of(count: str) -> Column:
@@ -253,7 +268,3 @@ def _one_of(count: str) -> Column:
 
 def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
-def _extend(schema: StructType, columns: str) -> StructType:
-    return StructType(schema.fields + StructType.fromDDL(columns).fields)

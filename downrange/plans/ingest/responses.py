@@ -59,7 +59,8 @@ def lookup_tables_upsert(
 ) -> DataFrame:
     """Refresh the ``cores`` and ``payloads`` tables from the newest response about each entity.
 
-    Returns both merged tables in one frame, with the ``action`` taken on each row.
+    The first run starts from the input's tables. Returns both merged tables in one frame, with the
+    ``action`` taken on each row.
     """
     folder = output_folder(spark, output_dir)
     responses = load_table(spark, input_dir, "api_responses")
@@ -67,10 +68,11 @@ def lookup_tables_upsert(
     def refresh(entity: str) -> DataFrame:
         records = _decode(responses, entity, f"{folder}/{entity}_quarantine")
         updates = _newest(records).drop("fetched_at")
-        stored = load_table(spark, input_dir, entity).select(updates.columns)
-        merged = checkpoint(upsert(stored, updates, "id"))
+        target = StoredTable(spark, f"{folder}/{entity}")
+        stored = target.read() if target.exists() else load_table(spark, input_dir, entity)
+        merged = checkpoint(upsert(stored.select(updates.columns), updates, "id"))
         require_unique(merged, "id", entity)
-        StoredTable(spark, f"{folder}/{entity}").replace(merged.drop("action"))
+        target.replace(merged.drop("action"))
         return merged.select(F.lit(entity).alias("entity"), "*")
 
     cores, payloads = run_together(spark, [partial(refresh, name) for name in ("cores", "payloads")])

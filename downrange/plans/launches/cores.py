@@ -10,10 +10,11 @@ from downrange.operators.enrichment import (
     distinct_launches,
     lookup_core,
     lookup_rocket,
+    used_ids,
 )
 from downrange.operators.grouping import row_count
 from downrange.operators.ordering import look_back
-from downrange.sources.tables import load_table
+from downrange.sources.tables import load_table, load_tables
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
 _SKETCH_LOG2_REGISTERS = 14
@@ -35,8 +36,9 @@ def core_flights(launches: DataFrame, *columns: str) -> DataFrame:
 
 def launch_core_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every core flight its core's details, its landing outcome and its training class."""
-    flights = core_flights(load_table(spark, input_dir, "launches"))
-    return lookup_core(flights, load_table(spark, input_dir, "cores")).select(
+    launches, cores = load_tables(spark, input_dir, "launches", "cores")
+    flights = lookup_core(core_flights(launches), cores, fact_keys=used_ids(launches, "core_id"))
+    return flights.select(
         "launch_id",
         "core_idx",
         "core_id",
@@ -55,8 +57,8 @@ def launch_core_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def landing_outcomes_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each landing outcome's count and share per rocket and year."""
-    flights = core_flights(load_table(spark, input_dir, "launches"), "rocket", "year")
-    named = lookup_rocket(flights, load_table(spark, input_dir, "rockets"))
+    launches, rockets = load_tables(spark, input_dir, "launches", "rockets")
+    named = lookup_rocket(core_flights(launches, "rocket", "year"), rockets, fact_keys=launches)
     counts = row_count(named, ["booster_version", "year", "outcome"], "n_flights")
     all_outcomes = F.sum("n_flights").over(Window.partitionBy("booster_version", "year"))
     return counts.withColumn("share", F.col("n_flights") / all_outcomes)
@@ -64,8 +66,9 @@ def landing_outcomes_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def core_reuse_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number each core's dated flights, with the turnaround in days and its earlier landings."""
+    launches, cores = load_tables(spark, input_dir, "launches", "cores")
     flights = (
-        core_flights(load_table(spark, input_dir, "launches"), "launched_at")
+        core_flights(launches, "launched_at")
         .dropna(subset=["core_id", "launched_at"])
         .select("launch_id", "core_idx", "core_id", "launched_at", "flights", "landed")
     )
@@ -77,7 +80,7 @@ def core_reuse_history(spark: SparkSession, input_dir: str) -> DataFrame:
         totals={"earlier_flights": F.lit(1), "earlier_landings": class_label(F.col("landed"))},
         previous={"previous_day": day},
     )
-    return lookup_core(history, load_table(spark, input_dir, "cores"), fact_keys=flights).select(
+    return lookup_core(history, cores, fact_keys=used_ids(launches, "core_id")).select(
         "launch_id",
         "core_idx",
         "core_id",

@@ -10,9 +10,10 @@ from downrange.operators.enrichment import (
     lookup_payload,
     lookup_rocket,
     single_flights,
+    used_ids,
 )
 from downrange.operators.shaping import exclude_value
-from downrange.sources.tables import load_table
+from downrange.sources.tables import load_tables
 
 MASS_PERCENTS = (5, 25, 50, 75, 95)
 
@@ -28,20 +29,17 @@ def flown_payloads(launches: DataFrame, payloads: DataFrame) -> DataFrame:
     flown = distinct_launches(launches, "payloads").select(
         "launch_id", F.posexplode_outer("payloads").alias("payload_idx", "payload_id")
     )
-    return lookup_payload(flown, payloads)
+    return lookup_payload(flown, payloads, fact_keys=used_ids(launches, "payload_id"))
 
 
 def launch_payload_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total the payloads of each launch, shared rides included, and list their orbits."""
-    return (
-        _load_flown_payloads(spark, input_dir)
-        .groupBy("launch_id")
-        .agg(
-            F.count("payload_idx").cast("int").alias("n_payloads"),
-            F.count("payload_mass").cast("int").alias("n_weighed"),
-            F.sum("payload_mass").alias("total_mass_kg"),
-            F.sort_array(F.collect_set("orbit")).alias("orbits"),
-        )
+    flown = flown_payloads(*load_tables(spark, input_dir, "launches", "payloads"))
+    return flown.groupBy("launch_id").agg(
+        F.count("payload_idx").cast("int").alias("n_payloads"),
+        F.count("payload_mass").cast("int").alias("n_weighed"),
+        F.sum("payload_mass").alias("total_mass_kg"),
+        F.sort_array(F.collect_set("orbit")).alias("orbits"),
     )
 
 
@@ -49,12 +47,13 @@ def landing_rate_by_orbit_and_mass(
     spark: SparkSession, input_dir: str, band_kg: int = 2000
 ) -> DataFrame:
     """Give the landing rate of the launch table's launches per orbit and band of measured mass."""
+    launches, rockets, payloads = load_tables(spark, input_dir, "launches", "rockets", "payloads")
+    with_copies = single_flights(launches).select("launch_id", "rocket", "payload_id", "landed")
     flights = (
-        single_flights(load_table(spark, input_dir, "launches"))
-        .transform(lookup_rocket, load_table(spark, input_dir, "rockets"))
+        with_copies.distinct()
+        .transform(lookup_rocket, rockets, fact_keys=with_copies)
         .transform(exclude_value, "booster_version", EXCLUDED_ROCKET)
-        .select("launch_id", "payload_id", "landed")
-        .transform(lookup_payload, load_table(spark, input_dir, "payloads"))
+        .transform(lookup_payload, payloads, fact_keys=with_copies)
     )
     band = F.try_multiply(F.floor(finite_or_null(F.col("payload_mass")) / band_kg), F.lit(band_kg))
     counts = flights.groupBy("orbit", band.alias("mass_band_kg")).agg(
@@ -65,7 +64,8 @@ def landing_rate_by_orbit_and_mass(
 
 def approx_mass_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate five quantiles of the flown payload masses per orbit, from mergeable summaries."""
-    weighed = _load_flown_payloads(spark, input_dir).where(is_finite(F.col("payload_mass")))
+    flown = flown_payloads(*load_tables(spark, input_dir, "launches", "payloads"))
+    weighed = flown.where(is_finite(F.col("payload_mass")))
     shares = [percent / 100 for percent in MASS_PERCENTS]
     per_orbit = weighed.groupBy("orbit").agg(
         F.count("*").alias("n_masses"),
@@ -74,8 +74,3 @@ def approx_mass_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     by_percent = F.map_from_arrays(F.lit(list(MASS_PERCENTS)), "masses")
     quantiles = per_orbit.select("*", F.explode(by_percent).alias("percent", "mass_kg"))
     return quantiles.select("orbit", "percent", "n_masses", "mass_kg")
-
-
-def _load_flown_payloads(spark: SparkSession, input_dir: str) -> DataFrame:
-    launches, payloads = (load_table(spark, input_dir, name) for name in ("launches", "payloads"))
-    return flown_payloads(launches, payloads)

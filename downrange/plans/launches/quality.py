@@ -3,22 +3,29 @@
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.operators.enrichment import (
     CUTOFF,
     EXCLUDED_ROCKET,
     Lookups,
-    distinct_launches,
-    enrich_flights,
+    enrich_launches,
     lookup_rocket,
-    single_flights,
+    used_ids,
 )
 from downrange.operators.grouping import row_count
+from downrange.operators.joins import balanced_join
 from downrange.operators.missing import null_counts
 from downrange.operators.shaping import utc_date
-from downrange.sources.tables import load_table
+from downrange.sources.tables import load_table, load_tables
+
+_KEY_OF_ENTITY = {
+    "rockets": "rocket",
+    "launchpads": "launchpad",
+    "payloads": "payload_id",
+    "cores": "core_id",
+}
 
 
 def launch_filter_funnel(
@@ -64,8 +71,9 @@ def launch_filter_funnel(
 
 def launch_null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the missing values in each launch table column, before and after masses are filled."""
-    flights = single_flights(load_table(spark, input_dir, "launches"))
-    counts = null_counts(enrich_flights(flights, Lookups.load(spark, input_dir)).drop("launch_id"))
+    launches = load_table(spark, input_dir, "launches")
+    unfilled = enrich_launches(launches, Lookups.load(spark, input_dir))
+    counts = null_counts(unfilled.drop("launch_id"))
     missing = F.col("n_missing")
     # One known mass is enough for a mean, and the mean closes every gap.
     gets_filled = (F.col("column_name") == "payload_mass") & (missing < F.col("n_rows"))
@@ -79,33 +87,23 @@ def launch_null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unresolved_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the ids that launches use but the lookup tables lack, so that each is fetched once."""
-    ids_by_entity = {
-        "rockets": F.array("rocket"),
-        "launchpads": F.array("launchpad"),
-        "payloads": F.col("payloads"),
-        "cores": F.col("cores.core"),
-    }
-    used = F.array([_tagged(entity, ids) for entity, ids in ids_by_entity.items()])
-    launches = distinct_launches(
-        load_table(spark, input_dir, "launches"), "flight_number", used.alias("used")
-    )
-    uses = (
-        launches.select("launch_id", "flight_number", F.inline("used"))
-        .select("launch_id", "flight_number", "entity", F.explode("ids").alias("id"))
-        .where(F.col("id").isNotNull())
-    )
-    # Counting first leaves one row per id, so a much-used id cannot skew the join.
-    per_id = uses.groupBy("entity", "id").agg(
-        F.count("*").alias("n_references"),
-        F.count_distinct("launch_id").alias("n_launches"),
-        F.min("flight_number").alias("first_flight_number"),
+    launches, *lookups = load_tables(spark, input_dir, "launches", *_KEY_OF_ENTITY)
+    unknown = [_unknown_uses(launches, *lookup) for lookup in zip(_KEY_OF_ENTITY, lookups)]
+    # Few ids are unknown, so copies of a launch are cheaper to remove now than before the joins.
+    return (
+        reduce(DataFrame.unionByName, unknown)
+        .distinct()
+        .groupBy("entity", "id")
+        .agg(
+            F.count("*").alias("n_references"),
+            F.count_distinct("launch_id").alias("n_launches"),
+            F.min("flight_number").alias("first_flight_number"),
+        )
     )
-    known = [
-        load_table(spark, input_dir, entity).select(F.lit(entity).alias("entity"), "id")
-        for entity in ids_by_entity
-    ]
-    return per_id.join(reduce(DataFrame.union, known), ["entity", "id"], "left_anti")
 
 
-def _tagged(entity: str, ids: Column) -> Column:
-    return F.struct(F.lit(entity).alias("entity"), ids.alias("ids"))
+def _unknown_uses(launches: DataFrame, entity: str, known: DataFrame) -> DataFrame:
+    key = _KEY_OF_ENTITY[entity]
+    uses = used_ids(launches, key).withColumnRenamed(key, "id").dropna(subset="id")
+    unknown = balanced_join(uses, known.select("id"), "id", "left_anti")
+    return unknown.withColumn("entity", F.lit(entity))

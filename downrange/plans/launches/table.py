@@ -6,7 +6,7 @@ any rocket but the excluded one. Launches are numbered 1..n, and unknown masses
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.operators.enrichment import (
@@ -14,11 +14,10 @@ from downrange.operators.enrichment import (
     EXCLUDED_ROCKET,
     LAUNCH_COLUMNS,
     Lookups,
-    enrich_flights,
-    single_flights,
+    enrich_launches,
 )
 from downrange.operators.grouping import newest_per_key
-from downrange.operators.missing import impute_mean, null_counts
+from downrange.operators.missing import count_missing, impute_mean
 from downrange.operators.ordering import renumber
 from downrange.operators.shaping import select_columns
 from downrange.runtime import checkpoint, output_folder
@@ -43,8 +42,7 @@ def clean_launches(
     Besides the table's own columns, ``launch_id``, ``source_flight_number`` and ``mass_filled``
     record where each row came from, which is what a later refresh needs.
     """
-    enriched = enrich_flights(single_flights(launches, cutoff), lookups, excluded_rocket)
-    return _number_and_fill(enriched)
+    return _number_and_fill(enrich_launches(launches, lookups, cutoff, excluded_rocket))
 
 
 def merge_arrivals(
@@ -56,11 +54,11 @@ def merge_arrivals(
 ) -> DataFrame:
     """Add newly arrived launch records to a result of ``clean_launches``.
 
-    Only launches that the table lacks are looked up. Numbers and filled masses are then derived
-    afresh, so the result equals a full rebuild.
+    Only the arrivals are looked up, and those that the table already has are ignored. Numbers and
+    filled masses are then derived afresh, so the result equals a full rebuild.
     """
-    unseen = single_flights(arrivals, cutoff).join(table, "launch_id", "left_anti")
-    added = enrich_flights(unseen, lookups, excluded_rocket)
+    enriched = enrich_launches(arrivals, lookups, cutoff, excluded_rocket)
+    added = enriched.join(table, "launch_id", "left_anti")
     return _number_and_fill(_before_numbering_and_filling(table).unionByName(added))
 
 
@@ -142,21 +140,19 @@ def _number_and_fill(enriched: DataFrame) -> DataFrame:
 
 
 def _before_numbering_and_filling(table: DataFrame) -> DataFrame:
-    return table.withColumns(
-        {
-            "flight_number": F.col("source_flight_number"),
-            "payload_mass": _measured_mass(),
-        }
-    ).drop("source_flight_number", "mass_filled")
-
-
-def _measured_mass():
-    return F.when(~F.col("mass_filled"), F.col("payload_mass"))
+    as_sent = {
+        "flight_number": F.col("source_flight_number"),
+        "payload_mass": F.when(~F.col("mass_filled"), F.col("payload_mass")),
+    }
+    return table.withColumns(as_sent).drop("source_flight_number", "mass_filled")
 
 
 def _export(table: DataFrame, folder: str) -> DataFrame:
-    unfilled = select_columns(table.withColumn("payload_mass", _measured_mass()), LAUNCH_COLUMNS)
-    missing = dict(null_counts(unfilled).select("column_name", "n_missing").collect())
-    write_report(table.sparkSession, f"{folder}/missing_values", missing)
-    write_csv(table, f"{folder}/launch_table_csv", CSV_HEADERS)
+    """Write the CSV files, counting the gaps in the same pass."""
+    counts = {name: count_missing(table, name) for name in LAUNCH_COLUMNS}
+    counts["payload_mass"] = F.count_if("mass_filled")
+    gaps = Observation()
+    observed = table.observe(gaps, *(count.alias(name) for name, count in counts.items()))
+    write_csv(observed, f"{folder}/launch_table_csv", CSV_HEADERS)
+    write_report(table.sparkSession, f"{folder}/missing_values", gaps.get)
     return select_columns(table, LAUNCH_COLUMNS)

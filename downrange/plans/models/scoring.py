@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from downrange.functions.outcomes import class_label
 from downrange.ml.features import Scaler, assemble_features, has_all_features, is_usable
 from downrange.ml.margin import logistic_regression
-from downrange.ml.metrics import confusion_matrix
+from downrange.ml.metrics import confusion_matrix, threshold_curve
 from downrange.ml.saving import Classifier
 from downrange.operators.enrichment import LAUNCH_COLUMNS, Lookups
 from downrange.plans.launches.table import clean_launches
@@ -43,6 +43,12 @@ def landing_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return confusion_matrix(logistic_regression(data.train).transform(data.test))
 
 
+def landing_threshold_curve(spark: SparkSession, input_dir: str, n_steps: int = 20) -> DataFrame:
+    """Show how a stricter threshold trades false positives for missed landings on the test rows."""
+    data = prepare(load_examples(spark, input_dir))
+    return threshold_curve(logistic_regression(data.train).transform(data.test), n_steps)
+
+
 def score_pending_launches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

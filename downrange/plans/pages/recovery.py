@@ -1,190 +1,59 @@
-"""A tolerant reading of the launch tables, for pages on which the strict scraper goes wrong.
+"""Recover launch records from damaged tables, and measure how far they can be trusted."""
 
-The strict scraper trusts a table's exact class, a bare flight number and each cell's position and
-markup. This job reads what a person would see, and finds cells by what they hold:
-
-* A table counts if it has the launch tables' class words in any order, or a header that names
-  most of their columns. Tables of planned launches never count.
-* A header that names all nine columns, in any order and in other words, says where they are.
-* A row with too few or too many cells is realigned: the gap, or the surplus, is placed so that the
-  most cells look like the column they end up in.
-* Footnotes, links and stray markup are ignored, and dates, masses and outcomes become typed values.
-"""
-
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions.dates import at_utc_time, parse_written_date
-from downrange.functions.text import empty_to_null, squeeze
-from downrange.operators.scraping import (
-    DATA_CELLS,
-    LAUNCH_TABLE_CLASS,
-    ROW_KEY,
-    heading_number,
-    html_tables,
-    table_rows,
-)
-from downrange.runtime import computed_once
+from downrange.functions.text import squeeze
+from downrange.operators.enrichment import Lookups, enrich_launches
+from downrange.operators.joins import balanced_join
+from downrange.operators.table_repair import recover_launches
+from downrange.runtime import checkpoint
 from downrange.sources.tables import load_table
 
-
-class _Signs(NamedTuple):
-    """Patterns that tell a column by its header and by its values."""
-
-    header: str
-    value: str
-
-
-_NUMBER = r"\d[\d,]*(?:\.\d+)?"
-
-# The nine data columns in their usual order.
-_COLUMNS = {
-    "date": _Signs(r"date|time", r"^(?:\d{1,2} )?[A-Z][a-z]+ \d{4}\b(?:,|\s|$)"),
-    "booster": _Signs(r"version|^booster$", r"^[A-Za-z]{1,2}\d"),
-    "launch_site": _Signs(r"site|\bpad\b", r"(?i)\b(?:pad|field|range|base|complex|site)\b"),
-    "payload": _Signs(r"^(?:payload|mission)s?$", r"\p{L}-\d"),
-    "mass": _Signs(r"mass|weight", r"(?i)\d ?(?:kg|t|lb)\b|^(?:undisclosed|classified|unknown)"),
-    "orbit": _Signs(r"orbit", r"^(?:[A-Z]{1,3}O|(?i:[a-z]eo|lunar|escape|polar))\b"),
-    "customer": _Signs(r"customer|buyer|client|operator", r"&|\b(?:Ltd|Inc|Office|Agency)\b"),
-    "launch_outcome": _Signs(r"^(?:launch )?(?:outcome|result)", r"(?i)^(?:partial )?(?:success|failure)$"),
-    "landing": _Signs(r"landing|recovery", r"(?i)^(?:(?:success|failure)\s*\(|not tried|none|no attempt)"),
-}
-
-_KG_PER_UNIT = {"kg": 1.0, "t": 1000.0, "lb": 0.45359237}
-_MASS = rf"(?i)^(~)? ?({_NUMBER})(?: ?[-–] ?({_NUMBER}))? ?({'|'.join(_KG_PER_UNIT)})\b"
+# Pages give masses to the nearest tenth of a tonne at worst.
+_MASS_TOLERANCE_KG = 50
 
 
 def damaged_table_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Recover clean, typed launch records from all pages, listing the ``repairs`` each one needed."""
+    """Recover clean, typed launch records from all pages, with the ``repairs`` each one needed.
+
+    It copes with shifted cells, changed headers and classes, footnotes and misnested markup.
+    """
     return recover_launches(load_table(spark, input_dir, "launch_pages").select("page_id", "html"))
 
 
-def recover_launches(pages: DataFrame) -> DataFrame:
-    """Give one record per numbered row of the pages' launch tables, without a shuffle.
+def recovery_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure per kind of repair and field how often recovered values match the launch records.
 
-    A mass given as a range or an estimate becomes its middle, and ``mass_is_estimate`` says so.
-    A value that the row does not hold is null; nothing is taken from other rows.
+    A repair that works agrees about as often as the rows that needed 'none'. Only flight numbers
+    that belong to exactly one launch of the launch table, and values known on both sides, count.
     """
-    rows = table_rows(_launch_tables(pages))
-    first_text = _clean(F.get("cells", 0)["plain_text"])
-    numbered = rows.withColumn("flight_no", _extract(first_text, r"^(\d+[a-z]?)$"))
-    data_cells = F.slice("cells", 2, F.size("cells"))
-    texts = F.transform(data_cells, lambda cell: _clean(cell["plain_text"]))
-    records = _realign(computed_once(numbered.dropna(subset="flight_no"), "texts", texts))
-
-    cell = {name: F.get("texts", F.col("places")[index]) for index, name in enumerate(_COLUMNS)}
-    dated = records.withColumn(
-        "launch_date", parse_written_date(_extract(cell["date"], r"^(\d{1,2} \p{L}+ \d{4})"))
-    )
-    time = _extract(cell["date"], r"\b(\d\d:\d\d(?::\d\d)?)")
-    return dated.select(
-        *ROW_KEY,
-        "flight_no",
-        "launch_date",
-        at_utc_time(F.col("launch_date"), time).alias("launched_at"),
-        _extract(cell["booster"], r"^(.*[\p{L}\d])").alias("booster_version"),
-        _extract(cell["booster"], r"\n(.+)").alias("booster_serial"),
-        _first_line(cell["launch_site"]).alias("launch_site"),
-        _one_line(cell["payload"]).alias("payload"),
-        *_mass(cell["mass"]),
-        _extract(cell["orbit"], r"^([^\s,]+)").alias("orbit"),
-        _one_line(cell["customer"]).alias("customer"),
-        F.lower(_first_line(cell["launch_outcome"])).alias("launch_outcome"),
-        F.lower(_extract(cell["landing"], r"^([^(\n]*[^(\s])")).alias("landing_outcome"),
-        F.lower(_extract(cell["landing"], r"\(([^)]+)\)")).alias("landing_place"),
-        _repairs().alias("repairs"),
+    launches = load_table(spark, input_dir, "launches")
+    fields = F.struct("date", "launch_site", "payload_mass", "orbit", "outcome")
+    stored = (
+        enrich_launches(launches, Lookups.load(spark, input_dir))
+        .groupBy("flight_number")
+        .agg(F.when(F.count("*") == 1, F.any_value(fields)).alias("stored"))
     )
-
-
-def _launch_tables(pages: DataFrame) -> DataFrame:
-    """Select the launch tables, and add ``order``: the columns' indices as the table has them."""
-    tables = html_tables(pages, ["tag", "sole_text", "plain_text"])
-    headers = F.transform(F.get("rows", 0), lambda cell: F.lower(_one_line(_clean(cell["plain_text"]))))
-    named = F.transform(F.slice(headers, 2, DATA_CELLS), _column_named)
-    tables = computed_once(tables, "named", named)
-
-    n_named = F.size(F.array_distinct(F.array_compact("named")))
-    words = F.split(squeeze(F.coalesce("css_class", F.lit(""))), " ")
-    has_class = F.size(F.array_except(F.lit(LAUNCH_TABLE_CLASS.split()), words)) == 0
-    wanted = (has_class | (2 * n_named > DATA_CELLS)) & ~F.array_contains(words, "planned")
-    order = F.when(n_named == DATA_CELLS, F.col("named")).otherwise(_usual_order())
-    return tables.where(wanted).withColumn("order", order)
-
-
-def _column_named(header: Column) -> Column:
-    matches = (F.when(header.rlike(signs.header), i) for i, signs in enumerate(_COLUMNS.values()))
-    return F.coalesce(*matches)
-
-
-def _realign(rows: DataFrame) -> DataFrame:
-    """Add ``places``: for each column, the index of its cell in ``texts``, or null."""
-    surplus = F.size("texts") - DATA_CELLS
-
-    def place(slot: Column, at: Column) -> Column:
-        """Give the cell of the table's ``slot``-th column, if cells were lost or added ``at``."""
-        return F.when(slot < at, slot).when(slot + surplus >= at, slot + surplus)
-
-    def n_fitting(at: Column) -> Column:
-        def fits(index: Column, slot: Column) -> Column:
-            return F.get(F.get("looks", place(slot, at)), index)
-
-        return F.size(F.filter("order", fits))
-
-    def looks_like(text: Column) -> Column:
-        return F.array([text.rlike(signs.value) for signs in _COLUMNS.values()])
-
-    rows = computed_once(rows, "looks", F.when(surplus != 0, F.transform("texts", looks_like)))
-    options = F.sequence(F.lit(0), F.least(F.size("texts"), F.lit(DATA_CELLS)))
-    # Among equally good options the last one wins, as rows are most often cut off at their end.
-    best = F.array_max(F.transform(options, lambda at: F.struct(n_fitting(at), at.alias("at"))))
-    rows = computed_once(rows, "at", F.when(surplus != 0, best["at"]).otherwise(DATA_CELLS))
-    slots = F.transform(_usual_order(), lambda index: F.array_position("order", index) - 1)
-    places = F.transform(slots, lambda slot: place(slot, F.col("at")).cast("int"))
-    return rows.withColumn("places", places)
-
-
-def _repairs() -> Column:
-    n_cells = F.size("texts")
-    needed = {
-        "table_class": ~F.col("css_class").eqNullSafe(LAUNCH_TABLE_CLASS),
-        "column_order": F.col("order") != _usual_order(),
-        "flight_number": heading_number(F.col("cells")).isNull(),
-        "missing_cells": n_cells < DATA_CELLS,
-        "extra_cells": n_cells > DATA_CELLS,
-        "shifted_cells": F.col("at") < F.least(n_cells, F.lit(DATA_CELLS)),
+    number = F.col("flight_no").try_cast("bigint")
+    recovered = damaged_table_recovery(spark, input_dir).withColumn("flight_number", number)
+    both = balanced_join(checkpoint(recovered), stored, "flight_number")
+
+    mass_error = F.abs(F.col("mass_kg") - F.col("stored.payload_mass"))
+    landed = F.col("stored.outcome").startswith("True")
+    agrees = {
+        "date": F.col("launch_date") == F.col("stored.date"),
+        "launch_site": F.col("launch_site").startswith(squeeze(F.col("stored.launch_site"))),
+        "mass": F.when(~F.col("mass_is_estimate"), mass_error <= _MASS_TOLERANCE_KG),
+        "orbit": F.col("orbit") == squeeze(F.col("stored.orbit")),
+        "landing": (F.col("landing_outcome") == "success") == landed,
     }
-    return F.array_compact(F.array([F.when(applies, name) for name, applies in needed.items()]))
-
-
-def _mass(text: Column) -> list[Column]:
-    about, low, high, unit = (F.regexp_extract(text, _MASS, group) for group in (1, 2, 3, 4))
-    low, high = (F.replace(number, F.lit(",")).try_cast("double") for number in (low, high))
-    factors = F.create_map(*(F.lit(item) for pair in _KG_PER_UNIT.items() for item in pair))
-    kilograms = (low + F.coalesce(high, low)) / 2 * factors[F.lower(unit)]
-    is_estimate = F.when(low.isNotNull(), (about != "") | high.isNotNull())
-    return [kilograms.alias("mass_kg"), is_estimate.alias("mass_is_estimate")]
-
-
-def _clean(text: Column) -> Column:
-    """Drop footnote marks such as '[8]', blank lines and surplus spaces."""
-    unmarked = F.regexp_replace(text, r"\[\w{1,3}\]", "")
-    single_spaced = F.regexp_replace(unmarked, r"(?U)[^\S\n]+", " ")
-    return F.btrim(F.regexp_replace(single_spaced, r" ?\n\s*", "\n"), F.lit(" \n"))
-
-
-def _extract(text: Column, pattern: str) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
-
-
-def _first_line(text: Column) -> Column:
-    return _extract(text, r"^(.*[^,\s])")
-
-
-def _one_line(text: Column) -> Column:
-    return empty_to_null(F.translate(text, "\n", " "))
-
-
-def _usual_order() -> Column:
-    return F.sequence(F.lit(0), F.lit(DATA_CELLS - 1))
+    compared = (
+        both.withColumns(agrees)
+        .withColumn("repair", F.explode_outer("repairs"))
+        .fillna({"repair": "none"})
+        .unpivot("repair", list(agrees), "field", "agrees")
+    )
+    return compared.groupBy("repair", "field").agg(
+        F.count("agrees").alias("n_compared"), F.avg(F.col("agrees").cast("int")).alias("agreement")
+    )

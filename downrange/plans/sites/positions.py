@@ -1,6 +1,6 @@
 """Reports on the launch sites themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.functions.geo import haversine_distance, is_valid_point
@@ -60,6 +60,45 @@ def site_position_drift(spark: SparkSession, input_dir: str, tolerance_km: float
     return measured.withColumn("misplaced", F.col("distance_km") > tolerance_km)
 
 
+def site_position_faults(
+    spark: SparkSession, input_dir: str, tolerance_km: float = 1.0
+) -> DataFrame:
+    """Check each site's position against the point that most of its launches give.
+
+    One bad first row misplaces a site on every map. ``fault`` is null if the position is within
+    the tolerance of that usual point. Otherwise it says what went wrong: 'no_valid_point',
+    'swapped', 'sign_flipped', 'zero', 'out_of_range' or 'elsewhere'.
+    """
+    launches = load_table(spark, input_dir, "site_launches")
+    points = valid_points(launches).groupBy("launch_site", "lat", "lon")
+    votes = points.agg(F.count("*").alias("n_usual"), F.min("row_id").alias("first_row"))
+    winner = F.max_by(F.struct("lat", "lon", "n_usual"), F.struct("n_usual", -F.col("first_row")))
+    usual = votes.groupBy("launch_site").agg(winner.alias("usual"))
+
+    def is_usual(some_lat: Column, some_lon: Column) -> Column:
+        distance = haversine_distance(some_lat, some_lon, F.col("usual.lat"), F.col("usual.lon"))
+        return is_valid_point(some_lat, some_lon) & (distance <= tolerance_km)
+
+    lat, lon = F.col("lat"), F.col("lon")
+    fault = (
+        F.when(F.col("usual").isNull(), "no_valid_point")
+        .when(is_usual(lat, lon), None)
+        .when(is_usual(lon, lat), "swapped")
+        .when(is_usual(-lat, lon) | is_usual(lat, -lon), "sign_flipped")
+        .when((lat == 0) & (lon == 0), "zero")
+        .when(~is_valid_point(lat, lon), "out_of_range")
+        .otherwise("elsewhere")
+    )
+    sites = first_per_group(launches, ["launch_site"], "row_id", ["lat", "lon"])
+    return sites.join(usual, "launch_site", "left").select(
+        *sites.columns,
+        F.col("usual.lat").alias("usual_lat"),
+        F.col("usual.lon").alias("usual_lon"),
+        F.zeroifnull("usual.n_usual").alias("n_usual"),
+        fault.alias("fault"),
+    )
+
+
 def site_complexes(spark: SparkSession, input_dir: str, radius_m: int = SITE_RADIUS_M) -> DataFrame:
     """Group sites whose map circles touch, directly or through others, into launch complexes.
 

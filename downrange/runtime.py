@@ -26,10 +26,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams remember every launch id, which belongs on disk and not in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # With less input than this per core, a file scan yields fewer tasks than there are cores.
-_SMALL_SCAN_BYTES_PER_CORE = 8 << 20
+_SMALL_SCAN_BYTES_PER_CORE = 4 << 20
 
 
 def build_session(app_name: str = "downrange", **settings: str) -> SparkSession:
@@ -66,6 +71,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_as_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the optimizer learns the result's true size.
+
+    A plain checkpoint keeps the old estimate, which in a loop of joins grows without bound.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Return the optimizer's size estimate for ``df``, without running a job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -97,6 +112,11 @@ def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
+def with_fields(schema: StructType, columns: str) -> StructType:
+    """Give ``schema`` followed by more columns, written like 'a int, b string'."""
+    return StructType(schema.fields + StructType.fromDDL(columns).fields)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows, such as parameters or model weights, into a frame of known size."""
     struct = StructType.fromDDL(schema)

@@ -14,9 +14,8 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from downrange.runtime import spread
+from downrange.runtime import spread, with_fields
 
 _RECORD_COLUMNS = "record_no bigint, header array<string>, fields array<string>"
 _RECORDS_PER_BATCH = 8192
@@ -29,8 +28,7 @@ def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
     A byte order mark and blank lines are ignored, and null or empty content has no records. With
     ``with_header_row`` the header itself appears as record 0, so header-only files stay visible.
     """
-    kept = files.drop("content").schema
-    schema = StructType(kept.fields + StructType.fromDDL(_RECORD_COLUMNS).fields)
+    schema = with_fields(files.drop("content").schema, _RECORD_COLUMNS)
     records = spread(files).mapInArrow(_split_files, schema)
     return records if with_header_row else records.where(F.col("record_no") > 0)
 

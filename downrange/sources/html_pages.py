@@ -6,9 +6,8 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
 
-from downrange.runtime import spread
+from downrange.runtime import spread, with_fields
 from downrange.sources.html_markup import COMMENT, Element, read_tables, read_title
 
 _PAGES_PER_BATCH = 64
@@ -92,8 +91,8 @@ def parse_tables(pages: DataFrame, views: Sequence[str]) -> DataFrame:
 def _replace_html(
     pages: DataFrame, name: str, sql_type: str, read: Callable[[str | None], object]
 ) -> DataFrame:
-    data_type = DataType.fromDDL(sql_type)
-    arrow_type = to_arrow_type(data_type)
+    schema = with_fields(pages.drop("html").schema, f"{name} {sql_type}")
+    arrow_type = to_arrow_type(schema[name].dataType)
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,5 +101,4 @@ def _replace_html(
                 values = pa.array([read(html) for html in some["html"].to_pylist()], arrow_type)
                 yield some.drop_columns("html").append_column(name, values)
 
-    schema = StructType([*pages.drop("html").schema, StructField(name, data_type)])
     return spread(pages).mapInArrow(read_pages, schema)

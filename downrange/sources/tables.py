@@ -1,8 +1,13 @@
 """The input tables, their declared schemas, and a loader that checks one against the other."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from downrange.runtime import run_together
+
 CORE_FLIGHT = (
     "struct<core: string, flight: int, gridfins: boolean, reused: boolean, legs: boolean,"
     " landpad: string, landing_success: boolean, landing_type: string>"
@@ -46,6 +51,12 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
+def declared_schema(name: str, columns: Sequence[str] | None = None) -> StructType:
+    """Give the declared schema of the table ``name``, or of some of its columns."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return StructType([schema[column] for column in columns or schema.names])
+
+
 def table_path(input_dir: str, name: str) -> str:
     """Give the Parquet file or folder of the table ``name``."""
     return f"{input_dir.rstrip('/')}/{name}.parquet"
@@ -56,6 +67,11 @@ def load_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return check_schema(spark.read.parquet(table_path(input_dir, name)), SCHEMAS[name], name)
 
 
+def load_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
+    """Open and check several input tables side by side."""
+    return run_together(spark, [partial(load_table, spark, input_dir, name) for name in names])
+
+
 def check_schema(df: DataFrame, schema: str, name: str) -> DataFrame:
     """Return ``df`` if it has every declared column with its type. Further columns may follow."""
     found = {field.name: field.dataType for field in df.schema}

@@ -1,47 +1,60 @@
 """Read an input table as a stream, and run a query over it until it has caught up."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.sources import filesystem
-from downrange.sources.outputs import StoredTable, current_folder
-from downrange.sources.tables import SCHEMAS, load_table, table_path
+from downrange.sources.outputs import (
+    StoredTable,
+    current_folder,
+    fingerprint,
+    is_current,
+    new_version,
+)
+from downrange.sources.tables import declared_schema, load_table, table_path
 
 # A backlog is worked off in at least this many batches, of at most about this size.
 MIN_BATCHES = 3
 MAX_BATCH_BYTES = 256 << 30
 
-_INPUT_BYTES_PER_PARTITION = 8 << 20
+_INPUT_BYTES_PER_PARTITION = 1 << 20
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class Feed:
-    """One input table as a stream of ``rows``, with its progress saved under ``folder``.
+    """Some or all ``columns`` of an input table as a stream of ``rows``.
 
     A table that is a folder is watched in place, so files may keep arriving. A table that is a
-    single file cannot grow or be read in parts, so it is replayed from a copy in several files.
+    single file can neither grow nor be read in parts, so it is replayed from a copy in several
+    files. That copy and the stream's progress are kept under ``folder``.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, table: str, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        table: str,
+        folder: str,
+        columns: Sequence[str] | None = None,
+    ):
         self._spark = spark
         self._progress = f"{folder}/progress"
         self._partitions = int(spark.conf.get(_PARTITIONS_SETTING))
-        source = table_path(input_dir, table)
-        stored = load_table(spark, input_dir, table)
+
+        source, schema = table_path(input_dir, table), declared_schema(table, columns)
+        stored = load_table(spark, input_dir, table).select(schema.names)
         n_bytes = filesystem.describe(spark, source).n_bytes
         if not filesystem.is_folder(spark, source):
+            source = _copy_in_parts(stored, f"{folder}/replay", fingerprint(spark, [source]))
             # State partitions are fixed for a stream's life; only a replay knows its final size.
-            wanted = math.ceil(n_bytes / _INPUT_BYTES_PER_PARTITION)
-            self._partitions = min(self._partitions, 2 * wanted)
-            in_parts = stored.repartition(MIN_BATCHES * wanted)
-            stored = StoredTable(spark, f"{folder}/replay").reuse_or_build(table, lambda: in_parts)
-            source = current_folder(spark, f"{folder}/replay")
+            self._partitions = min(self._partitions, 1 + n_bytes // _INPUT_BYTES_PER_PARTITION)
+
+        n_files = len(spark.read.schema(schema).parquet(source).inputFiles())
         n_batches = max(MIN_BATCHES, math.ceil(n_bytes / MAX_BATCH_BYTES))
-        files_per_batch = max(1, len(stored.inputFiles()) // n_batches)
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-        self.rows = reader.parquet(source)
+        reader = spark.readStream.option("maxFilesPerTrigger", max(1, n_files // n_batches))
+        self.rows = reader.schema(schema).parquet(source)
 
     def catch_up(
         self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
@@ -56,3 +69,15 @@ class Feed:
         finally:
             self._spark.conf.set(_PARTITIONS_SETTING, usual)
         query.awaitTermination()
+
+
+def _copy_in_parts(rows: DataFrame, root: str, source_tag: str) -> str:
+    """Give the folder of a copy in several files, which only a stream's first start writes."""
+    spark = rows.sparkSession
+    if not StoredTable(spark, root).exists():
+        rows_per_file = math.ceil(rows.count() / MIN_BATCHES)
+        with new_version(spark, root, source_tag) as folder:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    elif not is_current(spark, root, source_tag):
+        raise ValueError(f"the file that {root} replays has changed; use a new output folder")
+    return current_folder(spark, root)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.operators.enrichment import Lookups, enrich_flights, single_flights
+from downrange.operators.enrichment import SOURCE_COLUMNS, Lookups, enrich_flights, single_flights
 from downrange.operators.grouping import newest_per_key
 from downrange.operators.shaping import utc_date
 from downrange.runtime import checkpoint, output_folder
@@ -21,14 +21,14 @@ def stream_launch_enrichment(
     since both depend on launches yet to come. The stream's state is the set of ids seen.
     """
     folder = output_folder(spark, output_dir)
-    feed = Feed(spark, input_dir, "launches", folder)
+    feed = Feed(spark, input_dir, "launches", folder, SOURCE_COLUMNS)
     lookups = Lookups.load(spark, input_dir)
     sink = AppendSink(spark, f"{folder}/enriched_launches")
 
     def enrich(flights: DataFrame, batch_id: int) -> None:
         sink.write(enrich_flights(checkpoint(flights), lookups), batch_id)
 
-    feed.catch_up(single_flights(feed.rows), enrich)
+    feed.catch_up(single_flights(feed.rows).dropDuplicates(["launch_id"]), enrich)
     return sink.read()
 
 
@@ -37,7 +37,8 @@ def stream_monthly_landings(
 ) -> DataFrame:
     """Keep launches, cores and landings per launchpad and UTC month current in ``monthly_landings``."""
     folder = output_folder(spark, output_dir)
-    feed = Feed(spark, input_dir, "launches", folder)
+    columns = ["launch_id", "launchpad", "date_utc", "cores"]
+    feed = Feed(spark, input_dir, "launches", folder, columns)
     landed = F.filter("cores", lambda core: core["landing_success"])
     launches = utc_date(feed.rows, "date_utc", "date").select(
         "launch_id",

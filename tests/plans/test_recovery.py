@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from downrange.operators.scraping import ROW_KEY
-from downrange.plans.pages.recovery import damaged_table_recovery, recover_launches
+from downrange.operators.table_repair import recover_launches
 from downrange.plans.pages.records import scraped_typed_values
+from downrange.plans.pages.recovery import damaged_table_recovery, recovery_agreement
 from tests.support.compare import records
 from tests.support.handmade import CELLS, HEADER_ROW, page, row, table, utc
 
