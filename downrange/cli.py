@@ -91,5 +91,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if kind is bool:
             command.add_argument(flag, action="store_true")
         else:
-            convert = _CONVERTERS.get(kind, json.loads)
-            command.add_argument(flag, type=convert, default=parameter.default, help="[%(default)s]")
+            convert, default = _CONVERTERS.get(kind, json.loads), parameter.default
+            command.add_argument(flag, type=convert, default=default, help="default: %(default)s")

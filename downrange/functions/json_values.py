@@ -27,9 +27,13 @@ def parse_whole_json(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.try_parse_json(sealed)
-    intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-    return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    def unsealed(parsed: Column) -> Column:
+        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    # As a lambda's argument the text is parsed once, and not once for each use.
+    return F.transform(F.array(F.try_parse_json(sealed)), unsealed)[0]
 
 
 def json_type(value: Column) -> Column:

@@ -31,7 +31,7 @@ def is_usable() -> Column:
 
 
 def feature_statistics(examples: DataFrame) -> DataFrame:
-    """Describe each feature, by its ``index``, over its finite values. ``std`` is the population's."""
+    """Describe the finite values of each feature ``index``; ``std`` is the population's."""
     value = finite_or_null(F.col("value"))
     # A constant column is recognised exactly, whatever error its sums pick up.
     constant = F.min(value) == F.max(value)

@@ -32,6 +32,9 @@ LINEAR = Basis()
 # Tasks work on this many rows at a time, which keeps their intermediate arrays in cache.
 _ROWS_PER_STEP = 1024
 
+# The log loss's second derivative at zero, and about the hinge's averaged over rows.
+_TYPICAL_CURVATURE = 0.25
+
 # The hinge's corner is smoothed over a width that shrinks until it no longer matters.
 _FIRST_WIDTH = 0.25
 _NARROWING = 4
@@ -182,7 +185,8 @@ class _Problem:
         svm_goal = _LINEAR_SVM_GOAL if fit.basis.kernel == "linear" else _KERNEL_SVM_GOAL
         self.goal = _LOGISTIC_GOAL if fit.loss == "log" else svm_goal
         self.penalised = np.append(np.ones(len(axes.scatter) - 1), 0)
-        self.descent = Descent(np.zeros(len(axes.scatter)), self.penalised + fit.c * axes.scatter / 4)
+        curvature = self.penalised + fit.c * _TYPICAL_CURVATURE * axes.scatter
+        self.descent = Descent(np.zeros_like(curvature), curvature)
         self.width, self.passes, self.converged = _FIRST_WIDTH, 0, False
 
     @property
@@ -200,9 +204,11 @@ class _Problem:
         self.passes += 1
         if not self.descent.report(objective, weights + gradient @ self.axes.to_coefficients):
             return
+        # With one class only, the objective tends to zero and is no scale to measure by.
         scale = max(objective, 1e-6 * self.fit.c)
         too_smooth = smoothing_error > self.goal.smoothing_error * scale
-        negligible = max(self.goal.progress * scale, too_smooth * smoothing_error / 50)
+        # A loss that is about to be replaced by a sharper one need only be minimised roughly.
+        negligible = max(self.goal.progress * scale, smoothing_error / 50 if too_smooth else 0)
         if max(self.descent.expected_gain, abs(before - objective) / 10) > negligible:
             return
         if too_smooth:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from downrange.arrays import to_arrays, to_batch, to_matrix
 from downrange.ml import tree_levels
+from downrange.ml.training_set import TASK_ROWS, Block, TrainingSet
 from downrange.ml.tree_levels import BINS, KINDS, Draws, Level, Splits, TreeSettings
-from downrange.ml.training_set import Block, TrainingSet
 from downrange.runtime import checkpoint
 
 # A node with at most this many rows is finished in one task.
@@ -32,6 +33,10 @@ NODE_COLUMNS = (
     " n_landed bigint, n_held_out bigint, n_correct bigint, correct_gain bigint"
 )
 
+# Every task is sent the splits of the large nodes, so trees with more than this many between them
+# are grown in separate groups.
+_SHARED_NODES = 1 << 20
+
 _EDGE_SAMPLE_ROWS = 32 * BINS
 _NODES_PER_CHOICE = 256
 
@@ -46,8 +51,8 @@ class TreeModel:
     def of(cls, grown: DataFrame, tree: int) -> TreeModel:
         """Pick one tree from the result of ``grow_trees``."""
         prediction = (2 * F.col("n_landed") > F.col("n_rows")).cast("int").alias("prediction")
-        nodes = grown.where(F.col("tree") == tree)
-        return cls(nodes.select("node_id", "feature", "threshold", "n_rows", "n_landed", prediction))
+        columns = ["node_id", "feature", "threshold", "n_rows", "n_landed", prediction]
+        return cls(grown.where(F.col("tree") == tree).select(columns))
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``prediction``. The nodes, which the tree's depth bounds, are sent to every task."""
@@ -75,46 +80,61 @@ class TreeModel:
 def decision_tree(examples: DataFrame, **settings) -> TreeModel:
     """Grow one tree with the given ``TreeSettings``."""
     with TrainingSet(examples) as training:
-        return TreeModel.of(checkpoint(grow_trees(training, [TreeSettings(**settings)])), 0)
+        return TreeModel.of(grow_trees(training, [TreeSettings(**settings)]), 0)
 
 
 def grow_trees(
     training: TrainingSet, trees: Sequence[TreeSettings], subtree_rows: int = SUBTREE_ROWS
 ) -> DataFrame:
-    """Grow all ``trees`` and give their ``NODE_COLUMNS``, where ``tree`` is the index in the list."""
+    """Grow all ``trees`` and give their ``NODE_COLUMNS``; ``tree`` is the index in the list."""
     edges = None
     if any(settings.splitter == "best" for settings in trees):
         edges = _bin_edges(training.sample(_EDGE_SAMPLE_ROWS, trees[0].seed))
-    forest = _Forest(list(trees), [Splits() for _ in trees], edges)
+
+    depth = max(settings.max_depth for settings in trees)
+    most_large_nodes = min(2**depth, depth * training.n_rows // max(subtree_rows, 1))
+    n_together = max(1, _SHARED_NODES // (most_large_nodes + 1))
+    grown = []
+    for first in range(0, len(trees), n_together):
+        group = dict(enumerate(trees[first : first + n_together], start=first))
+        forest = _Forest(group, dict.fromkeys(group, Splits()), edges)
+        grown.append(checkpoint(_grow_together(training, forest, subtree_rows)))
+    return reduce(DataFrame.union, grown)
+
+
+def _grow_together(training: TrainingSet, forest: _Forest, subtree_rows: int) -> DataFrame:
     if training.n_rows <= subtree_rows:
-        return _finish_subtrees(training, forest, {i: np.array([1]) for i in range(len(trees))})
+        return _finish_subtrees(training, forest, dict.fromkeys(forest.settings, np.array([1])))
 
-    levels = _root_levels(training, trees)
-    described, handed_over = [], {tree: np.empty(0, np.int64) for tree in levels}
+    levels = _root_levels(training, forest)
+    small_nodes = dict.fromkeys(levels, np.empty(0, np.int64))
+    described = []
     while levels:
-        large = {}
+        large_nodes = {}
+        for tree, level in levels.items():
+            is_open = level.may_split(forest.settings[tree])
+            is_large = level.tally.sum(axis=1) > subtree_rows
+            if (is_open & is_large).any():
+                large_nodes[tree] = level.node_id[is_open & is_large]
+            small_nodes[tree] = np.append(small_nodes[tree], level.node_id[is_open & ~is_large])
+            levels[tree] = level.only(is_large | ~is_open)
+
+        chosen = _split_nodes(training, forest, large_nodes) if large_nodes else {}
         for tree, level in levels.items():
-            is_open = level.may_split(trees[tree])
-            is_small = is_open & (level.tally.sum(axis=1) <= subtree_rows)
-            handed_over[tree] = np.append(handed_over[tree], level.node_id[is_small])
-            levels[tree] = level.only(~is_small)
-            if (is_open & ~is_small).any():
-                large[tree] = level.node_id[is_open & ~is_small]
-        chosen = _split_nodes(training, forest, _draw(training, forest, large)) if large else {}
-        described += [forest.describe(t, at, chosen.get(t, Splits())) for t, at in levels.items()]
-        for tree, splits in chosen.items():
-            forest.splits[tree] = Splits(*map(np.concatenate, zip(forest.splits[tree], splits)))
+            splits = chosen.get(tree, Splits())
+            described.append(forest.describe(tree, level, splits))
+            forest.splits[tree] = forest.splits[tree].followed_by(splits)
         levels = {tree: levels[tree].children(splits) for tree, splits in chosen.items()}
 
-    upper = training.spark.createDataFrame(pa.Table.from_batches(described))
-    return upper.union(_finish_subtrees(training, forest, handed_over))
+    upper_levels = training.spark.createDataFrame(pa.Table.from_batches(described))
+    return upper_levels.union(_finish_subtrees(training, forest, small_nodes))
 
 
 class _Forest(NamedTuple):
     """What tasks know about the trees so far. 'best' trees see bin numbers in place of values."""
 
-    settings: list[TreeSettings]
-    splits: list[Splits]
+    settings: dict[int, TreeSettings]
+    splits: dict[int, Splits]
     edges: np.ndarray | None
 
     def rows_in(self, blocks: Iterator[Block], nodes: dict[int, np.ndarray]) -> Iterator[tuple]:
@@ -130,8 +150,7 @@ class _Forest(NamedTuple):
             x = views[self.settings[tree].splitter]
             rows, places = tree_levels.rows_by_node(node_ids, self.splits[tree].descend(x))
             if rows.size:
-                kind = block.y[rows] + 2 * (block.fold[rows] == self.settings[tree].held_out)
-                yield tree, x[rows], kind, places
+                yield tree, x[rows], _kinds(block, self.settings[tree])[rows], places
 
     def describe(self, tree: int, level: Level, splits: Splits) -> pa.RecordBatch:
         """Give one level as rows of ``NODE_COLUMNS``."""
@@ -160,7 +179,7 @@ class _Forest(NamedTuple):
 
 
 def _bin_edges(sample: np.ndarray) -> np.ndarray:
-    """Give each feature's bin edges: between neighbouring values, at quantiles if there are many."""
+    """Give each feature's bin edges: between adjacent values, at quantiles if there are many."""
     edges = np.full((sample.shape[1], BINS - 1), np.inf)
     for feature, column in enumerate(sample.T):
         values, counts = np.unique(column, return_counts=True)
@@ -173,15 +192,17 @@ def _bin_edges(sample: np.ndarray) -> np.ndarray:
     return edges
 
 
-def _root_levels(training: TrainingSet, trees: Sequence[TreeSettings]) -> dict[int, Level]:
-    folds = [settings.held_out for settings in trees]
-
+def _root_levels(training: TrainingSet, forest: _Forest) -> dict[int, Level]:
     def tally(block: Block) -> np.ndarray:
-        kinds = (block.y + 2 * (block.fold == fold) for fold in folds)
+        kinds = (_kinds(block, settings) for settings in forest.settings.values())
         return np.array([np.bincount(kind, minlength=KINDS) for kind in kinds])
 
     tallies = training.total(tally).astype(np.int64).reshape(-1, 1, KINDS)
-    return {tree: Level(np.array([1]), root) for tree, root in enumerate(tallies)}
+    return {tree: Level(np.array([1]), root) for tree, root in zip(forest.settings, tallies)}
+
+
+def _kinds(block: Block, settings: TreeSettings) -> np.ndarray:
+    return block.y + 2 * (block.fold == settings.held_out)
 
 
 def _draw(training: TrainingSet, forest: _Forest, nodes: dict[int, np.ndarray]) -> dict[int, Draws]:
@@ -211,10 +232,10 @@ def _draw(training: TrainingSet, forest: _Forest, nodes: dict[int, np.ndarray])
 
 
 def _split_nodes(
-    training: TrainingSet, forest: _Forest, draws: dict[int, Draws]
+    training: TrainingSet, forest: _Forest, nodes: dict[int, np.ndarray]
 ) -> dict[int, Splits]:
     """Add up each node's bin counts over all tasks, and choose its split where they land."""
-    nodes = {tree: drawn.node_id for tree, drawn in draws.items()}
+    draws = _draw(training, forest, nodes)
 
     def count(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         for tree, *rows in forest.rows_in(blocks, nodes):
@@ -263,7 +284,7 @@ def _finish_subtrees(
 
     cores = training.spark.sparkContext.defaultParallelism
     n_subtrees = sum(map(len, nodes.values()))
-    n_tasks = max(min(cores, n_subtrees), len(nodes) * training.n_rows // (8 * SUBTREE_ROWS), 1)
+    n_tasks = min(max(cores, len(nodes) * training.n_rows // TASK_ROWS), max(n_subtrees, 1))
     return (
         training.map(send, "tree bigint, node_id bigint, rows binary")
         .repartition(n_tasks, "tree", "node_id")

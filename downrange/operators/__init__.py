@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They take the frame first, so ``df.transform`` chains them."""
+"""Building blocks from DataFrames to a DataFrame, which ``df.transform`` can chain."""

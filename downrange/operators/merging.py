@@ -11,7 +11,9 @@ class DuplicateKeyError(ValueError):
     """A key that should identify rows occurs more than once."""
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: str, newer_by: str | None = None) -> DataFrame:
+def upsert(
+    stored: DataFrame, updates: DataFrame, key: str, newer_by: str | None = None
+) -> DataFrame:
     """Merge two frames that are unique on ``key``, noting each row's fate in ``action``.
 
     An update replaces the whole stored row, nulls included ('updated'), or adds a row

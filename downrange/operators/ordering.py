@@ -31,7 +31,7 @@ def renumber(df: DataFrame, order: Sequence[Column | str], out: str) -> DataFram
 
 
 def rank_descending(df: DataFrame, value: str, key: str, out: str) -> DataFrame:
-    """Set ``out`` to 1 plus the number of rows with a greater ``value``; ``key`` identifies rows."""
+    """Set ``out`` to 1 plus the number of rows with a greater ``value``. ``key`` is unique."""
     numbered = renumber(df, [F.desc(value), F.asc(key)], "_number")
     ranks = numbered.groupBy(value).agg(F.min("_number").alias(out))
     return balanced_join(numbered, ranks, value, "left").select(*df.columns, out)

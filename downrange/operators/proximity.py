@@ -106,7 +106,7 @@ def proximity_flags(
 
 
 def thin_points(features: DataFrame, tolerance_km: float) -> DataFrame:
-    """Keep one feature per kind and small cube, so that each has a kept one within the tolerance."""
+    """Keep one feature per kind and small cube, so each has a kept one within the tolerance."""
     cubes = features.groupBy("kind", _cube(_side_within(tolerance_km)))
     kept = cubes.agg(F.min(F.struct("feature_id", "lat", "lon")).alias("kept"))
     return kept.select("kind", "kept.*")

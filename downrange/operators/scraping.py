@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from downrange.functions.text import empty_to_null, is_digits, strip
+from downrange.functions.text import empty_to_null, first_match, is_digits, strip
 from downrange.sources.html_pages import CELL_VIEWS, parse_tables
 
 # How a page marks its launch tables, and which table (from 0) gives the column names.
@@ -80,7 +80,7 @@ def heading(cells: Column) -> Column:
 
 def heading_number(cells: Column) -> Column:
     """Give the digits that make up a row's heading, or null if it holds anything else."""
-    return empty_to_null(F.regexp_extract(heading(cells)["sole_text"], r"(?U)\A\s*([0-9]+)\s*\z", 1))
+    return first_match(heading(cells)["sole_text"], r"(?U)\A\s*([0-9]+)\s*\z")
 
 
 def has_mixed_heading(cells: Column) -> Column:
@@ -113,7 +113,7 @@ def header_name_list(rows: Column) -> Column:
 
 
 def extract_date_time(rows: DataFrame, index: int = DATE_CELL) -> DataFrame:
-    """Add ``date`` and ``time``: a cell's first two text nodes, stripped, the date of commas too."""
+    """Add ``date`` (without outer commas) and ``time``: the first two text nodes, stripped."""
     date, time = (strip(F.get(_data_cell(index)["text_nodes"], node)) for node in (0, 1))
     return rows.withColumns({"date": F.btrim(date, F.lit(",")), "time": time})
 

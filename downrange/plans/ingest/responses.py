@@ -1,7 +1,5 @@
 """Load stored JSON responses into the launch, core and payload tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +73,7 @@ def lookup_tables_upsert(
         target.replace(merged.drop("action"))
         return merged.select(F.lit(entity).alias("entity"), "*")
 
-    cores, payloads = run_together(spark, [partial(refresh, name) for name in ("cores", "payloads")])
+    cores, payloads = run_together(spark, [lambda: refresh("cores"), lambda: refresh("payloads")])
     both = cores.unionByName(payloads, allowMissingColumns=True)
     return both.select(*both.drop("action").columns, "action")
 

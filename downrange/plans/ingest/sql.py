@@ -1,4 +1,4 @@
-"""The response jobs' results stated in DuckDB SQL over the input tables, for tests to compare with."""
+"""The response jobs' results stated in DuckDB SQL, for tests to compare with."""
 
 from downrange.plans.launches.sql import numbered_and_filled
 

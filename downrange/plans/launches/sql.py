@@ -1,4 +1,4 @@
-"""The launch jobs' results stated in DuckDB SQL over the input tables, for tests to compare with."""
+"""The launch jobs' results stated in DuckDB SQL, for tests to compare with."""
 
 _INSTANT = r"""
     CASE WHEN regexp_full_match(
@@ -14,7 +14,9 @@ _OUTCOME = """
 
 def dated(source: str = "launches") -> str:
     """Each launch of ``source`` once, with its UTC ``instant`` and ``date``."""
-    return f"SELECT *, {_INSTANT} AS instant, instant::DATE AS date FROM (SELECT DISTINCT * FROM {source})"
+    return f"""
+    SELECT *, {_INSTANT} AS instant, instant::DATE AS date FROM (SELECT DISTINCT * FROM {source})
+    """
 
 
 def enriched(source: str = "launches") -> str:
@@ -83,9 +85,9 @@ LAUNCH_FILTER_FUNNEL = f"""
 
 
 def _missing_per_column(table: str) -> str:
-    is_missing = "COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT = 'nan')"
+    is_nan = "typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT = 'nan'"
     return f"""
-    UNPIVOT (SELECT count(CASE WHEN {is_missing} THEN 1 END) FROM ({table}))
+    UNPIVOT (SELECT count(CASE WHEN COLUMNS(*) IS NULL OR {is_nan} THEN 1 END) FROM ({table}))
     ON COLUMNS(*) INTO NAME column_name VALUE n
     """
 
@@ -134,8 +136,8 @@ LANDING_OUTCOMES_BY_YEAR = f"""
 CORE_REUSE_HISTORY = f"""
     SELECT launch_id, core_idx, c.core AS core_id, k.serial, row_number() OVER w AS flight_seq,
         c.flight AS reported_flight, (date - lag(date) OVER w)::INT AS days_since_previous,
-        count(*) FILTER (c.landing_success) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-            AS earlier_landings
+        count(*) FILTER (c.landing_success)
+            OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_landings
     FROM ({_CORE_FLIGHTS}) f LEFT JOIN cores k ON k.id = f.c.core
     WHERE c.core IS NOT NULL AND instant IS NOT NULL
     WINDOW w AS (PARTITION BY c.core ORDER BY instant, launch_id, core_idx)

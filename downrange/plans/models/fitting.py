@@ -13,7 +13,7 @@ from downrange.ml.training_set import TrainingSet
 from downrange.ml.tree_levels import TreeSettings
 from downrange.ml.trees import TreeModel, grow_trees
 from downrange.plans.models.preparation import FEATURES, load_examples, prepare
-from downrange.runtime import checkpoint, local_frame, output_folder, run_together
+from downrange.runtime import local_frame, output_folder, run_together
 from downrange.sources.outputs import write_report
 
 CRITERIA = ("gini", "entropy")
@@ -24,7 +24,8 @@ def logistic_fit(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     Saves the models under ``models``, and whether each fit converged in ``convergence``.
     """
-    return _linear_weights(spark, input_dir, output_dir, [Fit("log", c) for c in LOGISTIC_GRID["c"]])
+    fits = [Fit("log", c) for c in LOGISTIC_GRID["c"]]
+    return _linear_weights(spark, input_dir, output_dir, fits)
 
 
 def linear_svm_fit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +33,8 @@ def linear_svm_fit(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Saves the models under ``models``, and whether each fit converged in ``convergence``.
     """
-    return _linear_weights(spark, input_dir, output_dir, [Fit("hinge", c) for c in SVM_GRID["c"]])
+    fits = [Fit("hinge", c) for c in SVM_GRID["c"]]
+    return _linear_weights(spark, input_dir, output_dir, fits)
 
 
 def kernel_svm_predictions(
@@ -49,16 +51,16 @@ def kernel_svm_predictions(
         bases = [Basis(kernel, gamma, chosen) for kernel in ("rbf", "poly", "sigmoid")]
         models = fit_models(training, [Fit("hinge", c, basis) for basis in bases])
     scored = (
-        model.transform(data.test).withColumn("kernel", F.lit(model.basis.kernel))
+        model.transform(data.test).select(F.lit(model.basis.kernel).alias("kernel"), "*")
         for model in models
     )
-    return reduce(DataFrame.union, scored).select("kernel", "row_id", "class", "score", "prediction")
+    return reduce(DataFrame.union, scored).drop("features")
 
 
 def decision_tree_fit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Grow a best-split tree per criterion on the unscaled rows, save both, and give their nodes."""
+    """Grow a best-split tree per criterion on unscaled rows, save both, and give their nodes."""
     return _tree_nodes(spark, input_dir, output_dir, "best", seed)
 
 
@@ -93,11 +95,11 @@ def _tree_nodes(
     data = prepare(load_examples(spark, input_dir), scale=False)
     with TrainingSet(data.train) as training:
         settings = [TreeSettings(criterion, splitter, seed=seed) for criterion in CRITERIA]
-        grown = checkpoint(grow_trees(training, settings))
+        grown = grow_trees(training, settings)
     models = {criterion: TreeModel.of(grown, tree) for tree, criterion in enumerate(CRITERIA)}
 
     root = f"{output_folder(spark, output_dir)}/models"
     run_together(spark, [partial(data.save, models[name], f"{root}/{name}") for name in CRITERIA])
-    named = (model.nodes.select(F.lit(name).alias("criterion"), "*") for name, model in models.items())
+    named = (models[name].nodes.select(F.lit(name).alias("criterion"), "*") for name in CRITERIA)
     feature_name = F.get(F.lit(list(FEATURES)), F.col("feature").cast("int"))
     return reduce(DataFrame.union, named).withColumn("feature", feature_name)

@@ -91,7 +91,7 @@ def feature_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def impute_feature_means(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every row its feature vector, with each null or non-finite value set to the column mean."""
+    """Give every row its feature vector, with null and non-finite values set to column means."""
     examples = load_examples(spark, input_dir)
     means = F.lit(Scaler.fit(examples, FEATURES).means).cast("array<double>")
     filled = examples.withColumn("known", F.transform("features", finite_or_null)).withColumn(
@@ -104,7 +104,7 @@ def impute_feature_means(spark: SparkSession, input_dir: str) -> DataFrame:
 def standardize_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Z-score the usable rows, and save the means and deviations to ``scaler`` for later scoring."""
+    """Z-score the usable rows, saving the means and deviations to ``scaler`` for later scoring."""
     usable = load_examples(spark, input_dir).where(is_usable())
     scaler = Scaler.fit(usable, FEATURES)
     write_document(spark, f"{output_folder(spark, output_dir)}/scaler", asdict(scaler))
@@ -118,7 +118,7 @@ def split_training_rows(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Split the usable rows repeatably, and write a ``train`` and a ``test`` table under ``split``."""
+    """Split the usable rows repeatably into a ``train`` and a ``test`` table under ``split``."""
     split = train_test_split(load_examples(spark, input_dir).where(is_usable()), test_share, seed)
     with new_version(spark, f"{output_folder(spark, output_dir)}/split") as folder:
         for side in ("train", "test"):
@@ -127,7 +127,7 @@ def split_training_rows(
 
 
 def standardize_on_train(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Z-score both sides of the split by the training rows alone, so that test rows leak nothing."""
+    """Z-score both sides of the split by the training rows alone, so test rows leak nothing."""
     split = train_test_split(load_examples(spark, input_dir).where(is_usable()))
     scaled = standardize(split, FEATURES, fit_on=part(split, "train"))
     return scaled.select("row_id", "split", "features")

@@ -13,7 +13,7 @@ from downrange.runtime import run_together
 
 
 def knn_predictions(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
-    """Predict each test row from its exact nearest training rows, by Manhattan and Euclidean distance."""
+    """Predict each test row from its exact neighbours, by Manhattan and Euclidean distance."""
     data = prepare(load_examples(spark, input_dir))
 
     def classify(p: int) -> DataFrame:

@@ -26,7 +26,8 @@ def _statistics(rows: str) -> str:
         if(min(v) = max(v), min(v), avg(v)) AS mean, if(min(v) = max(v), 0, stddev_pop(v)) AS std,
         min(v) AS min_value, max(v) AS max_value
     FROM (
-        SELECT unnest([if(isfinite(v), v, NULL) FOR v IN raw]) AS v, generate_subscripts(raw, 1) AS i
+        SELECT unnest([if(isfinite(v), v, NULL) FOR v IN raw]) AS v,
+            generate_subscripts(raw, 1) AS i
         FROM ({rows})
     ) GROUP BY i
     """
@@ -96,9 +97,8 @@ STRATIFIED_FOLDS = f"""
         FROM (SELECT *, min(row_id) OVER (PARTITION BY class) AS first_id FROM ({_TRAIN}))
     )
     SELECT row_id, class, fold::INT AS fold
-    FROM (SELECT row_id, class, row_number() OVER (PARTITION BY class ORDER BY row_id) AS n FROM dealt)
-    JOIN (SELECT fold, class, row_number() OVER (PARTITION BY class ORDER BY fold) AS n FROM dealt)
-    USING (class, n)
+    FROM (SELECT row_id, class, row_number() OVER (ORDER BY class, row_id) AS n FROM dealt)
+    JOIN (SELECT fold, row_number() OVER (ORDER BY class, fold) AS n FROM dealt) USING (n)
 """
 
 _TEST_NEIGHBORS = _neighbors(_scaled(), "a.split = 'test' AND b.split = 'train'", 5)
@@ -116,12 +116,13 @@ ACCURACY_BY_BLOCK = f"""
 """
 
 _FOLDED = f"FROM ({_scaled()}) JOIN ({STRATIFIED_FOLDS}) USING (row_id, class)"
+_FOLD_NEIGHBORS = _neighbors(_FOLDED, "a.fold <> b.fold", 10)
 
 KNN_FOLD_SCORES = f"""
     WITH scores AS (
         SELECT (2 * k + p - 3)::INT AS candidate_id, fold, k::INT AS k, p, count(*) AS n_rows,
             count(*) FILTER (class = {_vote("k")}) AS n_correct
-        FROM (SELECT *, unnest(range(1, 11)) AS k FROM ({_neighbors(_FOLDED, "a.fold <> b.fold", 10)}))
+        FROM (SELECT *, unnest(range(1, 11)) AS k FROM ({_FOLD_NEIGHBORS}))
         GROUP BY ALL
     ),
     means AS (

@@ -33,7 +33,7 @@ def scraped_snapshot_as_of(
 
 
 def scraped_revision_changes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the flights that each revision 'added', 'removed' or 'changed', with the columns changed.
+    """List the flights that each revision 'added', 'removed' or 'changed', and in which columns.
 
     Revisions without launch rows, such as error pages, are passed over. Where a page lists a
     flight twice, its first row counts.

@@ -79,7 +79,7 @@ def site_map_layers(
 def launch_marker_geojson(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every launch a green or red marker, and write those with a valid point to ``markers``."""
+    """Give every launch a green or red marker, writing those with a valid point to ``markers``."""
     launches = load_table(spark, input_dir, "site_launches")
     colored = launches.withColumn("marker_color", class_color(F.col("class")))
     markers = point_layer(colored, {"label": F.col("launch_site"), "color": F.col("marker_color")})

@@ -48,7 +48,9 @@ def site_success_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     return rank_descending(rates, "success_rate", "launch_site", "rank")
 
 
-def site_position_drift(spark: SparkSession, input_dir: str, tolerance_km: float = 1.0) -> DataFrame:
+def site_position_drift(
+    spark: SparkSession, input_dir: str, tolerance_km: float = 1.0
+) -> DataFrame:
     """Measure how far each launch lies from its site's position, to expose wrong coordinates."""
     launches = load_table(spark, input_dir, "site_launches").drop("class")
     sites = valid_points(launch_sites(spark, input_dir)).toDF("launch_site", "site_lat", "site_lon")

@@ -72,11 +72,11 @@ SITE_COMPLEXES = f"""
 """
 
 NEAREST_FEATURES = f"""
-    SELECT launch_site, kind, n.feature_id, n.lat AS feature_lat, n.lon AS feature_lon,
+    SELECT launch_site, kind, n.id AS feature_id, n.lat AS feature_lat, n.lon AS feature_lon,
         n.km AS distance_km
     FROM (
         SELECT launch_site, kind,
-            min({{tie: round({_KM}, 9), feature_id: feature_id, lat: b.lat, lon: b.lon, km: {_KM}}}) AS n
+            min({{tie: round({_KM}, 9), id: feature_id, lat: b.lat, lon: b.lon, km: {_KM}}}) AS n
         FROM {_SITES} a JOIN {_FEATURES} b ON b.kind IN {_KINDS} GROUP BY launch_site, kind
     )
 """
@@ -107,7 +107,8 @@ CANDIDATE_SITES = f"""
     SELECT *, near_railway AND near_highway AND clear_of_cities AS suitable
     FROM (
         SELECT feature_id, {_has_near("railway", 5)} AS near_railway,
-            {_has_near("highway", 5)} AS near_highway, NOT {_has_near("city", 15)} AS clear_of_cities
+            {_has_near("highway", 5)} AS near_highway,
+            NOT {_has_near("city", 15)} AS clear_of_cities
         FROM {_FEATURES} a WHERE kind = 'coastline'
     )
 """

@@ -50,7 +50,7 @@ def site_proximity_flags(
     city_km: float = CITY_CLEARANCE_KM,
     equator_km: float = NEAR_EQUATOR_KM,
 ) -> DataFrame:
-    """Tell whether each site is near the equator, a coast, railway and highway, and clear of cities.
+    """Tell whether each site is near the equator, coast, railway and highway, but no city.
 
     Limits are inclusive. A site without a valid position is listed with nulls.
     """
@@ -98,7 +98,9 @@ def candidate_site_search(
     return flagged.withColumn("suitable", suitable)
 
 
-def approx_nearest_city(spark: SparkSession, input_dir: str, tolerance_km: float = 0.1) -> DataFrame:
+def approx_nearest_city(
+    spark: SparkSession, input_dir: str, tolerance_km: float = 0.1
+) -> DataFrame:
     """Give every coastline point a city at most ``tolerance_km`` farther than its nearest one.
 
     The tolerance lets densely mapped cities be thinned before the search. ``distance_km`` is the

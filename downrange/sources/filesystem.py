@@ -1,4 +1,4 @@
-"""Small files and listings on whatever storage the session can reach (HDFS, object stores, disk)."""
+"""Small files and listings on any storage that the session can reach, object stores included."""
 
 from typing import NamedTuple
 

@@ -29,7 +29,7 @@ def _text_nfkd(cell: Element) -> str:
 
 
 def _plain_text(cell: Element) -> str:
-    """Give what a reader sees, without footnotes or nested tables; a br or comment breaks a line."""
+    """Give the visible text without footnotes or nested tables; a br or comment breaks a line."""
     elements = [node for node in cell.descendants() if not isinstance(node, str)]
     asides = {element for element in elements if element.tag in _ASIDE_TAGS}
     pieces = (

@@ -68,7 +68,10 @@ class Feed:
             query = writer.trigger(availableNow=True).start(checkpointLocation=self._progress)
         finally:
             self._spark.conf.set(_PARTITIONS_SETTING, usual)
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _copy_in_parts(rows: DataFrame, root: str, source_tag: str) -> str:

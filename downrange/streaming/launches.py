@@ -35,7 +35,7 @@ def stream_launch_enrichment(
 def stream_monthly_landings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep launches, cores and landings per launchpad and UTC month current in ``monthly_landings``."""
+    """Keep ``monthly_landings`` current: launches, cores and landings per launchpad and month."""
     folder = output_folder(spark, output_dir)
     columns = ["launch_id", "launchpad", "date_utc", "cores"]
     feed = Feed(spark, input_dir, "launches", folder, columns)

@@ -51,10 +51,10 @@ class UpsertSink(AppendSink):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch of changes all at once."""
         super().write(batch, batch_id)
-        base, *changes = self.table.live_versions()
-        if len(changes) >= _BATCHES_BEFORE_FOLDING:
-            sizes = [filesystem.describe(self.table.spark, v.folder).n_bytes for v in (base, *changes)]
-            if sum(sizes[1:]) >= _SHARE_BEFORE_FOLDING * sizes[0]:
+        folders = [version.folder for version in self.table.live_versions()]
+        if len(folders) > _BATCHES_BEFORE_FOLDING:
+            base, *changes = (filesystem.describe(self.table.spark, f).n_bytes for f in folders)
+            if sum(changes) >= _SHARE_BEFORE_FOLDING * base:
                 self.table.replace(self._merge(self.table.read()), _tag(batch_id))
 
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the streams' tables hold once they have caught up, in DuckDB SQL, for tests to compare with."""
+"""The streams' final tables stated in DuckDB SQL, for tests to compare with."""
 
 from downrange.plans.ingest.sql import NEWEST_LAUNCH_RECORDS
 from downrange.plans.launches.sql import dated, enriched

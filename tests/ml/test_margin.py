@@ -25,7 +25,8 @@ def examples_with(spark):
 def test_logistic_regression_agrees_with_mllib(examples_with):
     examples = examples_with(X[:, 0] + np.sin(9 * X[:, 1]) > 0.5)
     ours = logistic_regression(examples, c=0.1)
-    learner = LogisticRegression(labelCol="class", regParam=1 / (0.1 * len(X)), standardization=False)
+    penalty = 1 / (0.1 * len(X))
+    learner = LogisticRegression(labelCol="class", regParam=penalty, standardization=False)
     theirs = learner.fit(examples.withColumn("features", array_to_vector("features")))
     assert ours.converged
     assert [*ours.weights, ours.intercept] == pytest.approx(

@@ -14,7 +14,8 @@ def lowest_by_digest(n_rows: int, seed: int, count: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("n_rows", "share", "n_test"), [(90, 0.2, 18), (91, 0.2, 19), (100, 0.07, 7), (1, 0.2, 1), (0, 0.2, 0)]
+    ("n_rows", "share", "n_test"),
+    [(90, 0.2, 18), (91, 0.2, 19), (100, 0.07, 7), (1, 0.2, 1), (0, 0.2, 0)],
 )
 def test_split_has_its_exact_size(spark, n_rows, share, n_test):
     split = splits.train_test_split(spark.range(n_rows).toDF("row_id"), share, seed=7)

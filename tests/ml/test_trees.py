@@ -27,7 +27,8 @@ def impurity_after(criterion: str, labels: np.ndarray, goes_left: np.ndarray) ->
     total = 0.0
     for side in (labels[goes_left], labels[~goes_left]):
         shares = np.unique(side, return_counts=True)[1] / len(side)
-        total += len(side) * (1 - shares @ shares if criterion == "gini" else -shares @ np.log(shares))
+        surprise = 1 - shares if criterion == "gini" else -np.log(shares)
+        total += len(side) * shares @ surprise
     return total
 
 
@@ -71,6 +72,14 @@ def test_trees_do_not_depend_on_where_tasks_take_over(examples, subtree_rows):
         assert_same_rows(grow_trees(training, trees, subtree_rows), grow_trees(training, trees))
 
 
+def test_trees_grown_in_separate_groups_are_the_same(examples, monkeypatch):
+    trees = [TreeSettings(criterion, max_depth=2) for criterion in ("gini", "entropy")]
+    with TrainingSet(examples) as training:
+        together = grow_trees(training, trees)
+        monkeypatch.setattr("downrange.ml.trees._SHARED_NODES", 1)
+        assert_same_rows(grow_trees(training, trees), together)
+
+
 def test_a_tree_without_splits_predicts_the_majority(examples):
     predictions = decision_tree(examples, max_depth=0).transform(examples)
     assert {row.prediction for row in predictions.collect()} == {int(Y.mean() > 0.5)}
@@ -78,7 +87,8 @@ def test_a_tree_without_splits_predicts_the_majority(examples):
 
 def test_cuts_of_one_deep_tree_score_like_separately_grown_trees(examples):
     grid = {"max_depth": [1, 3, 8], "min_samples_leaf": [1, 3], "min_samples_split": [2, 25]}
-    folds = [(key, fold, params) for key, params in expand_grid(TREE.grid | grid).items() for fold in (0, 1)]
+    candidates = expand_grid(TREE.grid | grid)
+    folds = [(key, fold, params) for key, params in candidates.items() for fold in (0, 1)]
     with TrainingSet(examples) as training:
         search = grid_search(training, TREE, grid, n_folds=2)
         settings = [TreeSettings(**params, held_out=fold) for _, fold, params in folds]
@@ -90,5 +100,6 @@ def test_cuts_of_one_deep_tree_score_like_separately_grown_trees(examples):
         assert nodes[1].n_rows == (FOLD != fold).sum()
         leaves = [leaf_of(nodes, x) for x in X[FOLD == fold]]
         predictions = [2 * leaf.n_landed > leaf.n_rows for leaf in leaves]
-        expected.append((candidate_id, fold, len(leaves), int((Y[FOLD == fold] == predictions).sum())))
+        n_correct = int((Y[FOLD == fold] == predictions).sum())
+        expected.append((candidate_id, fold, len(leaves), n_correct))
     assert_same_rows(search.scores.select("candidate_id", "fold", "n_rows", "n_correct"), expected)

@@ -38,7 +38,7 @@ def join(spark):
             for side in (queries, candidates)
         )
         pairs = nearest_neighbors(*sides, *args, **{"cell_rows": 40, **options})
-        return [tuple(row) for row in pairs.select("id", "rank", "neighbor.id", "distance").collect()]
+        return pairs.select("id", "rank", "neighbor.id", "distance").collect()
 
     return run
 

@@ -46,7 +46,8 @@ def test_crowded_places_give_what_comparing_all_pairs_gives(spark, crowded_dir,
 @pytest.mark.parametrize("task_edges", [10, 10_000])
 def test_components_of_a_chain_a_star_and_a_pair(spark, task_edges):
     chain = np.random.default_rng(2).permutation(120).tolist()
-    edges = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(200, 260)), (301, 300), (300, 301)]
+    star = [(200, leaf) for leaf in range(200, 260)]
+    edges = [*zip(chain, chain[1:]), *star, (301, 300), (300, 301)]
     labels = connected_components(local_frame(spark, edges, "a int, b int"), task_edges)
     members = defaultdict(list)
     for node, component in labels.select("id", "component").collect():

@@ -70,7 +70,8 @@ def test_site_records_are_sorted_into_good_and_bad_once(spark, data_dir, tmp_pat
     for _ in range(2):
         assert_same_rows(csv_deliveries.ingest_site_csv(spark, data_dir, str(tmp_path)), expected)
 
-    good, bad = (StoredTable(spark, f"{tmp_path}/{n}").read() for n in ("site_records", "quarantine"))
+    good = StoredTable(spark, f"{tmp_path}/site_records").read()
+    bad = StoredTable(spark, f"{tmp_path}/quarantine").read()
     assert_same_rows(good.drop("path"), [r[:2] + r[3:] for r in expected if r[2] == "ok"])
     assert_same_rows(bad.drop("path"), [r[:3] for r in expected if r[2] != "ok"])
 
@@ -117,13 +118,15 @@ def pair_files(spark, tmp_path):
             (tmp_path / name).mkdir()
             for number, content in enumerate(contents):
                 (tmp_path / name / f"{number}.csv").write_text(content)
-        return csv_deliveries.examples_from_files(spark, f"{tmp_path}/features", f"{tmp_path}/labels")
+        folders = f"{tmp_path}/features", f"{tmp_path}/labels"
+        return csv_deliveries.examples_from_files(spark, *folders)
 
     return pair
 
 
 def test_folders_of_files_are_paired_by_position(pair_files):
-    examples, names = pair_files(["a,b\n1,True\n2\n", "a,b\n3,?\n"], ["Class\n1\n", "Class\n0\nx\n"])
+    features, labels = ["a,b\n1,True\n2\n", "a,b\n3,?\n"], ["Class\n1\n", "Class\n0\nx\n"]
+    examples, names = pair_files(features, labels)
     assert names == ["a", "b"]
     assert_same_rows(examples, [(1, [1.0, 1.0], 1), (2, None, 0), (3, [3.0, None], None)])
 

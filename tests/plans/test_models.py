@@ -72,7 +72,8 @@ def test_linear_svms_are_within_a_percent_of_their_minimum(spark, data_dir):
 
 def test_kernel_svms_agree_with_the_exact_solutions(spark, data_dir):
     train, test = exact_models.load(data_dir).split()
-    found = {(r.kernel, r.row_id): r for r in fitting.kernel_svm_predictions(spark, data_dir).collect()}
+    scored = fitting.kernel_svm_predictions(spark, data_dir).collect()
+    found = {(row.kernel, row.row_id): row for row in scored}
     assert len(found) == 3 * len(test.y)
     assert all(row.prediction == (row.score > 0) for row in found.values())
 
@@ -130,7 +131,7 @@ def test_approximate_neighbours_are_nearly_all_exact(spark, data_dir):
         assert [pair.rank for pair in pairs] == list(range(1, 11))
         order = [(round(pair.distance, 9), pair.neighbor_id) for pair in pairs]
         assert order == sorted(set(order))
-        assert [p.distance for p in pairs] == pytest.approx([distances[p.neighbor_id] for p in pairs])
+        assert all(pair.distance == pytest.approx(distances[pair.neighbor_id]) for pair in pairs)
         hits += [pair.distance <= sorted(distances.values())[9] + 1e-9 for pair in pairs]
     assert np.mean(hits) >= 0.95
 
@@ -138,13 +139,27 @@ def test_approximate_neighbours_are_nearly_all_exact(spark, data_dir):
 def test_confusion_matrix_counts_the_exact_models_predictions(spark, data_dir):
     train, test = exact_models.load(data_dir).split()
     weights = exact_models.logistic(train, c=1)
-    cells = {(c["class"], c.prediction): c for c in scoring.landing_confusion_matrix(spark, data_dir).collect()}
+    matrix = scoring.landing_confusion_matrix(spark, data_dir).collect()
+    cells = {(cell["class"], cell.prediction): cell for cell in matrix}
     for label in (0, 1):
         rows, right, wrong = test[test.y == label], cells[label, label], cells[label, 1 - label]
         assert right.n_class == wrong.n_class == right.n_rows + wrong.n_rows == len(rows.y)
         assert right.n_rows in exact_models.correct_range(rows, weights)
 
 
+def test_threshold_curve_counts_the_predictions_at_each_threshold(spark, data_dir):
+    train, test = exact_models.load(data_dir).split()
+    probability = exact_models.probability(test, exact_models.logistic(train, c=1))
+    curve = scoring.landing_threshold_curve(spark, data_dir, n_steps=4).collect()
+    assert sorted(point.threshold for point in curve) == [0.25, 0.5, 0.75]
+    for point in curve:
+        predicted, landed = probability > point.threshold, test.y == 1
+        counts = np.bincount(2 * landed + predicted, minlength=4)
+        assert [point.tn, point.fp, point.fn, point.tp] == counts.tolist()
+        assert point.precision == pytest.approx(landed[predicted].mean())
+        assert point.recall == pytest.approx(predicted[landed].mean())
+
+
 def test_pending_launches_are_scored_unless_they_have_gaps(spark, data_dir):
     rows = exact_models.load(data_dir)
     known = rows.usable()
@@ -161,10 +176,11 @@ def test_pending_launches_are_scored_unless_they_have_gaps(spark, data_dir):
 
 
 def test_raw_launches_lead_to_the_exact_models_probabilities(spark, data_dir):
-    table = [{**r, "class": r["outcome"].startswith("True")} for r in run_sql(data_dir, LAUNCH_TABLE)]
+    table = run_sql(data_dir, f"SELECT *, outcome LIKE 'True%' AS class FROM ({LAUNCH_TABLE})")
     train, test = exact_models.rows_of(table, "flight_number", scoring.LAUNCH_FEATURES).split()
     expected = exact_models.probability(test, exact_models.logistic(train, c=1))
-    found = {r.flight_number: r for r in scoring.launches_to_landing_model(spark, data_dir).collect()}
+    predictions = scoring.launches_to_landing_model(spark, data_dir).collect()
+    found = {row.flight_number: row for row in predictions}
     assert sorted(found) == sorted(test.row_id)
     assert [found[i].probability for i in test.row_id] == pytest.approx(expected, abs=1e-4)
     assert [found[i]["class"] for i in test.row_id] == test.y.tolist()

@@ -8,7 +8,8 @@ from downrange.operators.scraping import ROW_KEY
 from downrange.operators.table_repair import recover_launches
 from downrange.plans.pages.records import scraped_typed_values
 from downrange.plans.pages.recovery import damaged_table_recovery, recovery_agreement
-from tests.support.compare import records
+from tests.support import handmade
+from tests.support.compare import assert_same_rows, records
 from tests.support.handmade import CELLS, HEADER_ROW, page, row, table, utc
 
 INTACT = {
@@ -41,7 +42,7 @@ COLUMNS_OF_CELL = [
     ["landing_outcome", "landing_place"],
 ]
 
-REVERSED_HEADERS = "Recovery|Result|Buyer &amp; agent|orbit|Mass at lift-off|Mission|Site|Booster|Date"
+REVERSED = "Recovery|Result|Buyer &amp; agent|orbit|Mass at lift-off|Mission|Site|Booster|Date"
 
 # Per kind of damage: the table, and how its record differs from the intact one.
 DAMAGE = {
@@ -53,11 +54,13 @@ DAMAGE = {
     ),
     "class lost": (table(HEADER_ROW, row(1), css_class=""), {"repairs": ["table_class"]}),
     "columns renamed and reordered": (
-        table("<tr><th>#<th>" + REVERSED_HEADERS.replace("|", "<th>"), row(1, cells=CELLS[::-1])),
+        table("<tr><th>#<th>" + REVERSED.replace("|", "<th>"), row(1, cells=CELLS[::-1])),
         {"repairs": ["column_order"]},
     ),
-    "links lost or split": (table(row(1, {2: "Dune Field Pad 4[2]", 3: "<a><i>Probe</i>-1</a>"})), {}),
-    "misnested": (table(row(1, {0: "\n<b><i>4\xa0June</b> 2010,</i><!-- -->18:45", 5: "<a>LEO"})), {}),
+    "link lost": (table(row(1, {2: "Dune Field Pad 4[2]"})), {}),
+    "link split": (table(row(1, {3: "<a><i>Probe</i>-1</a>"})), {}),
+    "link left open": (table(row(1, {5: "<a>LEO"})), {}),
+    "misnested": (table(row(1, {0: "\n<b><i>4\xa0June</b> 2010,</i><!-- -->18:45"})), {}),
     "mass in tonnes": (table(row(1, {4: "4.7 t"})), {}),
     "mass in full width": (table(row(1, {4: "４７００\u2009㎏"})), {}),
     "mass as a range": (table(row(1, {4: "4,400–5,000 kg"})), {"mass_is_estimate": True}),
@@ -108,3 +111,31 @@ def test_recovers_all_that_the_strict_scraper_reads_and_more(spark, sample_dir):
         assert sum(tolerant[key][name] is not None for key in strict) > len(known)
     outcomes = {record["launch_outcome"] for record in tolerant.values()}
     assert outcomes <= {"success", "failure", "partial failure", None}
+
+
+def test_repaired_rows_agree_with_the_launch_records_like_intact_ones(spark, sample_dir):
+    report = recovery_agreement(spark, sample_dir).where("n_compared > 0").collect()
+
+    def agreement(rows) -> float:
+        return sum(r.agreement * r.n_compared for r in rows) / sum(r.n_compared for r in rows)
+
+    assert {row.field for row in report} == {"date", "launch_site", "mass", "orbit", "landing"}
+    intact = agreement([row for row in report if row.repair == "none"])
+    assert agreement([row for row in report if row.repair != "none"]) > intact - 0.03 > 0.9
+
+
+def test_agreement_counts_only_values_that_both_sides_know(spark, tmp_path):
+    tables = handmade.tables()
+    tables["launches"] = [
+        handmade.launch(1, date_utc="2010-06-04T18:45:00Z", launchpad="bare", payloads=["light"]),
+        handmade.launch(2),
+        handmade.launch(3, flight_number=2),
+    ]
+    tables["launch_pages"] = [(1, "url", utc(2020), page(table(row(1), row(2), row(9))))]
+    for name, rows in tables.items():
+        handmade.write_table(tmp_path, name, rows)
+    expected = {"date": 1.0, "launch_site": None, "mass": 0.0, "orbit": 1.0, "landing": 0.0}
+    assert_same_rows(
+        recovery_agreement(spark, str(tmp_path)),
+        [("none", field, int(share is not None), share) for field, share in expected.items()],
+    )

@@ -51,6 +51,25 @@ def test_a_lone_site_on_a_nearly_empty_map(spark, tmp_path):
     assert_same_rows(surroundings.approx_nearest_city(spark, folder), [(1, None, None)])
 
 
+def test_a_bad_first_row_is_diagnosed_against_the_usual_point(spark, tmp_path):
+    first_points = {
+        None: (10.001, 120.0),
+        "swapped": (120.0, 10.0),
+        "sign_flipped": (10.0, -120.0),
+        "zero": (0.0, 0.0),
+        "out_of_range": (10.0, 480.0),
+        "elsewhere": (11.0, 120.0),
+    }
+    points = [(str(fault), *first) for fault, first in first_points.items()]
+    points += [(str(fault), 10.0, 120.0) for fault in first_points] * 2
+    points += [("lost", None, 5.0), (None, 1.0, 1.0)]
+    handmade.write_table(tmp_path, "site_launches", [(i, *at, 1) for i, at in enumerate(points)])
+
+    expected = [(str(fault), *at, 10.0, 120.0, 2, fault) for fault, at in first_points.items()]
+    expected.append(("lost", None, 5.0, None, None, 0, "no_valid_point"))
+    assert_same_rows(positions.site_position_faults(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("tolerance_km", [0.1, 20.0])
 def test_nearest_city_is_within_the_tolerance(spark, data_dir, tolerance_km):
     distances = defaultdict(dict)
@@ -64,7 +83,8 @@ def test_nearest_city_is_within_the_tolerance(spark, data_dir, tolerance_km):
 
 
 def test_markers_are_geojson_features(spark, data_dir, tmp_path):
-    markers = {m.row_id: m for m in maps.launch_marker_geojson(spark, data_dir, str(tmp_path)).collect()}
+    result = maps.launch_marker_geojson(spark, data_dir, str(tmp_path))
+    markers = {marker.row_id: marker for marker in result.collect()}
     features = []
     for launch in handmade.read_table(data_dir, "site_launches"):
         marker, lat, lon = markers.pop(launch["row_id"]), launch["lat"], launch["lon"]
@@ -79,7 +99,8 @@ def test_markers_are_geojson_features(spark, data_dir, tmp_path):
             "properties": {"label": launch["launch_site"], "color": marker.marker_color},
         }
     assert not markers
-    assert sorted(written.json_lines(spark, tmp_path / "markers"), key=str) == sorted(features, key=str)
+    lines = written.json_lines(spark, tmp_path / "markers")
+    assert sorted(lines, key=str) == sorted(features, key=str)
 
 
 def test_each_zoom_level_gets_a_folder(spark, handmade_dir, tmp_path):
@@ -94,7 +115,8 @@ def test_layers_are_written_and_left_out_points_reported(spark, handmade_dir, tm
         name: written.json_lines(spark, tmp_path / "map_layers", f"layer={name}")
         for name in ("site", "launch", "line")
     }
-    assert {name: len(layer) for name, layer in layers.items()} == Counter(o["layer"] for o in objects)
+    sizes = Counter(item["layer"] for item in objects)
+    assert {name: len(layer) for name, layer in layers.items()} == sizes
     assert {
         "type": "Feature",
         "geometry": {"type": "LineString", "coordinates": [[10.0, 5.0], [10.0, 5.1]]},

@@ -13,7 +13,8 @@ WHOLE_PIECES = [
     *("<table><tr>", "</table>", "<tr>", "<TD>", "</td>", "<th a='>'>", "</th>", "<a href=/x>"),
     *("</a>", "<i>", "</i>", "<br/>", "<!-- <td> -->", "<script><td></script>", "x", " ", "&amp;"),
 ]
-BROKEN_PIECES = ["<", "</", "<!", "<![", "<!--", "<a b='", "=", "&#", "9" * 5000, "<script>", "<title>"]
+BROKEN_PIECES = ["<", "</", "<!", "<![", "<!--", "<a b='", "=", "&#", "9" * 5000]
+BROKEN_PIECES += ["<script>", "<title>"]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -43,7 +44,9 @@ def test_markup_cut_in_half_is_no_text(cut):
     assert cell.text_nodes() == ["x"]
 
 
-@pytest.mark.parametrize("piece", ["<b>", "<b></i>", "<table><tr><td>", "<a ", "<!--", "< ", "<p><tr>"])
+@pytest.mark.parametrize(
+    "piece", ["<b>", "<b></i>", "<table><tr><td>", "<a ", "<!--", "< ", "<p><tr>"]
+)
 def test_repeated_markup_takes_linear_time(piece):
     started = time.process_time()
     cell = read_tables("<table><tr><td>" + piece * 50_000)[0].rows[0][0]

@@ -200,7 +200,8 @@ def _pages() -> list[tuple]:
     dates += ["4 june 2010<br>10:00", ",2 March 2015,,<!-- c -->24:00", "\n<b>1 May 2012</b>"]
     versions = ["<a>V1</a>\n", "V1\n", "<a>V1</a> <br><a>B02</a>\n", "<a><i>V</i>1</a>"]
     links = ["plain", "<a></a>x", "<a><i>deep</i></a>", "<a><i>two</i> parts</a>", "a < b > c"]
-    headings = ["<b>3</b>", "4<sup>[1]</sup>", "", "\xa05 ", "6a", "<b>7</b>\n", "٣", "007", "9" * 20]
+    headings = ["<b>3</b>", "4<sup>[1]</sup>", "", "\xa05 ", "6a", "<b>7</b>\n"]
+    headings += ["٣", "007", "9" * 20]
     varied = table(
         HEADER_ROW,
         *(row(10 + i, {4: text}) for i, text in enumerate(masses)),
@@ -213,7 +214,8 @@ def _pages() -> list[tuple]:
         row("<!-- c -->72"),
         row(1),
     )
-    unclosed = f"<TABLE CLASS='{LAUNCH_TABLE_CLASS}' title='a>b'><TR><TH>80<TD><i>x<TD>y</b><TR><TH>81"
+    unclosed = f"<TABLE CLASS='{LAUNCH_TABLE_CLASS}' title='a>b'>"
+    unclosed += "<TR><TH>80<TD><i>x<TD>y</b><TR><TH>81"
     renamed = HEADER_ROW.replace("Customer", "Orbit").replace("Launch site", "Site<i></i><b>s</b>")
     revisions = [
         ("a", utc(2020), page(varied, table(row("8<sup>x</sup>")))),
@@ -321,4 +323,4 @@ def _training_rows() -> list[dict]:
     rows += [{**rows[1], "payload_mass": value} for value in (None, nan, inf, -inf)]
     rows += [{**rows[2], "legs": None}, {**rows[3], "class": 2}]
     rows += [{**pending, "class": None} for pending in (*rows[:6], *rows[-6:])]
-    return [{"row_id": 7 * i - 20, **rows[index]} for i, index in enumerate(rng.permutation(len(rows)))]
+    return [{"row_id": 7 * i - 20, **values} for i, values in enumerate(rng.permutation(rows))]

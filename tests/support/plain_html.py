@@ -93,7 +93,7 @@ def pages(data_dir: str) -> list[dict]:
 
 def launch_tables(page: dict) -> list[tuple[int, Node]]:
     tables = enumerate(page["tree"].all("table"))
-    return [(i, table) for i, table in tables if table.attributes.get("class") == LAUNCH_TABLE_CLASS]
+    return [(i, node) for i, node in tables if node.attributes.get("class") == LAUNCH_TABLE_CLASS]
 
 
 def launch_table_rows(page: dict) -> list[tuple[tuple, Node]]:

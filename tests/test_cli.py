@@ -16,7 +16,8 @@ def test_options_are_the_jobs_typed_parameters():
     assert (options.cutoff, options.output_dir) == (dt.date(2015, 1, 31), "out")
     assert options.excluded_rocket == "Orvane 1"
 
-    options = parse(["landing_model_comparison", "in", "--grids", '{"KNN": {"k": [3]}}', "--from-files"])
+    grids = '{"KNN": {"k": [3]}}'
+    options = parse(["landing_model_comparison", "in", "--grids", grids, "--from-files"])
     assert (options.grids, options.from_files, options.n_folds) == ({"KNN": {"k": [3]}}, True, 10)
 
 
