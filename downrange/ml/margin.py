@@ -24,6 +24,7 @@ from downrange.ml.descent import Descent
 from downrange.ml.kernels import LANDMARKS, Basis
 from downrange.ml.splits import SEED
 from downrange.ml.training_set import HOLD_OUT_NOTHING, Block, TrainingSet
+from downrange.runtime import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,10 @@ LINEAR = Basis()
 # Tasks work on this many rows at a time, which keeps their intermediate arrays in cache.
 _ROWS_PER_STEP = 1024
 
+# The fewer models share a pass, the more rows it takes for a pilot's extra jobs to pay off.
+_MIN_PILOT_ROWS = 25_000
+_PILOT_ROW_FITS = 1_000_000
+
 # The log loss's second derivative at zero, and about the hinge's averaged over rows.
 _TYPICAL_CURVATURE = 0.25
 
@@ -136,11 +141,20 @@ def kernel_svm(
 
 
 def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> list[MarginModel]:
-    """Train all ``fits`` together, with one Spark job per step."""
-    axes = _principal_axes(training, list(dict.fromkeys(fit.basis for fit in fits)))
-    problems = [_Problem(fit, axes[fit.basis]) for fit in fits]
-    while unfinished := [problem for problem in problems if not problem.finished]:
-        _step(training, unfinished)
+    """Train all ``fits`` together on all rows, with one Spark job per step.
+
+    On a large set the first steps are taken on a pilot sample. They end so near the minimum that
+    only a few passes over all rows remain.
+    """
+    pilot_rows = max(_MIN_PILOT_ROWS, _PILOT_ROW_FITS // len(fits))
+    if training.n_rows < 8 * pilot_rows:
+        problems = _pose(training, fits)
+    else:
+        with TrainingSet(checkpoint(training.sampled(pilot_rows, SEED))) as pilot:
+            row_weight = training.n_rows / pilot.n_rows
+            problems = _pose(pilot, fits, row_weight)
+            _solve(pilot, problems, row_weight)
+    _solve(training, problems)
     if stopped := sum(not problem.converged for problem in problems):
         log.warning("%d of %d fits stopped at their pass limit", stopped, len(problems))
     return [problem.model() for problem in problems]
@@ -187,7 +201,14 @@ class _Problem:
         self.penalised = np.append(np.ones(len(axes.scatter) - 1), 0)
         curvature = self.penalised + fit.c * _TYPICAL_CURVATURE * axes.scatter
         self.descent = Descent(np.zeros_like(curvature), curvature)
-        self.width, self.passes, self.converged = _FIRST_WIDTH, 0, False
+        self.width = _FIRST_WIDTH
+        self.ever_pulled = np.zeros(len(curvature), dtype=bool)
+        self.begin()
+
+    def begin(self) -> None:
+        """Get ready for other rows, keeping what has been learned so far."""
+        self.descent.restart()
+        self.passes, self.converged = 0, False
 
     @property
     def finished(self) -> bool:
@@ -202,6 +223,7 @@ class _Problem:
         weights, before = self.penalised * self.descent.trial, self.descent.value
         objective = weights @ weights / 2 + loss
         self.passes += 1
+        self.ever_pulled |= gradient != 0
         if not self.descent.report(objective, weights + gradient @ self.axes.to_coefficients):
             return
         # With one class only, the objective tends to zero and is no scale to measure by.
@@ -219,32 +241,47 @@ class _Problem:
 
     def model(self) -> MarginModel:
         coefficients = self.axes.to_coefficients @ self.descent.best
-        weights, intercept = coefficients[:-1], float(coefficients[-1])
+        # A value that is zero in every row gets a weight of exactly zero, not just a tiny one.
+        weights = np.where(self.ever_pulled, coefficients, 0.0)[:-1]
+        intercept = float(coefficients[-1])
         return MarginModel(self.fit.loss, self.fit.basis, weights, intercept, self.converged)
 
 
-def _principal_axes(training: TrainingSet, bases: list[Basis]) -> dict[Basis, _Axes]:
+def _pose(training: TrainingSet, fits: Sequence[Fit], row_weight: float = 1.0) -> list[_Problem]:
+    """Set up a problem per fit, after one pass that measures the second moments of all bases."""
+    bases = list(dict.fromkeys(fit.basis for fit in fits))
+
     def moments(block: Block) -> np.ndarray:
         tables = (np.column_stack([b.expand(block.x), np.ones(len(block.x))]) for b in bases)
         return np.concatenate([(table.T @ table).ravel() for table in tables])
 
-    sums, axes = training.total(moments), {}
+    sums, axes = row_weight * training.total(moments), {}
     for basis in bases:
         units = basis.unit_directions(training.width)
-        size = len(units) + 1
-        products, sums = sums[: size * size].reshape(size, size), sums[size * size :]
-        means = products[-1, :-1] / training.n_rows
-        centred = products[:-1, :-1] - training.n_rows * np.outer(means, means)
-        scatter, rotation = np.linalg.eigh(units.T @ centred @ units)
-        to_coefficients = np.eye(size)
-        # A value that is zero in every row keeps a weight of exactly zero.
-        to_coefficients[:-1, :-1] = (np.diag(products)[:-1, None] > 0) * (units @ rotation)
-        to_coefficients[-1, :-1] = -means @ to_coefficients[:-1, :-1]
-        axes[basis] = _Axes(to_coefficients, np.append(scatter.clip(min=0), training.n_rows))
-    return axes
-
-
-def _step(training: TrainingSet, problems: list[_Problem]) -> None:
+        own, sums = np.split(sums, [(len(units) + 1) ** 2])
+        axes[basis] = _principal_axes(own.reshape(len(units) + 1, -1), units)
+    return [_Problem(fit, axes[fit.basis]) for fit in fits]
+
+
+def _principal_axes(moments: np.ndarray, units: np.ndarray) -> _Axes:
+    n_rows = moments[-1, -1]
+    means = moments[-1, :-1] / n_rows
+    centred = moments[:-1, :-1] - n_rows * np.outer(means, means)
+    scatter, rotation = np.linalg.eigh(units.T @ centred @ units)
+    to_coefficients = np.eye(len(moments))
+    to_coefficients[:-1, :-1] = units @ rotation
+    to_coefficients[-1, :-1] = -means @ units @ rotation
+    return _Axes(to_coefficients, np.append(scatter.clip(min=0), n_rows))
+
+
+def _solve(training: TrainingSet, problems: list[_Problem], row_weight: float = 1.0) -> None:
+    for problem in problems:
+        problem.begin()
+    while unfinished := [problem for problem in problems if not problem.finished]:
+        _step(training, unfinished, row_weight)
+
+
+def _step(training: TrainingSet, problems: list[_Problem], row_weight: float) -> None:
     groups = defaultdict(list)
     for problem in problems:
         groups[problem.fit.basis, problem.fit.loss].append(problem)
@@ -262,7 +299,7 @@ def _step(training: TrainingSet, problems: list[_Problem]) -> None:
     for group in groups.values():
         for problem in group:
             own, sums = np.split(sums, [len(problem.penalised) + 2])
-            problem.advance(own)
+            problem.advance(row_weight * own)
 
 
 class _Trials(NamedTuple):

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.arrays import to_matrix
@@ -18,7 +18,7 @@ NO_FOLD = -1
 HOLD_OUT_NOTHING = -2
 
 # A task holds at most about this many rows, and no fewer than are worth starting it for.
-TASK_ROWS = 500_000
+TASK_ROWS = 250_000
 _MIN_TASK_ROWS = 2_000
 
 _SUMS_PER_TASK = 64
@@ -60,12 +60,14 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self._packed.unpersist()
 
+    def sampled(self, size: int, seed: int) -> DataFrame:
+        """Give about ``size`` of the examples, drawn by a hash of their id."""
+        return self.examples.where(_lot(seed) < size / self.n_rows)
+
     def sample(self, size: int, seed: int) -> np.ndarray:
-        """Give the features of up to ``size`` rows, drawn by a hash of their id."""
-        draw = F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(1 << 52)) / (1 << 52)
-        likely = self.examples.where(draw < (2 * size + 100) / self.n_rows)
-        chosen = likely.orderBy(draw, "row_id").limit(size).select("features")
-        return np.array([row.features for row in chosen.collect()])
+        """Fetch the features of exactly ``size`` such examples, or of all if there are fewer."""
+        chosen = self.sampled(2 * size + 100, seed).orderBy(_lot(seed), "row_id").limit(size)
+        return to_matrix(chosen.select("features").toArrow()["features"])
 
     def map(
         self, summarize: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str
@@ -85,6 +87,11 @@ class TrainingSet:
         return sum(np.frombuffer(row.total) for row in sums.collect())
 
 
+def _lot(seed: int) -> Column:
+    """Give each row a fixed number in [0, 1)."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 11) / float(2**53)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"block": [to_matrix(batch[0]).tobytes()]})

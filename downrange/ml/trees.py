@@ -24,8 +24,8 @@ from downrange.ml.training_set import TASK_ROWS, Block, TrainingSet
 from downrange.ml.tree_levels import BINS, KINDS, Draws, Level, Splits, TreeSettings
 from downrange.runtime import checkpoint
 
-# A node with at most this many rows is finished in one task.
-SUBTREE_ROWS = 65_536
+# Up to this many rows, finishing a node in one task beats another pass over the data.
+_MIN_SUBTREE_ROWS = 65_536
 
 # For a split, correct_gain is how many more held-out rows its children get right than the node.
 NODE_COLUMNS = (
@@ -62,7 +62,7 @@ class TreeModel:
 
         @F.arrow_udf("int")
         def tree_prediction(features: pa.Array) -> pa.Array:
-            leaves = splits.descend(to_matrix(features))
+            leaves = splits.descend(np.ascontiguousarray(to_matrix(features).T))
             return pa.array(predictions[np.searchsorted(node_ids, leaves)])
 
         return examples.withColumn("prediction", tree_prediction("features"))
@@ -84,9 +84,17 @@ def decision_tree(examples: DataFrame, **settings) -> TreeModel:
 
 
 def grow_trees(
-    training: TrainingSet, trees: Sequence[TreeSettings], subtree_rows: int = SUBTREE_ROWS
+    training: TrainingSet, trees: Sequence[TreeSettings], subtree_rows: int | None = None
 ) -> DataFrame:
-    """Grow all ``trees`` and give their ``NODE_COLUMNS``; ``tree`` is the index in the list."""
+    """Grow all ``trees`` and give their ``NODE_COLUMNS``; ``tree`` is the index in the list.
+
+    A node of at most ``subtree_rows`` rows is finished in one task. By default that is as many as
+    a task may hold while leaving enough subtrees to keep all cores busy.
+    """
+    if subtree_rows is None:
+        cores = training.spark.sparkContext.defaultParallelism
+        fair_share = len(trees) * training.n_rows // cores
+        subtree_rows = min(max(fair_share, _MIN_SUBTREE_ROWS), TASK_ROWS)
     edges = None
     if any(settings.splitter == "best" for settings in trees):
         edges = _bin_edges(training.sample(_EDGE_SAMPLE_ROWS, trees[0].seed))
@@ -138,19 +146,20 @@ class _Forest(NamedTuple):
     edges: np.ndarray | None
 
     def rows_in(self, blocks: Iterator[Block], nodes: dict[int, np.ndarray]) -> Iterator[tuple]:
-        """Yield (tree, x, kind, places) for a task's rows that lie in each tree's ``nodes``."""
+        """Yield (tree, columns, kind, places) for a task's rows in each tree's ``nodes``."""
         if not (parts := list(blocks)):
             return
         block = Block(*map(np.concatenate, zip(*parts)))
-        views = {"random": block.x}
+        views = {"random": np.ascontiguousarray(block.x.T)}
         if self.edges is not None:
-            bins = [np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, block.x.T)]
-            views["best"] = np.column_stack(bins)
+            bins = map(np.searchsorted, self.edges, views["random"])
+            views["best"] = np.array(list(bins), dtype=np.uint8)
         for tree, node_ids in nodes.items():
-            x = views[self.settings[tree].splitter]
-            rows, places = tree_levels.rows_by_node(node_ids, self.splits[tree].descend(x))
+            settings = self.settings[tree]
+            columns = views[settings.splitter]
+            rows, places = tree_levels.rows_by_node(node_ids, self.splits[tree].descend(columns))
             if rows.size:
-                yield tree, x[rows], _kinds(block, self.settings[tree])[rows], places
+                yield tree, columns.take(rows, axis=1), _kinds(block, settings)[rows], places
 
     def describe(self, tree: int, level: Level, splits: Splits) -> pa.RecordBatch:
         """Give one level as rows of ``NODE_COLUMNS``."""
@@ -209,8 +218,8 @@ def _draw(training: TrainingSet, forest: _Forest, nodes: dict[int, np.ndarray])
     """Measure each node's value ranges over all tasks, and draw its features."""
 
     def measure(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        for tree, x, _, places in forest.rows_in(blocks, nodes):
-            at, low, high = tree_levels.value_ranges(x, places)
+        for tree, columns, _, places in forest.rows_in(blocks, nodes):
+            at, low, high = tree_levels.value_ranges(columns, places)
             yield _batch_of(tree, node_id=nodes[tree][at], low=low * 1.0, high=high * 1.0)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,9 +274,9 @@ def _finish_subtrees(
     """Bring the rows of each small node together, and grow its subtree in that task."""
 
     def send(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        for tree, x, kind, places in forest.rows_in(blocks, nodes):
+        for tree, columns, kind, places in forest.rows_in(blocks, nodes):
             starts = tree_levels.run_starts(places)
-            parts = np.split(np.column_stack([x, kind.astype(x.dtype)]), starts[1:])
+            parts = np.hsplit(np.vstack([columns, kind.astype(columns.dtype)]), starts[1:])
             addressed = _batch_of(tree, node_id=nodes[tree][places[starts]])
             yield addressed.append_column("rows", pa.array([part.tobytes() for part in parts]))
 
@@ -277,8 +286,9 @@ def _finish_subtrees(
         tree, node_id = parts["tree"][0].as_py(), parts["node_id"][0].as_py()
         settings = forest.settings[tree]
         value_type = np.uint8 if settings.splitter == "best" else np.float64
-        rows = np.frombuffer(b"".join(parts["rows"].to_pylist()), value_type).reshape(-1, width + 1)
-        levels = tree_levels.grow_subtree(settings, node_id, rows[:, :-1], rows[:, -1].astype(int))
+        packed = (np.frombuffer(part, value_type) for part in parts["rows"].to_pylist())
+        values = np.hstack([part.reshape(width + 1, -1) for part in packed])
+        levels = tree_levels.grow_subtree(settings, node_id, values[:-1], values[-1].astype(int))
         described = [forest.describe(tree, *level) for level in levels]
         return pa.Table.from_batches(described).combine_chunks()
 

@@ -187,7 +187,8 @@ def _cut_cells(candidates: DataFrame, n_rows: int, width: int, cell_rows: int) -
     wanted = _SAMPLED_PER_CELL * max(n_rows / cell_rows, 0.5)
     fraction = min(wanted, _SAMPLE_VALUES / width, n_rows) / n_rows
     sample = to_matrix(candidates.select("point").sample(fraction, seed=0).toArrow()["point"])
-    return Regions(np.unique(sample, axis=0), min(_SAMPLED_PER_CELL, cell_rows))
+    sampled_per_cell = max(math.ceil(cell_rows * fraction), _SAMPLED_PER_CELL // 4)
+    return Regions(np.unique(sample, axis=0), sampled_per_cell)
 
 
 def _locate(df: DataFrame, cells: Regions) -> DataFrame:

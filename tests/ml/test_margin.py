@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from downrange.ml import training_set
+from downrange.ml import margin, training_set
 from downrange.ml.margin import kernel_svm, linear_svm, logistic_regression
 from downrange.ml.metrics import accuracy, confusion_matrix
 from downrange.ml.saving import Classifier
@@ -34,6 +34,21 @@ def test_logistic_regression_agrees_with_mllib(examples_with):
     )
 
 
+def test_a_pilot_sample_does_not_change_the_minimum(examples_with, monkeypatch):
+    labels = (X[:, 0] + np.sin(9 * X[:, 1]) > 0.5).astype(float)
+    rows = exact_models.Rows(None, X, labels, X)
+    monkeypatch.setattr(margin, "_MIN_PILOT_ROWS", 30)
+    monkeypatch.setattr(margin, "_PILOT_ROW_FITS", 30)
+
+    model = logistic_regression(examples_with(labels))
+    exact = exact_models.logistic(rows, c=1)
+    assert [*model.weights, model.intercept] == pytest.approx(exact, abs=1e-4)
+
+    model = linear_svm(examples_with(labels))
+    reached = exact_models.hinge_objective(rows, np.append(model.weights, model.intercept), 1)
+    assert reached <= 1.01 * exact_models.least_hinge_objective(rows, 1)
+
+
 def test_linear_svm_nears_its_minimum_on_separable_rows(examples_with):
     labels = (X[:, 0] > 0.3).astype(float)
     model = linear_svm(examples_with(labels), c=1000)
