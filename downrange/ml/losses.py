@@ -1,0 +1,32 @@
+"""The losses of the margin models, for many models at once.
+
+A margin is a row's score times +1 for class 1, or -1 for class 0. Each function takes a row of
+margins and a smoothing width per model. It gives each margin's *pull* (the loss's negated slope),
+and per model the summed loss and the summed error that smoothing causes.
+"""
+
+import numpy as np
+
+LossSums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def log_loss(margins: np.ndarray, width: np.ndarray) -> LossSums:
+    """The loss of logistic regression, which is smooth as it is."""
+    losses = np.logaddexp(0, -margins)
+    return -np.expm1(-losses), losses.sum(axis=1), np.zeros_like(width)
+
+
+def smoothed_hinge(margins: np.ndarray, width: np.ndarray) -> LossSums:
+    """The loss of a support vector machine, with a parabola of ``width`` in place of its corner.
+
+    At the smoothed problem's minimum, the error is the true problem's duality gap. So it bounds
+    how far the model's true objective can be above the least possible one.
+    """
+    shortfall = 1 - margins
+    pull = np.clip(shortfall / width[:, None] + 0.5, 0, 1)
+    pulled = np.vecdot(pull, shortfall)
+    smoothed = pulled + width / 2 * (pull.sum(axis=1) - np.vecdot(pull, pull))
+    return pull, smoothed, shortfall.clip(min=0).sum(axis=1) - pulled
+
+
+LOSSES = {"log": log_loss, "hinge": smoothed_hinge}

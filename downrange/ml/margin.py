@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from downrange.arrays import to_matrix
 from downrange.ml.descent import Descent
 from downrange.ml.kernels import LANDMARKS, Basis
+from downrange.ml.losses import LOSSES
 from downrange.ml.splits import SEED
 from downrange.ml.training_set import HOLD_OUT_NOTHING, Block, TrainingSet
 from downrange.runtime import checkpoint
@@ -193,8 +194,8 @@ class _Problem:
     """One model on its way to the minimum."""
 
     def __init__(self, fit: Fit, axes: _Axes):
-        if fit.c <= 0 or fit.loss not in _LOSSES:
-            raise ValueError(f"c must be positive and the loss one of {list(_LOSSES)}")
+        if fit.c <= 0 or fit.loss not in LOSSES:
+            raise ValueError(f"c must be positive and the loss one of {list(LOSSES)}")
         self.fit, self.axes = fit, axes
         svm_goal = _LINEAR_SVM_GOAL if fit.basis.kernel == "linear" else _KERNEL_SVM_GOAL
         self.goal = _LOGISTIC_GOAL if fit.loss == "log" else svm_goal
@@ -288,10 +289,10 @@ def _step(training: TrainingSet, problems: list[_Problem], row_weight: float) ->
     trials = [
         _Trials(
             basis,
-            _LOSSES[loss],
+            LOSSES[loss],
             np.array([problem.trial_coefficients() for problem in group]),
-            np.array([[problem.fit.held_out] for problem in group]),
-            np.array([[problem.width] for problem in group]),
+            np.array([problem.fit.held_out for problem in group]),
+            np.array([problem.width for problem in group]),
         )
         for (basis, loss), group in groups.items()
     ]
@@ -319,25 +320,7 @@ class _Trials(NamedTuple):
         values, signs = self.basis.expand(x), 2.0 * y - 1
         margins = (self.coefficients[:, :-1] @ values.T + self.coefficients[:, -1:]) * signs
         # A row far on its right side has neither loss nor gradient, like a row that is left out.
-        margins[fold == self.held_out] = 1e3
+        margins[fold == self.held_out[:, None]] = 1e3
         pull, loss, smoothing_error = self.loss(margins, self.width)
         pull *= -signs
         return np.column_stack([pull @ values, pull.sum(axis=1), loss, smoothing_error])
-
-
-def _log_loss(margins: np.ndarray, width: np.ndarray):
-    """Give each row's negated slope, and each model's summed loss and smoothing error."""
-    losses = np.logaddexp(0, -margins)
-    return -np.expm1(-losses), losses.sum(axis=1), np.zeros(len(width))
-
-
-def _smoothed_hinge(margins: np.ndarray, width: np.ndarray):
-    """Like ``_log_loss``. At the smoothed minimum, the error is the true problem's duality gap."""
-    shortfall = 1 - margins
-    pull = np.clip(shortfall / width + 0.5, 0, 1)
-    pulled = np.vecdot(pull, shortfall)
-    smoothed = pulled + width[:, 0] / 2 * (pull.sum(axis=1) - np.vecdot(pull, pull))
-    return pull, smoothed, shortfall.clip(min=0).sum(axis=1) - pulled
-
-
-_LOSSES = {"log": _log_loss, "hinge": _smoothed_hinge}

@@ -156,7 +156,7 @@ def training_set_from_csv(
     )
     unequal = batches.where(F.col("n_features") != F.col("n_labels"))
     offsets = balanced_join(placed, unequal, "batch_id", "left_anti", left_keys=sizes)
-    numbered = records.join(offsets.select("file_id", "before"), "file_id").withColumn(
+    numbered = balanced_join(records, offsets.select("file_id", "before"), "file_id").withColumn(
         "position", F.col("before") + F.col("record_no")
     )
     pair = ["batch_id", "position"]

@@ -1,7 +1,5 @@
 """The response jobs' results stated in DuckDB SQL, for tests to compare with."""
 
-from downrange.plans.launches.sql import numbered_and_filled
-
 _PARSED = "SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM api_responses"
 
 _ITEMS = f"""
@@ -37,11 +35,6 @@ NEWEST_LAUNCH_RECORDS = f"""
     )
 """
 
-LAUNCH_TABLE_FROM_RESPONSES = f"""
-    WITH newest AS ({NEWEST_LAUNCH_RECORDS})
-    SELECT * EXCLUDE (launch_id, mass_filled) FROM ({numbered_and_filled("newest")})
-"""
-
 MERGED_LAUNCHES = f"""
     WITH newest AS (SELECT * EXCLUDE (n_versions) FROM ({NEWEST_LAUNCH_RECORDS})),
     stored AS (SELECT DISTINCT * EXCLUDE (success, fairings, links, details) FROM launches),

@@ -1,5 +1,7 @@
 """The launch jobs' results stated in DuckDB SQL, for tests to compare with."""
 
+from downrange.plans.ingest.sql import NEWEST_LAUNCH_RECORDS
+
 _INSTANT = r"""
     CASE WHEN regexp_full_match(
         date_utc, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)'
@@ -37,7 +39,7 @@ def enriched(source: str = "launches") -> str:
     """
 
 
-def numbered_and_filled(source: str = "launches") -> str:
+def _numbered_and_filled(source: str = "launches") -> str:
     """The launch table with ``launch_id`` and ``mass_filled``."""
     return f"""
     SELECT * REPLACE (
@@ -53,15 +55,20 @@ _CORE_FLIGHTS = f"""
     FROM ({dated()})
 """
 
-LAUNCH_TABLE = f"SELECT * EXCLUDE (launch_id, mass_filled) FROM ({numbered_and_filled()})"
+LAUNCH_TABLE = f"SELECT * EXCLUDE (launch_id, mass_filled) FROM ({_numbered_and_filled()})"
+
+LAUNCH_TABLE_FROM_RESPONSES = f"""
+    WITH newest AS ({NEWEST_LAUNCH_RECORDS})
+    SELECT * EXCLUDE (launch_id, mass_filled) FROM ({_numbered_and_filled("newest")})
+"""
 
 _EARLY_LAUNCHES = "(FROM launches WHERE fetched_at < TIMESTAMPTZ '2019-01-01 00:00:00+00')"
 
 LAUNCH_TABLE_REFRESH = f"""
     SELECT launch_id, n.flight_number, n.payload_mass, n.mass_filled,
         o.flight_number AS old_flight_number, o.payload_mass AS old_payload_mass
-    FROM ({numbered_and_filled()}) n
-    LEFT JOIN ({numbered_and_filled(_EARLY_LAUNCHES)}) o USING (launch_id)
+    FROM ({_numbered_and_filled()}) n
+    LEFT JOIN ({_numbered_and_filled(_EARLY_LAUNCHES)}) o USING (launch_id)
 """
 
 LAUNCH_FILTER_FUNNEL = f"""

@@ -27,7 +27,7 @@ RECENCY = ("fetched_at", "response_id", "position")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace each ``body`` with a ``verdict`` and its ``items``.
+    """Add to each response a ``verdict`` and the ``items`` of its body.
 
     The verdict is the first that applies: 'bad_status' (not 200), 'bad_json' (not exactly one
     well-formed value), 'bad_shape' (not what the endpoint sends), else 'ok'. The items are the
@@ -52,7 +52,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     items = F.when(opening == "[", value.try_cast("array<variant>")).when(
         value.isNotNull(), F.array(value)
     )
-    return parsed.withColumns({"verdict": verdict, "items": items}).drop("body", "opening", "value")
+    return parsed.withColumns({"verdict": verdict, "items": items}).drop("opening", "value")
 
 
 def record_id(item: Column) -> Column:
@@ -64,7 +64,8 @@ def decode_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """Decode one endpoint's responses against its declared fields.
 
     There is a row per item of a good response and a row per bad response. ``reason`` is null for
-    usable records; otherwise it is the response's verdict, or 'no_id' for an item without an id.
+    usable records. Otherwise it is the response's verdict, or 'no_id' for an item without an id,
+    and ``content`` holds the text that was refused.
     """
     parsed = parse_responses(responses.where(F.col("endpoint") == endpoint))
     good = F.col("verdict") == OK
@@ -73,6 +74,7 @@ def decode_responses(responses: DataFrame, endpoint: str) -> DataFrame:
         "url",
         "fetched_at",
         "verdict",
+        F.when(~good, F.col("body")).alias("body"),
         F.posexplode_outer(F.when(good, F.col("items"))).alias("position", "item"),
     ).withColumn("id", record_id(F.col("item")))
     fields = [
@@ -80,17 +82,17 @@ def decode_responses(responses: DataFrame, endpoint: str) -> DataFrame:
         for field in StructType.fromDDL(RECORD_FIELDS[endpoint])
     ]
     reason = F.when(~good, F.col("verdict")).when(F.col("id").isNull(), "no_id")
-    return items.select(
-        "response_id", "position", "id", *fields, "fetched_at", "url", reason.alias("reason")
-    )
+    content = F.when(~good, F.col("body")).when(F.col("id").isNull(), F.to_json("item"))
+    rejection = ["url", reason.alias("reason"), content.alias("content")]
+    return items.select("response_id", "position", "id", *fields, "fetched_at", *rejection)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """Keep the usable records of ``decode_responses``."""
-    return decoded.where(F.col("reason").isNull()).drop("url", "reason")
+    return decoded.where(F.col("reason").isNull()).drop("url", "reason", "content")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """List what ``decode_responses`` could not use; ``position`` is null for a whole response."""
     unusable = decoded.where(F.col("reason").isNotNull())
-    return unusable.select("response_id", "position", "url", "fetched_at", "reason")
+    return unusable.select("response_id", "position", "url", "fetched_at", "reason", "content")

@@ -1,6 +1,6 @@
 """Streams of launch records and of the raw responses that carry them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.operators.enrichment import SOURCE_COLUMNS, Lookups, enrich_flights, single_flights
@@ -11,6 +11,8 @@ from downrange.sources.responses import RECENCY, accepted, decode_responses, rej
 from downrange.streaming.feeds import Feed
 from downrange.streaming.sinks import AppendSink, LatestRowSink, UpsertSink
 
+_MONTH_KEY = ("launchpad", "month")
+
 
 def stream_launch_enrichment(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -32,10 +34,18 @@ def stream_launch_enrichment(
     return sink.read()
 
 
+def monthly_landings_table(spark: SparkSession, output_dir: str) -> UpsertSink:
+    """Open the table that ``stream_monthly_landings`` keeps."""
+    return LatestRowSink(spark, f"{output_dir}/monthly_landings", _MONTH_KEY)
+
+
 def stream_monthly_landings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``monthly_landings`` current: launches, cores and landings per launchpad and month."""
+    """Keep ``monthly_landings`` current: launches, cores and landings per launchpad and month.
+
+    Months are in UTC. A repeated launch counts once, and one without a readable date not at all.
+    """
     folder = output_folder(spark, output_dir)
     columns = ["launch_id", "launchpad", "date_utc", "cores"]
     feed = Feed(spark, input_dir, "launches", folder, columns)
@@ -47,22 +57,26 @@ def stream_monthly_landings(
         F.zeroifnull(F.array_size("cores")).alias("n_cores"),
         F.zeroifnull(F.array_size(landed)).alias("n_landed"),
     )
-    keys = ["launchpad", "month"]
     counts = (
         launches.dropna(subset="month")
         .dropDuplicates(["launch_id"])
-        .groupBy(keys)
+        .groupBy(*_MONTH_KEY)
         .agg(
             F.count("*").alias("n_launches"),
             F.sum("n_cores").alias("n_cores"),
             F.sum("n_landed").alias("n_landed"),
         )
     )
-    sink = LatestRowSink(spark, f"{folder}/monthly_landings", keys)
+    sink = monthly_landings_table(spark, folder)
     feed.catch_up(counts, sink.write, mode="update")
     return sink.read()
 
 
+def newest_launches_table(spark: SparkSession, output_dir: str) -> UpsertSink:
+    """Open the table that ``stream_launch_upsert`` keeps."""
+    return UpsertSink(spark, f"{output_dir}/launches", _merge_versions)
+
+
 def stream_launch_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,17 +88,18 @@ def stream_launch_upsert(
     folder = output_folder(spark, output_dir)
     feed = Feed(spark, input_dir, "api_responses", folder)
     quarantine = AppendSink(spark, f"{folder}/quarantine")
-    sink = UpsertSink(spark, f"{folder}/launches", lambda rows: _newest(rows, F.sum("n_versions")))
+    sink = newest_launches_table(spark, folder)
 
     def upsert(responses: DataFrame, batch_id: int) -> None:
         decoded = checkpoint(decode_responses(responses, "launches"))
         quarantine.write(rejected(decoded), batch_id)
-        sink.write(_newest(accepted(decoded), F.count("*")), batch_id)
+        records = accepted(decoded).withColumnRenamed("id", "launch_id")
+        sink.write(_merge_versions(records.withColumn("n_versions", F.lit(1))), batch_id)
 
     feed.catch_up(feed.rows, upsert)
-    return sink.read().withColumnRenamed("id", "launch_id").drop("response_id", "position")
+    return sink.read().drop("response_id", "position")
 
 
-def _newest(records: DataFrame, n_versions: Column) -> DataFrame:
-    newest = newest_per_key(records, ["id"], RECENCY, n_versions.alias("n_all"))
-    return newest.drop("n_versions").withColumnRenamed("n_all", "n_versions")
+def _merge_versions(records: DataFrame) -> DataFrame:
+    newest = newest_per_key(records, ["launch_id"], RECENCY, F.sum("n_versions").alias("n_all"))
+    return newest.withColumn("n_versions", F.col("n_all")).drop("n_all")

@@ -9,6 +9,11 @@ from downrange.streaming.feeds import Feed
 from downrange.streaming.sinks import UpsertSink
 
 
+def scraped_launches_table(spark: SparkSession, output_dir: str) -> UpsertSink:
+    """Open the table that ``stream_page_scrape`` keeps."""
+    return UpsertSink(spark, f"{output_dir}/scraped_launches", _of_newest_revisions)
+
+
 def stream_page_scrape(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -19,7 +24,7 @@ def stream_page_scrape(
     """
     folder = output_folder(spark, output_dir)
     feed = Feed(spark, input_dir, "launch_pages", folder)
-    sink = UpsertSink(spark, f"{folder}/scraped_launches", _of_newest_revisions)
+    sink = scraped_launches_table(spark, folder)
 
     def scrape(pages: DataFrame, batch_id: int) -> None:
         sink.write(_of_newest_revisions(scraped_table(pages)), batch_id)

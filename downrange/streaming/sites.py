@@ -9,6 +9,11 @@ from downrange.streaming.feeds import Feed
 from downrange.streaming.sinks import LatestRowSink
 
 
+def site_status_table(spark: SparkSession, output_dir: str) -> LatestRowSink:
+    """Open the table that ``stream_site_status`` keeps."""
+    return LatestRowSink(spark, f"{output_dir}/site_status", ["launch_site"])
+
+
 def stream_site_status(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -27,6 +32,6 @@ def stream_site_status(
         (launches - successes).alias("n_red"),
         (successes / launches).alias("success_rate"),
     )
-    sink = LatestRowSink(spark, f"{folder}/site_status", ["launch_site"])
+    sink = site_status_table(spark, folder)
     feed.catch_up(status, sink.write, mode="update")
     return sink.read()
