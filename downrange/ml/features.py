@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.functions.numbers import finite_or_null, is_finite
+from downrange.functions.numbers import finite_or_null
 from downrange.functions.text import column
 
 
@@ -22,7 +23,10 @@ def assemble_features(df: DataFrame, row_id: str, columns: Sequence[str], label:
 
 def has_all_features() -> Column:
     """Tell whether every feature is present and finite."""
-    return F.forall("features", is_finite).eqNullSafe(True)
+    # Unlike forall, these are compiled. NaN is the greatest value, and a search that misses in an
+    # array with a null gives null.
+    in_range = (F.array_max("features") < math.inf) & ~F.array_contains("features", -math.inf)
+    return in_range.eqNullSafe(True)
 
 
 def is_usable() -> Column:
@@ -75,6 +79,14 @@ class Scaler:
         return examples.withColumn("features", F.array(scores))
 
 
+def fill_with_means(examples: DataFrame, means: Sequence[float | None]) -> DataFrame:
+    """Set each null or non-finite feature to its mean, and count those values in ``n_filled``."""
+    known = [finite_or_null(F.col("features")[index]) for index in range(len(means))]
+    filled = [F.coalesce(value, F.lit(mean)) for value, mean in zip(known, means)]
+    gaps = [value.isNull().cast("int") for value, mean in zip(known, means) if mean is not None]
+    return examples.withColumns({"features": F.array(filled), "n_filled": sum(gaps, F.lit(0))})
+
+
 def standardize(
     examples: DataFrame, features: Sequence[str], fit_on: DataFrame | None = None
 ) -> DataFrame:

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from downrange.functions.numbers import finite_or_null
 from downrange.ml.features import (
     Scaler,
     assemble_features,
     feature_statistics,
+    fill_with_means,
     is_usable,
     standardize,
 )
@@ -93,12 +92,8 @@ def feature_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def impute_feature_means(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every row its feature vector, with null and non-finite values set to column means."""
     examples = load_examples(spark, input_dir)
-    means = F.lit(Scaler.fit(examples, FEATURES).means).cast("array<double>")
-    filled = examples.withColumn("known", F.transform("features", finite_or_null)).withColumn(
-        "features", F.zip_with("known", means, lambda value, mean: F.coalesce(value, mean))
-    )
-    n_filled = F.size(F.array_compact("features")) - F.size(F.array_compact("known"))
-    return filled.select("row_id", "features", n_filled.alias("n_filled"), "class")
+    filled = fill_with_means(examples, Scaler.fit(examples, FEATURES).means)
+    return filled.select("row_id", "features", "n_filled", "class")
 
 
 def standardize_features(

@@ -94,13 +94,17 @@ class Table(NamedTuple):
 
 def read_title(html: str | None) -> str | None:
     """Give the text of a page's first title element, or None if it has none."""
-    title = None
-    for tag, _, text in _tags(html):
-        if title is not None and tag == "/title":
-            break
-        if title is not None or tag == "title":
-            title = (title or "") + text
-    return title
+    parts, text_start = None, 0
+    for markup in _MARKUP.finditer(html or ""):
+        tag = (markup["tag"] or "").lower()
+        if parts is not None:
+            parts.append(_decode(html[text_start : markup.start()]))
+            if tag == "/title":
+                return "".join(parts)
+        elif tag == "title":
+            parts = []
+        text_start = markup.end()
+    return None if parts is None else "".join(parts) + _decode(html[text_start:])
 
 
 def read_tables(html: str | None) -> list[Table]:

@@ -19,7 +19,7 @@ from downrange.sources.tables import declared_schema, load_table, table_path
 MIN_BATCHES = 3
 MAX_BATCH_BYTES = 256 << 30
 
-_INPUT_BYTES_PER_PARTITION = 1 << 20
+_INPUT_BYTES_PER_PARTITION = 2 << 20
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -47,9 +47,10 @@ class Feed:
         stored = load_table(spark, input_dir, table).select(schema.names)
         n_bytes = filesystem.describe(spark, source).n_bytes
         if not filesystem.is_folder(spark, source):
-            source = _copy_in_parts(stored, f"{folder}/replay", fingerprint(spark, [source]))
             # State partitions are fixed for a stream's life; only a replay knows its final size.
             self._partitions = min(self._partitions, 1 + n_bytes // _INPUT_BYTES_PER_PARTITION)
+            n_parts, tag = MIN_BATCHES * self._partitions, fingerprint(spark, [source])
+            source = _copy_in_parts(stored, f"{folder}/replay", n_parts, tag)
 
         n_files = len(spark.read.schema(schema).parquet(source).inputFiles())
         n_batches = max(MIN_BATCHES, math.ceil(n_bytes / MAX_BATCH_BYTES))
@@ -74,11 +75,11 @@ class Feed:
             query.stop()
 
 
-def _copy_in_parts(rows: DataFrame, root: str, source_tag: str) -> str:
+def _copy_in_parts(rows: DataFrame, root: str, n_parts: int, source_tag: str) -> str:
     """Give the folder of a copy in several files, which only a stream's first start writes."""
     spark = rows.sparkSession
     if not StoredTable(spark, root).exists():
-        rows_per_file = math.ceil(rows.count() / MIN_BATCHES)
+        rows_per_file = math.ceil(rows.count() / n_parts)
         with new_version(spark, root, source_tag) as folder:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     elif not is_current(spark, root, source_tag):

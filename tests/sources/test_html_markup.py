@@ -38,6 +38,20 @@ def test_no_markup_raises(pieces):
     read_title("".join(pieces))
 
 
+@pytest.mark.parametrize(
+    ("html", "title"),
+    [
+        ("<TITLE lang=en> a &amp;<!-- b --> c\n</TITLE><title>d</title>", " a & c\n"),
+        ("<title>cut &lt;", "cut <"),
+        ("<title></title>", ""),
+        ("<!-- <title>a</title> --><titles>b</titles>", None),
+        (None, None),
+    ],
+)
+def test_title_is_the_text_of_the_first_title_element(html, title):
+    assert read_title(html) == title
+
+
 @pytest.mark.parametrize("cut", ["<a href='x", "<!-- <td>y", "</t", "<!DOC"])
 def test_markup_cut_in_half_is_no_text(cut):
     ((cell,),) = read_tables(f"<table><tr><td>x{cut}")[0].rows
