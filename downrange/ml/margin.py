@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 LINEAR = Basis()
 
 # Tasks work on this many rows at a time, which keeps their intermediate arrays in cache.
-_ROWS_PER_STEP = 1024
+_ROWS_PER_STEP = 512
 
 # The fewer models share a pass, the more rows it takes for a pilot's extra jobs to pay off.
 _MIN_PILOT_ROWS = 25_000
@@ -186,9 +186,16 @@ def count_correct(
 class _Axes(NamedTuple):
     """Coordinates in which a basis's values are centred and uncorrelated; the last is the bias."""
 
-    to_coefficients: np.ndarray
+    directions: np.ndarray
     scatter: np.ndarray
 
+    # These products are small and many. With einsum they wake no BLAS threads, which would spin.
+    def coefficients_at(self, point: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,j->i", self.directions, point)
+
+    def slopes_of(self, gradient: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,i->j", self.directions, gradient)
+
 
 class _Problem:
     """One model on its way to the minimum."""
@@ -216,7 +223,7 @@ class _Problem:
         return self.converged or self.passes >= self.goal.max_passes
 
     def trial_coefficients(self) -> np.ndarray:
-        return self.axes.to_coefficients @ self.descent.trial
+        return self.axes.coefficients_at(self.descent.trial)
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a step, given the summed gradient, loss and smoothing error at the trial."""
@@ -225,7 +232,7 @@ class _Problem:
         objective = weights @ weights / 2 + loss
         self.passes += 1
         self.ever_pulled |= gradient != 0
-        if not self.descent.report(objective, weights + gradient @ self.axes.to_coefficients):
+        if not self.descent.report(objective, weights + self.axes.slopes_of(gradient)):
             return
         # With one class only, the objective tends to zero and is no scale to measure by.
         scale = max(objective, 1e-6 * self.fit.c)
@@ -241,7 +248,7 @@ class _Problem:
             self.converged = True
 
     def model(self) -> MarginModel:
-        coefficients = self.axes.to_coefficients @ self.descent.best
+        coefficients = self.axes.coefficients_at(self.descent.best)
         # A value that is zero in every row gets a weight of exactly zero, not just a tiny one.
         weights = np.where(self.ever_pulled, coefficients, 0.0)[:-1]
         intercept = float(coefficients[-1])
@@ -269,10 +276,10 @@ def _principal_axes(moments: np.ndarray, units: np.ndarray) -> _Axes:
     means = moments[-1, :-1] / n_rows
     centred = moments[:-1, :-1] - n_rows * np.outer(means, means)
     scatter, rotation = np.linalg.eigh(units.T @ centred @ units)
-    to_coefficients = np.eye(len(moments))
-    to_coefficients[:-1, :-1] = units @ rotation
-    to_coefficients[-1, :-1] = -means @ units @ rotation
-    return _Axes(to_coefficients, np.append(scatter.clip(min=0), n_rows))
+    directions = np.eye(len(moments))
+    directions[:-1, :-1] = units @ rotation
+    directions[-1, :-1] = -means @ units @ rotation
+    return _Axes(directions, np.append(scatter.clip(min=0), n_rows))
 
 
 def _solve(training: TrainingSet, problems: list[_Problem], row_weight: float = 1.0) -> None:

@@ -19,7 +19,7 @@ HOLD_OUT_NOTHING = -2
 
 # A task holds at most about this many rows, and no fewer than are worth starting it for.
 TASK_ROWS = 250_000
-_MIN_TASK_ROWS = 2_000
+_MIN_TASK_ROWS = 4_000
 
 _SUMS_PER_TASK = 64
 
