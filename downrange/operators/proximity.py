@@ -6,7 +6,6 @@ and neither the date line nor the poles are special.
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,14 @@ from downrange.functions.geo import cartesian_km, chord_km, haversine_distance,
 from downrange.operators.components import connected_components
 from downrange.operators.joins import balanced_join, lookup_join
 from downrange.operators.neighbors import nearest_neighbors
-from downrange.runtime import checkpoint
+from downrange.runtime import checkpoint, checkpoint_as_table, spread
 
 # Searches reach a millimetre too far, so that floating-point error never loses a pair at the limit.
 _MARGIN_KM = 1e-6
 
+# A task compares all the sites and features that it gets of one cube, so both are kept few.
+_POINTS_PER_SPLIT = 5_000
+
 _CUBE = ("cube_x", "cube_y", "cube_z")
 
 
@@ -41,10 +43,11 @@ def within_distance(sites: DataFrame, features: DataFrame, radius_km: float) ->
         sites = sites.withColumn(name, F.explode(touched))
     sites = sites.withColumn("_cube", F.struct(*_CUBE)).drop(*_CUBE)
     pairs = balanced_join(
-        features.withColumn("_cube", _cube(side)),
+        spread(features).withColumn("_cube", _cube(side)),
         sites.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"}),
         "_cube",
         right_repeats=True,
+        rows_per_split=_POINTS_PER_SPLIT,
     )
     distance = haversine_distance(*map(F.col, ("site_lat", "site_lon", "lat", "lon")))
     measured = pairs.drop("_cube").withColumn("distance_km", distance)
@@ -120,19 +123,8 @@ def linked_groups(points: DataFrame, key: str, link_km: float) -> DataFrame:
     thus grows with the points and not with their pairs, however crowded a place is.
     """
     placed = checkpoint(points.withColumn("_cube", _cube(_side_within(link_km))))
-    cubes = placed.select("_cube").distinct()
-    # A link is under two sides long. Of two cubes, only the lesser looks for the greater.
-    steps = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    step = F.explode(F.expr(f"array({', '.join(f'array{step}' for step in steps)})"))
-    moved = [(F.col("_cube")[name] + F.col("step")[i]).alias(name) for i, name in enumerate(_CUBE)]
-    adjacent = (
-        cubes.withColumn("step", step)
-        .select("_cube", F.struct(moved).alias("_other"))
-        .join(cubes.toDF("_other"), "_other", "left_semi")
-    )
-
     located = placed.select(key, "lat", "lon", "_cube", F.array(_position()).alias("point"))
-    queries = balanced_join(located, adjacent, "_cube").select(
+    queries = balanced_join(located, _nearby_cubes(placed), "_cube").select(
         F.struct(key, "_other").alias("id"), "lat", "lon", "_cube", "_other.*", "point"
     )
     candidates = located.select(F.col(key).alias("id"), "lat", "lon", "_cube.*", "point")
@@ -147,6 +139,19 @@ def linked_groups(points: DataFrame, key: str, link_km: float) -> DataFrame:
     return grouped.select(*points.columns, F.coalesce("group", "_cube").alias("group"))
 
 
+def _nearby_cubes(placed: DataFrame) -> DataFrame:
+    """Pair each occupied ``_cube`` with every greater one, ``_other``, that a link could reach."""
+    cubes = placed.select("_cube").distinct()
+    # A link is as long as a cube's diagonal, which is less than two sides.
+    pairs = cubes
+    for name in _CUBE:
+        own = F.col("_cube")[name]
+        pairs = pairs.withColumn(name, F.explode(F.sequence(own - 2, own + 2)))
+    pairs = pairs.select("_cube", F.struct(*_CUBE).alias("_other"))
+    greater = pairs.where(F.col("_other") > F.col("_cube"))
+    return checkpoint_as_table(greater.join(cubes.toDF("_other"), "_other", "left_semi"))
+
+
 def _position() -> list[Column]:
     return cartesian_km(F.col("lat"), F.col("lon"))
 

@@ -1,98 +1,17 @@
 """Load and profile delivered CSV files."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.functions.numbers import parse_decimal, parse_integer
-from downrange.functions.text import empty_to_null, matches
-from downrange.operators.joins import balanced_join
+from downrange.functions.text import matches
+from downrange.operators.deliveries import SITE_COLUMNS, pair_by_position, site_records
 from downrange.operators.merging import append_unseen
-from downrange.operators.ordering import align_by_position, look_back
 from downrange.runtime import checkpoint, output_folder, run_together
-from downrange.sources.csv_text import csv_records, header_position, named_field
+from downrange.sources.csv_text import csv_records
 from downrange.sources.files import scan_whole_files
 from downrange.sources.outputs import StoredTable
-from downrange.sources.tables import SchemaError, load_table
-
-# The columns of a site file: each one's header, and how its text is read.
-SITE_COLUMNS = {
-    "launch_site": ("Launch Site", empty_to_null),
-    "lat": ("Lat", parse_decimal),
-    "lon": ("Long", parse_decimal),
-    "class": ("class", lambda text: parse_integer(text, "int")),
-}
-
-LABEL_HEADER = "Class"
-
-
-def site_records(files: DataFrame) -> DataFrame:
-    """Read site files by header name, giving each record a ``status``.
-
-    It is the first that applies: 'missing_column', 'bad_width', 'bad_value', else 'ok'. Only
-    good records have values, and an empty field is null.
-    """
-    absent, unreadable, values = [], [], {}
-    for name, (header, read) in SITE_COLUMNS.items():
-        values[name] = read(named_field(header))
-        absent.append(header_position(header) == 0)
-        unreadable.append((named_field(header) != "") & F.col(name).isNull())
-    status = (
-        F.when(reduce(operator.or_, absent), "missing_column")
-        .when(F.size("fields") != F.size("header"), "bad_width")
-        .when(reduce(operator.or_, unreadable), "bad_value")
-        .otherwise("ok")
-    )
-    records = csv_records(files).withColumns(values).withColumn("status", status)
-    return records.select(
-        *files.drop("content").columns,
-        "record_no",
-        "status",
-        *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in SITE_COLUMNS),
-    )
-
-
-def feature_value(text: Column) -> Column:
-    """Read a field of a feature file: 'True' is 1, 'False' is 0, and what is no number is null."""
-    return F.when(text == "True", 1.0).when(text == "False", 0.0).otherwise(parse_decimal(text))
-
-
-def label_value() -> Column:
-    """Read the class of a label file's record: 0, 1 or null."""
-    text = named_field(LABEL_HEADER)
-    return F.when(text.isin("0", "1"), text.try_cast("int"))
-
-
-def examples_from_files(
-    spark: SparkSession, feature_dir: str, label_dir: str
-) -> tuple[DataFrame, list[str]]:
-    """Pair the records of two folders of CSV files by position, taking files in order of path.
-
-    Returns the examples, with the position as ``row_id``, and the names of the features.
-    """
-    features, labels = (
-        checkpoint(csv_records(scan_whole_files(spark, folder).select("path", "content")))
-        for folder in (feature_dir, label_dir)
-    )
-    headers = features.select("header").distinct().take(2)
-    if len(headers) != 1:
-        raise SchemaError(f"{feature_dir} must hold records, all under the same header")
-    if unlabelled := labels.where(header_position(LABEL_HEADER) == 0).first():
-        raise SchemaError(f"{unlabelled.path} lacks the column {LABEL_HEADER}")
-    # A record of the wrong width keeps its position, but none of its values can be trusted.
-    is_whole = F.size("fields") == F.size("header")
-    values = F.when(is_whole, F.transform("fields", feature_value))
-    order = ["path", "record_no"]
-    paired = align_by_position(
-        features.select(*order, values.alias("features")),
-        labels.select(*order, label_value().alias("class")),
-        order,
-        order,
-        out="row_id",
-    )
-    return paired, headers[0].header
+from downrange.sources.tables import load_table
 
 
 def ingest_site_csv(
@@ -107,15 +26,11 @@ def ingest_site_csv(
         files = scan_whole_files(spark, input_dir).drop("modified_at")
     else:
         deliveries = load_table(spark, input_dir, "csv_files")
-        files = deliveries.where(F.col("dataset") == "sites").select(
-            "file_id", F.lit(None).cast("string").alias("path"), "content"
-        )
+        files = deliveries.where(F.col("dataset") == "sites").select("file_id", "content")
     records = checkpoint(site_records(files))
     is_good = F.col("status") == "ok"
     good = records.where(is_good).drop("status")
-    bad = records.where(~is_good).select(
-        "file_id", "path", "record_no", F.col("status").alias("reason")
-    )
+    bad = records.where(~is_good).drop(*SITE_COLUMNS).withColumnRenamed("status", "reason")
     folder = output_folder(spark, output_dir)
     run_together(
         spark,
@@ -135,38 +50,10 @@ def training_set_from_csv(
     The pairs go to ``training_set``. A delivery with unequal record counts cannot be paired and
     goes to ``quarantine`` with both counts. A delivery that was loaded before adds no rows.
     """
-    is_feature = F.col("dataset") == "features"
-    files = load_table(spark, input_dir, "csv_files")
-    parsed = csv_records(files.where(F.col("dataset").isin("features", "labels"))).withColumns(
-        {
-            "features": F.when(is_feature, F.transform("fields", feature_value)),
-            "class": F.when(~is_feature, label_value()),
-        }
-    )
-    records = checkpoint(parsed.drop("header", "fields"))
-
-    # Positions come from running totals over files, so the records themselves are never sorted.
-    sizes = records.groupBy("batch_id", "dataset", "file_no", "file_id").count()
-    placed = look_back(
-        sizes, ["batch_id", "dataset"], ["file_no", "file_id"], totals={"before": F.col("count")}
-    )
-    batches = sizes.groupBy("batch_id").agg(
-        F.zeroifnull(F.sum(F.when(is_feature, F.col("count")))).alias("n_features"),
-        F.zeroifnull(F.sum(F.when(~is_feature, F.col("count")))).alias("n_labels"),
-    )
-    unequal = batches.where(F.col("n_features") != F.col("n_labels"))
-    offsets = balanced_join(placed, unequal, "batch_id", "left_anti", left_keys=sizes)
-    numbered = balanced_join(records, offsets.select("file_id", "before"), "file_id").withColumn(
-        "position", F.col("before") + F.col("record_no")
-    )
-    pair = ["batch_id", "position"]
-    features = numbered.where(is_feature).select(*pair, "features")
-    labels = numbered.where(~is_feature).select(*pair, "class")
-
+    pairs, unequal = pair_by_position(load_table(spark, input_dir, "csv_files"))
     folder = output_folder(spark, output_dir)
     append_unseen(StoredTable(spark, f"{folder}/quarantine"), unequal, "batch_id")
-    table = StoredTable(spark, f"{folder}/training_set")
-    return append_unseen(table, features.join(labels, pair), "batch_id")
+    return append_unseen(StoredTable(spark, f"{folder}/training_set"), pairs, "batch_id")
 
 
 def csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:

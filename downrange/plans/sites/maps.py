@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from downrange.functions.geo import is_valid_point
 from downrange.functions.outcomes import class_color
+from downrange.operators.deliveries import site_records
 from downrange.operators.map_layers import (
     cluster_points,
     cluster_zoom_levels,
@@ -17,7 +18,6 @@ from downrange.operators.map_layers import (
 from downrange.operators.ordering import renumber
 from downrange.operators.proximity import nearest_feature, valid_points
 from downrange.operators.shaping import conform_columns
-from downrange.plans.ingest.csv_deliveries import site_records
 from downrange.plans.sites.positions import SITE_RADIUS_M
 from downrange.plans.sites.surroundings import FEATURE_KINDS
 from downrange.runtime import checkpoint, output_folder

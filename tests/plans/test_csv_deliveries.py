@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from downrange.operators.deliveries import examples_from_files
 from downrange.plans.ingest import csv_deliveries
 from downrange.sources.outputs import StoredTable
 from downrange.sources.tables import SchemaError
@@ -76,6 +77,18 @@ def test_site_records_are_sorted_into_good_and_bad_once(spark, data_dir, tmp_pat
     assert_same_rows(bad.drop("path"), [r[:3] for r in expected if r[2] != "ok"])
 
 
+def test_a_folder_of_site_files_is_loaded_file_by_file(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("A", "B"):
+        (tmp_path / "in" / f"{name}.csv").write_text(f"Launch Site,Lat,Long,class\n{name},1,2,1\nx")
+        csv_deliveries.ingest_site_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", from_files=True)
+    good = StoredTable(spark, f"{tmp_path}/out/site_records").read()
+    assert_same_rows(good.select("launch_site"), [("A",), ("B",)])
+    bad = StoredTable(spark, f"{tmp_path}/out/quarantine").read().collect()
+    refused = sorted((row.path.rpartition("/")[2], row.record_no, row.reason) for row in bad)
+    assert refused == [("A.csv", 2, "bad_width"), ("B.csv", 2, "bad_width")]
+
+
 def test_features_and_labels_are_paired_by_position_once(spark, data_dir, tmp_path):
     features, labels = defaultdict(list), defaultdict(list)
     for file, header, rows in parsed_files(data_dir):
@@ -118,8 +131,7 @@ def pair_files(spark, tmp_path):
             (tmp_path / name).mkdir()
             for number, content in enumerate(contents):
                 (tmp_path / name / f"{number}.csv").write_text(content)
-        folders = f"{tmp_path}/features", f"{tmp_path}/labels"
-        return csv_deliveries.examples_from_files(spark, *folders)
+        return examples_from_files(spark, f"{tmp_path}/features", f"{tmp_path}/labels")
 
     return pair
 
