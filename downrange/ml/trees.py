@@ -192,8 +192,9 @@ def _bin_edges(sample: np.ndarray) -> np.ndarray:
     edges = np.full((sample.shape[1], BINS - 1), np.inf)
     for feature, column in enumerate(sample.T):
         values, counts = np.unique(column, return_counts=True)
-        # The last edge sets apart any greater value that the sample has missed.
-        after_each = np.append(values[:-1] / 2 + values[1:] / 2, values[-1])
+        # Edges lie just off the middle, where no whole number that the sample has missed can sit.
+        # So scaling the features changes no tree. The last edge sets apart any greater value.
+        after_each = values + 0.4999 * np.diff(values, append=values[-1])
         if len(values) >= BINS:
             ranks = np.linspace(0, len(column), BINS + 1)[1:-1]
             after_each = after_each[np.unique(np.searchsorted(counts.cumsum(), ranks))]

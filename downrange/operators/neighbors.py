@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from downrange.arrays import to_matrix
-from downrange.operators.regions import TIE_DECIMALS, Points, Regions, nearest_in_block
+from downrange.operators.regions import TIE_DECIMALS, Pairs, Points, Regions, nearest_in_block
 from downrange.runtime import checkpoint, local_frame, run_together, with_fields
 
 # Cells hold up to about this many candidates, and more only once the sample is at its limit.
@@ -151,24 +151,22 @@ class _BlockSearch:
     ) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """Give the matches, and per query its new reach and whether it has all k of them."""
         candidates = candidates.sort_by("id")
-        reach = queries["_reach"].to_numpy().copy()
-        rows = found = rank = np.empty(0, dtype=np.int64)
-        distances = np.empty(0)
+        reach, pairs = queries["_reach"].to_numpy(), Pairs()
         if len(candidates):
-            rows, found, distances, rank = nearest_in_block(
-                self._points(queries), self._points(candidates), reach, self.k, self.p
-            )
-        neighbors = candidates.select(self.neighbor_columns).take(found)
+            sides = self._points(queries), self._points(candidates)
+            pairs = nearest_in_block(*sides, reach, self.k, self.p)
+        neighbors = candidates.select(self.neighbor_columns).take(pairs.candidate)
         fields = [values.combine_chunks() for values in neighbors.columns]
         matches = (
             queries.select(self.query_columns)
-            .take(rows)
+            .take(pairs.query)
             .append_column("neighbor", pa.StructArray.from_arrays(fields, self.neighbor_columns))
-            .append_column("distance", pa.array(distances))
+            .append_column("distance", pa.array(pairs.distance))
         )
-        is_kth = rank == self.k - 1
-        reach[rows[is_kth]] = distances[is_kth]
-        return matches, reach, np.bincount(rows, minlength=len(queries)) == self.k
+        has_all = np.bincount(pairs.query, minlength=len(queries)) == self.k
+        farthest = np.zeros(len(queries))
+        np.maximum.at(farthest, pairs.query, pairs.distance)
+        return matches, np.where(has_all, farthest, reach), has_all
 
     def _points(self, rows: pa.Table) -> Points:
         groups = rows[self.different].to_numpy() if self.different else None

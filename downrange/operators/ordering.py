@@ -8,7 +8,7 @@ come from a sample and would differ between two evaluations. ``order`` must iden
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from downrange.operators.joins import balanced_join
@@ -110,5 +110,5 @@ def tail_rows(df: DataFrame, order: str, n: int = 10) -> DataFrame:
     return df.orderBy(F.desc(order)).limit(n).orderBy(order)
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -26,6 +26,23 @@ class Points(NamedTuple):
     group: np.ndarray | None = None
 
 
+class Pairs(NamedTuple):
+    """Indices of queries and candidates, with the distance between each two."""
+
+    query: np.ndarray = np.empty(0, np.int64)
+    candidate: np.ndarray = np.empty(0, np.int64)
+    distance: np.ndarray = np.empty(0)
+
+    @classmethod
+    def joined(cls, parts: list[Pairs]) -> Pairs:
+        """Put pairs one after another."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def only(self, wanted: np.ndarray) -> Pairs:
+        """Pick pairs by a mask or by index."""
+        return Pairs(*(values[wanted] for values in self))
+
+
 class Regions:
     """A binary partition of space whose leaves hold at most ``leaf_size`` of ``points``.
 
@@ -106,55 +123,68 @@ class Regions:
 
 def nearest_in_block(
     queries: Points, candidates: Points, reach: np.ndarray, k: int, p: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Give (query, candidate, distance, rank from 0) for each query's k nearest within its reach.
+) -> Pairs:
+    """Find each query's k nearest candidates within its reach; ties go to the earlier candidate.
 
-    Ties go to the earlier candidate. Both sides are cut into tiles, and each tile of queries scans
-    the tiles of candidates nearest first until the rest are out of reach.
+    A query's pairs come together, nearest first. Both sides are cut into tiles, and each tile of
+    queries scans the tiles of candidates, nearest first, until the rest are out of reach.
     """
     tiles = Regions(candidates.at, _TILE_SIZE)
     low, high = tiles.low[tiles.leaves], tiles.high[tiles.leaves]
-    reach = reach + _TIE_MARGIN
+    scan = _Scan(queries, candidates, reach + _TIE_MARGIN, k, p)
     nearest = []
     for rows in Regions(queries.at, _TILE_SIZE).members:
         here = queries.at[rows]
         gaps = _gap(here.min(axis=0), here.max(axis=0), low, high, p)
-        order = np.argsort(gaps)
-        found = [(rows[:0], rows[:0], reach[:0])]
+        order, found = np.argsort(gaps), []
         for start in range(0, len(order), _TILES_PER_SCAN):
-            scanned = order[start : start + _TILES_PER_SCAN]
-            rows = rows[reach[rows] >= gaps[scanned[0]]]
+            some = order[start : start + _TILES_PER_SCAN]
+            rows = rows[scan.reach[rows] >= gaps[some[0]]]
             if not rows.size:
                 break
             here = queries.at[rows, None]
-            wanted = _gap(here, here, low[scanned], high[scanned], p) <= reach[rows, None]
-            if wanted.any():
-                columns = np.concatenate([tiles.members[i] for i in scanned[wanted.any(axis=0)]])
-                asking = rows[wanted.any(axis=1)]
-                found.append(_scan(queries, asking, candidates, columns, reach, k, p))
-        nearest.append(_keep_nearest(*map(np.concatenate, zip(*found)), reach, k))
-    return tuple(map(np.concatenate, zip(*nearest)))
-
-
-def _scan(queries, rows, candidates, columns, reach, k, p):
-    """Find the pairs within reach, and shorten ``reach`` in place if there are many."""
-    a, b = queries.at[rows], candidates.at[columns]
-    floor = _squared_distance_floor(a - a[0], b - a[0])
-    if queries.group is not None:
-        floor[queries.group[rows, None] == candidates.group[columns]] = np.inf
-
-    def within_reach():
-        return np.flatnonzero(floor < np.square(reach[rows, None]))
-
-    close, n_likely = within_reach(), min(2 * k, len(b))
-    if len(close) > 4 * k * len(a):
-        likely = np.argpartition(floor, n_likely - 1, axis=1)[:, :n_likely]
-        distances = _length(b[likely] - a[:, None], p)
-        distances[np.isinf(np.take_along_axis(floor, likely, axis=1))] = np.inf
-        reach[rows] = np.minimum(reach[rows], np.sort(distances, axis=1)[:, k - 1] + _TIE_MARGIN)
-        close = within_reach()
-    i, j = np.divmod(close, len(b))
-    return rows[i], columns[j], _length(b.take(j, axis=0) - a.take(i, axis=0), p)
+            touches = _gap(here, here, low[some], high[some], p) <= scan.reach[rows, None]
+            if touches.any():
+                members = [tiles.members[tile] for tile in some[touches.any(axis=0)]]
+                found.append(scan.pairs(rows[touches.any(axis=1)], np.concatenate(members)))
+        nearest.append(scan.keep_nearest(Pairs.joined(found)))
+    return Pairs.joined(nearest)
+
+
+class _Scan(NamedTuple):
+    """A search in progress. ``reach`` shrinks in place as near candidates turn up."""
+
+    queries: Points
+    candidates: Points
+    reach: np.ndarray
+    k: int
+    p: int
+
+    def pairs(self, rows: np.ndarray, columns: np.ndarray) -> Pairs:
+        """Compare some queries with some candidates, keeping the pairs that may be within reach."""
+        a, b = self.queries.at[rows], self.candidates.at[columns]
+        floor = _squared_distance_floor(a - a[0], b - a[0])
+        if self.queries.group is not None:
+            floor[self.queries.group[rows, None] == self.candidates.group[columns]] = np.inf
+        close = floor < np.square(self.reach[rows, None])
+        if np.count_nonzero(close) > 4 * self.k * len(a):
+            # Measure the likeliest few first; the k-th of them rules out most of the others.
+            likely = np.argpartition(floor, 2 * self.k, axis=1)[:, : 2 * self.k]
+            distances = _length(b[likely] - a[:, None], self.p)
+            distances[np.isinf(np.take_along_axis(floor, likely, axis=1))] = np.inf
+            kth = np.sort(distances, axis=1)[:, self.k - 1]
+            self.reach[rows] = np.minimum(self.reach[rows], kth + _TIE_MARGIN)
+            close = floor < np.square(self.reach[rows, None])
+        i, j = np.divmod(np.flatnonzero(close), len(b))
+        return Pairs(rows[i], columns[j], _length(b.take(j, axis=0) - a.take(i, axis=0), self.p))
+
+    def keep_nearest(self, found: Pairs) -> Pairs:
+        """Sort the pairs, and keep the first k of each query."""
+        found = found.only(found.distance <= self.reach[found.query])
+        comparable = found.distance.round(TIE_DECIMALS)
+        found = found.only(np.lexsort((found.candidate, comparable, found.query)))
+        rank = np.arange(len(found.query)) - np.searchsorted(found.query, found.query)
+        return found.only(rank < self.k)
 
 
 def _squared_distance_floor(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -167,14 +197,6 @@ def _squared_distance_floor(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return left @ np.column_stack([b, np.ones(len(b)), b_squared]).T
 
 
-def _keep_nearest(rows, matches, distances, reach, k):
-    close = np.flatnonzero(distances <= reach[rows])
-    order = close[np.lexsort((matches[close], distances[close].round(TIE_DECIMALS), rows[close]))]
-    rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-    kept = order[rank < k]
-    return rows[kept], matches[kept], distances[kept], rank[rank < k]
-
-
 def _balanced_cut(values: np.ndarray) -> int:
     """Give the place nearest the middle of sorted values that keeps equal ones together."""
     middle = len(values) // 2

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from downrange.ml.families import TREE
+from downrange.ml.features import standardize
 from downrange.ml.metrics import accuracy
 from downrange.ml.search import expand_grid, grid_search
 from downrange.ml.training_set import TrainingSet
@@ -80,6 +82,18 @@ def test_trees_grown_in_separate_groups_are_the_same(examples, monkeypatch):
         assert_same_rows(grow_trees(training, trees), together)
 
 
+def test_scaling_the_features_changes_no_tree(examples, monkeypatch):
+    monkeypatch.setattr("downrange.ml.trees._EDGE_SAMPLE_ROWS", 30)
+    whole = F.transform("features", lambda value: F.rint(value * 10))
+    raw = examples.withColumn("features", whole)
+    for splitter in ("best", "random"):
+        plain, scaled = (
+            decision_tree(rows, splitter=splitter).nodes.drop("threshold")
+            for rows in (raw, standardize(raw, "abcdef"))
+        )
+        assert_same_rows(plain, scaled)
+
+
 def test_a_tree_without_splits_predicts_the_majority(examples):
     predictions = decision_tree(examples, max_depth=0).transform(examples)
     assert {row.prediction for row in predictions.collect()} == {int(Y.mean() > 0.5)}

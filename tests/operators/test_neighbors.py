@@ -47,11 +47,10 @@ def join(spark):
 def test_search_within_a_block_is_exact(width, k, p):
     queries, candidates = awkward_points(450, width, 1), awkward_points(1500, width, 2)
     found = nearest_in_block(Points(queries), Points(candidates), np.full(450, np.inf), k, p)
-    rows, matches, distances, ranks = (part.tolist() for part in found)
-    pairs = [(i, rank + 1, j, d) for i, j, d, rank in zip(rows, matches, distances, ranks)]
-    assert sorted(pair[:3] for pair in pairs) == [
-        pair[:3] for pair in brute_force(queries, candidates, k, p)
-    ]
+    found = found.only(np.argsort(found.query, kind="stable"))
+    rows, _, matches, distances = zip(*brute_force(queries, candidates, k, p))
+    assert np.array_equal(found.query, rows) and np.array_equal(found.candidate, matches)
+    assert np.allclose(found.distance, distances)
 
 
 @pytest.mark.parametrize(("width", "k", "p", "block_rows"), [(2, 1, 2, None), (5, 7, 1, 15)])
