@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 def outcome_label(success: Column, kind: Column) -> Column:
     """Spell an outcome such as 'True Barge', with 'None' for either unknown part."""
-    parts = (F.initcap(success.cast("string")), kind)
-    return F.concat_ws(" ", *(F.coalesce(part, F.lit("None")) for part in parts))
+    verdict = F.when(success, "True").when(~success, "False").otherwise("None")
+    return F.concat_ws(" ", verdict, F.coalesce(kind, F.lit("None")))
 
 
 def class_label(success: Column) -> Column:

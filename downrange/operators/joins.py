@@ -90,7 +90,8 @@ def _heavy_keys(df: DataFrame, key: str, rows_per_split: int) -> DataFrame | Non
     """List the hashes of the heavy keys with their number of splits, or None if there are none."""
     fraction = min(1.0, _SAMPLED_PER_SPLIT / rows_per_split)
     per_split = rows_per_split * fraction
-    sample = df.select(F.xxhash64(column(key)).alias("_key_hash")).sample(fraction, seed=0)
+    hashes = df.select(F.xxhash64(column(key)).alias("_key_hash"))
+    sample = hashes.sample(fraction=fraction, seed=1)
     counts = sample.groupBy("_key_hash").count().where(F.col("count") > 2 * per_split)
     heaviest = counts.orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS).collect()
     if not heaviest:

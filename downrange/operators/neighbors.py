@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -36,6 +36,9 @@ _BLOCK_VALUES = 1 << 23
 
 _SAMPLED_PER_CELL = 64
 _MIN_QUERIES_PER_BLOCK = 16_384
+_BLOCKS_PER_TASK = 16
+
+_BLOCK = ("_cell", "_shard", "_chunk")
 
 
 def nearest_neighbors(
@@ -184,9 +187,9 @@ def _set_apart(df: DataFrame, same: Sequence[str], max_distance: float) -> DataF
 def _cut_cells(candidates: DataFrame, n_rows: int, width: int, cell_rows: int) -> Regions:
     wanted = _SAMPLED_PER_CELL * max(n_rows / cell_rows, 0.5)
     fraction = min(wanted, _SAMPLE_VALUES / width, n_rows) / n_rows
-    sample = to_matrix(candidates.select("point").sample(fraction, seed=0).toArrow()["point"])
+    sample = candidates.select("point").sample(fraction=fraction, seed=1).toArrow()
     sampled_per_cell = max(math.ceil(cell_rows * fraction), _SAMPLED_PER_CELL // 4)
-    return Regions(np.unique(sample, axis=0), sampled_per_cell)
+    return Regions(np.unique(to_matrix(sample["point"]), axis=0), sampled_per_cell)
 
 
 def _locate(df: DataFrame, cells: Regions) -> DataFrame:
@@ -240,14 +243,19 @@ def _meet(
         chunk_rows = min(max(n_candidates, _MIN_QUERIES_PER_BLOCK), block_rows)
         n_shards, n_chunks = math.ceil(n_candidates / block_rows), math.ceil(n_queries / chunk_rows)
         layout.append((cell, n_shards, n_chunks))
+    spark = queries.rows.sparkSession
     # One row per cell, and the sample's limit bounds the number of cells.
-    grid = local_frame(queries.rows.sparkSession, layout, "_cell bigint, _shards int, _chunks int")
+    grid = local_frame(spark, layout, "_cell bigint, _shards int, _chunks int")
+    # Searching is costly per byte, so tasks are sized here and not by adaptive execution.
+    n_blocks = sum(n_shards * n_chunks for _, n_shards, n_chunks in layout)
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(min(n_blocks, cores), n_blocks // _BLOCKS_PER_TASK)
 
-    def in_blocks(rows: DataFrame, shard: Column, chunk: Column):
+    def in_blocks(rows: DataFrame, shard: Column, chunk: Column) -> GroupedData:
         assigned = rows.join(F.broadcast(grid), "_cell").select(
             *rows.columns, shard.alias("_shard"), chunk.alias("_chunk")
         )
-        return assigned.groupBy("_cell", "_shard", "_chunk")
+        return assigned.repartition(n_tasks, *_BLOCK).groupBy(*_BLOCK)
 
     arrow_schema = to_arrow_schema(schema)
 

@@ -82,6 +82,7 @@ def test_slack_bounds_the_error_of_an_approximate_search(join):
     queries, candidates = awkward_points(200, 4, 10), awkward_points(2000, 4, 11)
     exact = {i: d for i, rank, _, d in brute_force(queries, candidates, 10, 2) if rank == 10}
     found = join(queries, candidates, 10, slack=1.5)
+    assert_same_rows(join(queries, candidates, 10, slack=1.5), found)
     assert len(found) == 10 * len(queries)
     assert all(distance <= 1.5 * exact[i] + 1e-8 for i, _, _, distance in found)
     assert np.mean([distance <= exact[i] + 1e-8 for i, _, _, distance in found]) > 0.9
