@@ -40,10 +40,14 @@ def require_unique(df: DataFrame, key: str, name: str) -> None:
         raise DuplicateKeyError(f"{name}: {key} {repeated[0]!r} occurs {repeated[1]} times")
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, source: str) -> DataFrame:
-    """Add the rows whose ``source`` (a file, response or batch) the table lacks; read it back."""
-    if table.exists():
-        loaded = table.read().select(source).distinct()
-        rows = balanced_join(rows, loaded, source, "left_anti").select(rows.columns)
-    table.append(rows)
-    return table.read()
+def not_loaded(rows: DataFrame, table: StoredTable, source: str) -> DataFrame:
+    """Keep the rows whose ``source`` (a file, response or batch id) is not in ``table`` yet."""
+    if not table.exists():
+        return rows
+    loaded = table.read().select(source).distinct()
+    return balanced_join(rows, loaded, source, "left_anti").select(rows.columns)
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, source: str) -> None:
+    """Add the rows of those sources that the table lacks."""
+    table.append(not_loaded(rows, table, source))

@@ -249,7 +249,7 @@ def _meet(
     # Searching is costly per byte, so tasks are sized here and not by adaptive execution.
     n_blocks = sum(n_shards * n_chunks for _, n_shards, n_chunks in layout)
     cores = spark.sparkContext.defaultParallelism
-    n_tasks = max(min(n_blocks, cores), n_blocks // _BLOCKS_PER_TASK)
+    n_tasks = max(min(n_blocks, cores), n_blocks // _BLOCKS_PER_TASK, 1)
 
     def in_blocks(rows: DataFrame, shard: Column, chunk: Column) -> GroupedData:
         assigned = rows.join(F.broadcast(grid), "_cell").select(

@@ -1 +1,5 @@
-"""Load raw deliveries (JSON responses and CSV files) into typed tables, and audit them."""
+"""Load raw deliveries (JSON responses and CSV files) into typed tables, and audit them.
+
+A load skips the deliveries that its table already has, without parsing them. It writes its
+quarantine before its table, so a stop between the two loses nothing and repeats nothing.
+"""

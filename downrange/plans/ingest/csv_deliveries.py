@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from downrange.functions.numbers import parse_decimal, parse_integer
 from downrange.functions.text import matches
 from downrange.operators.deliveries import SITE_COLUMNS, pair_by_position, site_records
-from downrange.operators.merging import append_unseen
-from downrange.runtime import checkpoint, output_folder, run_together
+from downrange.operators.merging import append_unseen, not_loaded
+from downrange.runtime import checkpoint, output_folder
 from downrange.sources.csv_text import csv_records
 from downrange.sources.files import scan_whole_files
 from downrange.sources.outputs import StoredTable
@@ -19,27 +19,27 @@ def ingest_site_csv(
 ) -> DataFrame:
     """Load the good records of site files into ``site_records``, and the rest into ``quarantine``.
 
-    Returns every record with its status. A file that was loaded before adds no rows. With
-    ``from_files`` the input folder holds the CSV files themselves instead of tables.
+    Returns all records loaded so far, with their status. A file that was loaded before adds no
+    rows. With ``from_files`` the input folder holds the CSV files themselves instead of tables.
     """
     if from_files:
         files = scan_whole_files(spark, input_dir).drop("modified_at")
     else:
         deliveries = load_table(spark, input_dir, "csv_files")
         files = deliveries.where(F.col("dataset") == "sites").select("file_id", "content")
-    records = checkpoint(site_records(files))
-    is_good = F.col("status") == "ok"
-    good = records.where(is_good).drop("status")
-    bad = records.where(~is_good).drop(*SITE_COLUMNS).withColumnRenamed("status", "reason")
     folder = output_folder(spark, output_dir)
-    run_together(
-        spark,
-        [
-            lambda: append_unseen(StoredTable(spark, f"{folder}/site_records"), good, "file_id"),
-            lambda: append_unseen(StoredTable(spark, f"{folder}/quarantine"), bad, "file_id"),
-        ],
-    )
-    return records.drop("path")
+    table = StoredTable(spark, f"{folder}/site_records")
+    quarantine = StoredTable(spark, f"{folder}/quarantine")
+
+    records = checkpoint(site_records(not_loaded(files, table, "file_id")))
+    is_good = F.col("status") == "ok"
+    refused = records.where(~is_good).drop(*SITE_COLUMNS).withColumnRenamed("status", "reason")
+    append_unseen(quarantine, refused, "file_id")
+    table.append(records.where(is_good).drop("status"))
+
+    loaded = table.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    status = F.coalesce("reason", F.lit("ok")).alias("status")
+    return loaded.select("file_id", "record_no", status, *SITE_COLUMNS)
 
 
 def training_set_from_csv(
@@ -50,10 +50,13 @@ def training_set_from_csv(
     The pairs go to ``training_set``. A delivery with unequal record counts cannot be paired and
     goes to ``quarantine`` with both counts. A delivery that was loaded before adds no rows.
     """
-    pairs, unequal = pair_by_position(load_table(spark, input_dir, "csv_files"))
     folder = output_folder(spark, output_dir)
+    table = StoredTable(spark, f"{folder}/training_set")
+    files = not_loaded(load_table(spark, input_dir, "csv_files"), table, "batch_id")
+    pairs, unequal = pair_by_position(files)
     append_unseen(StoredTable(spark, f"{folder}/quarantine"), unequal, "batch_id")
-    return append_unseen(StoredTable(spark, f"{folder}/training_set"), pairs, "batch_id")
+    table.append(pairs)
+    return table.read()
 
 
 def csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from downrange.operators.enrichment import distinct_launches
 from downrange.operators.grouping import newest_per_key
-from downrange.operators.merging import append_unseen, require_unique, upsert
+from downrange.operators.merging import append_unseen, not_loaded, require_unique, upsert
 from downrange.runtime import checkpoint, output_folder, run_together
 from downrange.sources.files import scan_responses
 from downrange.sources.outputs import StoredTable
@@ -26,9 +26,11 @@ def ingest_launch_responses(
     else:
         responses = load_table(spark, input_dir, "api_responses")
     folder = output_folder(spark, output_dir)
-    records = _decode(responses, "launches", f"{folder}/quarantine")
     table = StoredTable(spark, f"{folder}/launch_records")
-    return append_unseen(table, records.withColumnRenamed("id", "launch_id"), "response_id")
+    new_responses = not_loaded(responses, table, "response_id")
+    records = _decode(new_responses, "launches", f"{folder}/quarantine")
+    table.append(records.withColumnRenamed("id", "launch_id"))
+    return table.read()
 
 
 def launch_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +49,7 @@ def launch_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
         launches = load_table(spark, input_dir, "launches")
         target.replace(distinct_launches(launches, *newest.drop("id").columns))
     updates = newest.withColumnRenamed("id", "launch_id")
-    merged = checkpoint(upsert(target.read(), updates, "launch_id", newer_by="fetched_at"))
+    merged = upsert(target.read(), updates, "launch_id", newer_by="fetched_at")
     target.replace(merged.drop("action"))
     return merged
 
@@ -68,7 +70,7 @@ def lookup_tables_upsert(
         updates = _newest(records).drop("fetched_at")
         target = StoredTable(spark, f"{folder}/{entity}")
         stored = target.read() if target.exists() else load_table(spark, input_dir, entity)
-        merged = checkpoint(upsert(stored.select(updates.columns), updates, "id"))
+        merged = upsert(stored.select(updates.columns), updates, "id")
         require_unique(merged, "id", entity)
         target.replace(merged.drop("action"))
         return merged.select(F.lit(entity).alias("entity"), "*")
