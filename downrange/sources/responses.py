@@ -69,14 +69,16 @@ def decode_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """
     parsed = parse_responses(responses.where(F.col("endpoint") == endpoint))
     good = F.col("verdict") == OK
-    items = parsed.where(~good | (F.array_size("items") > 0)).select(
+    elements = parsed.select(
         "response_id",
         "url",
         "fetched_at",
         "verdict",
         F.when(~good, F.col("body")).alias("body"),
         F.posexplode_outer(F.when(good, F.col("items"))).alias("position", "item"),
-    ).withColumn("id", record_id(F.col("item")))
+    )
+    is_empty_array = good & F.col("position").isNull()
+    items = elements.where(~is_empty_array).withColumn("id", record_id(F.col("item")))
     fields = [
         json_field(F.col("item"), field.name, field.dataType).alias(field.name)
         for field in StructType.fromDDL(RECORD_FIELDS[endpoint])
