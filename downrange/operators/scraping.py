@@ -40,15 +40,10 @@ SCRAPED_HEADERS = {
 ROW_KEY = ("page_id", "table_idx", "row_idx")
 
 
-def html_tables(
-    pages: DataFrame, views: Sequence[str] = tuple(CELL_VIEWS), keep_empty: bool = False
-) -> DataFrame:
-    """Give one row per table: ``table_idx``, ``css_class`` and ``rows``.
-
-    With ``keep_empty`` a page without tables keeps one row of nulls.
-    """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    tables = parse_tables(pages, views).select("*", explode("tables").alias("table_idx", "table"))
+def html_tables(pages: DataFrame, views: Sequence[str] = tuple(CELL_VIEWS)) -> DataFrame:
+    """Give one row per table: ``table_idx``, ``css_class`` and ``rows`` of cells with ``views``."""
+    parsed = parse_tables(pages, views)
+    tables = parsed.select("*", F.posexplode("tables").alias("table_idx", "table"))
     return tables.select("*", "table.*").drop("tables", "table")
 
 
