@@ -1,11 +1,11 @@
-"""The session and the input folders that the tests share."""
+"""The one session and the input folders that all tests share."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from downrange.runtime import build_session
+from downrange.runtime import build_session, session_setting
 from tests.support import handmade
 
 
@@ -57,17 +57,7 @@ def data_dir(request) -> str:
 @pytest.fixture
 def setting(spark):
     """Gives a context manager that changes one session setting."""
-
-    @contextmanager
-    def changed(name: str, value: str):
-        usual = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, usual)
-
-    return changed
+    return partial(session_setting, spark)
 
 
 @pytest.fixture

@@ -25,6 +25,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.getFileStatus(location).isDirectory()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path with its scheme and from the root, so that it means the same on any machine."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Give the names in a folder; a missing folder has none."""
     storage, location = _locate(spark, folder)
