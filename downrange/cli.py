@@ -34,11 +34,11 @@ _JOB_MODULES = (
 _CONVERTERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[types.ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
     """Give all jobs by name: the public functions that start with (spark, input_dir)."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -47,11 +47,11 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """Make a parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="downrange", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(
             name,
@@ -67,9 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = _JOB_MODULES
+) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, result_dir, n_shown = (options.pop(name) for name in ("job", "save_result", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("downrange").setLevel(logging.INFO)
