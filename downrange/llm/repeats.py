@@ -7,10 +7,11 @@ Texts are read as UTF-8 bytes, and no match crosses documents.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.llm.anchors import locate_stretches
@@ -36,42 +37,33 @@ _INDEX_BYTES = 1 << 16
 # A task hands over its findings about this many at a time.
 _OUTPUT_ROWS = 1 << 16
 
+# The bytes on either side of a repeat that are compared first; each further step takes more.
+_FIRST_REACH = 32
+
 
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """List maximal repeats of at least ``min_bytes``, each with all of its occurrences.
 
-    Every repeated window lies in a listed repeat. A repeat with a part that occurs in further
-    places may be listed as overlapping pieces around that part, each with all its occurrences.
+    Every repeated window lies in a listed repeat. A repeat may go unlisted only if it is a chain
+    of listed ones that each occur more often.
 
     Returns:
         A row per occurrence: first_doc_id, first_start and length, which name the repeat; its
         n_occurrences; and the occurrence's doc_id and start.
     """
-    repeat = ["first_doc_id", "first_start", "length"]
-    found = _occurrences(texts_of(docs), min_bytes, every=True).distinct()
-    found = finish_step(found.select(F.struct(*repeat).alias("piece"), "doc_id", "start"))
-
-    # Pieces from different homes are one repeat if they touch and their occurrences lie alike.
-    shift = F.col("start") - F.col("piece.first_start")
-    pattern = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", shift)))
-    pieces = found.groupBy("piece").agg(pattern.alias("pattern"))
-    pieces = pieces.withColumns(
-        {
-            "doc_id": F.col("piece.first_doc_id"),
-            "start": F.col("piece.first_start"),
-            "end": F.col("piece.first_start") + F.col("piece.length"),
-        }
-    )
-    head = ["doc_id", "pattern", "start"]
-    heads = pieces.groupBy(*head).agg(F.max("piece").alias("piece"))
-    whole = merge_spans(pieces, "pattern").join(heads, head)
-    whole = whole.select(
-        "piece",
-        (F.col("end") - F.col("start")).alias("length"),
-        F.col("pattern.n").alias("n_occurrences"),
-    )
-    return balanced_join(found, finish_step(whole), "piece").select(
-        "piece.first_doc_id", "piece.first_start", "length", "n_occurrences", "doc_id", "start"
+    texts = texts_of(docs)
+    found = _occurrences(texts, min_bytes, every=True).distinct()
+    piece = F.struct("first_doc_id", "first_start", "length").alias("piece")
+    growing = finish_step(_join_pieces(finish_step(found.select(piece, "doc_id", "start"))))
+    grown, reach = [growing.limit(0)], _FIRST_REACH
+    while not growing.isEmpty():
+        widened = finish_step(_widen(growing, texts, reach))
+        grown.append(widened.where(~F.col("may_grow")).select(growing.columns))
+        growing, reach = widened.where("may_grow").select(growing.columns), 16 * reach
+    return (
+        reduce(DataFrame.union, grown)
+        .select("piece.first_doc_id", "first_start", "length", "n_occurrences", "doc_id", "start")
+        .distinct()
     )
 
 
@@ -128,6 +120,62 @@ def _occurrences(texts: DataFrame, min_bytes: int, every: bool) -> DataFrame:
     return copies.select("first_doc_id", "first_start", "length", "doc_id", start)
 
 
+def _join_pieces(found: DataFrame) -> DataFrame:
+    """Let one piece stand for those of other homes that it touches, if they occur alike."""
+    shift = F.col("start") - F.col("piece.first_start")
+    pattern = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", shift)))
+    first = {
+        "doc_id": F.col("piece.first_doc_id"),
+        "start": F.col("piece.first_start"),
+        "end": F.col("piece.first_start") + F.col("piece.length"),
+    }
+    pieces = found.groupBy("piece").agg(pattern.alias("pattern")).withColumns(first)
+    head = ["doc_id", "pattern", "start"]
+    heads = pieces.groupBy(*head).agg(F.max("piece").alias("piece"))
+    chains = merge_spans(pieces, "pattern").join(heads, head)
+    chains = chains.select(
+        "piece",
+        F.col("start").alias("first_start"),
+        (F.col("end") - F.col("start")).alias("length"),
+        F.col("pattern.n").alias("n_occurrences"),
+    )
+    return balanced_join(found, finish_step(chains), "piece")
+
+
+def _widen(found: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Extend each piece beyond its home while all occurrences agree, by up to ``reach`` each way."""
+
+    def flanks(data: Column, place: Column) -> Column:
+        n_before = F.least(place.start, F.lit(reach))
+        before = F.substring(data, place.start - n_before + 1, n_before)
+        after = F.substring(data, place.start + place["length"] + 1, reach)
+        sides = F.reverse(F.hex(before)).alias("left"), F.hex(after).alias("right")
+        return F.struct(place.piece.alias("piece"), *sides)
+
+    def agreed(side: str) -> Column:
+        """Give the bytes that all flanks share, which are those that the outermost two share."""
+        low, high = (F.split(end(side), "") for end in (F.min, F.max))
+        unequal = F.zip_with(low, high, lambda a, b: ~a.eqNullSafe(b))
+        n_digits = F.array_position(F.array_append(unequal, True), True) - 1
+        return (n_digits / 2).cast("int").alias(side)
+
+    places = found.groupBy("doc_id").agg(F.collect_list(F.struct(found.columns)).alias("places"))
+    flanked = with_value(
+        F.col("text").cast("binary"), lambda data: F.transform("places", lambda at: flanks(data, at))
+    )
+    sides = texts.join(places, "doc_id").select(F.inline(flanked)).groupBy("piece")
+    gains = finish_step(sides.agg(agreed("left"), agreed("right")))
+    left, right = F.col("left"), F.col("right")
+    return balanced_join(found, gains, "piece").withColumns(
+        {
+            "start": F.col("start") - left,
+            "first_start": F.col("first_start") - left,
+            "length": F.col("length") + left + right,
+            "may_grow": F.greatest(left, right) == reach,
+        }
+    )
+
+
 def _cut_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     located = locate_stretches(spread(texts), min_bytes).groupBy("doc_id")
     listed = located.agg(F.collect_list(F.struct("home", "start", "end")).alias("stretches"))
