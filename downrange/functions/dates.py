@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from downrange.functions.text import matches
+from downrange.functions.text import map_literal, matches
 
 MONTH_NAMES = (
     "January",
@@ -25,6 +25,13 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_INSTANT = rf"\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
 _WRITTEN_DATE = r"\A(\d{1,2})[ \u00a0]([A-Za-z]+)[ \u00a0](\d{4})\z"
 
+# Common ways to write a date, with the groups that hold its year, month and day.
+_DATE_SPELLINGS = {
+    r"\A(\d{1,2})[\s.]+([A-Za-z]+|\d{1,2})[\s.]+(\d{4})": (3, 2, 1),
+    r"\A([A-Za-z]+)\.?\s(\d{1,2}),?\s(\d{4})": (3, 1, 2),
+    r"\A(\d{4})-(\d\d)-(\d\d)": (1, 2, 3),
+}
+
 
 def parse_instant(text: Column) -> Column:
     """Read a full ISO 8601 instant with its offset; partial or impossible ones are null."""
@@ -43,6 +50,19 @@ def parse_written_date(text: Column) -> Column:
     return F.concat_ws("-", year, month, day).try_cast("date")
 
 
+def find_date(text: Column) -> Column:
+    """Read the date that a text begins with: 4 June 2010, Jun 4, 2010, 04.06.2010 or 2010-06-04."""
+    names = [name.lower() for name in MONTH_NAMES]
+    months = map_literal({key: n for n, name in enumerate(names, 1) for key in (name, name[:3])})
+
+    def read(pattern: str, groups: tuple[int, int, int]) -> Column:
+        year, month, day = (F.regexp_extract(text, pattern, group) for group in groups)
+        number = F.coalesce(month.try_cast("int"), months[F.lower(month)], F.lit(0))
+        return F.concat_ws("-", year, number, day).try_cast("date")
+
+    return F.coalesce(*(read(*spelling) for spelling in _DATE_SPELLINGS.items()))
+
+
 def at_utc_time(day: Column, time: Column) -> Column:
     """Combine a day with an 'HH:mm' or 'HH:mm:ss' time in UTC; other times give null."""
     clock = F.rpad(time, len("HH:mm:ss"), ":00")

@@ -40,11 +40,19 @@ SCRAPED_HEADERS = {
 ROW_KEY = ("page_id", "table_idx", "row_idx")
 
 
-def html_tables(pages: DataFrame, views: Sequence[str] = tuple(CELL_VIEWS)) -> DataFrame:
-    """Give one row per table: ``table_idx``, ``css_class`` and ``rows`` of cells with ``views``."""
-    parsed = parse_tables(pages, views)
+def html_tables(
+    pages: DataFrame,
+    views: Sequence[str] = tuple(CELL_VIEWS),
+    index: int | None = None,
+    css_class: str | None = None,
+) -> DataFrame:
+    """Give one row per table: ``table_idx``, ``css_class`` and ``rows`` of cells with ``views``.
+
+    ``index`` and ``css_class`` act like ``select_tables``, and spare reading the other tables' cells.
+    """
+    parsed = parse_tables(pages, views, index, css_class)
     tables = parsed.select("*", F.posexplode("tables").alias("table_idx", "table"))
-    return tables.select("*", "table.*").drop("tables", "table")
+    return select_tables(tables.select("*", "table.*").drop("tables", "table"), index, css_class)
 
 
 def select_tables(
@@ -143,7 +151,7 @@ def extract_status(rows: DataFrame, cells: Mapping[str, int] = STATUS_CELLS) ->
 
 def launch_table_rows(pages: DataFrame, views: Sequence[str]) -> DataFrame:
     """Give every row of the pages' launch tables."""
-    return table_rows(select_tables(html_tables(pages, views), css_class=LAUNCH_TABLE_CLASS))
+    return table_rows(html_tables(pages, views, css_class=LAUNCH_TABLE_CLASS))
 
 
 def scraped_table(pages: DataFrame) -> DataFrame:

@@ -1,76 +1,73 @@
 """A tolerant reading of the launch tables, for pages on which the strict scraper goes wrong.
 
 The strict scraper trusts a table's exact class, a bare flight number and each cell's position and
-markup. This reading takes what a person would see, and finds cells by what they hold:
+markup. This reading takes what a person would see:
 
 * A table counts if it has the launch tables' class words in any order, or a header that names
   most of their columns. Tables of planned launches never count.
-* A header that names all nine columns, in any order and in other words, says where they are.
-* A row with too few or too many cells is realigned: the gap, or the surplus, is placed so that the
-  most cells look like the column they end up in.
+* The header says where the columns are, in any order and in other words, and which are absent.
+* Spans are expanded, and rows with too few or too many cells are realigned by what the page's
+  intact rows hold (see ``html_grid``). What stays in doubt is null, never a guess.
 * Footnotes, links and stray markup are ignored, and dates, masses and outcomes become typed values.
 """
 
-from typing import NamedTuple
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.functions.dates import at_utc_time, parse_written_date
-from downrange.functions.text import empty_to_null, first_match, map_literal, squeeze
-from downrange.operators.scraping import (
-    DATA_CELLS,
-    LAUNCH_TABLE_CLASS,
-    ROW_KEY,
-    heading_number,
-    html_tables,
-    table_rows,
-)
-from downrange.runtime import computed_once
-
-
-class _Signs(NamedTuple):
-    """Patterns that tell a column by its lower-case header and by its values."""
-
-    header: str
-    value: str
-
-
-# The nine data columns in their usual order.
-_COLUMNS = {
-    "date": _Signs(r"date|time", r"^(?:\d{1,2} )?[A-Z][a-z]+ \d{4}\b"),
-    "booster": _Signs(r"version|^booster$", r"^[A-Za-z]{1,2}\d"),
-    "site": _Signs(r"site|\bpad\b", r"(?i)\b(?:pad|field|range|base|complex|site)\b"),
-    "payload": _Signs(r"^(?:payload|mission)s?$", r"\p{L}-\d"),
-    "mass": _Signs(r"mass|weight", r"(?i)\d ?(?:kg|t|lb)\b|^(?:undisclosed|classified|unknown)"),
-    "orbit": _Signs(r"orbit", r"^(?:[A-Z]{1,3}O|(?i:[a-z]eo|lunar|escape|polar))\b"),
-    "customer": _Signs(r"customer|buyer|client|operator", r"&|\b(?:Ltd|Inc|Office|Agency)\b"),
-    "outcome": _Signs(r"^(?:launch )?(?:outcome|result)", r"(?i)^(?:\w+ )?(?:success|failure)$"),
-    "landing": _Signs(r"landing|recovery", r"(?i)^(?:(?:success|failure)\s*\(|no(?:t|ne)?\b)"),
+from downrange.functions.dates import at_utc_time, find_date
+from downrange.functions.text import empty_to_null, first_match, map_literal
+from downrange.operators.scraping import LAUNCH_TABLE_CLASS, ROW_KEY
+from downrange.sources.html_grid import Grid, Looks, Sign, visible_text
+from downrange.sources.html_markup import Table, read_tables
+from downrange.sources.html_pages import replace_html
+
+# The nine data columns in their usual order, with the words that a header may call them by.
+_HEADERS = {
+    "date": r"date|time|^when",
+    "booster": r"version|vehicle|rocket|^booster$",
+    "site": r"site|\bpad\b|^from$|^where|location",
+    "payload": r"^(?:\w+ )?(?:payload|mission|cargo|satellite|spacecraft)(?:s|\(s\))?$",
+    "mass": r"mass|weight",
+    "orbit": r"orbit|destination",
+    "customer": r"customer|buyer|client|operator|owner",
+    "outcome": r"^(?:launch |mission )?(?:outcome|result|status)",
+    "landing": r"landing|recovery",
 }
+_REMARKS = r"remark|note|comment|ref|source"
 
 _KG_PER_UNIT = {"kg": 1.0, "t": 1000.0, "lb": 0.45359237}
 _NUMBER = r"\d[\d,]*(?:\.\d+)?"
 _MASS = rf"(?i)^(~)? ?({_NUMBER})(?: ?[-–] ?({_NUMBER}))? ?({'|'.join(_KG_PER_UNIT)})\b"
 
+# What some columns hold whatever a page's own wording is.
+_VERDICT = r"(?i)(?:partial )?(?:success|failure)"
+_SIGNS = {
+    "date": Sign(r"\d{4}-\d\d-|\d\d?[ .]\w+[ .]\d{4}|[A-Za-z]+\.? \d\d?, \d{4}", is_usual=True),
+    "mass": Sign(_MASS, is_usual=True),
+    "orbit": Sign(r"(?:[GHLM]EO|GTO|SSO)\b"),
+    "outcome": Sign(_VERDICT + "$"),
+    "landing": Sign(_VERDICT),
+}
+
+_ROWS = (
+    "array<struct<table_idx: int, row_idx: int, flight_no: string, cells: map<string, string>,"
+    " repairs: array<string>, ambiguous: boolean>>"
+)
+
 
 def recover_launches(pages: DataFrame) -> DataFrame:
     """Give one record per numbered row of the pages' launch tables, without a shuffle.
 
     A mass given as a range or an estimate becomes its middle, and ``mass_is_estimate`` says so.
-    A value that the row does not hold is null; nothing is taken from other rows. ``repairs`` lists
-    what was wrong with the row's structure.
+    Empty cells, 'N/A' and the like are null. ``repairs`` lists what was wrong with the row's
+    structure, and ``ambiguous`` tells that values were left out as their column is in doubt.
     """
-    rows = table_rows(_launch_tables(pages))
-    heading = _clean(F.get("cells", 0)["plain_text"])
-    numbered = rows.withColumn("flight_no", first_match(heading, r"^(\d+[a-z]?)$"))
-    texts = F.transform(_after_heading(F.col("cells")), lambda cell: _clean(cell["plain_text"]))
-    aligned = _realign(computed_once(numbered.dropna(subset="flight_no"), "texts", texts))
-
-    cell = {name: F.get("texts", F.col("places")[index]) for index, name in enumerate(_COLUMNS)}
-    day = parse_written_date(first_match(cell["date"], r"^(\d{1,2} \p{L}+ \d{4})"))
-    time = first_match(cell["date"], r"\b(\d\d:\d\d(?::\d\d)?)")
-    return aligned.withColumn("launch_date", day).select(
+    rows = replace_html(pages, "rows", _ROWS, _read_rows).select("*", F.inline("rows"))
+    cell = {name: F.col("cells")[name] for name in _HEADERS}
+    time = first_match(cell["date"], r"(\d\d:\d\d(?::\d\d)?)")
+    return rows.withColumn("launch_date", find_date(cell["date"])).select(
         *ROW_KEY,
         "flight_no",
         "launch_date",
@@ -80,75 +77,49 @@ def recover_launches(pages: DataFrame) -> DataFrame:
         _first_line(cell["site"]).alias("launch_site"),
         _one_line(cell["payload"]).alias("payload"),
         *_mass(cell["mass"]),
-        first_match(cell["orbit"], r"^([^\s,]+)").alias("orbit"),
+        _before_remark(cell["orbit"]).alias("orbit"),
         _one_line(cell["customer"]).alias("customer"),
         F.lower(_first_line(cell["outcome"])).alias("launch_outcome"),
-        F.lower(first_match(cell["landing"], r"^([^(\n]*[^(\s])")).alias("landing_outcome"),
+        F.lower(_before_remark(cell["landing"])).alias("landing_outcome"),
         F.lower(first_match(cell["landing"], r"\(([^)]+)\)")).alias("landing_place"),
-        _repairs().alias("repairs"),
+        "repairs",
+        "ambiguous",
     )
 
 
-def _launch_tables(pages: DataFrame) -> DataFrame:
-    """Select the launch tables, and add ``order``: the columns' indices as the table has them."""
-    tables = html_tables(pages, ["tag", "sole_text", "plain_text"])
-    headers = F.slice(_after_heading(F.get("rows", 0)), 1, DATA_CELLS)
-    tables = computed_once(tables, "named", F.transform(headers, _column_named))
-
-    n_named = F.size(F.array_distinct(F.array_compact("named")))
-    words = F.split(squeeze(F.coalesce("css_class", F.lit(""))), " ")
-    has_class = F.size(F.array_except(F.lit(LAUNCH_TABLE_CLASS.split()), words)) == 0
-    wanted = (has_class | (2 * n_named > DATA_CELLS)) & ~F.array_contains(words, "planned")
-    order = F.when(n_named == DATA_CELLS, F.col("named")).otherwise(_usual_order())
-    return tables.where(wanted).withColumn("order", order)
-
-
-def _column_named(header: Column) -> Column:
-    name = F.lower(squeeze(header["plain_text"]))
-    matches = (F.when(name.rlike(signs.header), i) for i, signs in enumerate(_COLUMNS.values()))
-    return F.coalesce(*matches)
-
-
-def _realign(rows: DataFrame) -> DataFrame:
-    """Add ``places``: for each column, the index of its cell in ``texts``, or null.
-
-    Cells are taken to be lost or added in one run, which begins at ``damage_at``.
-    """
-    surplus = F.size("texts") - DATA_CELLS
-
-    def place(slot: Column, damage_at: Column) -> Column:
-        return F.when(slot < damage_at, slot).when(slot + surplus >= damage_at, slot + surplus)
-
-    def looks_like(text: Column) -> Column:
-        return F.array([text.rlike(signs.value) for signs in _COLUMNS.values()])
-
-    def merit(damage_at: Column) -> Column:
-        def fits(column_index: Column, slot: Column) -> Column:
-            return F.get(F.get("looks", place(slot, damage_at)), column_index)
-
-        # Among equally good guesses the last wins, as rows are most often cut off at their end.
-        return F.struct(F.size(F.filter("order", fits)), damage_at.alias("damage_at"))
-
-    rows = computed_once(rows, "looks", F.when(surplus != 0, F.transform("texts", looks_like)))
-    guesses = F.sequence(F.lit(0), F.least(F.size("texts"), F.lit(DATA_CELLS)))
-    best = F.array_max(F.transform(guesses, merit))["damage_at"]
-    rows = computed_once(rows, "damage_at", F.when(surplus != 0, best).otherwise(DATA_CELLS))
-    slots = F.transform(_usual_order(), lambda index: F.array_position("order", index) - 1)
-    places = F.transform(slots, lambda slot: place(slot, F.col("damage_at")).cast("int"))
-    return rows.withColumn("places", places)
-
-
-def _repairs() -> Column:
-    n_cells = F.size("texts")
-    needed = {
-        "table_class": ~F.col("css_class").eqNullSafe(LAUNCH_TABLE_CLASS),
-        "column_order": F.col("order") != _usual_order(),
-        "flight_number": heading_number(F.col("cells")).isNull(),
-        "missing_cells": n_cells < DATA_CELLS,
-        "extra_cells": n_cells > DATA_CELLS,
-        "shifted_cells": F.col("damage_at") < F.least(n_cells, F.lit(DATA_CELLS)),
+def _read_rows(html: str | None) -> list[tuple]:
+    """Give the numbered rows of a page's launch tables, with their cells' texts by column."""
+    tables = {
+        table_idx: (table, *found)
+        for table_idx, table in enumerate(read_tables(html))
+        if (found := _as_launch_table(table))
     }
-    return F.array_compact(F.array([F.when(applies, name) for name, applies in needed.items()]))
+    looks, rows = Looks([grid for _, grid, _ in tables.values()], _SIGNS), []
+    for table_idx, (table, grid, table_repairs) in tables.items():
+        for row_idx, texts, repairs, is_ambiguous in grid.read(looks):
+            heading = table.rows[row_idx][0]
+            if re.fullmatch(r"[0-9]+[a-z]?", number := visible_text(heading)):
+                is_bare = re.fullmatch(r"\s*[0-9]+\s*", heading.sole_text() or "")
+                repairs = table_repairs + ([] if is_bare else ["flight_number"]) + repairs
+                rows.append((table_idx, row_idx, number, texts, repairs, is_ambiguous))
+    return rows
+
+
+def _as_launch_table(table: Table) -> tuple[Grid, list[str]] | None:
+    """Give a launch table with its columns named, and what is wrong with it as a whole."""
+    words, usual = set((table.css_class or "").split()), list(_HEADERS)
+    known = _HEADERS | {"remarks": _REMARKS}
+    named = [
+        next((name for name in known if re.search(known[name], header.lower())), None)
+        for header in Grid.headers(table)
+    ]
+    has_class = words >= set(LAUNCH_TABLE_CLASS.split())
+    if "planned" in words or not (has_class or 2 * len(set(named) & set(usual)) > len(usual)):
+        return None
+    # Where all known headers stand in their usual places, so do the columns with unknown ones.
+    in_place = len(named) in (0, len(usual)) and all(n in (None, u) for n, u in zip(named, usual))
+    faults = {"table_class": table.css_class != LAUNCH_TABLE_CLASS, "column_order": not in_place}
+    return Grid(table, usual if in_place else named), [name for name in faults if faults[name]]
 
 
 def _mass(text: Column) -> list[Column]:
@@ -159,15 +130,8 @@ def _mass(text: Column) -> list[Column]:
     return [kilograms.alias("mass_kg"), is_estimate.alias("mass_is_estimate")]
 
 
-def _clean(text: Column) -> Column:
-    """Drop footnote marks such as '[8]', blank lines and surplus spaces."""
-    unmarked = F.regexp_replace(text, r"\[\w{1,3}\]", "")
-    single_spaced = F.regexp_replace(unmarked, r"(?U)[^\S\n]+", " ")
-    return F.btrim(F.regexp_replace(single_spaced, r" ?\n\s*", "\n"), F.lit(" \n"))
-
-
-def _after_heading(cells: Column) -> Column:
-    return F.slice(cells, 2, F.array_size(cells))
+def _before_remark(text: Column) -> Column:
+    return first_match(text, r"^([^(\n]*[^(,\s])")
 
 
 def _first_line(text: Column) -> Column:
@@ -176,7 +140,3 @@ def _first_line(text: Column) -> Column:
 
 def _one_line(text: Column) -> Column:
     return empty_to_null(F.translate(text, "\n", " "))
-
-
-def _usual_order() -> Column:
-    return F.sequence(F.lit(0), F.lit(DATA_CELLS - 1))

@@ -18,7 +18,6 @@ from downrange.operators.scraping import (
     header_name_list,
     heading_number,
     html_tables,
-    select_tables,
     table_rows,
 )
 from downrange.sources.html_pages import parse_tables, parse_titles
@@ -57,8 +56,8 @@ def html_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def header_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """Discover column names from the header cells of each page's third table."""
-    tables = html_tables(_load_html(spark, input_dir), ["tag", "header_parts"])
-    names = select_tables(tables, index=HEADER_TABLE_INDEX).select(
+    tables = html_tables(_load_html(spark, input_dir), ["tag", "header_parts"], HEADER_TABLE_INDEX)
+    names = tables.select(
         "page_id", F.posexplode(header_name_list(F.col("rows"))).alias("th_idx", "name")
     )
     return names.where(F.col("name").isNotNull())
@@ -66,7 +65,7 @@ def header_names(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def conformed_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit each page's discovered columns to the scraped table: 'found', 'extra' or 'added'."""
-    pages = parse_tables(_load_html(spark, input_dir), ["tag", "header_parts"])
+    pages = parse_tables(_load_html(spark, input_dir), ["tag", "header_parts"], HEADER_TABLE_INDEX)
     names = F.array_compact(header_name_list(F.get("tables", HEADER_TABLE_INDEX)["rows"]))
     discovered = F.array_except(F.coalesce(names, F.array()), F.array(F.lit(DATE_TIME_HEADER)))
     expected = list(SCRAPED_HEADERS.values())
@@ -86,7 +85,8 @@ def conformed_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def scrape_gap_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count per page the launch rows that were extracted, skipped or incomplete."""
-    pages = parse_tables(_load_html(spark, input_dir), ["tag", "sole_text", "link_text"])
+    views = ["tag", "sole_text", "link_text"]
+    pages = parse_tables(_load_html(spark, input_dir), views, css_class=LAUNCH_TABLE_CLASS)
     launch_tables = F.filter("tables", lambda table: table["css_class"] == LAUNCH_TABLE_CLASS)
     pages = (
         pages.withColumn("tables", launch_tables)

@@ -17,11 +17,17 @@ _MASS_TOLERANCE_KG = 50
 def damaged_table_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Recover clean, typed launch records from all pages, with the ``repairs`` each one needed.
 
-    It copes with shifted cells, changed headers and classes, footnotes and misnested markup.
+    It copes with spans, shifted cells, changed headers and classes, footnotes and misnested markup.
+    A value that could belong to several columns is left out, and its row marked ``ambiguous``.
     """
     return recover_launches(load_table(spark, input_dir, "launch_pages").select("page_id", "html"))
 
 
+def edited_table_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recover the launch records of the hand-edited pages, whose wording varies from page to page."""
+    return recover_launches(load_table(spark, input_dir, "edited_pages").select("page_id", "html"))
+
+
 def recovery_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure per kind of repair and field how often recovered values match the launch records.
 
@@ -45,7 +51,7 @@ def recovery_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
         "date": F.col("launch_date") == F.col("stored.date"),
         "launch_site": F.col("launch_site").startswith(squeeze(F.col("stored.launch_site"))),
         "mass": F.when(~F.col("mass_is_estimate"), mass_error <= _MASS_TOLERANCE_KG),
-        "orbit": F.col("orbit") == squeeze(F.col("stored.orbit")),
+        "orbit": F.substring_index("orbit", " ", 1) == squeeze(F.col("stored.orbit")),
         "landing": (F.col("landing_outcome") == "success") == landed,
     }
     compared = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from downrange.operators.grouping import newest_per_key
 from downrange.operators.ordering import look_back
 from downrange.operators.scraping import SCRAPED_HEADERS, scraped_table
-from downrange.runtime import checkpoint, output_folder
+from downrange.runtime import checkpoint, checkpoint_as_table, fits_broadcast, output_folder
 from downrange.sources.files import write_csv
 from downrange.sources.tables import load_table
 
@@ -22,16 +22,28 @@ def scraped_snapshot_as_of(
 ) -> DataFrame:
     """Scrape each url as it stood at the end of ``day`` (UTC), and export it to ``snapshot_csv``.
 
-    The revisions are chosen without reading their HTML, and only the chosen ones are parsed.
+    Only the revisions in force on that day are parsed.
     """
     next_midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.UTC)
     pages = _load_revisions(spark, input_dir).where(F.col("revised_at") < next_midnight)
-    chosen = newest_per_key(pages.drop("html"), ["url"], ["revised_at", "page_id"])
-    records = checkpoint(scraped_table(pages.join(chosen, "page_id", "left_semi")))
+    records = checkpoint(scraped_table(newest_revisions(pages)))
     write_csv(records, f"{output_folder(spark, output_dir)}/snapshot_csv", SCRAPED_HEADERS)
     return records
 
 
+def newest_revisions(pages: DataFrame) -> DataFrame:
+    """Keep each url's newest revision, dropping superseded ones where they are read.
+
+    If the winners' ids fit a broadcast, no HTML is shuffled. Otherwise each task sends on only its
+    own newest revision of each url.
+    """
+    recency = ["revised_at", "page_id"]
+    newest = newest_per_key(pages.drop("html"), ["url"], recency)
+    if fits_broadcast(chosen := checkpoint_as_table(newest.select("page_id"))):
+        return pages.join(F.broadcast(chosen), "page_id", "left_semi")
+    return newest_per_key(pages, ["url"], recency).select(pages.columns)
+
+
 def scraped_revision_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the flights that each revision 'added', 'removed' or 'changed', and in which columns.
 

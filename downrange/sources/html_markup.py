@@ -8,6 +8,7 @@ that is several times faster than ``html.parser``, and reading pages is nearly a
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -31,10 +32,6 @@ _CELL_TAGS = {"td", "th"}
 _ROW_TAGS = {"tr", *_CELL_TAGS}
 _TABLE_TAGS = {"table", "thead", "tbody", "tfoot", *_ROW_TAGS}
 
-# As in browsers, elements below this depth become siblings. No text is lost, and no end tag has to
-# search an endless chain of open elements.
-_MAX_DEPTH = 512
-
 
 class Element:
     """An element of a page. Its children are elements and runs of text."""
@@ -109,30 +106,61 @@ def read_title(html: str | None) -> str | None:
 
 def read_tables(html: str | None) -> list[Table]:
     """List a page's tables in the order of their start tags."""
-    tables = []
-    # The innermost open table's rows and open elements, and those of the tables around it.
-    rows, path, outer = [], [], []
+    tables, outer, innermost = [], [], None
     for tag, attributes, text in _tags(html):
         if tag == "table":
             element = Element(tag, attributes)
-            if path:
-                path[-1].children.append(element)
-            outer.append((rows, path))
-            rows, path = [], [element]
-            tables.append(Table(element.attribute("class"), rows))
-        elif not path:
+            if innermost:
+                innermost.path[-1].children.append(element)
+            outer.append(innermost)
+            innermost = _OpenTable(element)
+            tables.append(Table(element.attribute("class"), innermost.rows))
+        elif not innermost:
             continue
         elif tag == "/table":
-            rows, path = outer.pop()
+            innermost = outer.pop()
         elif tag[0] == "/":
-            _end(path, tag[1:])
+            innermost.end(tag[1:])
         else:
-            _start(path, rows, Element(tag, attributes))
-        if text and path:
-            path[-1].children.append(text)
+            innermost.start(Element(tag, attributes))
+        if text and innermost:
+            innermost.path[-1].children.append(text)
     return tables
 
 
+class _OpenTable:
+    """A table being read. It knows where each tag is open, so no tag searches a deep path."""
+
+    def __init__(self, element: Element):
+        self.rows: list[list[Element]] = []
+        self.path = [element]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def start(self, element: Element) -> None:
+        tag, depths = element.tag, self._depths
+        if tag in _ROW_TAGS:
+            if ended := depths["td"] + depths["th"] + (depths["tr"] if tag == "tr" else []):
+                self._close_from(min(ended))
+            if tag == "tr":
+                self.rows.append([])
+            elif depths["tr"]:
+                self.rows[-1].append(element)
+        self.path[-1].children.append(element)
+        if tag not in _VOID_TAGS:
+            depths[tag].append(len(self.path))
+            self.path.append(element)
+
+    def end(self, tag: str) -> None:
+        if opened := self._depths.get(tag):
+            cell = self._depths["td"] or self._depths["th"]
+            if tag in _TABLE_TAGS or not cell or opened[-1] > cell[-1]:
+                self._close_from(opened[-1])
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.path) > depth:
+            self._depths[self.path.pop().tag].pop()
+
+
 def _tags(html: str | None) -> Iterator[tuple[str, str, str]]:
     """Yield each tag or comment with its attributes and the text that follows it."""
     parts = iter(_MARKUP.split(html or "")[1:])
@@ -141,32 +169,6 @@ def _tags(html: str | None) -> Iterator[tuple[str, str, str]]:
         yield (tag.lower(), attributes, text) if tag else (COMMENT, "", text)
 
 
-def _start(path: list[Element], rows: list[list[Element]], element: Element) -> None:
-    if element.tag in _ROW_TAGS:
-        ended, in_row = _ROW_TAGS if element.tag == "tr" else _CELL_TAGS, False
-        for depth, parent in enumerate(path):
-            if parent.tag in ended:
-                del path[depth:]
-                break
-            in_row |= parent.tag == "tr"
-        if element.tag == "tr":
-            rows.append([])
-        elif in_row:
-            rows[-1].append(element)
-    path[-1].children.append(element)
-    if element.tag not in _VOID_TAGS and (len(path) < _MAX_DEPTH or element.tag in _ROW_TAGS):
-        path.append(element)
-
-
-def _end(path: list[Element], tag: str) -> None:
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag == tag:
-            del path[depth:]
-            return
-        if path[depth].tag in _CELL_TAGS and tag not in _TABLE_TAGS:
-            return
-
-
 def _decode(text: str) -> str:
     try:
         return unescape(text)

@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
 from downrange.runtime import spread, with_fields
-from downrange.sources.html_markup import COMMENT, Element, read_tables, read_title
+from downrange.sources.html_markup import Element, read_tables, read_title
 
 _PAGES_PER_BATCH = 64
 
 # A header's name leaves out its first line break, then its first link, then its first footnote.
 _HEADER_NOISE = ("br", "a", "sup")
 
-_ASIDE_TAGS = ("sup", "table", "script", "style")
-_BREAK_TAGS = ("br", COMMENT)
-
 
 def _link_text(cell: Element) -> str | None:
     link = cell.find("a")
@@ -28,17 +25,6 @@ def _text_nfkd(cell: Element) -> str:
     return unicodedata.normalize("NFKD", "".join(cell.text_nodes()))
 
 
-def _plain_text(cell: Element) -> str:
-    """Give the visible text without footnotes or nested tables; a br or comment breaks a line."""
-    elements = [node for node in cell.descendants() if not isinstance(node, str)]
-    asides = {element for element in elements if element.tag in _ASIDE_TAGS}
-    pieces = (
-        node.replace("\n", " ") if isinstance(node, str) else "\n" * (node.tag in _BREAK_TAGS)
-        for node in cell.descendants(without=asides)
-    )
-    return unicodedata.normalize("NFKC", "".join(pieces))
-
-
 def _header_parts(cell: Element) -> list[str] | None:
     if cell.tag != "th":
         return None
@@ -59,21 +45,23 @@ CELL_VIEWS: dict[str, tuple[str, Callable[[Element], object]]] = {
     "sole_text": ("string", Element.sole_text),
     "link_text": ("string", _link_text),
     "text_nfkd": ("string", _text_nfkd),
-    "plain_text": ("string", _plain_text),
     "header_parts": ("array<string>", _header_parts),
 }
 
 
 def parse_titles(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with ``title``: the first title element's text, or null without one."""
-    return _replace_html(pages, "title", "string", read_title)
+    return replace_html(pages, "title", "string", read_title)
 
 
-def parse_tables(pages: DataFrame, views: Sequence[str]) -> DataFrame:
+def parse_tables(
+    pages: DataFrame, views: Sequence[str], index: int | None = None, css_class: str | None = None
+) -> DataFrame:
     """Replace ``html`` with ``tables``: each a ``css_class`` and ``rows``, each row its cells.
 
     A cell is a struct of the ``CELL_VIEWS`` named in ``views``. Spark cannot prune inside a Python
-    task, so jobs name just the views that they read.
+    task, so jobs name just the views that they read, and the ``index`` or ``css_class`` of the
+    tables. Other tables keep their place in the list, with null for their rows.
     """
     readers = [CELL_VIEWS[view][1] for view in views]
     cell_type = ", ".join(f"{view}: {CELL_VIEWS[view][0]}" for view in views)
@@ -82,15 +70,20 @@ def parse_tables(pages: DataFrame, views: Sequence[str]) -> DataFrame:
         return [tuple([read(cell) for read in readers]) for cell in cells]
 
     def tables_of(html: str | None) -> list[tuple]:
-        return [(table.css_class, list(map(viewed, table.rows))) for table in read_tables(html)]
+        tables = []
+        for place, (found_class, rows) in enumerate(read_tables(html)):
+            is_wanted = index in (None, place) and css_class in (None, found_class)
+            tables.append((found_class, list(map(viewed, rows)) if is_wanted else None))
+        return tables
 
     table_type = f"struct<css_class: string, rows: array<array<struct<{cell_type}>>>>"
-    return _replace_html(pages, "tables", f"array<{table_type}>", tables_of)
+    return replace_html(pages, "tables", f"array<{table_type}>", tables_of)
 
 
-def _replace_html(
+def replace_html(
     pages: DataFrame, name: str, sql_type: str, read: Callable[[str | None], object]
 ) -> DataFrame:
+    """Replace ``html`` with a column of what ``read`` makes of each page."""
     schema = with_fields(pages.drop("html").schema, f"{name} {sql_type}")
     arrow_type = to_arrow_type(schema[name].dataType)
 

@@ -35,6 +35,7 @@ SCHEMAS = {
         " body string"
     ),
     "launch_pages": "page_id bigint, url string, revised_at timestamp, html string",
+    "edited_pages": "page_id bigint, url string, revised_at timestamp, html string",
     "csv_files": "file_id bigint, batch_id bigint, dataset string, file_no int, content string",
     "site_launches": "row_id bigint, launch_site string, lat double, lon double, class int",
     "map_features": "feature_id bigint, kind string, name string, lat double, lon double",

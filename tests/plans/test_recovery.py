@@ -7,7 +7,11 @@ import pytest
 from downrange.operators.scraping import ROW_KEY
 from downrange.operators.table_repair import recover_launches
 from downrange.plans.pages.records import scraped_typed_values
-from downrange.plans.pages.recovery import damaged_table_recovery, recovery_agreement
+from downrange.plans.pages.recovery import (
+    damaged_table_recovery,
+    edited_table_recovery,
+    recovery_agreement,
+)
 from tests.support import handmade
 from tests.support.compare import assert_same_rows, records
 from tests.support.handmade import CELLS, HEADER_ROW, page, row, table, utc
@@ -28,6 +32,7 @@ INTACT = {
     "landing_outcome": "failure",
     "landing_place": "barge",
     "repairs": [],
+    "ambiguous": False,
 }
 
 COLUMNS_OF_CELL = [
@@ -65,19 +70,19 @@ DAMAGE = {
     "mass in full width": (table(row(1, {4: "４７００\u2009㎏"})), {}),
     "mass as a range": (table(row(1, {4: "4,400–5,000 kg"})), {"mass_is_estimate": True}),
     "cut off": (
-        table(row(1, cells=CELLS[:4])),
+        table(row(1, cells=CELLS[:4]), row(2)),
         {**dict.fromkeys(sum(COLUMNS_OF_CELL[4:], [])), "repairs": ["missing_cells"]},
     ),
     **{
         f"cell {i} lost": (
-            table(row(1, cells=CELLS[:i] + CELLS[i + 1 :])),
+            table(row(1, cells=CELLS[:i] + CELLS[i + 1 :]), row(2)),
             {**dict.fromkeys(names), "repairs": ["missing_cells"] + ["shifted_cells"] * (i < 8)},
         )
         for i, names in enumerate(COLUMNS_OF_CELL)
     },
     **{
         f"cell added at {i}": (
-            table(row(1, cells=(*CELLS[:i], "see note", *CELLS[i:]))),
+            table(row(1, cells=(*CELLS[:i], "see note", *CELLS[i:])), row(2)),
             {"repairs": ["extra_cells"] + ["shifted_cells"] * (i < 9)},
         )
         for i in range(10)
@@ -87,9 +92,10 @@ DAMAGE = {
 
 @pytest.fixture(scope="module")
 def recovered(spark):
-    planned = table(HEADER_ROW, row(2), css_class="wikitable plainrowheaders collapsible planned")
+    planned = table(HEADER_ROW, row(1), css_class="wikitable plainrowheaders collapsible planned")
     pages = [(name, page(markup, planned)) for name, (markup, _) in DAMAGE.items()]
-    return records(recover_launches(spark.createDataFrame(pages, "page_id string, html string")))
+    pages = spark.createDataFrame(pages, "page_id string, html string")
+    return records(recover_launches(pages).where("flight_no = '1'"))
 
 
 @pytest.mark.parametrize("damage", DAMAGE)
@@ -98,6 +104,58 @@ def test_record_is_recovered(recovered, damage):
     assert {name: record[name] for name in INTACT} == INTACT | DAMAGE[damage][1]
 
 
+@pytest.fixture
+def recover(spark):
+    """Recovers rows under a header and beside an intact row whose wording no sample page has."""
+    header = "<tr><th>Nr<th>Rocket<th>Location<th>Spacecraft<th>Destination<th>Owner"
+    intact = row(1, cells=["Heron Mk 2", "Point Barrow", "Ice Watcher 12", "halo", "Acme GmbH"])
+
+    def run(*rows: str) -> list[tuple]:
+        pages = spark.createDataFrame([(1, table(header, *rows, intact))], ["page_id", "html"])
+        columns = ["booster_version", "launch_site", "payload", "orbit", "customer", "ambiguous"]
+        return list(map(tuple, recover_launches(pages).select(columns).collect()))[:-1]
+
+    return run
+
+
+def test_columns_are_known_by_what_the_intact_rows_hold(recover):
+    lost_booster = row(2, cells=["Point North", "Sea Watcher 3", "halo", "Orbix GmbH"])
+    lost_orbit = row(3, cells=["Egret Mk 1", "Point North", "Sea Watcher 4", "Acme"])
+    assert recover(lost_booster, lost_orbit) == [
+        (None, "Point North", "Sea Watcher 3", "halo", "Orbix GmbH", False),
+        ("Egret Mk 1", "Point North", "Sea Watcher 4", None, "Acme", False),
+    ]
+
+
+def test_a_value_that_suits_two_columns_alike_is_left_out_and_flagged(recover):
+    damaged = row(2, cells=["Heron Mk 3", "Point Ice 1 B", "halo", "Acme GmbH"])
+    assert recover(damaged) == [("Heron Mk 3", None, None, "halo", "Acme GmbH", True)]
+
+
+def test_spans_are_expanded_also_from_a_damaged_row(recover):
+    rows = [
+        "<tr><th rowspan=2>2<td rowspan=3>Point North<td>Sea Watcher 3<td>halo<td rowspan=x>Acme",
+        "<tr><td>A note<td colspan=3>that uses up a row",
+        "<tr><th>3<td>Heron Mk 3<td colspan=2>N/A<td>Acme",
+    ]
+    assert recover(*rows) == [
+        (None, "Point North", "Sea Watcher 3", "halo", "Acme", False),
+        ("Heron Mk 3", "Point North", None, None, "Acme", False),
+    ]
+
+
+def test_repaired_rows_of_edited_pages_hold_values_like_intact_ones(spark, sample_dir):
+    found = records(edited_table_recovery(spark, sample_dir))
+    damage = {"missing_cells", "extra_cells"}
+    intact = [record for record in found if not damage & set(record["repairs"])]
+    repaired = [record for record in found if damage & set(record["repairs"])]
+    assert 0 < sum(record["ambiguous"] for record in repaired) < len(repaired) / 4
+    for name in ("launch_date", "mass_kg"):
+        assert sum(record[name] is not None for record in intact) > 0.85 * len(intact)
+    for name in ("launch_outcome", "landing_outcome"):
+        assert {record[name] for record in repaired} <= {record[name] for record in intact}
+
+
 def test_recovers_all_that_the_strict_scraper_reads_and_more(spark, sample_dir):
     def by_row(df):
         return {tuple(record[name] for name in ROW_KEY): record for record in records(df)}

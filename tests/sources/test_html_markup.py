@@ -67,3 +67,8 @@ def test_repeated_markup_takes_linear_time(piece):
     cell.text_nodes()
     cell.sole_text()
     assert time.process_time() - started < 10
+
+
+def test_a_heading_keeps_its_number_at_any_depth():
+    ((heading, cell),) = read_tables(f"<table><tr><th>{'<b>' * 2000}7<td>x")[0].rows
+    assert (heading.sole_text(), cell.sole_text()) == ("7", "x")
