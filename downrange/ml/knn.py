@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.operators.neighbors import nearest_neighbors
+from downrange.operators.neighbors import neighbors_by_distance
 
 
 def as_points(examples: DataFrame) -> DataFrame:
@@ -16,31 +17,38 @@ def as_points(examples: DataFrame) -> DataFrame:
     return examples.withColumnsRenamed({"row_id": "id", "features": "point"})
 
 
-def knn_classify(train: DataFrame, queries: DataFrame, k: int = 5, p: int = 2) -> DataFrame:
+def knn_classify(
+    train: DataFrame, queries: DataFrame, k: int = 5, ps: Sequence[int] = (2,)
+) -> DataFrame:
     """Replace each query's features with ``neighbor_ids``, nearest first, and their ``prediction``.
 
-    ``p`` is 1 for Manhattan and 2 for Euclidean distance. A tied vote gives 0.
+    A query has a row for each distance ``p`` in ``ps``: 1 for Manhattan and 2 for Euclidean. A tied
+    vote gives 0, and so does the empty one if there are no training rows.
     """
     known = as_points(train.select("row_id", "features", "class"))
-    pairs = nearest_neighbors(as_points(queries), known, k, p).withColumnRenamed("id", "row_id")
+    if known.isEmpty():
+        unmatched = queries.drop("features").withColumn("p", F.explode(F.lit(list(ps))))
+        nobody = F.slice(F.array("row_id"), 1, 0)
+        return unmatched.withColumns({"neighbor_ids": nobody, "prediction": F.lit(0)})
+    pairs = _pairs(as_points(queries), known, k, ps).withColumnRenamed("id", "row_id")
     nearest_first = F.sort_array(F.collect_list(F.struct("rank", "neighbor.id")))
-    return pairs.groupBy(queries.drop("features").columns).agg(
+    return pairs.groupBy(*queries.drop("features").columns, "p").agg(
         nearest_first["id"].alias("neighbor_ids"), _vote(k).alias("prediction")
     )
 
 
-def knn_fold_scores(folded: DataFrame, ks: Sequence[int], p: int) -> DataFrame:
-    """Give ``n_rows`` and ``n_correct`` per ``k`` and ``fold``, predicting from the other folds.
+def knn_fold_scores(folded: DataFrame, ks: Sequence[int], ps: Sequence[int]) -> DataFrame:
+    """Give ``n_rows`` and ``n_correct`` per ``k``, ``p`` and ``fold``, voting in the other folds.
 
     One search for the largest k, among rows of other folds, serves every k and every fold.
     """
     points = as_points(folded.select("row_id", "features", "class", "fold"))
-    pairs = nearest_neighbors(points, points, max(ks), p, different="fold")
+    pairs = _pairs(points, points, max(ks), ps, different="fold")
     votes = F.array([F.struct(F.lit(k).alias("k"), _vote(k).alias("prediction")) for k in ks])
-    predictions = pairs.groupBy("id", "class", "fold").agg(votes.alias("votes"))
+    predictions = pairs.groupBy("id", "class", "fold", "p").agg(votes.alias("votes"))
     return (
-        predictions.select("class", "fold", F.inline("votes"))
-        .groupBy("k", "fold")
+        predictions.select("class", "fold", "p", F.inline("votes"))
+        .groupBy("k", "p", "fold")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("prediction") == F.col("class")).alias("n_correct"),
@@ -58,7 +66,7 @@ class NeighborModel:
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Replace the features with ``neighbor_ids`` and ``prediction``."""
-        return knn_classify(self.train, examples, self.k, self.p)
+        return knn_classify(self.train, examples, self.k, [self.p]).drop("p")
 
     def to_saved(self) -> tuple[dict, DataFrame]:
         """Give the model as plain values and rows."""
@@ -70,6 +78,11 @@ class NeighborModel:
         return cls(rows, **values)
 
 
+def _pairs(queries: DataFrame, known: DataFrame, k: int, ps: Sequence[int], **options) -> DataFrame:
+    found = neighbors_by_distance(queries, known, k, ps, **options)
+    return reduce(DataFrame.union, (pairs.withColumn("p", F.lit(p)) for p, pairs in found.items()))
+
+
 def _vote(k: int) -> Column:
     lead = F.sum(F.when(F.col("rank") <= k, 2 * F.col("neighbor.class") - 1))
     return (lead > 0).cast("int")

@@ -1,18 +1,14 @@
-"""Logistic regression and support vector machines, many models per pass over the data.
+"""Models that score a row by a weighted sum: logistic regression and support vector machines.
 
-Each model minimises half its squared weight norm plus C times the summed loss of the training
-rows, with an unpenalised intercept. MLlib fits one such model per run and has no kernels, while a
-search needs hundreds. So one Spark job sums the losses and gradients of all unfinished models, and
-each then takes a quasi-Newton step. In decorrelated coordinates that takes 10 to 30 passes.
+Each minimises half its squared weight norm plus C times the summed loss of the training rows, with
+an unpenalised intercept. ``linear`` and ``svm_batch`` train them.
 """
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,54 +16,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.arrays import to_matrix
-from downrange.ml.descent import Descent
-from downrange.ml.kernels import LANDMARKS, Basis
-from downrange.ml.losses import LOSSES
-from downrange.ml.splits import SEED
+from downrange.ml.kernels import Basis
 from downrange.ml.training_set import HOLD_OUT_NOTHING, Block, TrainingSet
-from downrange.runtime import checkpoint
-
-log = logging.getLogger(__name__)
 
 LINEAR = Basis()
 
-# Tasks work on this many rows at a time, which keeps their intermediate arrays in cache.
-_ROWS_PER_STEP = 512
-
-# The fewer models share a pass, the more rows it takes for a pilot's extra jobs to pay off.
-_MIN_PILOT_ROWS = 25_000
-_PILOT_ROW_FITS = 1_000_000
-
-# The log loss's second derivative at zero, and about the hinge's averaged over rows.
-_TYPICAL_CURVATURE = 0.25
-
-# The hinge's corner is smoothed over a width that shrinks until it no longer matters.
-_FIRST_WIDTH = 0.25
-_NARROWING = 4
-
-
-class _Goal(NamedTuple):
-    """When to stop: progress per pass and error from smoothing, as shares of the objective."""
+# No fit comes near this many steps unless something is wrong with it.
+MAX_STEPS = 10_000
 
-    progress: float
-    smoothing_error: float
-    max_passes: int
 
-
-_LOGISTIC_GOAL = _Goal(1e-10, 0.0, 100)
-_LINEAR_SVM_GOAL = _Goal(2e-5, 4e-3, 400)
-# Landmarks only approximate a kernel, so a tighter fit to them would gain nothing.
-_KERNEL_SVM_GOAL = _Goal(5e-4, 5e-2, 40)
+class ConvergenceError(RuntimeError):
+    """A fit has not reached its minimum. No such model is ever returned or stored."""
 
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to train: ``loss`` is 'log' or 'hinge', and the fold ``held_out`` is left out."""
+    """One model to train, without the fold ``held_out`` and the feature with index ``omitted``."""
 
     loss: str
     c: float
     basis: Basis = LINEAR
     held_out: int = HOLD_OUT_NOTHING
+    omitted: int | None = None
+
+    def __post_init__(self):
+        if self.c <= 0 or self.loss not in ("log", "hinge"):
+            raise ValueError("c must be positive, and the loss 'log' or 'hinge'")
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,7 +52,6 @@ class MarginModel:
     basis: Basis
     weights: np.ndarray
     intercept: float
-    converged: bool
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``score``, ``prediction`` and, for a logistic model, ``probability``."""
@@ -86,9 +59,10 @@ class MarginModel:
         derived = {"prediction": (score > 0).cast("int")}
         if self.loss == "log":
             derived["probability"] = 1 / (1 + F.exp(-score))
-        return examples.withColumn("score", self._score(F.col("features"))).withColumns(derived)
+        return examples.withColumn("score", self.score(F.col("features"))).withColumns(derived)
 
-    def _score(self, features: Column) -> Column:
+    def score(self, features: Column) -> Column:
+        """Give the decision value of a feature vector."""
         if self.basis.kernel == "linear":
             terms = (features[index] * weight for index, weight in enumerate(self.weights.tolist()))
             return sum(terms, F.lit(self.intercept))
@@ -112,53 +86,7 @@ class MarginModel:
         """Rebuild a model from ``to_saved``."""
         kernel, gamma, landmarks = map(values["basis"].get, ("kernel", "gamma", "landmarks"))
         basis = Basis(kernel, gamma, landmarks and np.array(landmarks))
-        return cls(**{**values, "basis": basis, "weights": np.array(values["weights"])})
-
-
-def logistic_regression(examples: DataFrame, c: float = 1.0) -> MarginModel:
-    """Fit L2 logistic regression; a smaller ``c`` regularises more."""
-    with TrainingSet(examples) as training:
-        return fit_models(training, [Fit("log", c)])[0]
-
-
-def linear_svm(examples: DataFrame, c: float = 1.0) -> MarginModel:
-    """Fit a soft-margin linear support vector machine."""
-    with TrainingSet(examples) as training:
-        return fit_models(training, [Fit("hinge", c)])[0]
-
-
-def kernel_svm(
-    examples: DataFrame,
-    kernel: str,
-    c: float,
-    gamma: float,
-    landmarks: int = LANDMARKS,
-    seed: int = SEED,
-) -> MarginModel:
-    """Fit a support vector machine with an approximated 'rbf', 'poly' or 'sigmoid' kernel."""
-    with TrainingSet(examples) as training:
-        basis = Basis(kernel, gamma, training.sample(landmarks, seed))
-        return fit_models(training, [Fit("hinge", c, basis)])[0]
-
-
-def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> list[MarginModel]:
-    """Train all ``fits`` together on all rows, with one Spark job per step.
-
-    On a large set the first steps are taken on a pilot sample. They end so near the minimum that
-    only a few passes over all rows remain.
-    """
-    pilot_rows = max(_MIN_PILOT_ROWS, _PILOT_ROW_FITS // len(fits))
-    if training.n_rows < 8 * pilot_rows:
-        problems = _pose(training, fits)
-    else:
-        with TrainingSet(checkpoint(training.sampled(pilot_rows, SEED))) as pilot:
-            row_weight = training.n_rows / pilot.n_rows
-            problems = _pose(pilot, fits, row_weight)
-            _solve(pilot, problems, row_weight)
-    _solve(training, problems)
-    if stopped := sum(not problem.converged for problem in problems):
-        log.warning("%d of %d fits stopped at their pass limit", stopped, len(problems))
-    return [problem.model() for problem in problems]
+        return cls(values["loss"], basis, np.array(values["weights"]), values["intercept"])
 
 
 def count_correct(
@@ -181,153 +109,3 @@ def count_correct(
         return counts
 
     return training.total(measure).reshape(-1, 2).astype(np.int64)
-
-
-class _Axes(NamedTuple):
-    """Coordinates in which a basis's values are centred and uncorrelated; the last is the bias."""
-
-    directions: np.ndarray
-    scatter: np.ndarray
-
-    # These products are small and many. With einsum they wake no BLAS threads, which would spin.
-    def coefficients_at(self, point: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,j->i", self.directions, point)
-
-    def slopes_of(self, gradient: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,i->j", self.directions, gradient)
-
-
-class _Problem:
-    """One model on its way to the minimum."""
-
-    def __init__(self, fit: Fit, axes: _Axes):
-        if fit.c <= 0 or fit.loss not in LOSSES:
-            raise ValueError(f"c must be positive and the loss one of {list(LOSSES)}")
-        self.fit, self.axes = fit, axes
-        svm_goal = _LINEAR_SVM_GOAL if fit.basis.kernel == "linear" else _KERNEL_SVM_GOAL
-        self.goal = _LOGISTIC_GOAL if fit.loss == "log" else svm_goal
-        self.penalised = np.append(np.ones(len(axes.scatter) - 1), 0)
-        curvature = self.penalised + fit.c * _TYPICAL_CURVATURE * axes.scatter
-        self.descent = Descent(np.zeros_like(curvature), curvature)
-        self.width = _FIRST_WIDTH
-        self.ever_pulled = np.zeros(len(curvature), dtype=bool)
-        self.begin()
-
-    def begin(self) -> None:
-        """Get ready for other rows, keeping what has been learned so far."""
-        self.descent.restart()
-        self.passes, self.converged = 0, False
-
-    @property
-    def finished(self) -> bool:
-        return self.converged or self.passes >= self.goal.max_passes
-
-    def trial_coefficients(self) -> np.ndarray:
-        return self.axes.coefficients_at(self.descent.trial)
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take a step, given the summed gradient, loss and smoothing error at the trial."""
-        gradient, (loss, smoothing_error) = np.split(self.fit.c * sums, [-2])
-        weights, before = self.penalised * self.descent.trial, self.descent.value
-        objective = weights @ weights / 2 + loss
-        self.passes += 1
-        self.ever_pulled |= gradient != 0
-        if not self.descent.report(objective, weights + self.axes.slopes_of(gradient)):
-            return
-        # With one class only, the objective tends to zero and is no scale to measure by.
-        scale = max(objective, 1e-6 * self.fit.c)
-        too_smooth = smoothing_error > self.goal.smoothing_error * scale
-        # A loss that is about to be replaced by a sharper one need only be minimised roughly.
-        negligible = max(self.goal.progress * scale, smoothing_error / 50 if too_smooth else 0)
-        if max(self.descent.expected_gain, abs(before - objective) / 10) > negligible:
-            return
-        if too_smooth:
-            self.width /= _NARROWING
-            self.descent.restart()
-        else:
-            self.converged = True
-
-    def model(self) -> MarginModel:
-        coefficients = self.axes.coefficients_at(self.descent.best)
-        # A value that is zero in every row gets a weight of exactly zero, not just a tiny one.
-        weights = np.where(self.ever_pulled, coefficients, 0.0)[:-1]
-        intercept = float(coefficients[-1])
-        return MarginModel(self.fit.loss, self.fit.basis, weights, intercept, self.converged)
-
-
-def _pose(training: TrainingSet, fits: Sequence[Fit], row_weight: float = 1.0) -> list[_Problem]:
-    """Set up a problem per fit, after one pass that measures the second moments of all bases."""
-    bases = list(dict.fromkeys(fit.basis for fit in fits))
-
-    def moments(block: Block) -> np.ndarray:
-        tables = (np.column_stack([b.expand(block.x), np.ones(len(block.x))]) for b in bases)
-        return np.concatenate([(table.T @ table).ravel() for table in tables])
-
-    sums, axes = row_weight * training.total(moments), {}
-    for basis in bases:
-        units = basis.unit_directions(training.width)
-        own, sums = np.split(sums, [(len(units) + 1) ** 2])
-        axes[basis] = _principal_axes(own.reshape(len(units) + 1, -1), units)
-    return [_Problem(fit, axes[fit.basis]) for fit in fits]
-
-
-def _principal_axes(moments: np.ndarray, units: np.ndarray) -> _Axes:
-    n_rows = moments[-1, -1]
-    means = moments[-1, :-1] / n_rows
-    centred = moments[:-1, :-1] - n_rows * np.outer(means, means)
-    scatter, rotation = np.linalg.eigh(units.T @ centred @ units)
-    directions = np.eye(len(moments))
-    directions[:-1, :-1] = units @ rotation
-    directions[-1, :-1] = -means @ units @ rotation
-    return _Axes(directions, np.append(scatter.clip(min=0), n_rows))
-
-
-def _solve(training: TrainingSet, problems: list[_Problem], row_weight: float = 1.0) -> None:
-    for problem in problems:
-        problem.begin()
-    while unfinished := [problem for problem in problems if not problem.finished]:
-        _step(training, unfinished, row_weight)
-
-
-def _step(training: TrainingSet, problems: list[_Problem], row_weight: float) -> None:
-    groups = defaultdict(list)
-    for problem in problems:
-        groups[problem.fit.basis, problem.fit.loss].append(problem)
-    trials = [
-        _Trials(
-            basis,
-            LOSSES[loss],
-            np.array([problem.trial_coefficients() for problem in group]),
-            np.array([problem.fit.held_out for problem in group]),
-            np.array([problem.width for problem in group]),
-        )
-        for (basis, loss), group in groups.items()
-    ]
-    sums = training.total(lambda block: np.concatenate([t.measure(block).ravel() for t in trials]))
-    for group in groups.values():
-        for problem in group:
-            own, sums = np.split(sums, [len(problem.penalised) + 2])
-            problem.advance(row_weight * own)
-
-
-class _Trials(NamedTuple):
-    """The current trials of models that share a basis and a loss, a row per model."""
-
-    basis: Basis
-    loss: Callable
-    coefficients: np.ndarray
-    held_out: np.ndarray
-    width: np.ndarray
-
-    def measure(self, block: Block) -> np.ndarray:
-        starts = range(0, len(block.y), _ROWS_PER_STEP)
-        return sum(self._sums(*(part[i : i + _ROWS_PER_STEP] for part in block)) for i in starts)
-
-    def _sums(self, x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> np.ndarray:
-        values, signs = self.basis.expand(x), 2.0 * y - 1
-        margins = (self.coefficients[:, :-1] @ values.T + self.coefficients[:, -1:]) * signs
-        # A row far on its right side has neither loss nor gradient, like a row that is left out.
-        margins[fold == self.held_out[:, None]] = 1e3
-        pull, loss, smoothing_error = self.loss(margins, self.width)
-        pull *= -signs
-        return np.column_stack([pull @ values, pull.sum(axis=1), loss, smoothing_error])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from threading import Lock
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from downrange.arrays import to_matrix
 
+T = TypeVar("T")
+
 # The fold of rows that belong to none, and the one to hold out in order to train on all rows.
 NO_FOLD = -1
 HOLD_OUT_NOTHING = -2
@@ -50,9 +53,11 @@ class TrainingSet:
             math.ceil(self.n_rows / task_rows),
         )
         fold = F.col("fold") if "fold" in examples.columns else F.lit(NO_FOLD)
-        rows = examples.repartition(self.n_tasks, "row_id").sortWithinPartitions("row_id")
+        in_order = examples.repartition(self.n_tasks, "row_id").sortWithinPartitions("row_id")
+        self.rows = in_order.select("features", "class", fold.alias("fold"))
         values = F.concat("features", F.array("class", fold).cast("array<double>"))
-        self._packed = rows.select(values).mapInArrow(_pack, "block binary").persist()
+        self._packed = in_order.select(values).mapInArrow(_pack, "block binary").persist()
+        self._facts, self._lock = {}, Lock()
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -60,13 +65,17 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self._packed.unpersist()
 
-    def sampled(self, size: int, seed: int) -> DataFrame:
-        """Give about ``size`` of the examples, drawn by a hash of their id."""
-        return self.examples.where(_lot(seed) < size / self.n_rows)
+    def once(self, measure: Callable[[TrainingSet], T]) -> T:
+        """Give a fact about the examples, measured by the first learner that asks for it."""
+        with self._lock:
+            if measure not in self._facts:
+                self._facts[measure] = measure(self)
+            return self._facts[measure]
 
     def sample(self, size: int, seed: int) -> np.ndarray:
-        """Fetch the features of exactly ``size`` such examples, or of all if there are fewer."""
-        chosen = self.sampled(2 * size + 100, seed).orderBy(_lot(seed), "row_id").limit(size)
+        """Fetch the features of the ``size`` examples whose ids hash lowest, or of all if fewer."""
+        likely = self.examples.where(_lot(seed) < (2 * size + 100) / self.n_rows)
+        chosen = likely.orderBy(_lot(seed), "row_id").limit(size)
         return to_matrix(chosen.select("features").toArrow()["features"])
 
     def map(

@@ -1,17 +1,17 @@
-"""Classification trees, many grown in the same passes over the data.
+"""Classification trees, many grown together with one pass over the data per level.
 
-MLlib has neither random thresholds nor a minimum split size, and grows one tree per run. Here
-large nodes are split a level at a time, from counts that Spark adds up over all tasks. Once a node
-is small enough, its rows are shuffled to one task, which finishes that subtree (Panda and others,
-*PLANET*, 2009). Both ways do the same arithmetic, so a tree does not depend on where they meet.
+MLlib has neither random thresholds nor a minimum split size, and grows one tree per run. Here each
+task counts its rows in the open nodes of all trees, the counts are shuffled by node, and each node's
+split is chosen where they meet. Rows never move.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downrange.arrays import to_arrays, to_batch, to_matrix
-from downrange.ml import tree_levels
-from downrange.ml.training_set import TASK_ROWS, Block, TrainingSet
-from downrange.ml.tree_levels import BINS, KINDS, Draws, Level, Splits, TreeSettings
-from downrange.runtime import checkpoint
-
-# Up to this many rows, finishing a node in one task beats another pass over the data.
-_MIN_SUBTREE_ROWS = 65_536
-
-# For a split, correct_gain is how many more held-out rows its children get right than the node.
-NODE_COLUMNS = (
-    "tree bigint, node_id bigint, feature bigint, threshold double, n_rows bigint,"
-    " n_landed bigint, n_held_out bigint, n_correct bigint, correct_gain bigint"
+from downrange.ml.training_set import Block, TrainingSet
+from downrange.ml.tree_levels import (
+    BINS,
+    KINDS,
+    Counts,
+    Draws,
+    Level,
+    Route,
+    Splits,
+    TreeSettings,
+    choose_splits,
+    count_rows,
+    descend,
+    draw,
 )
+from downrange.operators.ordering import look_back
+from downrange.runtime import checkpoint
 
-# Every task is sent the splits of the large nodes, so trees with more than this many between them
+# The splits so far are sent to every task, so trees that may have more than this many between them
 # are grown in separate groups.
-_SHARED_NODES = 1 << 20
+_SHARED_NODES = 1 << 22
 
-_EDGE_SAMPLE_ROWS = 32 * BINS
-_NODES_PER_CHOICE = 256
+# The counts of this many neighbouring nodes of a tree travel together.
+_NODES_PER_GROUP = 256
 
 
 @dataclass(frozen=True)
@@ -55,15 +59,19 @@ class TreeModel:
         return cls(grown.where(F.col("tree") == tree).select(columns))
 
     def transform(self, examples: DataFrame) -> DataFrame:
-        """Add ``prediction``. The nodes, which the tree's depth bounds, are sent to every task."""
-        nodes = self.nodes.toArrow().sort_by("node_id")
-        splits = Splits(*to_arrays(nodes.drop_null(), ["node_id", "feature", "threshold"]))
-        node_ids, predictions = to_arrays(nodes, ["node_id", "prediction"])
+        """Add ``prediction``. The nodes, which ``MAX_DEPTH`` bounds, are broadcast."""
+        nodes = self.nodes.fillna({"feature": -1, "threshold": 0.0}).toArrow().sort_by("node_id")
+        names = ["node_id", "feature", "threshold", "prediction"]
+        shared = examples.sparkSession.sparkContext.broadcast(to_arrays(nodes, names))
 
         @F.arrow_udf("int")
         def tree_prediction(features: pa.Array) -> pa.Array:
-            leaves = splits.descend(np.ascontiguousarray(to_matrix(features).T))
-            return pa.array(predictions[np.searchsorted(node_ids, leaves)])
+            node_id, feature, threshold, prediction = shared.value
+            x, at = to_matrix(features), np.zeros(len(features), np.int64)
+            while (rows := np.flatnonzero(feature[at] >= 0)).size:
+                goes_right = x[rows, feature[at[rows]]] > threshold[at[rows]]
+                at[rows] = np.searchsorted(node_id, 2 * node_id[at[rows]] + goes_right)
+            return pa.array(prediction[at])
 
         return examples.withColumn("prediction", tree_prediction("features"))
 
@@ -83,235 +91,182 @@ def decision_tree(examples: DataFrame, **settings) -> TreeModel:
         return TreeModel.of(grow_trees(training, [TreeSettings(**settings)]), 0)
 
 
-def grow_trees(
-    training: TrainingSet, trees: Sequence[TreeSettings], subtree_rows: int | None = None
-) -> DataFrame:
-    """Grow all ``trees`` and give their ``NODE_COLUMNS``; ``tree`` is the index in the list.
+def grow_trees(training: TrainingSet, trees: Sequence[TreeSettings]) -> DataFrame:
+    """Grow all ``trees``, and give their nodes.
 
-    A node of at most ``subtree_rows`` rows is finished in one task. By default that is as many as
-    a task may hold while leaving enough subtrees to keep all cores busy.
+    Returns:
+        tree (the index in the list), node_id, feature, threshold, n_rows, n_landed, n_held_out,
+        n_correct, and for a split correct_gain: how many more held-out rows its children get right.
     """
-    if subtree_rows is None:
-        cores = training.spark.sparkContext.defaultParallelism
-        fair_share = len(trees) * training.n_rows // cores
-        subtree_rows = min(max(fair_share, _MIN_SUBTREE_ROWS), TASK_ROWS)
     edges = None
     if any(settings.splitter == "best" for settings in trees):
-        edges = _bin_edges(training.sample(_EDGE_SAMPLE_ROWS, trees[0].seed))
-
-    depth = max(settings.max_depth for settings in trees)
-    most_large_nodes = min(2**depth, depth * training.n_rows // max(subtree_rows, 1))
-    n_together = max(1, _SHARED_NODES // (most_large_nodes + 1))
-    grown = []
+        edges = training.once(bin_edges)
+    folds = training.once(_describe_folds)
+    most_splits = min(2 ** max(settings.max_depth for settings in trees), training.n_rows)
+    n_together, grown = max(1, _SHARED_NODES // most_splits), []
     for first in range(0, len(trees), n_together):
         group = dict(enumerate(trees[first : first + n_together], start=first))
-        forest = _Forest(group, dict.fromkeys(group, Splits()), edges)
-        grown.append(checkpoint(_grow_together(training, forest, subtree_rows)))
+        nodes = pa.Table.from_batches(list(_grow_together(training, group, folds, edges)))
+        grown.append(checkpoint(training.spark.createDataFrame(nodes.combine_chunks())))
     return reduce(DataFrame.union, grown)
 
 
-def _grow_together(training: TrainingSet, forest: _Forest, subtree_rows: int) -> DataFrame:
-    if training.n_rows <= subtree_rows:
-        return _finish_subtrees(training, forest, dict.fromkeys(forest.settings, np.array([1])))
-
-    levels = _root_levels(training, forest)
-    small_nodes = dict.fromkeys(levels, np.empty(0, np.int64))
-    described = []
-    while levels:
-        large_nodes = {}
-        for tree, level in levels.items():
-            is_open = level.may_split(forest.settings[tree])
-            is_large = level.tally.sum(axis=1) > subtree_rows
-            if (is_open & is_large).any():
-                large_nodes[tree] = level.node_id[is_open & is_large]
-            small_nodes[tree] = np.append(small_nodes[tree], level.node_id[is_open & ~is_large])
-            levels[tree] = level.only(is_large | ~is_open)
-
-        chosen = _split_nodes(training, forest, large_nodes) if large_nodes else {}
-        for tree, level in levels.items():
-            splits = chosen.get(tree, Splits())
-            described.append(forest.describe(tree, level, splits))
-            forest.splits[tree] = forest.splits[tree].followed_by(splits)
-        levels = {tree: levels[tree].children(splits) for tree, splits in chosen.items()}
+def bin_edges(training: TrainingSet) -> np.ndarray:
+    """Give each feature's bin edges, from exact counts over all rows.
 
-    upper_levels = training.spark.createDataFrame(pa.Table.from_batches(described))
-    return upper_levels.union(_finish_subtrees(training, forest, small_nodes))
-
-
-class _Forest(NamedTuple):
-    """What tasks know about the trees so far. 'best' trees see bin numbers in place of values."""
-
-    settings: dict[int, TreeSettings]
-    splits: dict[int, Splits]
-    edges: np.ndarray | None
-
-    def rows_in(self, blocks: Iterator[Block], nodes: dict[int, np.ndarray]) -> Iterator[tuple]:
-        """Yield (tree, columns, kind, places) for a task's rows in each tree's ``nodes``."""
-        if not (parts := list(blocks)):
-            return
-        block = Block(*map(np.concatenate, zip(*parts)))
-        views = {"random": np.ascontiguousarray(block.x.T)}
-        if self.edges is not None:
-            bins = map(np.searchsorted, self.edges, views["random"])
-            views["best"] = np.array(list(bins), dtype=np.uint8)
-        for tree, node_ids in nodes.items():
-            settings = self.settings[tree]
-            columns = views[settings.splitter]
-            rows, places = tree_levels.rows_by_node(node_ids, self.splits[tree].descend(columns))
-            if rows.size:
-                yield tree, columns.take(rows, axis=1), _kinds(block, settings)[rows], places
-
-    def describe(self, tree: int, level: Level, splits: Splits) -> pa.RecordBatch:
-        """Give one level as rows of ``NODE_COLUMNS``."""
-        thresholds = splits.threshold
-        if self.settings[tree].splitter == "best":
-            thresholds = self.edges[splits.feature, thresholds.astype(int)]
-        inner, correct = np.searchsorted(level.node_id, splits.node_id), level.correct()
-
-        def null_for_leaves(values: np.ndarray) -> np.ndarray:
-            spread = np.ma.masked_all(len(level.node_id), values.dtype)
-            spread[inner] = values
-            return spread
-
-        gain = level.children(splits).correct().reshape(-1, 2).sum(axis=1) - correct[inner]
-        return _batch_of(
-            tree,
-            node_id=level.node_id,
-            feature=null_for_leaves(splits.feature),
-            threshold=null_for_leaves(thresholds),
-            n_rows=level.tally[:, :2].sum(axis=1),
-            n_landed=level.tally[:, 1],
-            n_held_out=level.tally[:, 2:].sum(axis=1),
-            n_correct=correct,
-            correct_gain=null_for_leaves(gain),
-        )
-
-
-def _bin_edges(sample: np.ndarray) -> np.ndarray:
-    """Give each feature's bin edges: between adjacent values, at quantiles if there are many."""
-    edges = np.full((sample.shape[1], BINS - 1), np.inf)
-    for feature, column in enumerate(sample.T):
-        values, counts = np.unique(column, return_counts=True)
-        # Edges lie just off the middle, where no whole number that the sample has missed can sit.
-        # So scaling the features changes no tree. The last edge sets apart any greater value.
-        after_each = values + 0.4999 * np.diff(values, append=values[-1])
-        if len(values) >= BINS:
-            ranks = np.linspace(0, len(column), BINS + 1)[1:-1]
-            after_each = after_each[np.unique(np.searchsorted(counts.cumsum(), ranks))]
-        edges[feature, : len(after_each)] = after_each
+    A feature with few values has an edge between any two. Otherwise the edges lie at its quantiles,
+    and beside its lowest and highest value.
+    """
+    values = training.examples.select(F.posexplode("features").alias("feature", "value"))
+    steps = look_back(
+        values.groupBy("feature", "value").count(),
+        by=["feature"],
+        order=["value"],
+        totals={"n_below": F.col("count"), "rank": F.lit(1)},
+        previous={"lower": F.col("value"), "n_lower": F.col("count")},
+    ).dropna(subset="lower")
+    n_below, per_bin = F.col("n_below"), training.n_rows / (BINS - 2)
+    crosses = F.floor(n_below / per_bin) > F.floor((n_below - F.col("n_lower")) / per_bin)
+    is_outer = (F.col("rank") == 1) | (n_below + F.col("count") == training.n_rows)
+    marked = steps.withColumn("chosen", crosses | is_outer)
+    listed = marked.where(F.col("chosen") | (F.col("rank") <= BINS)).collect()
+
+    edges = np.full((training.width, BINS - 1), np.inf)
+    crowded = {row.feature for row in listed if row.rank >= BINS}
+    filled = np.zeros(training.width, int)
+    for row in sorted(listed):
+        if row.chosen or row.feature not in crowded:
+            middle = row.lower / 2 + row.value / 2
+            edges[row.feature, filled[row.feature]] = middle if middle < row.value else row.lower
+            filled[row.feature] += 1
     return edges
 
 
-def _root_levels(training: TrainingSet, forest: _Forest) -> dict[int, Level]:
-    def tally(block: Block) -> np.ndarray:
-        kinds = (_kinds(block, settings) for settings in forest.settings.values())
-        return np.array([np.bincount(kind, minlength=KINDS) for kind in kinds])
-
-    tallies = training.total(tally).astype(np.int64).reshape(-1, 1, KINDS)
-    return {tree: Level(np.array([1]), root) for tree, root in zip(forest.settings, tallies)}
-
-
-def _kinds(block: Block, settings: TreeSettings) -> np.ndarray:
-    return block.y + 2 * (block.fold == settings.held_out)
-
-
-def _draw(training: TrainingSet, forest: _Forest, nodes: dict[int, np.ndarray]) -> dict[int, Draws]:
-    """Measure each node's value ranges over all tasks, and draw its features."""
-
-    def measure(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        for tree, columns, _, places in forest.rows_in(blocks, nodes):
-            at, low, high = tree_levels.value_ranges(columns, places)
-            yield _batch_of(tree, node_id=nodes[tree][at], low=low * 1.0, high=high * 1.0)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tree, ranges in _by_tree(batch, ["node_id", "low", "high"]):
-                yield _batch_of(tree, **tree_levels.draw(forest.settings[tree], *ranges)._asdict())
-
-    def each_feature(aggregate: Callable, name: str):
-        return F.array([aggregate(F.col(name)[i]) for i in range(training.width)]).alias(name)
-
-    node = "tree bigint, node_id bigint"
-    drawn = (
-        training.map(measure, f"{node}, low array<double>, high array<double>")
-        .groupBy("tree", "node_id")
-        .agg(each_feature(F.min, "low"), each_feature(F.max, "high"))
-        .mapInArrow(draw, f"{node}, features array<bigint>, thresholds array<double>")
+def _describe_folds(training: TrainingSet) -> list[np.ndarray]:
+    """Give per fold and class its number of rows, and each feature's lowest and highest value."""
+    values = [F.col("features")[index] for index in range(training.width)]
+    described = training.rows.groupBy("fold", "class").agg(
+        F.count("*").alias("n"),
+        F.array(*map(F.min, values)).alias("low"),
+        F.array(*map(F.max, values)).alias("high"),
     )
-    return {tree: Draws(*arrays) for tree, arrays in _by_tree(drawn.toArrow(), Draws._fields)}
-
+    return to_arrays(described.toArrow(), described.columns)
+
+
+def _grow_together(
+    training: TrainingSet,
+    trees: dict[int, TreeSettings],
+    folds: list[np.ndarray],
+    edges: np.ndarray | None,
+) -> Iterator[pa.RecordBatch]:
+    """Yield the nodes of some trees, level by level."""
+    fold, label, n_rows, low, high = folds
+    root, root_range = np.array([1]), (low.min(axis=0)[None], high.max(axis=0)[None])
+    levels, draws, routes = {}, {}, {tree: [] for tree in trees}
+    for tree, settings in trees.items():
+        tally = np.bincount(label + 2 * (fold == settings.held_out), n_rows, KINDS)
+        levels[tree] = Level(root, tally.astype(np.int64)[None])
+        if levels[tree].may_split(settings).any():
+            draws[tree] = draw(settings, root, *root_range)
 
-def _split_nodes(
-    training: TrainingSet, forest: _Forest, nodes: dict[int, np.ndarray]
+    while levels:
+        chosen = _split_level(training, trees, routes, draws, edges) if draws else {}
+        for tree, level in levels.items():
+            yield _describe(tree, trees[tree], level, chosen.get(tree, Splits()), edges)
+        levels = {tree: levels[tree].children(splits) for tree, splits in chosen.items()}
+        parents, draws = draws, {}
+        for tree, splits in chosen.items():
+            settings, children = trees[tree], levels[tree].node_id
+            if (is_open := levels[tree].may_split(settings)).any():
+                routes[tree].append(splits.route(parents[tree].node_id, is_open))
+                ranges = root_range
+                if settings.splitter == "random":
+                    ranges = (r.reshape(len(children), -1)[is_open] for r in (splits.low, splits.high))
+                draws[tree] = draw(settings, children[is_open], *ranges)
+
+
+def _split_level(
+    training: TrainingSet,
+    trees: dict[int, TreeSettings],
+    routes: dict[int, list[Route]],
+    draws: dict[int, Draws],
+    edges: np.ndarray | None,
 ) -> dict[int, Splits]:
-    """Add up each node's bin counts over all tasks, and choose its split where they land."""
-    draws = _draw(training, forest, nodes)
+    """Count the rows in all open nodes, and choose their splits, in one Spark job."""
+    shared = training.spark.sparkContext.broadcast(
+        {tree: (tuple(draws[tree]), list(map(tuple, routes[tree]))) for tree in draws}
+    )
 
     def count(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        for tree, *rows in forest.rows_in(blocks, nodes):
-            keys, counts = tree_levels.count_bins(forest.settings[tree], draws[tree], *rows)
-            keys_per_group = KINDS * BINS * draws[tree].features.shape[1] * _NODES_PER_CHOICE
-            yield _batch_of(tree, node_group=keys // keys_per_group, key=keys, n=counts)
-
-    def choose(counts: pa.Table) -> pa.Table:
-        ((tree, arrays),) = _by_tree(counts, ["key", "n"])
-        splits = tree_levels.choose_splits(forest.settings[tree], draws[tree], *arrays)
-        return pa.table(_batch_of(tree, **splits._asdict()))
-
-    split_columns = "node_id bigint, feature bigint, threshold double, left array<bigint>"
-    chosen = (
-        training.map(count, "tree bigint, node_group bigint, key bigint, n bigint")
-        .groupBy("tree", "node_group", "key")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("tree", "node_group")
-        .applyInArrow(choose, f"tree bigint, {split_columns}")
-    )
-    return {tree: Splits(*arrays) for tree, arrays in _by_tree(chosen.toArrow(), Splits._fields)}
-
-
-def _finish_subtrees(
-    training: TrainingSet, forest: _Forest, nodes: dict[int, np.ndarray]
-) -> DataFrame:
-    """Bring the rows of each small node together, and grow its subtree in that task."""
-
-    def send(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        for tree, columns, kind, places in forest.rows_in(blocks, nodes):
-            starts = tree_levels.run_starts(places)
-            parts = np.hsplit(np.vstack([columns, kind.astype(columns.dtype)]), starts[1:])
-            addressed = _batch_of(tree, node_id=nodes[tree][places[starts]])
-            yield addressed.append_column("rows", pa.array([part.tobytes() for part in parts]))
-
-    width = training.width
-
-    def finish(parts: pa.Table) -> pa.Table:
-        tree, node_id = parts["tree"][0].as_py(), parts["node_id"][0].as_py()
-        settings = forest.settings[tree]
-        value_type = np.uint8 if settings.splitter == "best" else np.float64
-        packed = (np.frombuffer(part, value_type) for part in parts["rows"].to_pylist())
-        values = np.hstack([part.reshape(width + 1, -1) for part in packed])
-        levels = tree_levels.grow_subtree(settings, node_id, values[:-1], values[-1].astype(int))
-        described = [forest.describe(tree, *level) for level in levels]
-        return pa.Table.from_batches(described).combine_chunks()
-
-    cores = training.spark.sparkContext.defaultParallelism
-    n_subtrees = sum(map(len, nodes.values()))
-    n_tasks = min(max(cores, len(nodes) * training.n_rows // TASK_ROWS), max(n_subtrees, 1))
-    return (
-        training.map(send, "tree bigint, node_id bigint, rows binary")
-        .repartition(n_tasks, "tree", "node_id")
-        .groupBy("tree", "node_id")
-        .applyInArrow(finish, NODE_COLUMNS)
+        if not (parts := list(blocks)):
+            return
+        block = Block(*map(np.concatenate, zip(*parts)))
+        # 'best' trees see bin numbers in place of values.
+        views = {"random": np.ascontiguousarray(block.x.T)}
+        if edges is not None:
+            views["best"] = np.array(list(map(np.searchsorted, edges, views["random"])), np.uint8)
+        for tree, (drawn, way) in shared.value.items():
+            settings, columns = trees[tree], views[trees[tree].splitter]
+            rows, places = descend([Route(*step) for step in way], columns)
+            kinds = block.y + 2 * (block.fold == settings.held_out)
+            groups, packed = np.unique(places // _NODES_PER_GROUP), []
+            for group in groups:
+                own = slice(*np.searchsorted(places, (group + np.arange(2)) * _NODES_PER_GROUP))
+                seen = columns.take(rows[own], axis=1), kinds[rows[own]], places[own]
+                packed.append(_pack(count_rows(settings, Draws(*drawn), *seen)))
+            addressed = to_batch({"tree": np.full(len(groups), tree), "group": groups})
+            yield addressed.append_column("arrays", pa.array(packed, pa.binary()))
+
+    def choose(parts: pa.Table) -> pa.Table:
+        tree = parts["tree"][0].as_py()
+        counts = [Counts(*_unpack(packed)) for packed in parts["arrays"].to_pylist()]
+        splits = choose_splits(trees[tree], Draws(*shared.value[tree][0]), Counts.merged(counts))
+        return parts.select(["tree", "group"])[:1].append_column("arrays", [[_pack(splits)]])
+
+    schema = "tree bigint, group bigint, arrays binary"
+    n_groups = sum(math.ceil(len(drawn.node_id) / _NODES_PER_GROUP) for drawn in draws.values())
+    counts = training.map(count, schema).repartition(min(n_groups, training.n_tasks), "tree", "group")
+    chosen = counts.groupBy("tree", "group").applyInArrow(choose, schema).collect()
+    shared.destroy()
+    found = {}
+    for tree, _, packed in sorted(chosen):
+        if len((splits := Splits(*_unpack(packed))).node_id):
+            found.setdefault(tree, []).append(splits)
+    return {tree: Splits(*map(np.concatenate, zip(*parts))) for tree, parts in found.items()}
+
+
+def _describe(
+    tree: int, settings: TreeSettings, level: Level, splits: Splits, edges: np.ndarray | None
+) -> pa.RecordBatch:
+    thresholds = splits.threshold
+    if settings.splitter == "best":
+        thresholds = edges[splits.feature, thresholds.astype(int)]
+    inner, correct = np.searchsorted(level.node_id, splits.node_id), level.correct()
+
+    def null_for_leaves(values: np.ndarray) -> np.ndarray:
+        spread = np.ma.masked_all(len(level.node_id), values.dtype)
+        spread[inner] = values
+        return spread
+
+    gain = level.children(splits).correct().reshape(-1, 2).sum(axis=1) - correct[inner]
+    return to_batch(
+        {
+            "tree": np.full(len(level.node_id), tree),
+            "node_id": level.node_id,
+            "feature": null_for_leaves(splits.feature),
+            "threshold": null_for_leaves(thresholds),
+            "n_rows": level.tally[:, :2].sum(axis=1),
+            "n_landed": level.tally[:, 1],
+            "n_held_out": level.tally[:, 2:].sum(axis=1),
+            "n_correct": correct,
+            "correct_gain": null_for_leaves(gain),
+        }
     )
 
 
-def _batch_of(tree: int, **columns: np.ndarray) -> pa.RecordBatch:
-    n_rows = len(next(iter(columns.values())))
-    return to_batch({"tree": np.full(n_rows, tree), **columns})
+def _pack(arrays: Sequence[np.ndarray]) -> bytes:
+    return pickle.dumps(tuple(arrays))
 
 
-def _by_tree(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[int, list]]:
-    """Yield each tree's columns ``names`` as arrays, sorted by the first of them."""
-    table = table.sort_by([("tree", "ascending"), (names[0], "ascending")])
-    found = np.unique(table["tree"], return_index=True, return_counts=True)
-    for tree, start, length in zip(*found):
-        yield int(tree), to_arrays(table.slice(start, length), names)
+def _unpack(packed: bytes) -> tuple[np.ndarray, ...]:
+    return pickle.loads(packed)

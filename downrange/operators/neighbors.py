@@ -11,9 +11,11 @@ A cell meets its queries in tasks of bounded size: a crowded cell is split on ei
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,8 @@ from downrange.arrays import to_matrix
 from downrange.operators.regions import TIE_DECIMALS, Pairs, Points, Regions, nearest_in_block
 from downrange.runtime import checkpoint, local_frame, run_together, with_fields
 
+log = logging.getLogger(__name__)
+
 # Cells hold up to about this many candidates, and more only once the sample is at its limit.
 CELL_ROWS = 4096
 
@@ -42,10 +46,17 @@ _BLOCK = ("_cell", "_shard", "_chunk")
 
 
 def nearest_neighbors(
+    queries: DataFrame, candidates: DataFrame, k: int, p: int = 2, **options
+) -> DataFrame:
+    """Search under one distance, with the options and the result of ``neighbors_by_distance``."""
+    return neighbors_by_distance(queries, candidates, k, [p], **options)[p]
+
+
+def neighbors_by_distance(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    p: int = 2,
+    ps: Sequence[int],
     *,
     max_distance: float = math.inf,
     same: Sequence[str] = (),
@@ -53,15 +64,15 @@ def nearest_neighbors(
     slack: float = 1.0,
     cell_rows: int = CELL_ROWS,
     block_rows: int | None = None,
-) -> DataFrame:
+) -> dict[int, DataFrame]:
     """Give each query its ``k`` nearest candidates, or all that qualify if there are fewer.
 
-    Both frames need a unique ``id`` and a ``point``, an array of finite doubles. The result has
+    Both frames need a unique ``id`` and a ``point``, an array of finite doubles. A result has
     the query's other columns, ``neighbor`` (the candidate's other columns), ``distance`` and
     ``rank`` from 1. Distances are compared to nine decimals, and ties take the lower id.
 
     Args:
-        p: 1 for Manhattan distance, 2 for Euclidean.
+        ps: the distances to search under, 1 for Manhattan and 2 for Euclidean. They share the cells.
         max_distance: candidates farther away do not qualify.
         same: integer columns in which a candidate must equal the query. Needs ``max_distance``.
         different: a numeric column of few values, such as the fold, in which it must differ.
@@ -69,7 +80,7 @@ def nearest_neighbors(
             neighbour nearer by less than this factor.
         block_rows: the most rows of either side in one task; by default set from memory use.
     """
-    if p not in (1, 2) or k < 1:
+    if not set(ps) <= {1, 2} or k < 1:
         raise ValueError("p must be 1 or 2, and k at least 1")
     if same:
         queries, candidates = (_set_apart(df, same, max_distance) for df in (queries, candidates))
@@ -79,7 +90,7 @@ def nearest_neighbors(
 
     n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("point"))).first()
     if not n_candidates:
-        return spark.createDataFrame([], with_fields(matched, "rank int"))
+        return dict.fromkeys(ps, spark.createDataFrame([], with_fields(matched, "rank int")))
     cells = _cut_cells(candidates, n_candidates, width, cell_rows)
     unbounded = queries.withColumn("_reach", F.lit(float(max_distance)))
     placed, at_home = run_together(
@@ -90,19 +101,25 @@ def nearest_neighbors(
         ],
     )
 
-    search = _BlockSearch(cells, asked.names, offered.names, k, p, different, slack)
     block_rows = block_rows or _BLOCK_VALUES // width
     matches_or_visits = with_fields(matched, "point array<double>, _cell bigint, _reach double")
-    first = checkpoint(_meet(at_home, placed, search.at_home, matches_or_visits, block_rows))
-    is_visit = F.col("_cell").isNotNull()
-    matches = first.where(~is_visit).select(matched.names)
-    visits = _InCells.counted(first.where(is_visit).drop("neighbor", "distance"))
-    if visits.sizes:
-        matches = matches.union(_meet(visits, placed, search.away, matched, block_rows))
-
     comparable = F.rint(F.col("distance") * 10.0**TIE_DECIMALS)
     nearest_first = Window.partitionBy(F.xxhash64("id"), "id").orderBy(comparable, "neighbor.id")
-    return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+
+    def search_under(p: int) -> DataFrame:
+        search = _BlockSearch(cells, asked.names, offered.names, k, p, different, slack)
+        first = checkpoint(_meet(at_home, placed, search.at_home, matches_or_visits, block_rows))
+        is_visit = F.col("_cell").isNotNull()
+        matches = first.where(~is_visit).select(matched.names)
+        visits = _InCells.counted(first.where(is_visit).drop("neighbor", "distance"))
+        n_visits, n_queries = (sum(side.sizes.values()) for side in (visits, at_home))
+        log.info("%d queries in %d cells visit %d others", n_queries, len(placed.sizes), n_visits)
+        if n_visits:
+            matches = matches.union(_meet(visits, placed, search.away, matched, block_rows))
+        ranked = matches.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= k)
+
+    return dict(zip(ps, run_together(spark, [partial(search_under, p) for p in ps])))
 
 
 class _InCells(NamedTuple):

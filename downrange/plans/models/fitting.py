@@ -1,40 +1,63 @@
-"""Fit each kind of classifier with fixed settings, and show what it has learned."""
+"""Fit each kind of classifier with fixed settings, and show what it has learned.
 
+Every job learns from the columns of ``training_rows`` that ``features`` names.
+"""
+
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.ml.families import LOGISTIC_GRID, SVM_GRID
 from downrange.ml.kernels import LANDMARKS, Basis
-from downrange.ml.margin import Fit, fit_models
+from downrange.ml.linear import fit_linear
+from downrange.ml.margin import Fit, MarginModel
 from downrange.ml.splits import SEED
+from downrange.ml.svm_batch import fit_svms
 from downrange.ml.training_set import TrainingSet
 from downrange.ml.tree_levels import TreeSettings
 from downrange.ml.trees import TreeModel, grow_trees
-from downrange.plans.models.preparation import FEATURES, load_examples, prepare
+from downrange.plans.models.preparation import FEATURES, Prepared, load_prepared
 from downrange.runtime import local_frame, output_folder, run_together
 from downrange.sources.outputs import write_report
 
 CRITERIA = ("gini", "entropy")
 
+_IMPORTANCE_COLUMNS = (
+    "feature string, n_train bigint, n_test bigint, loss_all double, loss_without double,"
+    " importance double"
+)
+
 
-def logistic_fit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def logistic_fit(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
     """Fit logistic regression at three strengths, and give the weights on the z-scores.
 
-    Saves the models under ``models``, and whether each fit converged in ``convergence``.
+    Saves the models under ``models``, and reports the fits in ``convergence``; one that does not
+    converge fails the job.
     """
     fits = [Fit("log", c) for c in LOGISTIC_GRID["c"]]
-    return _linear_weights(spark, input_dir, output_dir, fits)
+    return _linear_weights(load_prepared(spark, input_dir, features), output_dir, fits)
 
 
-def linear_svm_fit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def linear_svm_fit(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
     """Fit linear support vector machines at five strengths, and give the weights on the z-scores.
 
-    Saves the models under ``models``, and whether each fit converged in ``convergence``.
+    Saves the models under ``models``, and reports the fits in ``convergence``; one that does not
+    converge fails the job.
     """
     fits = [Fit("hinge", c) for c in SVM_GRID["c"]]
-    return _linear_weights(spark, input_dir, output_dir, fits)
+    return _linear_weights(load_prepared(spark, input_dir, features), output_dir, fits)
 
 
 def kernel_svm_predictions(
@@ -43,13 +66,14 @@ def kernel_svm_predictions(
     c: float = 1.0,
     gamma: float = 10**-1.5,
     landmarks: int = LANDMARKS,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Score the test rows with a radial, a cubic and a sigmoid support vector machine."""
-    data = prepare(load_examples(spark, input_dir))
+    data = load_prepared(spark, input_dir, features)
     with TrainingSet(data.train) as training:
         chosen = training.sample(landmarks, SEED)
         bases = [Basis(kernel, gamma, chosen) for kernel in ("rbf", "poly", "sigmoid")]
-        models = fit_models(training, [Fit("hinge", c, basis) for basis in bases])
+        models = fit_svms(training, [Fit("hinge", c, basis) for basis in bases])
     scored = (
         model.transform(data.test).select(F.lit(model.basis.kernel).alias("kernel"), "*")
         for model in models
@@ -58,41 +82,77 @@ def kernel_svm_predictions(
 
 
 def decision_tree_fit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Grow a best-split tree per criterion on unscaled rows, save both, and give their nodes."""
-    return _tree_nodes(spark, input_dir, output_dir, "best", seed)
+    data = load_prepared(spark, input_dir, features, scale=False)
+    return _tree_nodes(data, output_dir, "best", seed)
 
 
 def random_split_tree_fit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Grow a tree with random thresholds per criterion, save both, and give their nodes."""
-    return _tree_nodes(spark, input_dir, output_dir, "random", seed)
+    data = load_prepared(spark, input_dir, features, scale=False)
+    return _tree_nodes(data, output_dir, "random", seed)
 
 
-def _linear_weights(
-    spark: SparkSession, input_dir: str, output_dir: str | None, fits: list[Fit]
+def landing_feature_importance(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    data = prepare(load_examples(spark, input_dir))
+    """Measure by how much the logistic model's test loss grows when refitted without each feature.
+
+    Reports the fits in ``convergence``; one that does not converge fails the job.
+    """
+    data = load_prepared(spark, input_dir, features)
     with TrainingSet(data.train) as training:
-        models = fit_models(training, fits)
+        omissions = [None, *range(len(features))]
+        models = fit_linear(training, [Fit("log", 1.0, omitted=index) for index in omissions])
+    fits = ["all features", *(f"without {name}" for name in features)]
+    write_report(spark, f"{output_folder(spark, output_dir)}/convergence", dict.fromkeys(fits, True))
+
+    n_test, with_all, *losses = data.test.agg(F.count("*"), *map(_mean_log_loss, models)).first()
+    rows = [
+        (name, training.n_rows, n_test, with_all, without, without - with_all)
+        for name, without in zip(features, losses)
+    ]
+    return local_frame(spark, rows, _IMPORTANCE_COLUMNS)
+
+
+def _mean_log_loss(model: MarginModel) -> Column:
+    margin = model.score(F.col("features")) * (2 * F.col("class") - 1)
+    return F.avg(F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))))
+
+
+def _linear_weights(data: Prepared, output_dir: str | None, fits: list[Fit]) -> DataFrame:
+    spark = data.train.sparkSession
+    with TrainingSet(data.train) as training:
+        models = fit_linear(training, fits)
 
     folder = output_folder(spark, output_dir)
     rows, converged = [], {}
     for candidate_id, (fit, model) in enumerate(zip(fits, models)):
         data.save(model, f"{folder}/models/candidate_{candidate_id}")
-        converged[f"candidate_{candidate_id}"] = model.converged
-        terms = dict(zip(FEATURES, model.weights.tolist()), intercept=model.intercept)
-        rows += [(candidate_id, term, fit.c, weight) for term, weight in terms.items()]
+        converged[f"candidate_{candidate_id}"] = True
+        terms = [*zip(data.features, model.weights.tolist()), ("intercept", model.intercept)]
+        rows += [(candidate_id, term, fit.c, weight) for term, weight in terms]
     write_report(spark, f"{folder}/convergence", converged)
     return local_frame(spark, rows, "candidate_id int, term string, c double, weight double")
 
 
-def _tree_nodes(
-    spark: SparkSession, input_dir: str, output_dir: str | None, splitter: str, seed: int
-) -> DataFrame:
-    data = prepare(load_examples(spark, input_dir), scale=False)
+def _tree_nodes(data: Prepared, output_dir: str | None, splitter: str, seed: int) -> DataFrame:
+    spark = data.train.sparkSession
     with TrainingSet(data.train) as training:
         settings = [TreeSettings(criterion, splitter, seed=seed) for criterion in CRITERIA]
         grown = grow_trees(training, settings)
@@ -101,5 +161,5 @@ def _tree_nodes(
     root = f"{output_folder(spark, output_dir)}/models"
     run_together(spark, [partial(data.save, models[name], f"{root}/{name}") for name in CRITERIA])
     named = (models[name].nodes.select(F.lit(name).alias("criterion"), "*") for name in CRITERIA)
-    feature_name = F.get(F.lit(list(FEATURES)), F.col("feature").cast("int"))
+    feature_name = F.get(F.lit(list(data.features)), F.col("feature").cast("int"))
     return reduce(DataFrame.union, named).withColumn("feature", feature_name)

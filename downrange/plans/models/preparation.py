@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, NumericType
 
 from downrange.ml.features import (
     Scaler,
@@ -19,7 +20,7 @@ from downrange.ml.saving import Classifier, Model
 from downrange.ml.splits import FOLDS, SEED, TEST_SHARE, part, stratified_folds, train_test_split
 from downrange.runtime import checkpoint, local_frame, output_folder, run_together
 from downrange.sources.outputs import new_version, write_document
-from downrange.sources.tables import load_table
+from downrange.sources.tables import SchemaError, check_schema, table_path
 
 FEATURES = (
     "program_day",
@@ -60,9 +61,23 @@ def as_examples(training_rows: DataFrame) -> DataFrame:
     return assemble_features(training_rows, "row_id", FEATURES, "class")
 
 
-def load_examples(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read all training rows as examples, usable or not."""
-    return as_examples(load_table(spark, input_dir, "training_rows"))
+def load_examples(
+    spark: SparkSession, input_dir: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Read all training rows as examples of any numeric or boolean ``features``, usable or not."""
+    rows = spark.read.parquet(table_path(input_dir, "training_rows"))
+    check_schema(rows, "row_id bigint, class int", "training_rows")
+    numeric = {f.name for f in rows.schema if isinstance(f.dataType, (NumericType, BooleanType))}
+    if unfit := [name for name in features if name not in numeric]:
+        raise SchemaError(f"training_rows: {', '.join(unfit)} must be numeric or boolean columns")
+    return assemble_features(rows, "row_id", features, "class")
+
+
+def load_prepared(
+    spark: SparkSession, input_dir: str, features: Sequence[str] = FEATURES, scale: bool = True
+) -> Prepared:
+    """Read the training rows and ``prepare`` them."""
+    return prepare(load_examples(spark, input_dir, features), features, scale=scale)
 
 
 def prepare(

@@ -1,11 +1,13 @@
 """Put the logistic model to use: on test rows, on pending launches and on raw launch records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.functions.outcomes import class_label
 from downrange.ml.features import Scaler, assemble_features, has_all_features, is_usable
-from downrange.ml.margin import logistic_regression
+from downrange.ml.linear import logistic_regression
 from downrange.ml.metrics import confusion_matrix, threshold_curve
 from downrange.ml.saving import Classifier
 from downrange.operators.enrichment import LAUNCH_COLUMNS, Lookups
@@ -30,11 +32,11 @@ LAUNCH_FEATURES = (
 )
 
 
-def fit_landing_classifier(examples: DataFrame) -> Classifier:
+def fit_landing_classifier(examples: DataFrame, features: Sequence[str] = FEATURES) -> Classifier:
     """Z-score the usable ones of ``examples`` and fit the logistic model on all of them."""
     usable = examples.where(is_usable())
-    scaler = Scaler.fit(usable, FEATURES)
-    return Classifier(logistic_regression(scaler.transform(usable)), FEATURES, scaler)
+    scaler = Scaler.fit(usable, features)
+    return Classifier(logistic_regression(scaler.transform(usable)), features, scaler)
 
 
 def landing_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,7 +52,10 @@ def landing_threshold_curve(spark: SparkSession, input_dir: str, n_steps: int =
 
 
 def score_pending_launches(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Predict the launches whose outcome is not known yet, from all those whose outcome is.
 
@@ -58,11 +63,11 @@ def score_pending_launches(
     ``predictions``; launches with a gap in their features are listed as not ``scored``.
     """
     folder = output_folder(spark, output_dir)
-    fit_landing_classifier(load_examples(spark, input_dir)).save(spark, f"{folder}/model")
+    known = load_examples(spark, input_dir, features)
+    fit_landing_classifier(known, features).save(spark, f"{folder}/model")
 
     classifier = Classifier.load(spark, f"{folder}/model")
-    rows = load_table(spark, input_dir, "training_rows").where(F.col("class").isNull())
-    pending = assemble_features(rows, "row_id", classifier.features, "class")
+    pending = load_examples(spark, input_dir, classifier.features).where(F.col("class").isNull())
     scored = F.col("scored")
     predictions = classifier.predict(pending.withColumn("scored", has_all_features())).select(
         "row_id",

@@ -1,27 +1,19 @@
 """Find the training launches most like each test launch, and predict from them."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.ml.knn import as_points, knn_classify
 from downrange.ml.metrics import accuracy
-from downrange.operators.neighbors import nearest_neighbors
+from downrange.operators.neighbors import CELL_ROWS, nearest_neighbors
 from downrange.plans.models.preparation import FEATURES, load_examples, prepare
-from downrange.runtime import run_together
 
 
 def knn_predictions(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
     """Predict each test row from its exact neighbours, by Manhattan and Euclidean distance."""
     data = prepare(load_examples(spark, input_dir))
-
-    def classify(p: int) -> DataFrame:
-        return knn_classify(data.train, data.test, k, p).select(
-            F.lit(p).alias("p"), "row_id", "neighbor_ids", "prediction", "class"
-        )
-
-    return reduce(DataFrame.union, run_together(spark, [partial(classify, p) for p in (1, 2)]))
+    predicted = knn_classify(data.train, data.test, k, ps=(1, 2))
+    return predicted.select("p", "row_id", "neighbor_ids", "prediction", "class")
 
 
 def accuracy_by_block(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
@@ -38,15 +30,16 @@ def accuracy_by_block(spark: SparkSession, input_dir: str, k: int = 5) -> DataFr
 
 
 def approx_nearest_neighbors(
-    spark: SparkSession, input_dir: str, k: int = 10, slack: float = 1.5
+    spark: SparkSession, input_dir: str, k: int = 10, slack: float = 1.5, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """List each test row's most similar training rows, skipping regions that could add little.
 
     Every distance is the pair's true one, and at most ``slack`` times that of the exact k-th
-    neighbour. In practice nearly all the pairs are exact neighbours.
+    neighbour. In practice nearly all the pairs are exact neighbours. A region holds about
+    ``cell_rows`` training rows.
     """
     data = prepare(load_examples(spark, input_dir))
     test, train = (as_points(rows.select("row_id", "features")) for rows in (data.test, data.train))
-    return nearest_neighbors(test, train, k, slack=slack).select(
+    return nearest_neighbors(test, train, k, slack=slack, cell_rows=cell_rows).select(
         F.col("id").alias("row_id"), "rank", F.col("neighbor.id").alias("neighbor_id"), "distance"
     )

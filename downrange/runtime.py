@@ -136,8 +136,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(inheriting), 1)) as pool:
         return [future.result() for future in [pool.submit(action) for action in inheriting]]

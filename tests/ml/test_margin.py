@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 
-from downrange.ml import margin, training_set
-from downrange.ml.margin import kernel_svm, linear_svm, logistic_regression
+from downrange.ml import training_set
+from downrange.ml.linear import linear_svm, logistic_regression
+from downrange.ml.margin import ConvergenceError, Fit
 from downrange.ml.metrics import accuracy, confusion_matrix
 from downrange.ml.saving import Classifier
+from downrange.ml.svm_batch import fit_svms, kernel_svm
 from tests.support import exact_models
 from tests.support.compare import assert_same_rows
 
@@ -22,23 +22,9 @@ def examples_with(spark):
     return labelled
 
 
-def test_logistic_regression_agrees_with_mllib(examples_with):
-    examples = examples_with(X[:, 0] + np.sin(9 * X[:, 1]) > 0.5)
-    ours = logistic_regression(examples, c=0.1)
-    penalty = 1 / (0.1 * len(X))
-    learner = LogisticRegression(labelCol="class", regParam=penalty, standardization=False)
-    theirs = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    assert ours.converged
-    assert [*ours.weights, ours.intercept] == pytest.approx(
-        [*theirs.coefficients, theirs.intercept], abs=1e-4
-    )
-
-
-def test_a_pilot_sample_does_not_change_the_minimum(examples_with, monkeypatch):
+def test_both_linear_learners_reach_their_minimum(examples_with):
     labels = (X[:, 0] + np.sin(9 * X[:, 1]) > 0.5).astype(float)
     rows = exact_models.Rows(None, X, labels, X)
-    monkeypatch.setattr(margin, "_MIN_PILOT_ROWS", 30)
-    monkeypatch.setattr(margin, "_PILOT_ROW_FITS", 30)
 
     model = logistic_regression(examples_with(labels))
     exact = exact_models.logistic(rows, c=1)
@@ -54,13 +40,30 @@ def test_linear_svm_nears_its_minimum_on_separable_rows(examples_with):
     model = linear_svm(examples_with(labels), c=1000)
     rows = exact_models.Rows(None, X, labels, X)
     reached = exact_models.hinge_objective(rows, np.append(model.weights, model.intercept), 1000)
-    assert model.converged
     assert reached <= 1.01 * exact_models.least_hinge_objective(rows, 1000)
 
 
-@pytest.mark.parametrize("learn", [logistic_regression, linear_svm])
-def test_one_class_alone_is_predicted_throughout(examples_with, learn):
-    examples = examples_with(np.ones(len(X)))
+def test_machines_trained_together_each_reach_their_minimum(examples_with):
+    labels, strengths = (X[:, 0] + np.sin(9 * X[:, 1]) > 0.5).astype(float), (0.01, 1, 1000)
+    rows = exact_models.Rows(None, X, labels, X)
+    with training_set.TrainingSet(examples_with(labels)) as training:
+        models = fit_svms(training, [Fit("hinge", c) for c in strengths])
+    for c, model in zip(strengths, models):
+        reached = exact_models.hinge_objective(rows, np.append(model.weights, model.intercept), c)
+        assert reached <= 1.02 * exact_models.least_hinge_objective(rows, c)
+
+
+@pytest.mark.parametrize("learn", [logistic_regression, lambda rows: kernel_svm(rows, "rbf", 9, 1)])
+def test_a_fit_that_has_not_converged_is_an_error(examples_with, monkeypatch, learn):
+    for module in ("linear", "svm_batch"):
+        monkeypatch.setattr(f"downrange.ml.{module}.MAX_STEPS", 2)
+    with pytest.raises(ConvergenceError):
+        learn(examples_with(X[:, 0] + X[:, 1] ** 2 > 1))
+
+
+@pytest.mark.parametrize(("learn", "label"), [(logistic_regression, 1), (linear_svm, 0)])
+def test_one_class_alone_is_predicted_throughout(examples_with, learn, label):
+    examples = examples_with(np.full(len(X), label))
     assert accuracy(learn(examples).transform(examples)).first().accuracy == 1
 
 

@@ -63,15 +63,41 @@ def test_with_all_features_drawn_every_split_is_the_best_allowed_one(examples, c
     assert accuracy(model.transform(examples)).first().accuracy == pytest.approx(right)
 
 
-@pytest.mark.parametrize("subtree_rows", [0, 60])
-def test_trees_do_not_depend_on_where_tasks_take_over(examples, subtree_rows):
+def test_trees_do_not_depend_on_how_rows_and_nodes_are_dealt_out(examples, monkeypatch):
     trees = [
         TreeSettings("gini", "best", max_depth=4, held_out=0),
         TreeSettings("entropy", "random", max_depth=5, min_samples_leaf=1),
         TreeSettings(max_depth=0),
     ]
-    with TrainingSet(examples, task_rows=50) as training:
-        assert_same_rows(grow_trees(training, trees, subtree_rows), grow_trees(training, trees))
+    with TrainingSet(examples) as whole, TrainingSet(examples, task_rows=50) as divided:
+        expected = grow_trees(whole, trees)
+        monkeypatch.setattr("downrange.ml.trees._NODES_PER_GROUP", 2)
+        assert_same_rows(grow_trees(divided, trees), expected)
+
+
+def test_each_level_takes_one_pass(examples, monkeypatch):
+    passes, one_pass = [], TrainingSet.map
+    monkeypatch.setattr(TrainingSet, "map", lambda *args: passes.append(1) or one_pass(*args))
+    with TrainingSet(examples) as training:
+        grow_trees(training, [TreeSettings(splitter=s, max_depth=3) for s in ("best", "random")])
+    assert len(passes) == 3
+
+
+def test_a_random_node_stays_whole_only_if_none_of_its_features_varies(examples):
+    settings = {"max_depth": 6, "min_samples_leaf": 1, "min_samples_split": 2, "max_features": 1}
+    model = decision_tree(examples, splitter="random", **settings)
+    nodes = {node.node_id: node for node in model.nodes.collect()}
+    leaves = np.array([leaf_of(nodes, x).node_id for x in X])
+    for leaf in set(leaves[leaves < 2**6]):
+        assert not np.ptp(X[leaves == leaf], axis=0).any() or not np.ptp(Y[leaves == leaf])
+
+
+def test_a_rare_lowest_value_can_be_split_off(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id AS row_id", "array(double(id)) AS features", "int(id = 0) AS class"
+    )
+    model = decision_tree(rows, max_depth=1, min_samples_leaf=1)
+    assert_same_rows(model.nodes.select("n_rows", "n_landed"), [(20_000, 1), (1, 1), (19_999, 0)])
 
 
 def test_trees_grown_in_separate_groups_are_the_same(examples, monkeypatch):
@@ -82,8 +108,7 @@ def test_trees_grown_in_separate_groups_are_the_same(examples, monkeypatch):
         assert_same_rows(grow_trees(training, trees), together)
 
 
-def test_scaling_the_features_changes_no_tree(examples, monkeypatch):
-    monkeypatch.setattr("downrange.ml.trees._EDGE_SAMPLE_ROWS", 30)
+def test_scaling_the_features_changes_no_tree(examples):
     whole = F.transform("features", lambda value: F.rint(value * 10))
     raw = examples.withColumn("features", whole)
     for splitter in ("best", "random"):

@@ -1,6 +1,8 @@
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from downrange.ml.features import Scaler
@@ -9,7 +11,8 @@ from downrange.plans.launches.sql import LAUNCH_TABLE
 from downrange.plans.models import fitting, preparation, scoring, similarity, sql
 from downrange.plans.models.preparation import FEATURES
 from downrange.sources.outputs import current_folder, read_document
-from tests.support import exact_models
+from downrange.sources.tables import SchemaError
+from tests.support import exact_models, handmade
 from tests.support.compare import assert_matches_sql, assert_same_rows, records, run_sql
 
 STATED_IN_SQL = {
@@ -122,7 +125,8 @@ def test_the_seed_alone_decides_the_trees(spark, tiny_dir, setting, tmp_path):
 def test_approximate_neighbours_are_nearly_all_exact(spark, data_dir):
     train, test = exact_models.load(data_dir).split()
     found = defaultdict(list)
-    for pair in similarity.approx_nearest_neighbors(spark, data_dir).orderBy("rank").collect():
+    over_many_cells = similarity.approx_nearest_neighbors(spark, data_dir, cell_rows=64)
+    for pair in over_many_cells.orderBy("rank").collect():
         found[pair.row_id].append(pair)
     hits = []
     for row_id, point in zip(test.row_id, test.x):
@@ -136,6 +140,51 @@ def test_approximate_neighbours_are_nearly_all_exact(spark, data_dir):
     assert np.mean(hits) >= 0.95
 
 
+def test_a_test_row_without_training_rows_is_kept(spark, tmp_path):
+    usable = next(row for row in handmade.tables()["training_rows"] if row["class"] == 1)
+    handmade.write_table(tmp_path, "training_rows", [usable])
+    expected = [(p, usable["row_id"], [], 0, 1) for p in (1, 2)]
+    assert_same_rows(similarity.knn_predictions(spark, str(tmp_path)), expected)
+
+
+def test_any_columns_can_be_the_features(spark, tiny_dir, tmp_path):
+    names = {"payload_mass": "mass.kg", "legs": "has legs", "flights": "score"}
+    table = pq.read_table(f"{tiny_dir}/training_rows.parquet", columns=["row_id", "class", *names])
+    pq.write_table(table.rename_columns(names), tmp_path / "training_rows.parquet")
+    rows, features = exact_models.rows_of(table.to_pylist(), features=names), list(names.values())
+
+    fitted = fitting.logistic_fit(spark, str(tmp_path), features=features).where("c = 1")
+    exact = exact_models.logistic(rows.split()[0], c=1)
+    weights = {row.term: row.weight for row in fitted.collect()}
+    assert weights == pytest.approx(dict(zip([*features, "intercept"], exact)), abs=5e-4)
+
+    scored = scoring.score_pending_launches(spark, str(tmp_path), features=features).where("scored")
+    scaled = rows.scaled_by(rows.usable())
+    exact = exact_models.probability(scaled, exact_models.logistic(scaled.usable(), c=1))
+    found = {row.row_id: row.probability for row in scored.collect()}
+    assert found == pytest.approx({i: exact[rows.row_id == i][0] for i in found}, abs=1e-4) != {}
+    with pytest.raises(SchemaError, match="program_day"):
+        fitting.logistic_fit(spark, str(tmp_path))
+
+
+def test_importance_is_the_exact_rise_in_test_loss(spark, handmade_dir):
+    features = ["block", "legs", "payload_mass", "core_count"]
+    stored = handmade.read_table(handmade_dir, "training_rows")
+    train, test = exact_models.rows_of(stored, features=features).split()
+
+    def loss_without(omitted: str | None) -> float:
+        kept = np.array([name != omitted for name in features])
+        weights = exact_models.logistic(replace(train, x=train.x * kept), c=1)
+        return -np.log(abs(1 - test.y - exact_models.probability(test, weights))).mean()
+
+    report = fitting.landing_feature_importance(spark, handmade_dir, features=features).collect()
+    assert [row.feature for row in report] == features
+    for name, *figures in report:
+        losses = loss_without(None), loss_without(name)
+        expected = [len(train.y), len(test.y), *losses, losses[1] - losses[0]]
+        assert figures == pytest.approx(expected, abs=1e-4)
+
+
 def test_confusion_matrix_counts_the_exact_models_predictions(spark, data_dir):
     train, test = exact_models.load(data_dir).split()
     weights = exact_models.logistic(train, c=1)

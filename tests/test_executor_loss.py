@@ -36,7 +36,7 @@ def test_a_result_can_still_be_read(spark, tiny_dir, lose_executor, job):
 def test_training_goes_on_after_a_loss_before_every_pass(
     spark, tiny_dir, lose_executor, monkeypatch
 ):
-    undisturbed = fitting.logistic_fit(spark, tiny_dir)
+    undisturbed = fitting.kernel_svm_predictions(spark, tiny_dir)
     total = TrainingSet.total
 
     def total_after_a_loss(training, measure):
@@ -44,4 +44,4 @@ def test_training_goes_on_after_a_loss_before_every_pass(
         return total(training, measure)
 
     monkeypatch.setattr(TrainingSet, "total", total_after_a_loss)
-    assert_same_rows(fitting.logistic_fit(spark, tiny_dir), undisturbed)
+    assert_same_rows(fitting.kernel_svm_predictions(spark, tiny_dir), undisturbed)
