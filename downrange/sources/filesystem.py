@@ -1,18 +1,10 @@
 """Small files and listings on any storage that the session can reach, object stores included."""
 
-from typing import NamedTuple
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-class Extent(NamedTuple):
-    """When a file or folder last changed, and how much it holds."""
-
-    modified_ms: int
-    n_files: int
-    n_bytes: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     storage, location = _locate(spark, path)
@@ -39,24 +31,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(location)]
 
 
-def describe(spark: SparkSession, path: str) -> Extent:
-    """Measure a file or folder."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """Give the bytes in a file or folder."""
     storage, location = _locate(spark, path)
-    content = storage.getContentSummary(location)
-    modified = storage.getFileStatus(location).getModificationTime()
-    return Extent(modified, content.getFileCount(), content.getLength())
+    return storage.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; an existing one is an error."""
+def write_text(spark: SparkSession, path: str, text: str, update: bool = False) -> None:
+    """Write a small UTF-8 file; an existing one is an error unless this is to ``update`` it."""
     storage, location = _locate(spark, path)
-    stream = storage.create(location, False)
+    stream = storage.create(location, update)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
 
 
+def write_text_at_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small UTF-8 file that appears only when it is whole."""
+    write_text(spark, draft := f"{path}.{uuid.uuid4().hex}", text)
+    storage, location = _locate(spark, path)
+    if storage.exists(location) or not storage.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     storage, location = _locate(spark, path)

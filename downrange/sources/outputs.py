@@ -4,6 +4,9 @@ Every write goes to a new numbered folder (``v000001``, ``v000002``, ...) and co
 that folder holds a ``_SUCCESS`` marker. A rerun therefore replaces an output without deleting
 anything, and a job that stops midway leaves the previous version in force. Each output expects
 one writer at a time. Removing superseded versions is left to the storage's retention rules.
+
+Beside the versions, ``_manifest.json`` lists under ``paths`` the folders that are in force, so that
+a reader needs nothing from this library.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downrange.sources import filesystem
@@ -24,6 +28,7 @@ from downrange.sources import filesystem
 log = logging.getLogger(__name__)
 
 _MARKER = "_SUCCESS"
+_MANIFEST = "_manifest.json"
 _DOCUMENT = "content.json"
 _VERSION_NAME = re.compile(r"v(?P<number>\d+)(?P<added>_add)?(?:-(?P<tag>.+))?")
 
@@ -48,9 +53,21 @@ def new_version(
     yield folder
     if not filesystem.exists(spark, f"{folder}/{_MARKER}"):
         filesystem.write_text(spark, f"{folder}/{_MARKER}", "")
+    live = [v.folder for v in StoredTable(spark, root).live_versions()] if added else [folder]
+    publish(spark, root, {"paths": [filesystem.qualified(spark, path) for path in live]})
     log.info("wrote %s", folder)
 
 
+def publish(spark: SparkSession, root: str, manifest: dict) -> None:
+    """Bring an output's manifest up to date."""
+    filesystem.write_text(spark, f"{root}/{_MANIFEST}", json.dumps(manifest, indent=1), update=True)
+
+
+def read_manifest(spark: SparkSession, root: str) -> dict:
+    """Read an output's manifest."""
+    return json.loads(filesystem.read_text(spark, f"{root}/{_MANIFEST}"))
+
+
 def finished_versions(spark: SparkSession, root: str) -> Iterator[Version]:
     """Yield the versions that were written to the end, newest first."""
     for version in sorted(_all_versions(spark, root), reverse=True):
@@ -90,7 +107,7 @@ def is_current(spark: SparkSession, root: str, tag: str) -> bool:
 
 def fingerprint(spark: SparkSession, paths: Iterable[str], **settings) -> str:
     """Give a tag that changes with the inputs or settings, so that stale work is never reused."""
-    inputs = {path: filesystem.describe(spark, path) for path in paths}
+    inputs = {path: _identify_files(spark, path) for path in paths}
     description = json.dumps([inputs, settings], sort_keys=True, default=str)
     return hashlib.sha256(description.encode()).hexdigest()[:16]
 
@@ -150,6 +167,12 @@ class StoredTable:
         return reader.parquet(*folders)
 
 
+def _identify_files(spark: SparkSession, path: str) -> int:
+    """Hash the path, size and time of every file under ``path``, without reading any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def _all_versions(spark: SparkSession, root: str) -> list[Version]:
     names = (_VERSION_NAME.fullmatch(name) for name in filesystem.list_names(spark, root))
     return [

@@ -19,9 +19,6 @@ from downrange.sources.tables import declared_schema, load_table, table_path
 MIN_BATCHES = 3
 MAX_BATCH_BYTES = 256 << 30
 
-_INPUT_BYTES_PER_PARTITION = 2 << 20
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 class Feed:
     """Some or all ``columns`` of an input table as a stream of ``rows``.
@@ -39,18 +36,13 @@ class Feed:
         folder: str,
         columns: Sequence[str] | None = None,
     ):
-        self._spark = spark
         self._progress = f"{folder}/progress"
-        self._partitions = int(spark.conf.get(_PARTITIONS_SETTING))
-
         source, schema = table_path(input_dir, table), declared_schema(table, columns)
         stored = load_table(spark, input_dir, table).select(schema.names)
-        n_bytes = filesystem.describe(spark, source).n_bytes
+        n_bytes = filesystem.size_of(spark, source)
         if not filesystem.is_folder(spark, source):
-            # State partitions are fixed for a stream's life; only a replay knows its final size.
-            self._partitions = min(self._partitions, 1 + n_bytes // _INPUT_BYTES_PER_PARTITION)
-            n_parts, tag = MIN_BATCHES * self._partitions, fingerprint(spark, [source])
-            source = _copy_in_parts(stored, f"{folder}/replay", n_parts, tag)
+            tag = fingerprint(spark, [source])
+            source = _copy_in_parts(stored, f"{folder}/replay", MIN_BATCHES, tag)
 
         n_files = len(spark.read.schema(schema).parquet(source).inputFiles())
         n_batches = max(MIN_BATCHES, math.ceil(n_bytes / MAX_BATCH_BYTES))
@@ -62,13 +54,7 @@ class Feed:
     ) -> None:
         """Hand each new batch of ``stream``, a query over ``rows``, to ``write_batch``."""
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
-        usual = self._spark.conf.get(_PARTITIONS_SETTING)
-        # A stream copies the session's settings as it starts.
-        self._spark.conf.set(_PARTITIONS_SETTING, self._partitions)
-        try:
-            query = writer.trigger(availableNow=True).start(checkpointLocation=self._progress)
-        finally:
-            self._spark.conf.set(_PARTITIONS_SETTING, usual)
+        query = writer.trigger(availableNow=True).start(checkpointLocation=self._progress)
         try:
             query.awaitTermination()
         finally:

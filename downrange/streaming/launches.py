@@ -9,7 +9,7 @@ from downrange.operators.shaping import utc_date
 from downrange.runtime import checkpoint, output_folder
 from downrange.sources.responses import RECENCY, accepted, decode_responses, rejected
 from downrange.streaming.feeds import Feed
-from downrange.streaming.sinks import AppendSink, LatestRowSink, UpsertSink
+from downrange.streaming.sinks import AppendSink, UpsertSink
 
 _MONTH_KEY = ("launchpad", "month")
 
@@ -36,7 +36,7 @@ def stream_launch_enrichment(
 
 def monthly_landings_table(spark: SparkSession, output_dir: str) -> UpsertSink:
     """Open the table that ``stream_monthly_landings`` keeps."""
-    return LatestRowSink(spark, f"{output_dir}/monthly_landings", _MONTH_KEY)
+    return UpsertSink(spark, f"{output_dir}/monthly_landings", _MONTH_KEY)
 
 
 def stream_monthly_landings(
@@ -74,7 +74,7 @@ def stream_monthly_landings(
 
 def newest_launches_table(spark: SparkSession, output_dir: str) -> UpsertSink:
     """Open the table that ``stream_launch_upsert`` keeps."""
-    return UpsertSink(spark, f"{output_dir}/launches", _merge_versions)
+    return UpsertSink(spark, f"{output_dir}/launches", ["launch_id"], _merge_versions)
 
 
 def stream_launch_upsert(

@@ -11,7 +11,7 @@ from downrange.streaming.sinks import UpsertSink
 
 def scraped_launches_table(spark: SparkSession, output_dir: str) -> UpsertSink:
     """Open the table that ``stream_page_scrape`` keeps."""
-    return UpsertSink(spark, f"{output_dir}/scraped_launches", _of_newest_revisions)
+    return UpsertSink(spark, f"{output_dir}/scraped_launches", ["url"], of_newest_revisions)
 
 
 def stream_page_scrape(
@@ -27,13 +27,14 @@ def stream_page_scrape(
     sink = scraped_launches_table(spark, folder)
 
     def scrape(pages: DataFrame, batch_id: int) -> None:
-        sink.write(_of_newest_revisions(scraped_table(pages)), batch_id)
+        sink.write(of_newest_revisions(scraped_table(pages)), batch_id)
 
     feed.catch_up(feed.rows, scrape)
     return sink.read()
 
 
-def _of_newest_revisions(records: DataFrame) -> DataFrame:
+def of_newest_revisions(records: DataFrame) -> DataFrame:
+    """Keep the records of each url's newest revision."""
     # Spark applies a rank limit on the map side too: each task sends on one revision per url.
     newest_first = Window.partitionBy("url").orderBy(F.desc("revised_at"), F.desc("page_id"))
     ranked = records.withColumn("_rank", F.rank().over(newest_first))

@@ -1,81 +1,112 @@
-"""Tables that take each batch of a stream exactly once, even if Spark delivers it again."""
+"""Tables that take each batch of a stream exactly once, even if Spark delivers it again.
+
+A batch writes new folders and then a commit record that lists all live ones. The manifest repeats
+the latest record, so any reader gets the current rows by reading its ``paths`` as Parquet. A batch
+looks only at the record before its own, so its bookkeeping does not grow with the stream's age.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from downrange.operators.grouping import newest_per_key
+from downrange.runtime import checkpoint
 from downrange.sources import filesystem
-from downrange.sources.outputs import StoredTable, is_current
+from downrange.sources.outputs import publish, read_manifest
 
-# Changes are folded into the table once there are this many batches of them, unless they are still
-# under this share of its size. So a large table is never rewritten for a few small batches.
-_BATCHES_BEFORE_FOLDING = 8
-_SHARE_BEFORE_FOLDING = 0.25
+# Once there are this many folders of the same size in batches, they become one.
+_FOLDERS_PER_MERGE = 8
 
 
-class AppendSink:
-    """A table that grows by one version per batch."""
+class Sink:
+    """A table that is committed batch by batch. Subclasses say what a batch does to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, root)
+        self.spark = spark
+        self.root = filesystem.qualified(spark, root)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch all at once, unless it was added just before a stop."""
-        if is_current(self.table.spark, self.table.root, _tag(batch_id)):
+        """Apply a batch all at once, unless it was applied just before a stop."""
+        record = self._record_path(batch_id)
+        if filesystem.exists(self.spark, record):
             # The stream's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.append(batch, _tag(batch_id))
+            before = self._record(batch_id - 1) if batch_id else {"paths": []}
+            folder = f"{self.root}/batch-{batch_id:06d}-{uuid.uuid4().hex}"
+            after = {"schema": batch.schema.jsonValue(), **self._apply(batch, before, folder)}
+            filesystem.write_text_at_once(self.spark, record, json.dumps(after))
+        publish(self.spark, self.root, self._record(batch_id))
 
     def read(self) -> DataFrame:
         """Read the table as it is now."""
-        return self.table.read()
+        manifest = read_manifest(self.spark, self.root)
+        return self._scan(manifest["paths"], StructType.fromJson(manifest["schema"]))
 
+    def _apply(self, batch: DataFrame, before: dict, folder: str) -> dict:
+        """Write what changes to ``folder``, and give the record that follows ``before``."""
+        raise NotImplementedError
 
-class UpsertSink(AppendSink):
-    """A keyed table whose cost per batch follows the batch's size and not the table's.
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    A batch's changes are stored beside the table and merged in when it is read, until there are
-    enough of them to rewrite it. ``merge`` reduces any mix of stored and changed rows to the
-    current ones, in the same columns.
-    """
+    def _record(self, batch_id: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._record_path(batch_id)))
 
-    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, root)
-        self._merge = merge
+    def _record_path(self, batch_id: int) -> str:
+        return f"{self.root}/_commits/{batch_id:06d}.json"
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch of changes all at once."""
-        super().write(batch, batch_id)
-        folders = [version.folder for version in self.table.live_versions()]
-        if len(folders) > _BATCHES_BEFORE_FOLDING:
-            base, *changes = (filesystem.describe(self.table.spark, f).n_bytes for f in folders)
-            if sum(changes) >= _SHARE_BEFORE_FOLDING * base:
-                self.table.replace(self._merge(self.table.read()), _tag(batch_id))
 
-    def read(self) -> DataFrame:
-        """Read the current row or rows of each key."""
-        return self._merge(self.table.read())
+class AppendSink(Sink):
+    """A table that grows by each batch. Small folders are merged, so that few stay live."""
 
+    def _apply(self, batch: DataFrame, before: dict, folder: str) -> dict:
+        sizes, size = before.get("n_batches", []), 1
+        while sizes.count(size) == _FOLDERS_PER_MERGE - 1:
+            sizes, size = sizes[: sizes.index(size)], size * _FOLDERS_PER_MERGE
+        kept, merged = before["paths"][: len(sizes)], before["paths"][len(sizes) :]
+        (batch.union(self._scan(merged, batch.schema)) if merged else batch).write.parquet(folder)
+        return {"paths": [*kept, folder], "n_batches": [*sizes, size]}
 
-class LatestRowSink(UpsertSink):
-    """An ``UpsertSink`` for an aggregation in update mode: a key's latest row replaces the rest."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
-        super().__init__(spark, root, lambda rows: newest_per_key(rows, keys, ["batch_id"]))
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in ``batch``."""
-        super().write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-
-    def read(self) -> DataFrame:
-        """Read the latest row of each key."""
-        return super().read().drop("batch_id")
+class UpsertSink(Sink):
+    """A table in buckets by a hash of ``keys``, of which a batch rewrites those that it touches.
 
+    ``merge`` reduces any mix of stored and changed rows to the current ones, in the same columns.
+    Without it, a key's changed row replaces its stored one. The table keeps as many buckets as its
+    first batch had shuffle partitions.
+    """
 
-def _tag(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        super().__init__(spark, root)
+        self._keys, self._merge = keys, merge
+
+    def _apply(self, batch: DataFrame, before: dict, folder: str) -> dict:
+        n_buckets = before.get("n_buckets", int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(n_buckets))
+        batch = checkpoint(batch)
+        touched = {f"bucket={row[0]}" for row in batch.select(bucket).distinct().collect()}
+        live = {path.rpartition("/")[2]: path for path in before["paths"]}
+        stored = self._scan([live[name] for name in touched & live.keys()], batch.schema)
+        merged = self._merged(stored, batch).select(*batch.columns, bucket.alias("bucket"))
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        live |= {name: f"{folder}/{name}" for name in touched}
+        return {"paths": sorted(live.values()), "n_buckets": n_buckets}
+
+    def _merged(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        if self._merge:
+            return self._merge(changed.union(stored))
+        both = changed.withColumn("_is_new", F.lit(True)).union(stored.select("*", F.lit(False)))
+        return newest_per_key(both, self._keys, ["_is_new"])

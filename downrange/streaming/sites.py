@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from downrange.operators.map_layers import site_summary
 from downrange.runtime import output_folder
 from downrange.streaming.feeds import Feed
-from downrange.streaming.sinks import LatestRowSink
+from downrange.streaming.sinks import UpsertSink
 
 
-def site_status_table(spark: SparkSession, output_dir: str) -> LatestRowSink:
+def site_status_table(spark: SparkSession, output_dir: str) -> UpsertSink:
     """Open the table that ``stream_site_status`` keeps."""
-    return LatestRowSink(spark, f"{output_dir}/site_status", ["launch_site"])
+    return UpsertSink(spark, f"{output_dir}/site_status", ["launch_site"])
 
 
 def stream_site_status(

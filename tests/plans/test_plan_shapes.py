@@ -6,10 +6,13 @@ import pytest
 
 from downrange.plans.ingest import response_quality
 from downrange.plans.launches import cores, quality
-from downrange.plans.pages import layout, records, recovery
+from downrange.plans.pages import layout, records, recovery, revisions
 from downrange.plans.sites import maps, surroundings
+from downrange.sources.html_pages import parse_tables
 from downrange.sources.responses import decode_responses
 from downrange.sources.tables import load_table
+from downrange.streaming.pages import of_newest_revisions
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -60,3 +63,22 @@ def test_many_pages_are_parsed_once_without_a_shuffle(spark, tiny_dir, plan_of,
     plan = plan_of(job(spark, tiny_dir))
     assert plan.count(") MapInArrow") == 1
     assert "Exchange" not in plan
+
+
+def test_only_the_wanted_tables_get_their_cells_read(spark):
+    html = "<table><tr><td>a</table><table class=x><tr><td>b</table><table class=x><tr><td>c"
+    pages = spark.createDataFrame([(html,)], "html string")
+    for wanted, is_read in [({"css_class": "x"}, [0, 1, 1]), ({"index": 1}, [0, 1, 0])]:
+        tables = parse_tables(pages, ["sole_text"], **wanted).first().tables
+        assert [table.rows is not None for table in tables] == is_read
+
+
+def test_superseded_revisions_are_cut_before_the_exchange(spark, tiny_dir, setting, plan_of):
+    pages = load_table(spark, tiny_dir, "launch_pages")
+    by_broadcast = revisions.newest_revisions(pages)
+    assert ") Exchange" not in plan_of(by_broadcast)
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        by_shuffle = revisions.newest_revisions(pages)
+        assert re.search(r"(?s)partial_max_by.*\) Exchange", plan_of(by_shuffle))
+    assert_same_rows(by_shuffle, by_broadcast)
+    assert re.search(r"(?s)rank\(.*, 1, Partial.*\) Exchange", plan_of(of_newest_revisions(pages)))

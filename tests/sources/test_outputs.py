@@ -1,9 +1,12 @@
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from downrange.sources import outputs
 from downrange.sources.outputs import StoredTable
+from tests.support import written
 
 
 def ids(df) -> list[int]:
@@ -18,6 +21,7 @@ def test_table_is_its_last_replacement_plus_later_additions(spark, tmp_path):
     before = table.read()
     table.append(spark.range(9, 10))
     assert ids(StoredTable(spark, str(tmp_path)).read()) == [5, 6, 9]
+    assert ids(written.published(spark, tmp_path)) == [5, 6, 9]
     assert ids(before) == [5, 6]
 
 
@@ -27,7 +31,7 @@ def test_failed_write_leaves_the_old_table_and_other_files(spark, tmp_path):
     table.replace(spark.range(2))
     with pytest.raises(PySparkException):
         table.replace(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
-    assert ids(table.read()) == [0, 1]
+    assert ids(table.read()) == ids(written.published(spark, tmp_path)) == [0, 1]
     table.replace(spark.range(3))
     assert ids(table.read()) == [0, 1, 2]
     assert (tmp_path / "notes.txt").exists()
@@ -53,6 +57,16 @@ def test_a_stage_is_rebuilt_only_when_its_input_or_settings_change(spark, tmp_pa
     assert builds == ["a", "a", "ab"]
 
 
+def test_a_rewrite_of_the_same_size_in_a_subfolder_is_another_input(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    tags = set()
+    for time, content in enumerate("ab"):
+        (tmp_path / "day=1/part").write_text(content)
+        os.utime(tmp_path / "day=1/part", (time, time))
+        tags.add(outputs.fingerprint(spark, [str(tmp_path)]))
+    assert len(tags) == 2
+
+
 def test_documents_are_replaced(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         outputs.read_document(spark, str(tmp_path))

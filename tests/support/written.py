@@ -1,4 +1,4 @@
-"""Read what jobs have written, without going through Spark's readers."""
+"""Read what jobs have written, as a reader without the library would."""
 
 import csv
 import json
@@ -22,3 +22,12 @@ def csv_rows(spark, root: Path) -> tuple[list[str], list[list[str]]]:
 def json_lines(spark, root: Path, subfolder: str = "") -> list[dict]:
     files = Path(current_folder(spark, str(root)), subfolder).glob("part-*")
     return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
+
+
+def published_paths(root: Path) -> list[str]:
+    return json.loads((root / "_manifest.json").read_text())["paths"]
+
+
+def published(spark, root: Path):
+    """Read the Parquet folders that an output's manifest lists."""
+    return spark.read.parquet(*published_paths(root))
