@@ -14,8 +14,10 @@ from collections.abc import Callable, Sequence
 
 from downrange.plans.ingest import csv_deliveries, response_quality, responses
 from downrange.plans.launches import cores, exports, payloads, quality, table
+from downrange.plans.models import deliveries as model_deliveries
 from downrange.plans.models import fitting, preparation, scoring, similarity, tuning
 from downrange.plans.pages import layout, records, recovery, revisions
+from downrange.plans.sites import deliveries as site_deliveries
 from downrange.plans.sites import maps, positions, surroundings
 from downrange.runtime import build_session
 from downrange.sources.outputs import StoredTable
@@ -25,8 +27,8 @@ _JOB_MODULES = (
     *(table, quality, cores, payloads, exports),
     *(responses, response_quality, csv_deliveries),
     *(layout, records, revisions, recovery),
-    *(positions, maps, surroundings),
-    *(preparation, fitting, similarity, tuning, scoring),
+    *(positions, maps, surroundings, site_deliveries),
+    *(preparation, fitting, similarity, tuning, scoring, model_deliveries),
     *(launches, sites, pages, models),
 )
 

@@ -1,7 +1,9 @@
 """Read the records of delivered site, feature and label CSV files as typed rows."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,11 @@ from downrange.functions.numbers import parse_decimal, parse_integer
 from downrange.functions.text import empty_to_null
 from downrange.operators.grouping import row_count
 from downrange.operators.joins import balanced_join
-from downrange.operators.ordering import align_by_position, look_back
+from downrange.operators.ordering import align_by_position, look_back, renumber
 from downrange.runtime import checkpoint, checkpoint_as_table
 from downrange.sources.csv_text import csv_records, header_position, named_field
 from downrange.sources.files import scan_whole_files
-from downrange.sources.tables import SchemaError
+from downrange.sources.tables import SchemaError, load_table
 
 # The columns of a site file: each one's header, and how its text is read.
 SITE_COLUMNS = {
@@ -27,6 +29,37 @@ SITE_COLUMNS = {
 LABEL_HEADER = "Class"
 
 
+class Paired(NamedTuple):
+    """The outcome of pairing feature and label records."""
+
+    # batch_id, position, features (in their file's order), class, and the features' file_id.
+    records: DataFrame
+    # batch_id, n_features and n_labels of the batches that were left out.
+    unequal: DataFrame
+    # file_id and header of each feature file.
+    headers: DataFrame
+
+
+def load_deliveries(
+    spark: SparkSession, input_dir: str, datasets: Sequence[str], from_files: bool = False
+) -> DataFrame:
+    """Give the delivered files of some ``datasets``, in the layout of the ``csv_files`` table.
+
+    With ``from_files`` they are one batch of CSV files in order of path. The folder holds them
+    directly, or in a subfolder per dataset if there are several.
+    """
+    if not from_files:
+        return load_table(spark, input_dir, "csv_files").where(F.col("dataset").isin(*datasets))
+
+    def scan(dataset: str) -> DataFrame:
+        folder = f"{input_dir}/{dataset}" if len(datasets) > 1 else input_dir
+        return scan_whole_files(spark, folder).withColumn("dataset", F.lit(dataset))
+
+    files = reduce(DataFrame.union, map(scan, datasets)).drop("modified_at")
+    numbers = checkpoint_as_table(renumber(files.select("path"), ["path"], "file_no"))
+    return balanced_join(files, numbers, "path").withColumn("batch_id", F.lit(1).cast("bigint"))
+
+
 def site_records(files: DataFrame) -> DataFrame:
     """Read site files by header name, giving each record a ``status``.
 
@@ -64,19 +97,20 @@ def label_value() -> Column:
     return F.when(text.isin("0", "1"), text.try_cast("int"))
 
 
-def pair_by_position(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pair_by_position(files: DataFrame) -> Paired:
     """Pair record i of each batch's feature files with record i of its label files.
 
-    Returns the pairs, and the record counts of the batches that were left out as unequal.
     Positions come from running totals over the files, so the records are never sorted.
     """
     is_feature = F.col("dataset") == "features"
     values = {
         "features": F.when(is_feature, F.transform("fields", feature_value)),
         "class": F.when(~is_feature, label_value()),
+        "header": F.when(is_feature & (F.col("record_no") == 1), F.col("header")),
     }
-    parsed = csv_records(files.where(F.col("dataset").isin("features", "labels")))
-    records = checkpoint(parsed.withColumns(values).drop("header", "fields"))
+    wanted = files.where(F.col("dataset").isin("features", "labels"))
+    parsed = csv_records(wanted.select("file_id", "batch_id", "dataset", "file_no", "content"))
+    records = checkpoint(parsed.withColumns(values).drop("fields"))
 
     sequence, file_order = ["batch_id", "dataset"], ["file_no", "file_id"]
     sizes = checkpoint_as_table(row_count(records, [*sequence, *file_order], "size"))
@@ -92,9 +126,9 @@ def pair_by_position(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     position = F.col("before") + F.col("record_no")
     numbered = balanced_join(records, offsets, "file_id").withColumn("position", position)
     pair = ["batch_id", "position"]
-    features = numbered.where(is_feature).select(*pair, "features")
+    features = numbered.where(is_feature).select(*pair, "features", "file_id")
     labels = numbered.where(~is_feature).select(*pair, "class")
-    return features.join(labels, pair), unequal
+    return Paired(features.join(labels, pair), unequal, records.select("file_id", "header").dropna())
 
 
 def examples_from_files(

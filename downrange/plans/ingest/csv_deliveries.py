@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from downrange.functions.numbers import parse_decimal, parse_integer
 from downrange.functions.text import matches
-from downrange.operators.deliveries import SITE_COLUMNS, pair_by_position, site_records
+from downrange.operators.deliveries import (
+    SITE_COLUMNS,
+    load_deliveries,
+    pair_by_position,
+    site_records,
+)
 from downrange.operators.merging import append_unseen, not_loaded
 from downrange.runtime import checkpoint, output_folder
 from downrange.sources.csv_text import csv_records
@@ -48,14 +53,21 @@ def training_set_from_csv(
     """Pair feature and label records, which share no id, by their position in a delivery.
 
     The pairs go to ``training_set``. A delivery with unequal record counts cannot be paired and
-    goes to ``quarantine`` with both counts. A delivery that was loaded before adds no rows.
+    goes to ``quarantine`` with both counts. A delivery that was loaded before adds no rows, and a
+    file that joins it afterwards is listed in ``late_files``, as it could shift every position.
     """
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/training_set")
-    files = not_loaded(load_table(spark, input_dir, "csv_files"), table, "batch_id")
-    pairs, unequal = pair_by_position(files)
-    append_unseen(StoredTable(spark, f"{folder}/quarantine"), unequal, "batch_id")
-    table.append(pairs)
+    table, seen = (StoredTable(spark, f"{folder}/{name}") for name in ("training_set", "seen_files"))
+    delivered = load_deliveries(spark, input_dir, ["features", "labels"])
+    files = not_loaded(delivered, table, "batch_id")
+    append_unseen(seen, files.select("file_id"), "file_id")
+    if table.exists():
+        late = not_loaded(delivered.drop("content"), seen, "file_id")
+        append_unseen(StoredTable(spark, f"{folder}/late_files"), late, "file_id")
+
+    paired = pair_by_position(files)
+    append_unseen(StoredTable(spark, f"{folder}/quarantine"), paired.unequal, "batch_id")
+    table.append(paired.records.drop("file_id"))
     return table.read()
 
 

@@ -1,11 +1,12 @@
 """Extract launch records from the pages, type them and check them against the stored launches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.functions.dates import at_utc_time, parse_written_date
 from downrange.functions.numbers import parse_kilograms
-from downrange.operators.enrichment import distinct_launches
+from downrange.functions.text import empty_to_null, map_literal, strip
+from downrange.operators.enrichment import distinct_launches, lookup_payload
 from downrange.operators.grouping import newest_per_key
 from downrange.operators.scraping import (
     ROW_KEY,
@@ -14,10 +15,11 @@ from downrange.operators.scraping import (
     numbered_rows,
     scraped_table,
 )
-from downrange.operators.shaping import utc_date
+from downrange.operators.shaping import filter_array_size, utc_date
 from downrange.runtime import checkpoint, output_folder
 from downrange.sources.files import scan_html, write_csv
-from downrange.sources.tables import load_table
+from downrange.sources.outputs import StoredTable, write_report
+from downrange.sources.tables import load_table, load_tables
 
 
 def scraped_launch_table(
@@ -64,21 +66,78 @@ def scraped_vs_launch_records(spark: SparkSession, input_dir: str) -> DataFrame:
     if either date is unreadable, and else 'agrees' or 'date_differs'. Both sides are reduced to
     one row per number before they meet, so a much-repeated number cannot skew the join.
     """
-    pages = load_table(spark, input_dir, "launch_pages").select("page_id", "revised_at", "html")
-    mentions = scraped_table(pages).select(
+    return _match_launches(*load_tables(spark, input_dir, "launch_pages", "launches"))
+
+
+def launches_completed_from_pages(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the launches of one core and one payload, with their gaps filled from the pages.
+
+    A launch takes values only from a page row that is surely its own: the flight number is no
+    other launch's, and the dates do not differ. ``filled`` names the columns that took one. Writes
+    ``completed_launches``, and the gaps before and after to ``missing_values``.
+    """
+    pages, launches, payloads = load_tables(spark, input_dir, "launch_pages", "launches", "payloads")
+    landed = map_literal({"Success": True, "Failure": False})[strip(F.col("booster_landing"))]
+    offer = {
+        "date": F.col("scraped_date"),
+        "payload_mass": parse_kilograms(F.col("payload_mass")),
+        "orbit": empty_to_null(strip(F.col("orbit"))),
+        "customer": empty_to_null(strip(F.col("customer"))),
+        "landed": landed,
+    }
+    matched = _match_launches(pages, launches, "payload_mass", "orbit", "customer", "booster_landing")
+    offers = matched.where(F.col("status").isin("agrees", "undated")).select(
+        "launch_id", F.struct(*(value.alias(name) for name, value in offer.items())).alias("offer")
+    )
+
+    single = utc_date(filter_array_size(launches, ["cores", "payloads"]), "date_utc", "date")
+    single = single.withColumns(
+        {"payload_id": F.get("payloads", 0), "landed": F.get("cores", 0)["landing_success"]}
+    )
+    distinct = distinct_launches(single, "flight_number", "date", "payload_id", "landed")
+    own = lookup_payload(distinct, payloads, fact_keys=single).withColumns(
+        {"orbit": empty_to_null(F.col("orbit")), "customer": F.lit(None).cast("string")}
+    )
+
+    def if_filled(name: str) -> Column:
+        return F.when(F.col(name).isNull() & F.col(f"offer.{name}").isNotNull(), name)
+
+    completed = own.join(offers, "launch_id", "left").select(
+        "launch_id",
+        "flight_number",
+        *(F.coalesce(name, f"offer.{name}").alias(name) for name in offer),
+        F.array_compact(F.array(*map(if_filled, sorted(offer)))).alias("filled"),
+    )
+    folder = output_folder(spark, output_dir)
+    completed = StoredTable(spark, f"{folder}/completed_launches").replace(completed)
+    gaps = completed.agg(*map(_gaps_before_and_after, offer)).first()
+    write_report(spark, f"{folder}/missing_values", gaps.asDict(recursive=True))
+    return completed
+
+
+def _gaps_before_and_after(name: str) -> Column:
+    is_missing = F.col(name).isNull()
+    before = F.count_if(is_missing | F.array_contains("filled", name))
+    return F.struct(before.alias("before"), F.count_if(is_missing).alias("after")).alias(name)
+
+
+def _match_launches(pages: DataFrame, launches: DataFrame, *scraped_columns: str) -> DataFrame:
+    mentions = scraped_table(pages.select("page_id", "revised_at", "html")).select(
+        *scraped_columns,
         F.col("flight_no").try_cast("bigint").alias("flight_number"),
         "page_id",
         "date",
         "revised_at",
         F.struct(-F.col("table_idx"), -F.col("row_idx")).alias("earliness"),
     )
-    scraped = newest_per_key(
-        mentions.dropna(subset="flight_number"),
-        ["flight_number"],
-        ["revised_at", "page_id", "earliness"],
-    ).select("flight_number", "page_id", parse_written_date(F.col("date")).alias("scraped_date"))
+    recency = ["revised_at", "page_id", "earliness"]
+    newest = newest_per_key(mentions.dropna(subset="flight_number"), ["flight_number"], recency)
+    scraped_date = parse_written_date(F.col("date")).alias("scraped_date")
+    scraped = newest.select("flight_number", "page_id", scraped_date, *scraped_columns)
 
-    launches = utc_date(load_table(spark, input_dir, "launches"), "date_utc", "date")
+    launches = utc_date(launches, "date_utc", "date")
     only = F.count("*") == 1
     recorded = (
         distinct_launches(launches, "flight_number", "date")

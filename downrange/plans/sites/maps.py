@@ -2,12 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.functions.geo import is_valid_point
 from downrange.functions.outcomes import class_color
-from downrange.operators.deliveries import site_records
 from downrange.operators.map_layers import (
     cluster_points,
     cluster_zoom_levels,
@@ -15,15 +14,14 @@ from downrange.operators.map_layers import (
     point_layer,
     site_summary,
 )
-from downrange.operators.ordering import renumber
 from downrange.operators.proximity import nearest_feature, valid_points
 from downrange.operators.shaping import conform_columns
-from downrange.plans.sites.positions import SITE_RADIUS_M
+from downrange.plans.sites.positions import SITE_RADIUS_M, load_site_launches
 from downrange.plans.sites.surroundings import FEATURE_KINDS
-from downrange.runtime import checkpoint, output_folder
-from downrange.sources.files import scan_whole_files, write_lines
+from downrange.runtime import checkpoint, checkpoint_as_table, output_folder
+from downrange.sources.files import write_lines
 from downrange.sources.outputs import new_version, write_report
-from downrange.sources.tables import SCHEMAS, SchemaError, check_schema, load_table
+from downrange.sources.tables import load_table
 
 SITE_COLOR = "#000000"
 
@@ -53,14 +51,13 @@ def site_map_layers(
     the points without a valid position in ``points_left_out``. With ``site_csv_dir`` the launches
     come from CSV files instead of the ``site_launches`` table.
     """
-    features = load_table(spark, input_dir, "map_features")
-    if site_csv_dir:
-        launches = _read_site_files(spark, site_csv_dir)
-    else:
-        launches = load_table(spark, input_dir, "site_launches")
+    stored, counted = load_table(spark, input_dir, "map_features"), Observation()
+    watched = stored.observe(counted, F.count_if(_is_invalid()).alias("map_features"))
+    features = checkpoint_as_table(valid_points(watched).select("feature_id", "kind", "lat", "lon"))
+    launches = load_site_launches(spark, input_dir, site_csv_dir)
     all_sites = checkpoint(site_summary(launches).select("launch_site", "lat", "lon"))
     sites = valid_points(all_sites)
-    nearest = nearest_feature(sites, valid_points(features), "launch_site", FEATURE_KINDS)
+    nearest = nearest_feature(sites, features, "launch_site", FEATURE_KINDS)
 
     layers = {
         "site": _site_circles(sites),
@@ -71,8 +68,8 @@ def site_map_layers(
 
     folder = output_folder(spark, output_dir)
     write_lines(objects, f"{folder}/map_layers", "geojson", folders_by=["layer"])
-    inputs = {"sites": all_sites, "launches": launches, "map_features": features}
-    write_report(spark, f"{folder}/points_left_out", _count_invalid_points(inputs))
+    left_out = _count_invalid_points({"sites": all_sites, "launches": launches}) | counted.get
+    write_report(spark, f"{folder}/points_left_out", left_out)
     return objects.drop("geojson")
 
 
@@ -108,15 +105,6 @@ def marker_grid_levels(
     return levels
 
 
-def _read_site_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read site CSV files as ``site_launches``. Unreadable records become rows without a point."""
-    records = site_records(scan_whole_files(spark, folder).select("path", "content"))
-    launches = renumber(records, ["path", "record_no"], "row_id")
-    if incomplete := launches.where(F.col("status") == "missing_column").first():
-        raise SchemaError(f"{incomplete.path} lacks one of the site columns")
-    return check_schema(launches, SCHEMAS["site_launches"], folder)
-
-
 def _site_circles(sites: DataFrame) -> DataFrame:
     properties = {
         "label": F.col("launch_site"),
@@ -145,8 +133,12 @@ def _as_map_objects(df: DataFrame, layer: str) -> DataFrame:
     return complete.select(*_MAP_OBJECT_COLUMNS, "geojson")
 
 
+def _is_invalid() -> Column:
+    return ~is_valid_point(F.col("lat"), F.col("lon"))
+
+
 def _count_invalid_points(inputs: dict[str, DataFrame]) -> dict[str, int]:
-    is_invalid = ~is_valid_point(F.col("lat"), F.col("lon"))
+    is_invalid = _is_invalid()
     named = (df.where(is_invalid).select(F.lit(name).alias("input")) for name, df in inputs.items())
     counts = reduce(DataFrame.union, named).groupBy("input").count().collect()
     return dict.fromkeys(inputs, 0) | dict(counts)

@@ -1,26 +1,48 @@
-"""Reports on the launch sites themselves."""
+"""Reports on the launch sites themselves.
+
+With ``site_csv_dir``, a report reads the launches from the CSV files in that folder.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.functions.geo import haversine_distance, is_valid_point
+from downrange.operators.deliveries import site_records
 from downrange.operators.grouping import first_per_group, success_rate
 from downrange.operators.joins import balanced_join
 from downrange.operators.map_layers import site_summary
-from downrange.operators.ordering import head_rows, rank_descending, tail_rows
+from downrange.operators.ordering import head_rows, rank_descending, renumber, tail_rows
 from downrange.operators.proximity import linked_groups, valid_points
 from downrange.runtime import checkpoint
-from downrange.sources.tables import load_table
+from downrange.sources.files import scan_whole_files
+from downrange.sources.tables import SchemaError, declared_schema, load_table
 
 # The radius of a site's circle on the map.
 SITE_RADIUS_M = 1000
 
 
+def load_site_launches(
+    spark: SparkSession, input_dir: str, site_csv_dir: str | None = None
+) -> DataFrame:
+    """Read ``site_launches``, or site CSV files, whose unreadable records have no values."""
+    if not site_csv_dir:
+        return load_table(spark, input_dir, "site_launches")
+    records = site_records(scan_whole_files(spark, site_csv_dir).select("path", "content"))
+    launches = renumber(records, ["path", "record_no"], "row_id")
+    if incomplete := launches.where(F.col("status") == "missing_column").first():
+        raise SchemaError(f"{incomplete.path} lacks one of the site columns")
+    return launches.select(declared_schema("site_launches").names)
+
+
 def site_launches_head_tail(
-    spark: SparkSession, input_dir: str, n_head: int = 5, n_tail: int = 10
+    spark: SparkSession,
+    input_dir: str,
+    n_head: int = 5,
+    n_tail: int = 10,
+    site_csv_dir: str | None = None,
 ) -> DataFrame:
     """Preview the site launches by their first and last rows, each with its place in the table."""
-    launches = load_table(spark, input_dir, "site_launches")
+    launches = load_site_launches(spark, input_dir, site_csv_dir)
     n_rows = launches.count()
 
     def preview(side: str, rows: DataFrame, n_before: int) -> DataFrame:
@@ -36,24 +58,29 @@ def site_launches_head_tail(
     return head.union(tail)
 
 
-def launch_sites(spark: SparkSession, input_dir: str) -> DataFrame:
+def launch_sites(
+    spark: SparkSession, input_dir: str, site_csv_dir: str | None = None
+) -> DataFrame:
     """Give each site one position: its first known latitude and its first known longitude."""
-    launches = load_table(spark, input_dir, "site_launches")
-    return first_per_group(launches, ["launch_site"], "row_id", ["lat", "lon"])
+    launches = load_site_launches(spark, input_dir, site_csv_dir)
+    return _positions(launches)
 
 
-def site_success_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def site_success_rates(
+    spark: SparkSession, input_dir: str, site_csv_dir: str | None = None
+) -> DataFrame:
     """Rank the sites by success rate; equal rates share a rank."""
-    rates = success_rate(load_table(spark, input_dir, "site_launches"), ["launch_site"], "class")
+    launches = load_site_launches(spark, input_dir, site_csv_dir)
+    rates = success_rate(launches, ["launch_site"], "class")
     return rank_descending(rates, "success_rate", "launch_site", "rank")
 
 
 def site_position_drift(
-    spark: SparkSession, input_dir: str, tolerance_km: float = 1.0
+    spark: SparkSession, input_dir: str, tolerance_km: float = 1.0, site_csv_dir: str | None = None
 ) -> DataFrame:
     """Measure how far each launch lies from its site's position, to expose wrong coordinates."""
-    launches = load_table(spark, input_dir, "site_launches").drop("class")
-    sites = valid_points(launch_sites(spark, input_dir)).toDF("launch_site", "site_lat", "site_lon")
+    launches = load_site_launches(spark, input_dir, site_csv_dir).drop("class")
+    sites = valid_points(_positions(launches)).toDF("launch_site", "site_lat", "site_lon")
     lat, lon = F.col("lat"), F.col("lon")
     distance = haversine_distance(lat, lon, F.col("site_lat"), F.col("site_lon"))
     measured = balanced_join(launches, sites, "launch_site", "left").select(
@@ -63,7 +90,7 @@ def site_position_drift(
 
 
 def site_position_faults(
-    spark: SparkSession, input_dir: str, tolerance_km: float = 1.0
+    spark: SparkSession, input_dir: str, tolerance_km: float = 1.0, site_csv_dir: str | None = None
 ) -> DataFrame:
     """Check each site's position against the point that most of its launches give.
 
@@ -71,7 +98,7 @@ def site_position_faults(
     the tolerance of that usual point. Otherwise it says what went wrong: 'no_valid_point',
     'swapped', 'sign_flipped', 'zero', 'out_of_range' or 'elsewhere'.
     """
-    launches = load_table(spark, input_dir, "site_launches")
+    launches = load_site_launches(spark, input_dir, site_csv_dir)
     points = valid_points(launches).groupBy("launch_site", "lat", "lon")
     votes = points.agg(F.count("*").alias("n_usual"), F.min("row_id").alias("first_row"))
     winner = F.max_by(F.struct("lat", "lon", "n_usual"), F.struct("n_usual", -F.col("first_row")))
@@ -86,12 +113,12 @@ def site_position_faults(
         F.when(F.col("usual").isNull(), "no_valid_point")
         .when(is_usual(lat, lon), None)
         .when(is_usual(lon, lat), "swapped")
-        .when(is_usual(-lat, lon) | is_usual(lat, -lon), "sign_flipped")
+        .when(is_usual(-lat, lon) | is_usual(lat, -lon) | is_usual(-lat, -lon), "sign_flipped")
         .when((lat == 0) & (lon == 0), "zero")
         .when(~is_valid_point(lat, lon), "out_of_range")
         .otherwise("elsewhere")
     )
-    sites = first_per_group(launches, ["launch_site"], "row_id", ["lat", "lon"])
+    sites = _positions(launches)
     return sites.join(usual, "launch_site", "left").select(
         *sites.columns,
         F.col("usual.lat").alias("usual_lat"),
@@ -101,13 +128,18 @@ def site_position_faults(
     )
 
 
-def site_complexes(spark: SparkSession, input_dir: str, radius_m: int = SITE_RADIUS_M) -> DataFrame:
+def site_complexes(
+    spark: SparkSession,
+    input_dir: str,
+    radius_m: int = SITE_RADIUS_M,
+    site_csv_dir: str | None = None,
+) -> DataFrame:
     """Group sites whose map circles touch, directly or through others, into launch complexes.
 
     Each site gets its complex's name (the least site name), size and success rate. A site without
     a valid position is a complex by itself.
     """
-    sites = checkpoint(site_summary(load_table(spark, input_dir, "site_launches")))
+    sites = checkpoint(site_summary(load_site_launches(spark, input_dir, site_csv_dir)))
     placed = linked_groups(valid_points(sites), "launch_site", link_km=2 * radius_m / 1000)
     unplaced = sites.where(~is_valid_point(F.col("lat"), F.col("lon"))).withColumn(
         "group", F.concat(F.lit("site "), "launch_site")
@@ -120,3 +152,7 @@ def site_complexes(spark: SparkSession, input_dir: str, radius_m: int = SITE_RAD
         (F.sum("n_success") / F.sum("n_launches")).alias("success_rate"),
     )
     return balanced_join(members.select("launch_site", "group"), complexes, "group").drop("group")
+
+
+def _positions(launches: DataFrame) -> DataFrame:
+    return first_per_group(launches, ["launch_site"], "row_id", ["lat", "lon"])

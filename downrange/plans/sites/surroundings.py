@@ -1,7 +1,7 @@
 """What lies near the launch sites, and where a new one could go.
 
 Distances are great-circle kilometres. Sites and map features without a valid point are left out
-unless a report says otherwise.
+unless a report says otherwise. With ``site_csv_dir``, the sites come from the CSV files there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from downrange.operators.proximity import (
     valid_points,
     within_distance,
 )
-from downrange.plans.sites.positions import launch_sites
+from downrange.plans.sites.positions import launch_sites, load_site_launches
 from downrange.runtime import checkpoint
 from downrange.sources.tables import load_table
 
@@ -28,17 +28,21 @@ CITY_CLEARANCE_KM = 15.0
 NEAR_EQUATOR_KM = 3500.0
 
 
-def nearest_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def nearest_features(
+    spark: SparkSession, input_dir: str, site_csv_dir: str | None = None
+) -> DataFrame:
     """Find each site's closest coastline, railway, highway and city point, however far away."""
-    sites = valid_points(launch_sites(spark, input_dir))
+    sites = valid_points(launch_sites(spark, input_dir, site_csv_dir))
     nearest = nearest_feature(sites, _features(spark, input_dir), "launch_site", FEATURE_KINDS)
     feature = [F.col(f"nearest_{name}").alias(f"feature_{name}") for name in ("id", "lat", "lon")]
     return nearest.select("launch_site", "kind", *feature, "distance_km")
 
 
-def features_near_sites(spark: SparkSession, input_dir: str, radius_km: float = 10.0) -> DataFrame:
+def features_near_sites(
+    spark: SparkSession, input_dir: str, radius_km: float = 10.0, site_csv_dir: str | None = None
+) -> DataFrame:
     """List every map feature, of any kind, within ``radius_km`` of each site."""
-    sites = valid_points(launch_sites(spark, input_dir))
+    sites = valid_points(launch_sites(spark, input_dir, site_csv_dir))
     pairs = within_distance(sites, _features(spark, input_dir), radius_km)
     return pairs.select("launch_site", "feature_id", "kind", "distance_km")
 
@@ -49,13 +53,14 @@ def site_proximity_flags(
     near_km: float = NEAR_KM,
     city_km: float = CITY_CLEARANCE_KM,
     equator_km: float = NEAR_EQUATOR_KM,
+    site_csv_dir: str | None = None,
 ) -> DataFrame:
     """Tell whether each site is near the equator, coast, railway and highway, but no city.
 
     Limits are inclusive. A site without a valid position is listed with nulls.
     """
     limits = {"coastline": near_km, "railway": near_km, "highway": near_km, "city": city_km}
-    sites = checkpoint(launch_sites(spark, input_dir))
+    sites = checkpoint(launch_sites(spark, input_dir, site_csv_dir))
     lat, lon = F.col("lat"), F.col("lon")
     to_equator = F.when(is_valid_point(lat, lon), haversine_distance(lat, lon, F.lit(0.0), lon))
     return proximity_flags(sites, _features(spark, input_dir), "launch_site", limits).select(
@@ -69,9 +74,11 @@ def site_proximity_flags(
     )
 
 
-def success_by_proximity(spark: SparkSession, input_dir: str) -> DataFrame:
+def success_by_proximity(
+    spark: SparkSession, input_dir: str, site_csv_dir: str | None = None
+) -> DataFrame:
     """Give the success rate of the sites in each band of distance to each kind of feature."""
-    sites = valid_points(site_summary(load_table(spark, input_dir, "site_launches")))
+    sites = valid_points(site_summary(load_site_launches(spark, input_dir, site_csv_dir)))
     nearest = nearest_feature(sites, _features(spark, input_dir), "launch_site", FEATURE_KINDS)
     band = F.greatest(*(F.when(F.col("distance_km") >= km, km) for km in DISTANCE_BANDS_KM))
     bands = nearest.groupBy("kind", band.alias("band_km")).agg(
@@ -89,8 +96,9 @@ def candidate_site_search(
     city_km: float = CITY_CLEARANCE_KM,
 ) -> DataFrame:
     """Screen every coastline point for a new site: near a railway and highway, clear of cities."""
-    features = _features(spark, input_dir)
     limits = {"railway": near_km, "highway": near_km, "city": city_km}
+    wanted = F.col("kind").isin("coastline", *limits)
+    features = checkpoint(_features(spark, input_dir).where(wanted))
     flagged = proximity_flags(_coast(features), features, "feature_id", limits).select(
         "feature_id", "near_railway", "near_highway", (~F.col("near_city")).alias("clear_of_cities")
     )

@@ -7,6 +7,7 @@ standard library's reader. Matching headers and typing values is left to column
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 from itertools import islice
@@ -21,6 +22,10 @@ _RECORD_COLUMNS = "record_no bigint, header array<string>, fields array<string>"
 _RECORDS_PER_BATCH = 8192
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Only LF and CRLF end a line, but the standard reader would also end one at a lone CR. While it
+# reads, a surrogate, which no UTF-8 text holds, stands in for that.
+_LONE_RETURN = "\ud80d"
+
 
 def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
     """Replace ``content`` with one row per record: ``record_no`` from 1, ``header`` and ``fields``.
@@ -65,7 +70,11 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read_records(content: str | None) -> Iterator[list[str]]:
     text = (content or "").removeprefix(_BYTE_ORDER_MARK)
-    return filter(None, csv.reader(io.StringIO(text, newline="")))
+    text, n_hidden = re.subn(r"\r(?!\n)", _LONE_RETURN, text)
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    if not n_hidden:
+        return records
+    return ([field.replace(_LONE_RETURN, "\r") for field in fields] for fields in records)
 
 
 def _number_records(headers, readers) -> Iterator[tuple[int, int, list[str]]]:

@@ -1,12 +1,15 @@
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from downrange.operators.deliveries import examples_from_files
 from downrange.plans.ingest import csv_deliveries
-from downrange.sources.outputs import StoredTable
+from downrange.plans.models.deliveries import landing_predictions_from_csv
+from downrange.sources.outputs import StoredTable, read_document
 from downrange.sources.tables import SchemaError
+from tests.support import exact_models, handmade
 from tests.support.compare import assert_same_rows
 from tests.support.handmade import read_table
 
@@ -113,6 +116,58 @@ def test_features_and_labels_are_paired_by_position_once(spark, data_dir, tmp_pa
     assert_same_rows(quarantined, [count for count in counts if count[1] != count[2]])
 
 
+def test_a_lone_carriage_return_ends_no_record(spark, tmp_path):
+    files = [(1, 1, "features", 1, "x\r\n1\n2\n"), (2, 1, "labels", 1, 'Note,Class\na\rb,1\n"\r",0')]
+    handmade.write_table(tmp_path, "csv_files", files)
+    paired = csv_deliveries.training_set_from_csv(spark, str(tmp_path))
+    assert_same_rows(paired, [(1, 1, [1.0], 1), (1, 2, [2.0], 0)])
+
+
+def test_a_file_that_joins_a_loaded_batch_is_reported(spark, tmp_path):
+    first = [(1, 1, "features", 1, "x\n1\n"), (2, 1, "labels", 1, "Class\n1\n")]
+    for part, files in {"first": first, "late": [(3, 1, "features", 0, "x\n2\n")]}.items():
+        handmade.write_table(tmp_path, "csv_files", files, part)
+        paired = csv_deliveries.training_set_from_csv(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(paired, [(1, 1, [1.0], 1)])
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/out/late_files").read(), [(3, 1, "features", 0)])
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+def test_predictions_take_any_features_by_name(spark, tmp_path, from_files):
+    x = np.random.default_rng(1).normal(size=(90, 2)).round(3)
+    y = (x @ [2, -1] + np.sin(np.arange(90)) > 0).astype(float)
+    x[-1, 1], y[:3] = np.nan, np.nan
+    contents = {
+        "features": [
+            "a b,c.d,a b\n" + "".join(f"{a},{c},9\n" for a, c in x[:40]),
+            "other,c.d,a b\n" + "".join(f"?,{c},{a}\n" for a, c in x[40:-1]),
+            f"a b\n{x[-1, 0]}\n",
+        ],
+        "labels": ["Class\n" + "".join(f"{label:.0f}\n" for label in y)],
+    }
+    files = [(0, 0, "features", 0, "unequal\n1\n")]
+    for dataset, texts in contents.items():
+        (tmp_path / dataset).mkdir()
+        for number, content in enumerate(texts):
+            (tmp_path / dataset / f"{number}.csv").write_text(content)
+            files.append((len(files), 1, dataset, number, content))
+    handmade.write_table(tmp_path, "csv_files", files)
+
+    options = {"grid": {"c": [0.5, 2]}, "n_folds": 2, "from_files": from_files}
+    found = landing_predictions_from_csv(spark, str(tmp_path), f"{tmp_path}/out", **options)
+    found = found.orderBy("row_id").toPandas()
+    rows = exact_models.Rows(np.arange(1, 91), x, y)
+    train, test = rows.split()
+    roles = ["test" if row_id in test.row_id else "train" for row_id in range(4, 90)]
+    assert found.role.tolist() == ["pending"] * 3 + roles + ["incomplete"]
+    assert found.position.tolist() == rows.row_id.tolist() and set(found.n_features) == {2}
+    weights = exact_models.logistic(train, found.c[0])
+    exact = exact_models.probability(rows.scaled_by(rows.usable()), weights)
+    assert found.probability.tolist() == pytest.approx(exact, abs=1e-4, nan_ok=True)
+    left_out = read_document(spark, f"{tmp_path}/out/rows_left_out")
+    assert left_out == {"unequal_batches": int(not from_files), "incomplete": 1}
+
+
 def test_column_types_are_inferred_from_all_values(spark, data_dir):
     expected = []
     for file, header, rows in parsed_files(data_dir):

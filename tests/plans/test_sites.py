@@ -1,11 +1,12 @@
 import json
+import math
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
-from downrange.plans.sites import maps, positions, sql, surroundings
-from downrange.sources.outputs import current_folder, read_document
+from downrange.plans.sites import deliveries, maps, positions, sql, surroundings
+from downrange.sources.outputs import StoredTable, current_folder, read_document
 from downrange.sources.tables import SchemaError
 from tests.support import handmade, written
 from tests.support.compare import assert_matches_sql, assert_same_rows, records, run_sql
@@ -62,11 +63,12 @@ def test_a_bad_first_row_is_diagnosed_against_the_usual_point(spark, tmp_path):
     }
     points = [(str(fault), *first) for fault, first in first_points.items()]
     points += [(str(fault), 10.0, 120.0) for fault in first_points] * 2
-    points += [("lost", None, 5.0), (None, 1.0, 1.0)]
+    points += [("lost", None, 5.0), (None, 1.0, 1.0), ("both", -1.0, -2.0), *[("both", 1.0, 2.0)] * 2]
     handmade.write_table(tmp_path, "site_launches", [(i, *at, 1) for i, at in enumerate(points)])
 
     expected = [(str(fault), *at, 10.0, 120.0, 2, fault) for fault, at in first_points.items()]
     expected.append(("lost", None, 5.0, None, None, 0, "no_valid_point"))
+    expected.append(("both", -1.0, -2.0, 1.0, 2.0, 2, "sign_flipped"))
     assert_same_rows(positions.site_position_faults(spark, str(tmp_path)), expected)
 
 
@@ -126,13 +128,43 @@ def test_layers_are_written_and_left_out_points_reported(spark, handmade_dir, tm
     assert left_out == {"sites": 3, "launches": 5, "map_features": 3}
 
 
-def test_layers_can_come_from_csv_files(spark, handmade_dir, tmp_path):
+def test_layers_and_reports_can_come_from_csv_files(spark, handmade_dir, tmp_path):
     (tmp_path / "1.csv").write_text("Lat,Long,Launch Site,class\n5,,Pad,1\n?,1,Pad,1\n")
     (tmp_path / "2.csv").write_text("Launch Site,Lat,Long,class\nPad,6,10,0\n")
     objects = maps.site_map_layers(spark, handmade_dir, site_csv_dir=str(tmp_path))
     points = objects.where("layer != 'line'").select("layer", "item", "lat", "lon")
     assert_same_rows(points, [("site", "circle", 5.0, 10.0), ("launch", "3", 6.0, 10.0)])
+    sites = positions.launch_sites(spark, handmade_dir, site_csv_dir=str(tmp_path))
+    assert_same_rows(sites, [("Pad", 5.0, 10.0)])
+    near = surroundings.features_near_sites(spark, handmade_dir, 1.0, site_csv_dir=str(tmp_path))
+    assert_same_rows(near, [("Pad", 0, "coastline", 0.0), ("Pad", 1, "coastline", 0.0)])
 
     (tmp_path / "3.csv").write_text("Launch Site,Lat\nPad,6\n")
     with pytest.raises(SchemaError, match="3.csv"):
         maps.site_map_layers(spark, handmade_dir, site_csv_dir=str(tmp_path))
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+def test_site_report_takes_the_good_records_in_delivery_order(spark, tmp_path, from_files):
+    header = "Launch Site,Lat,Long,class\n"
+    contents = [f"{header}A,,179.5,1\nA,x,0,1\n,1,1,1\n", f"{header}A,1,7,0\nA,2,8,\nB,91,0,1\nB\n"]
+    delivered = [(7, 1, "sites", 9, contents[0]), (3, 2, "sites", 1, contents[1])]
+    handmade.write_table(tmp_path, "csv_files", [*delivered, (4, 1, "labels", 1, f"{header}C,0,0,1")])
+    features = [(1, "city", None, 3.0, 179.5), (2, "railway", None, 1.0, 179.5)]
+    handmade.write_table(tmp_path, "map_features", [*features, (3, "highway", None, 1.0, 181.0)])
+    (tmp_path / "csv").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / "csv" / f"{number}.csv").write_text(content)
+
+    degree = 6373 * math.pi / 180
+    expected = [
+        ("A", 1.0, 179.5, 3, 1, 1 / 3, degree, None, 0.0, None, 2 * degree),
+        ("B", 91.0, 0.0, 1, 1, 1.0, None, None, None, None, None),
+    ]
+    source = {"site_csv_dir": f"{tmp_path}/csv"} if from_files else {}
+    for _ in range(2):
+        report = deliveries.site_report_from_csv(spark, str(tmp_path), f"{tmp_path}/out", **source)
+    assert_same_rows(report, expected)
+    assert_same_rows(written.published(spark, tmp_path / "out/site_report"), expected)
+    refused = StoredTable(spark, f"{tmp_path}/out/quarantine").read()
+    assert_same_rows(refused.select("record_no", "reason"), [(2, "bad_value"), (4, "bad_width")])
