@@ -1,8 +1,8 @@
 """Classification trees, many grown together with one pass over the data per level.
 
 MLlib has neither random thresholds nor a minimum split size, and grows one tree per run. Here each
-task counts its rows in the open nodes of all trees, the counts are shuffled by node, and each node's
-split is chosen where they meet. Rows never move.
+task counts its rows in the open nodes of all trees, the counts are shuffled by node, and each
+node's split is chosen where they meet. Rows never move.
 """
 
 from __future__ import annotations
@@ -181,7 +181,8 @@ def _grow_together(
                 routes[tree].append(splits.route(parents[tree].node_id, is_open))
                 ranges = root_range
                 if settings.splitter == "random":
-                    ranges = (r.reshape(len(children), -1)[is_open] for r in (splits.low, splits.high))
+                    limits = splits.low, splits.high
+                    ranges = (limit.reshape(len(children), -1)[is_open] for limit in limits)
                 draws[tree] = draw(settings, children[is_open], *ranges)
 
 
@@ -225,7 +226,8 @@ def _split_level(
 
     schema = "tree bigint, group bigint, arrays binary"
     n_groups = sum(math.ceil(len(drawn.node_id) / _NODES_PER_GROUP) for drawn in draws.values())
-    counts = training.map(count, schema).repartition(min(n_groups, training.n_tasks), "tree", "group")
+    n_tasks = min(n_groups, training.n_tasks)
+    counts = training.map(count, schema).repartition(n_tasks, "tree", "group")
     chosen = counts.groupBy("tree", "group").applyInArrow(choose, schema).collect()
     shared.destroy()
     found = {}

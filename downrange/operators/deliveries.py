@@ -128,7 +128,8 @@ def pair_by_position(files: DataFrame) -> Paired:
     pair = ["batch_id", "position"]
     features = numbered.where(is_feature).select(*pair, "features", "file_id")
     labels = numbered.where(~is_feature).select(*pair, "class")
-    return Paired(features.join(labels, pair), unequal, records.select("file_id", "header").dropna())
+    headers = records.select("file_id", "header").dropna()
+    return Paired(features.join(labels, pair), unequal, headers)
 
 
 def examples_from_files(

@@ -72,7 +72,7 @@ def neighbors_by_distance(
     ``rank`` from 1. Distances are compared to nine decimals, and ties take the lower id.
 
     Args:
-        ps: the distances to search under, 1 for Manhattan and 2 for Euclidean. They share the cells.
+        ps: the distances, 1 for Manhattan and 2 for Euclidean. Their searches share the cells.
         max_distance: candidates farther away do not qualify.
         same: integer columns in which a candidate must equal the query. Needs ``max_distance``.
         different: a numeric column of few values, such as the fold, in which it must differ.

@@ -48,7 +48,7 @@ def html_tables(
 ) -> DataFrame:
     """Give one row per table: ``table_idx``, ``css_class`` and ``rows`` of cells with ``views``.
 
-    ``index`` and ``css_class`` act like ``select_tables``, and spare reading the other tables' cells.
+    ``index`` and ``css_class`` act like ``select_tables``, but before any cell is read.
     """
     parsed = parse_tables(pages, views, index, css_class)
     tables = parsed.select("*", F.posexplode("tables").alias("table_idx", "table"))

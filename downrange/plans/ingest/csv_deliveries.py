@@ -57,7 +57,8 @@ def training_set_from_csv(
     file that joins it afterwards is listed in ``late_files``, as it could shift every position.
     """
     folder = output_folder(spark, output_dir)
-    table, seen = (StoredTable(spark, f"{folder}/{name}") for name in ("training_set", "seen_files"))
+    table = StoredTable(spark, f"{folder}/training_set")
+    seen = StoredTable(spark, f"{folder}/seen_files")
     delivered = load_deliveries(spark, input_dir, ["features", "labels"])
     files = not_loaded(delivered, table, "batch_id")
     append_unseen(seen, files.select("file_id"), "file_id")

@@ -48,8 +48,9 @@ def landing_predictions_from_csv(
 
     examples = checkpoint(_by_name(rows, paired, names))
     is_complete, has_class = has_all_features(), F.col("class").isNotNull()
-    left_out = {"unequal_batches": unequal.count(), "incomplete": examples.where(~is_complete).count()}
-    write_report(spark, f"{folder}/rows_left_out", left_out)
+    left_out = {"unequal_batches": unequal, "incomplete": examples.where(~is_complete)}
+    counts = {reason: found.count() for reason, found in left_out.items()}
+    write_report(spark, f"{folder}/rows_left_out", counts)
 
     data = prepare(examples.select("row_id", "features", "class"), names, seed)
     with TrainingSet(stratified_folds(data.train, n_folds)) as training:
@@ -79,7 +80,7 @@ def landing_predictions_from_csv(
 
 def _by_name(rows: DataFrame, paired: Paired, names: list[str]) -> DataFrame:
     """Order each record's features like ``names``, with null for those that it lacks."""
-    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
     layouts = checkpoint_as_table(paired.headers.select("file_id", places.alias("places")))
-    features = F.transform("places", lambda place: F.get("features", place))
+    features = F.transform("places", lambda place: F.get("features", place - 1))
     return balanced_join(rows, layouts, "file_id").withColumn("features", features).drop("places")

@@ -119,8 +119,8 @@ def landing_feature_importance(
     with TrainingSet(data.train) as training:
         omissions = [None, *range(len(features))]
         models = fit_linear(training, [Fit("log", 1.0, omitted=index) for index in omissions])
-    fits = ["all features", *(f"without {name}" for name in features)]
-    write_report(spark, f"{output_folder(spark, output_dir)}/convergence", dict.fromkeys(fits, True))
+    converged = dict.fromkeys(["all features", *(f"without {name}" for name in features)], True)
+    write_report(spark, f"{output_folder(spark, output_dir)}/convergence", converged)
 
     n_test, with_all, *losses = data.test.agg(F.count("*"), *map(_mean_log_loss, models)).first()
     rows = [

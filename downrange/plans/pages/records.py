@@ -78,7 +78,8 @@ def launches_completed_from_pages(
     other launch's, and the dates do not differ. ``filled`` names the columns that took one. Writes
     ``completed_launches``, and the gaps before and after to ``missing_values``.
     """
-    pages, launches, payloads = load_tables(spark, input_dir, "launch_pages", "launches", "payloads")
+    names = "launch_pages", "launches", "payloads"
+    pages, launches, payloads = load_tables(spark, input_dir, *names)
     landed = map_literal({"Success": True, "Failure": False})[strip(F.col("booster_landing"))]
     offer = {
         "date": F.col("scraped_date"),
@@ -87,7 +88,9 @@ def launches_completed_from_pages(
         "customer": empty_to_null(strip(F.col("customer"))),
         "landed": landed,
     }
-    matched = _match_launches(pages, launches, "payload_mass", "orbit", "customer", "booster_landing")
+    matched = _match_launches(
+        pages, launches, "payload_mass", "orbit", "customer", "booster_landing"
+    )
     offers = matched.where(F.col("status").isin("agrees", "undated")).select(
         "launch_id", F.struct(*(value.alias(name) for name, value in offer.items())).alias("offer")
     )

@@ -24,7 +24,7 @@ def damaged_table_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def edited_table_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Recover the launch records of the hand-edited pages, whose wording varies from page to page."""
+    """Recover the launch records of the hand-edited pages, each of which has its own wording."""
     return recover_launches(load_table(spark, input_dir, "edited_pages").select("page_id", "html"))
 
 

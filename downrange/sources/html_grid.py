@@ -27,7 +27,7 @@ _NEUTRAL, _DAMAGE_COST, _CLEAR_LEAD = 0.3, 0.4, 0.2
 
 
 class Sign(NamedTuple):
-    """A pattern that begins a column's values and few others; ``is_usual`` if nearly all of them."""
+    """A pattern that begins a column's values and few others; ``is_usual`` if nearly all."""
 
     pattern: str
     is_usual: bool = False
@@ -149,8 +149,8 @@ class Looks:
 
     def __init__(self, grids: Sequence[Grid], signs: Mapping[str, Sign]):
         self._signs, self._words, self._shapes = signs, defaultdict(set), defaultdict(set)
-        seen = {pair for grid in grids for _, texts, *_ in grid.read(None) for pair in texts.items()}
-        for column, text in seen:
+        intact = (texts for grid in grids for _, texts, *_ in grid.read(None))
+        for column, text in {pair for texts in intact for pair in texts.items()}:
             if text:
                 self._words[column] |= _words(text)
                 self._shapes[column].add(_shape(text))
@@ -177,7 +177,9 @@ def _words(text: str) -> set[str]:
 
 def _shape(text: str) -> frozenset[str]:
     """Give the pairs of adjacent kinds of character: capitals, other letters, digits, each mark."""
-    kinds = ["A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in text]
+    kinds = [
+        "A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in text
+    ]
     return frozenset(a + b for a, b in zip(["^", *kinds], [*kinds, "$"]) if a != b)
 
 

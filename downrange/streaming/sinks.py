@@ -94,7 +94,8 @@ class UpsertSink(Sink):
         self._keys, self._merge = keys, merge
 
     def _apply(self, batch: DataFrame, before: dict, folder: str) -> dict:
-        n_buckets = before.get("n_buckets", int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = before.get("n_buckets", n_partitions)
         bucket = F.pmod(F.xxhash64(*self._keys), F.lit(n_buckets))
         batch = checkpoint(batch)
         touched = {f"bucket={row[0]}" for row in batch.select(bucket).distinct().collect()}

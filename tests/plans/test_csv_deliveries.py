@@ -117,7 +117,8 @@ def test_features_and_labels_are_paired_by_position_once(spark, data_dir, tmp_pa
 
 
 def test_a_lone_carriage_return_ends_no_record(spark, tmp_path):
-    files = [(1, 1, "features", 1, "x\r\n1\n2\n"), (2, 1, "labels", 1, 'Note,Class\na\rb,1\n"\r",0')]
+    labels = 'Note,Class\na\rb,1\n"\r",0'
+    files = [(1, 1, "features", 1, "x\r\n1\n2\n"), (2, 1, "labels", 1, labels)]
     handmade.write_table(tmp_path, "csv_files", files)
     paired = csv_deliveries.training_set_from_csv(spark, str(tmp_path))
     assert_same_rows(paired, [(1, 1, [1.0], 1), (1, 2, [2.0], 0)])
@@ -129,7 +130,8 @@ def test_a_file_that_joins_a_loaded_batch_is_reported(spark, tmp_path):
         handmade.write_table(tmp_path, "csv_files", files, part)
         paired = csv_deliveries.training_set_from_csv(spark, str(tmp_path), f"{tmp_path}/out")
     assert_same_rows(paired, [(1, 1, [1.0], 1)])
-    assert_same_rows(StoredTable(spark, f"{tmp_path}/out/late_files").read(), [(3, 1, "features", 0)])
+    late = StoredTable(spark, f"{tmp_path}/out/late_files").read()
+    assert_same_rows(late, [(3, 1, "features", 0)])
 
 
 @pytest.mark.parametrize("from_files", [False, True])

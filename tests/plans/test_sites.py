@@ -63,7 +63,8 @@ def test_a_bad_first_row_is_diagnosed_against_the_usual_point(spark, tmp_path):
     }
     points = [(str(fault), *first) for fault, first in first_points.items()]
     points += [(str(fault), 10.0, 120.0) for fault in first_points] * 2
-    points += [("lost", None, 5.0), (None, 1.0, 1.0), ("both", -1.0, -2.0), *[("both", 1.0, 2.0)] * 2]
+    points += [("lost", None, 5.0), (None, 1.0, 1.0)]
+    points += [("both", -1.0, -2.0), *[("both", 1.0, 2.0)] * 2]
     handmade.write_table(tmp_path, "site_launches", [(i, *at, 1) for i, at in enumerate(points)])
 
     expected = [(str(fault), *at, 10.0, 120.0, 2, fault) for fault, at in first_points.items()]
@@ -149,7 +150,8 @@ def test_site_report_takes_the_good_records_in_delivery_order(spark, tmp_path, f
     header = "Launch Site,Lat,Long,class\n"
     contents = [f"{header}A,,179.5,1\nA,x,0,1\n,1,1,1\n", f"{header}A,1,7,0\nA,2,8,\nB,91,0,1\nB\n"]
     delivered = [(7, 1, "sites", 9, contents[0]), (3, 2, "sites", 1, contents[1])]
-    handmade.write_table(tmp_path, "csv_files", [*delivered, (4, 1, "labels", 1, f"{header}C,0,0,1")])
+    delivered.append((4, 1, "labels", 1, f"{header}C,0,0,1"))
+    handmade.write_table(tmp_path, "csv_files", delivered)
     features = [(1, "city", None, 3.0, 179.5), (2, "railway", None, 1.0, 179.5)]
     handmade.write_table(tmp_path, "map_features", [*features, (3, "highway", None, 1.0, 181.0)])
     (tmp_path / "csv").mkdir()
