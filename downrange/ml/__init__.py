@@ -1,6 +1,6 @@
 """Landing classifiers, their preparation and their evaluation.
 
 All of it works on *examples*: frames with a unique ``row_id``, ``features`` (an array of doubles)
-and a ``class`` of 0 or 1. A search needs hundreds of models, so each learner trains many of them
-in the same passes over the data. Tasks reduce their rows to sums, and only those leave the tasks.
+and a ``class`` of 0 or 1. Linear models are trained by MLlib. Kernel machines and trees, of which a
+search needs hundreds, share their passes over the data, and only sums leave the tasks.
 """

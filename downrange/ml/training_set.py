@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.arrays import to_matrix
+from downrange.arrays import to_arrays, to_matrix
 
 T = TypeVar("T")
 
@@ -35,6 +35,16 @@ class Block(NamedTuple):
     fold: np.ndarray
 
 
+class Folds(NamedTuple):
+    """Per fold and class that occurs: its number of rows, and each feature's range."""
+
+    fold: np.ndarray
+    label: np.ndarray
+    n_rows: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
 class TrainingSet:
     """Examples, optionally with a ``fold``, packed once for repeated passes.
 
@@ -52,12 +62,10 @@ class TrainingSet:
             min(cores, math.ceil(self.n_rows / _MIN_TASK_ROWS)),
             math.ceil(self.n_rows / task_rows),
         )
-        fold = F.col("fold") if "fold" in examples.columns else F.lit(NO_FOLD)
         in_order = examples.repartition(self.n_tasks, "row_id").sortWithinPartitions("row_id")
-        self.rows = in_order.select("features", "class", fold.alias("fold"))
-        values = F.concat("features", F.array("class", fold).cast("array<double>"))
+        values = F.concat("features", F.array("class", _fold(examples)).cast("array<double>"))
         self._packed = in_order.select(values).mapInArrow(_pack, "block binary").persist()
-        self._facts, self._lock = {}, Lock()
+        self._facts, self._locks = {}, {}
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -67,11 +75,15 @@ class TrainingSet:
 
     def once(self, measure: Callable[[TrainingSet], T]) -> T:
         """Give a fact about the examples, measured by the first learner that asks for it."""
-        with self._lock:
+        with self._locks.setdefault(measure, Lock()):
             if measure not in self._facts:
                 self._facts[measure] = measure(self)
             return self._facts[measure]
 
+    def folds(self) -> Folds:
+        """Describe the folds."""
+        return self.once(_describe_folds)
+
     def sample(self, size: int, seed: int) -> np.ndarray:
         """Fetch the features of the ``size`` examples whose ids hash lowest, or of all if fewer."""
         likely = self.examples.where(_lot(seed) < (2 * size + 100) / self.n_rows)
@@ -96,6 +108,21 @@ class TrainingSet:
         return sum(np.frombuffer(row.total) for row in sums.collect())
 
 
+def _fold(examples: DataFrame) -> Column:
+    return F.col("fold") if "fold" in examples.columns else F.lit(NO_FOLD).alias("fold")
+
+
+def _describe_folds(training: TrainingSet) -> Folds:
+    values = [F.col("features")[index] for index in range(training.width)]
+    rows = training.examples.select(_fold(training.examples), "class", "features")
+    described = rows.groupBy("fold", "class").agg(
+        F.count("*").alias("n_rows"),
+        F.array(*map(F.min, values)).alias("low"),
+        F.array(*map(F.max, values)).alias("high"),
+    )
+    return Folds(*to_arrays(described.toArrow(), described.columns))
+
+
 def _lot(seed: int) -> Column:
     """Give each row a fixed number in [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 11) / float(2**53)

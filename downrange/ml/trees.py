@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downrange.arrays import to_arrays, to_batch, to_matrix
-from downrange.ml.training_set import Block, TrainingSet
+from downrange.ml.training_set import Block, Folds, TrainingSet
 from downrange.ml.tree_levels import (
     BINS,
     KINDS,
@@ -35,7 +35,7 @@ from downrange.ml.tree_levels import (
     draw,
 )
 from downrange.operators.ordering import look_back
-from downrange.runtime import checkpoint
+from downrange.runtime import checkpoint, run_together
 
 # The splits so far are sent to every task, so trees that may have more than this many between them
 # are grown in separate groups.
@@ -98,10 +98,10 @@ def grow_trees(training: TrainingSet, trees: Sequence[TreeSettings]) -> DataFram
         tree (the index in the list), node_id, feature, threshold, n_rows, n_landed, n_held_out,
         n_correct, and for a split correct_gain: how many more held-out rows its children get right.
     """
-    edges = None
-    if any(settings.splitter == "best" for settings in trees):
-        edges = training.once(bin_edges)
-    folds = training.once(_describe_folds)
+    needs_edges = any(settings.splitter == "best" for settings in trees)
+    folds, edges = run_together(
+        training.spark, [training.folds, lambda: training.once(bin_edges) if needs_edges else None]
+    )
     most_splits = min(2 ** max(settings.max_depth for settings in trees), training.n_rows)
     n_together, grown = max(1, _SHARED_NODES // most_splits), []
     for first in range(0, len(trees), n_together):
@@ -142,21 +142,10 @@ def bin_edges(training: TrainingSet) -> np.ndarray:
     return edges
 
 
-def _describe_folds(training: TrainingSet) -> list[np.ndarray]:
-    """Give per fold and class its number of rows, and each feature's lowest and highest value."""
-    values = [F.col("features")[index] for index in range(training.width)]
-    described = training.rows.groupBy("fold", "class").agg(
-        F.count("*").alias("n"),
-        F.array(*map(F.min, values)).alias("low"),
-        F.array(*map(F.max, values)).alias("high"),
-    )
-    return to_arrays(described.toArrow(), described.columns)
-
-
 def _grow_together(
     training: TrainingSet,
     trees: dict[int, TreeSettings],
-    folds: list[np.ndarray],
+    folds: Folds,
     edges: np.ndarray | None,
 ) -> Iterator[pa.RecordBatch]:
     """Yield the nodes of some trees, level by level."""
