@@ -42,13 +42,13 @@ _NUMBER = r"\d[\d,]*(?:\.\d+)?"
 _MASS = rf"(?i)^(~)? ?({_NUMBER})(?: ?[-–] ?({_NUMBER}))? ?({'|'.join(_KG_PER_UNIT)})\b"
 
 # What some columns hold whatever a page's own wording is.
-_VERDICT = r"(?i)(?:partial )?(?:success|failure)"
+_OUTCOME = r"(?i)(?:partial )?(?:success|failure)"
 _SIGNS = {
     "date": Sign(r"\d{4}-\d\d-|\d\d?[ .]\w+[ .]\d{4}|[A-Za-z]+\.? \d\d?, \d{4}", is_usual=True),
     "mass": Sign(_MASS, is_usual=True),
     "orbit": Sign(r"(?:[GHLM]EO|GTO|SSO)\b"),
-    "outcome": Sign(_VERDICT + "$"),
-    "landing": Sign(_VERDICT),
+    "outcome": Sign(_OUTCOME + "$"),
+    "landing": Sign(_OUTCOME),
 }
 
 _ROWS = (

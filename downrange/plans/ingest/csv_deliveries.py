@@ -1,5 +1,7 @@
 """Load and profile delivered CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from downrange.operators.deliveries import (
     site_records,
 )
 from downrange.operators.merging import append_unseen, not_loaded
-from downrange.runtime import checkpoint, output_folder
+from downrange.runtime import checkpoint, output_folder, run_together
 from downrange.sources.csv_text import csv_records
 from downrange.sources.files import scan_whole_files
 from downrange.sources.outputs import StoredTable
@@ -61,12 +63,14 @@ def training_set_from_csv(
     seen = StoredTable(spark, f"{folder}/seen_files")
     delivered = load_deliveries(spark, input_dir, ["features", "labels"])
     files = not_loaded(delivered, table, "batch_id")
-    append_unseen(seen, files.select("file_id"), "file_id")
-    if table.exists():
-        late = not_loaded(delivered.drop("content"), seen, "file_id")
-        append_unseen(StoredTable(spark, f"{folder}/late_files"), late, "file_id")
 
-    paired = pair_by_position(files)
+    def note_late_files() -> None:
+        append_unseen(seen, files.select("file_id"), "file_id")
+        if table.exists():
+            late = not_loaded(delivered.drop("content"), seen, "file_id")
+            append_unseen(StoredTable(spark, f"{folder}/late_files"), late, "file_id")
+
+    paired, _ = run_together(spark, [partial(pair_by_position, files), note_late_files])
     append_unseen(StoredTable(spark, f"{folder}/quarantine"), paired.unequal, "batch_id")
     table.append(paired.records.drop("file_id"))
     return table.read()

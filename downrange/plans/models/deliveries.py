@@ -13,9 +13,14 @@ from downrange.operators.deliveries import Paired, load_deliveries, pair_by_posi
 from downrange.operators.joins import balanced_join
 from downrange.operators.ordering import renumber
 from downrange.plans.models.preparation import prepare
-from downrange.runtime import checkpoint, checkpoint_as_table, output_folder
+from downrange.runtime import checkpoint, checkpoint_as_table, local_frame, output_folder
 from downrange.sources.outputs import StoredTable, write_report
 
+_PREDICTION_COLUMNS = (
+    "batch_id bigint, position bigint, row_id bigint, class int, role string, n_features int,"
+    " c double, probability double, prediction int"
+)
+
 
 def landing_predictions_from_csv(
     spark: SparkSession,
@@ -38,11 +43,12 @@ def landing_predictions_from_csv(
         from_files: the input folder holds one delivery's CSV files, in ``features`` and ``labels``.
     """
     folder = output_folder(spark, output_dir)
+    stored = StoredTable(spark, f"{folder}/predictions")
     paired = pair_by_position(load_deliveries(spark, input_dir, ["features", "labels"], from_files))
     unequal = StoredTable(spark, f"{folder}/unequal_batches").replace(paired.unequal)
     rows = renumber(paired.records, ["batch_id", "position"], "row_id")
     if not (first := rows.where(F.col("row_id") == 1).first()):
-        raise ValueError("no delivery has paired records to learn from")
+        return stored.replace(local_frame(spark, [], _PREDICTION_COLUMNS))
     header = paired.headers.where(F.col("file_id") == first.file_id).first().header
     names = list(dict.fromkeys(header))
 
@@ -75,7 +81,7 @@ def landing_predictions_from_csv(
         F.lit(float(search.best_params["c"])).alias("c"),
         *(F.when(is_scored, F.col(name)).alias(name) for name in ("probability", "prediction")),
     )
-    return StoredTable(spark, f"{folder}/predictions").replace(predictions)
+    return stored.replace(predictions)
 
 
 def _by_name(rows: DataFrame, paired: Paired, names: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ _MANIFEST = "_manifest.json"
 _DOCUMENT = "content.json"
 _VERSION_NAME = re.compile(r"v(?P<number>\d+)(?P<added>_add)?(?:-(?P<tag>.+))?")
 
+# The batches of a search finish side by side under one root.
+_PUBLISHING = Lock()
+
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -60,7 +64,9 @@ def new_version(
 
 def publish(spark: SparkSession, root: str, manifest: dict) -> None:
     """Bring an output's manifest up to date."""
-    filesystem.write_text(spark, f"{root}/{_MANIFEST}", json.dumps(manifest, indent=1), update=True)
+    content = json.dumps(manifest, indent=1)
+    with _PUBLISHING:
+        filesystem.write_text(spark, f"{root}/{_MANIFEST}", content, update=True)
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict:
