@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from downrange.sources.tables import SCHEMAS
-
 
 def records(df: DataFrame) -> list[dict]:
     """Fetch a frame as plain dicts."""
@@ -18,11 +16,9 @@ def records(df: DataFrame) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
