@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +16,10 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 <
 # 2^64 divided by the golden ratio, the usual odd multiplier for hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Words up to this length are hashed together, eight bytes at a time.
+_SHORT_WORD_BYTES = 64
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 _BYTES = [bytes([value]) for value in range(256)]
 NOT_SPACE = np.array([not byte.isspace() for byte in _BYTES])
 ALPHANUMERIC_OR_WIDE = np.array([byte.isalnum() or not byte.isascii() for byte in _BYTES])
@@ -116,21 +119,43 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array, in_word: np.ndarray, fold_case: bool = True) -> Words:
     """Find the runs of bytes that the table ``in_word`` marks, by default with A-Z lower-cased."""
-    data, bounds = flat_bytes(pc.ascii_lower(texts) if fold_case else texts)
-    inside = np.frombuffer(data.tobytes().translate(in_word.tobytes()), bool)
-    continues = np.zeros(len(data) + 1, bool)
+    data, inside, bounds, starts, lengths = _find_words(texts, in_word, fold_case)
+    coded = cut_bytes(data[inside], bounds_of(lengths)).dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds, starts, lengths)
+
+
+def hash_words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give a 64-bit hash of each word that ``split_words`` would find, and the words' bounds."""
+    data, _, bounds, starts, lengths = _find_words(texts, in_word, fold_case=True)
+    eights = eight_bytes_at(data)
+    hashes = scramble(eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    hashes += lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        piece = eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = scramble(hashes[longer] * MULTIPLIER ^ piece)
+        longer = longer[left > 8]
+    for word in longer.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] :][: lengths[word]])
+    return hashes, bounds
+
+
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """Read the eight bytes from each position as a little-endian number; zeros follow the end."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
+def _find_words(texts: pa.Array, in_word: np.ndarray, fold_case: bool) -> tuple[np.ndarray, ...]:
+    data, bounds = flat_bytes(texts)
+    raw = data.tobytes().lower() if fold_case else data.tobytes()
+    inside = np.frombuffer(raw.translate(in_word.tobytes()), bool)
+    continues = np.zeros(len(raw) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=continues[1:-1])
     continues[bounds] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
-    coded = cut_bytes(data[inside], bounds_of(lengths)).dictionary_encode()
-    word_bounds = np.searchsorted(starts, bounds)
-    return Words(coded.dictionary, coded.indices.to_numpy(), word_bounds, starts, lengths)
-
-
-def hash_values(values: pa.Array) -> np.ndarray:
-    """Give each value of a binary column its 64-bit hash."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(values)), np.uint64, len(values))
+    return np.frombuffer(raw, np.uint8), inside, np.searchsorted(starts, bounds), starts, lengths
 
 
 class HashSet:

@@ -9,10 +9,9 @@ import pyarrow as pa
 from downrange.llm.batches import (
     MULTIPLIER,
     NOT_SPACE,
-    Words,
     bounds_of,
     cut_bytes,
-    hash_values,
+    hash_words,
     owners,
     ranges,
     run_starts,
@@ -63,8 +62,7 @@ class Similarity:
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the sorted hashes of each text's distinct shingles, and the bounds of the sets."""
-        words = split_words(texts, NOT_SPACE)
-        padded, starts, bounds = self._lay_out(words, hash_values(words.vocabulary))
+        padded, starts, bounds = self._lay_out(*hash_words(texts, NOT_SPACE))
         hashes = np.zeros(len(padded) - self.words + 1, np.uint64)
         for place in range(self.words):
             hashes += padded[place:][: len(hashes)]
@@ -105,10 +103,9 @@ class Similarity:
             For each similar pair its two rows, and the sizes of its intersection and union.
         """
         words = split_words(texts, NOT_SPACE)
-        numbers = np.arange(1, len(words.vocabulary) + 1, dtype=np.int32)
-        padded, starts, bounds = self._lay_out(words, numbers)
+        padded, starts, bounds = self._lay_out(words.codes + 1, words.bounds)
         spelled = np.lib.stride_tricks.sliding_window_view(padded, self.words)[starts]
-        width = self.words * numbers.itemsize
+        width = self.words * padded.itemsize
         coded = cut_bytes(spelled.ravel().view(np.uint8), np.arange(len(starts) + 1) * width)
         cells = coded.dictionary_encode().indices.to_numpy() * np.int64(len(texts)) + owners(bounds)
         cells.sort()
@@ -132,18 +129,16 @@ class Similarity:
         """Give the largest symmetric difference of two similar sets of these sizes."""
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
-    def _lay_out(
-        self, words: Words, values: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _lay_out(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Put zeros after each text's word values, so that a short text is one padded shingle.
 
         Returns:
             The padded values, the starts of all shingles in them, and each text's bounds in those.
         """
-        n_words = np.diff(words.bounds)
+        n_words = np.diff(bounds)
         n_shingles = np.where(n_words > self.words, n_words - self.words + 1, n_words > 0)
-        padded = np.insert(values[words.codes], np.repeat(words.bounds[1:], self.words), 0)
-        firsts = words.bounds[:-1] + self.words * np.arange(len(n_words))
+        padded = np.insert(values, np.repeat(bounds[1:], self.words), 0)
+        firsts = bounds[:-1] + self.words * np.arange(len(n_words))
         return padded, ranges(firsts, n_shingles), bounds_of(n_shingles)
 
 
