@@ -265,7 +265,7 @@ def _likeliest_tiles(homes: DataFrame, tile_shingles: int) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), "n_blocks")
     both_sides = [F.lit(True).alias("left"), F.lit(True).alias("right")]
     return (
-        balanced_join(chosen, counts, "sheet")
+        balanced_join(chosen, finish_step(counts), "sheet")
         .select(F.struct("sheet", block).alias("tile"), F.explode(F.array("doc_id", "sheet")))
         .select("tile", F.col("col").alias("doc_id"), *both_sides)
         .distinct()
@@ -313,7 +313,7 @@ def _tiles(sides: DataFrame, tile_shingles: int) -> DataFrame:
     down = F.when(F.col("right"), F.sequence(column, n_rows * n_columns - 1, n_columns))
     cells = F.array_distinct(F.flatten(F.array_compact(F.array(across, down))))
     return (
-        balanced_join(sides, shapes.dropna(), "sheet")
+        balanced_join(sides, finish_step(shapes.dropna()), "sheet")
         .withColumn("cell", F.explode(cells))
         .select(
             F.struct("sheet", "cell").alias("tile"),
@@ -350,7 +350,7 @@ def _verify(
 def _with_component(df: DataFrame, links: DataFrame, key: str) -> DataFrame:
     """Add as ``component`` the smallest id that ``links`` connect to the one in ``key``."""
     labels = connected_components(links)
-    smallest = labels.groupBy("component").agg(F.min("id").alias("smallest"))
+    smallest = finish_step(labels.groupBy("component").agg(F.min("id").alias("smallest")))
     named = balanced_join(labels, smallest, "component").select(F.col("id").alias(key), "smallest")
     labelled = balanced_join(df, finish_step(named), key, "left")
     return labelled.withColumn("component", F.coalesce("smallest", key)).drop("smallest")
