@@ -16,6 +16,7 @@ from downrange.llm.batches import (
     ALPHANUMERIC_OR_WIDE,
     MULTIPLIER,
     Words,
+    eight_bytes_at,
     flat_bytes,
     owners,
     split_words,
@@ -23,7 +24,7 @@ from downrange.llm.batches import (
 from downrange.llm.recurrent import Weights
 
 _GRAM_LENGTHS = (4, 5, 6, 8)
-_GRAM_SLOT_BITS = 21
+_GRAM_SLOT_BITS, _GRAMS_AT_ONCE = 21, 1 << 16
 _EMBEDDED_WORDS, _EMBEDDING_WIDTH = 512, 4
 N_INPUTS = 1 + len(_GRAM_LENGTHS) + 2 * _EMBEDDING_WIDTH
 
@@ -64,9 +65,8 @@ def count_evidence(vocabulary: pa.Array, counts: np.ndarray) -> tuple[Evidence,
     for part, (n_clean, n_toxic) in enumerate(counts):
         features[part, :, 0] = _log_ratio(n_clean, n_toxic, odds[part])
     for column, (slots, bounds) in enumerate(_gram_slots(vocabulary), 1):
-        word_of = owners(bounds)
         for part, by_label in enumerate(counts):
-            totals = (np.bincount(slots, n[word_of], 1 << _GRAM_SLOT_BITS) for n in by_label)
+            totals = (_totals(slots, np.repeat(n, np.diff(bounds))) for n in by_label)
             table = _log_ratio(*totals, odds[part])
             table[0] = 0
             features[part, :, column] = np.maximum.reduceat(table[slots], bounds[:-1])
@@ -142,13 +142,22 @@ def _gram_slots(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
     data, bounds = flat_bytes(vocabulary)
     marked = np.insert(data, np.repeat(bounds, 2)[1:-1], ord(" "))
     bounds = bounds + 2 * np.arange(len(bounds))
-    remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(marked))
-    eights = np.ndarray(len(marked), "<u8", np.append(marked, np.zeros(8, np.uint8)), strides=(1,))
+    remaining = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(marked))).astype(np.int32)
+    eights = eight_bytes_at(marked)
     for length in _GRAM_LENGTHS:
-        hashes = (eights & np.uint64((1 << 8 * length) - 1)) * MULTIPLIER
-        hashes = (hashes ^ hashes >> np.uint64(32)) * MULTIPLIER
-        slots = (hashes >> np.uint64(64 - _GRAM_SLOT_BITS)).view(np.int64)
-        yield slots * (remaining >= length), bounds
+        slots = np.empty(len(marked), np.int32)
+        for first in range(0, len(marked), _GRAMS_AT_ONCE):
+            part = slice(first, first + _GRAMS_AT_ONCE)
+            hashes = (eights[part] & np.uint64((1 << 8 * length) - 1)) * MULTIPLIER
+            hashes = (hashes ^ hashes >> np.uint64(32)) * MULTIPLIER
+            slots[part] = (hashes >> np.uint64(64 - _GRAM_SLOT_BITS)) * (remaining[part] >= length)
+        yield slots, bounds
+
+
+def _totals(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    totals = np.zeros(1 << _GRAM_SLOT_BITS, counts.dtype)
+    np.add.at(totals, slots, counts)
+    return totals
 
 
 def _log_ratio(n_clean: np.ndarray, n_toxic: np.ndarray, odds: float) -> np.ndarray:
