@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from downrange.llm.batches import as_bytes, cut_bytes, flat_bytes, map_slices
 from downrange.llm.bpe_words import WordSplitter
 from downrange.llm.tables import texts_of
-from downrange.llm.token_ids import ID_TYPE, WordMemory
+from downrange.llm.token_ids import BYTE_SPELLING, ID_TYPE, WordMemory
 
 # A task forgets which pairs of tokens can be neighbours once it has judged this many.
 _MAX_PAIRS = 500_000
@@ -54,9 +54,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
-    # Visible Latin-1 characters stand for themselves, and U+0100 onwards for the other bytes.
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    to_latin1 = dict(enumerate(hidden, 256))
+    to_latin1 = {point: byte for byte, point in BYTE_SPELLING.items()}
     known = model["vocab"]
     reserved = {token["content"].encode(): token["id"] for token in added}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])

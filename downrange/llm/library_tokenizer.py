@@ -1,10 +1,10 @@
 """Encode texts with a file of the tokenizers library, once per distinct word where that is safe."""
 
 import json
-import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from downrange.llm.batches import NOT_SPACE, as_bytes, cut_bytes, flat_bytes, split_words
-from downrange.llm.token_ids import EncoderFactory, WordMemory
+from downrange.llm.token_ids import BYTE_SPELLING, EncoderFactory, WordMemory
 
 # The steps before the model in a tokenizer that lower-cases, and cuts at white space and drops it.
 _CASELESS_WORD_STEPS = [
@@ -29,8 +29,8 @@ _CASELESS_WORD_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# The library's result for a text is many times the text's size, so it gets this many at a time.
-_TEXTS_PER_CALL = 256
+# Those steps leave a word of lower-case Latin-1 letters whole, so it can go straight to the model.
+_PLAIN_WORD = re.compile(rb"(?:[a-z]+|\xc3[\x9f-\xb6\xb8-\xbf])++")
 
 
 def library_encoder(spark: SparkSession, path: str) -> EncoderFactory:
@@ -50,26 +50,28 @@ def library_encoder(spark: SparkSession, path: str) -> EncoderFactory:
     shared = spark.sparkContext.broadcast(definition)
 
     def make_encoder() -> Callable[[pa.Array], pa.Array]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        model = tokenizer.model
 
-        def encode_each(texts: list[bytes]) -> Iterator[bytes]:
-            for first in range(0, len(texts), _TEXTS_PER_CALL):
-                some = [t.decode(errors="replace") for t in texts[first : first + _TEXTS_PER_CALL]]
-                for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                    yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        def encode_text(text: bytes) -> bytes:
+            if by_word and _PLAIN_WORD.fullmatch(text):
+                spelled = text.decode("latin-1")
+                spelled = spelled if text.isascii() else spelled.translate(BYTE_SPELLING)
+                ids = [token.id for token in model.tokenize(spelled)]
+            else:
+                ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
 
-        memory = WordMemory(encode_each)
+        memory = WordMemory(partial(map, encode_text))
 
         def encode_words(texts: pa.Array) -> pa.Array:
             words = split_words(_with_fewer_spellings(texts), NOT_SPACE, fold_case=False)
             return memory.encode_texts(words.vocabulary, words.codes, words.bounds)
 
         def encode_whole(texts: pa.Array) -> pa.Array:
-            return pa.array(encode_each(as_bytes(texts.cast(pa.binary()))), pa.large_binary())
+            return pa.array(map(encode_text, as_bytes(texts.cast(pa.binary()))), pa.large_binary())
 
         return encode_words if by_word else encode_whole
 

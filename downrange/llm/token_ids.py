@@ -15,6 +15,10 @@ from downrange.llm.batches import as_bytes, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+BYTE_SPELLING = {byte: point for point, byte in enumerate(_INVISIBLE, 0x100)}
+
 # Called once in each task; gives the function that turns a column of texts into packed ids.
 EncoderFactory = Callable[[], Callable[[pa.Array], pa.Array]]
 
