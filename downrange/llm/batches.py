@@ -62,6 +62,7 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(sliced(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

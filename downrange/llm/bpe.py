@@ -26,6 +26,9 @@ from downrange.llm.token_ids import BYTE_SPELLING, ID_TYPE, WordMemory
 # A task forgets which pairs of tokens can be neighbours once it has judged this many.
 _MAX_PAIRS = 500_000
 
+# The trie of a slice's new words takes many times the slice's size.
+_SLICE_BYTES = 2 << 20
+
 
 class Vocabulary(NamedTuple):
     """The tokens of a byte-level BPE model, and how merges make them."""
@@ -85,7 +88,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield [rows["doc_id"], memory.encode_texts(words.dictionary, words.indices, firsts)]
 
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    return map_slices(texts, work, "doc_id bigint, token_ids binary")
+    return map_slices(texts, work, "doc_id bigint, token_ids binary", slice_bytes=_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -107,7 +110,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield [*rows.columns, [text.decode(errors="replace") for text in texts]]
 
     schema = "doc_id bigint, token_ids binary, text string"
-    return map_slices(encoded.select("doc_id", "token_ids"), work, schema, by="token_ids")
+    return map_slices(encoded.select("doc_id", "token_ids"), work, schema, "token_ids", _SLICE_BYTES)
 
 
 class TrieEncoder:
