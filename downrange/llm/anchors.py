@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from downrange.llm.batches import (
     MULTIPLIER,
     HashSet,
+    eight_bytes_at,
     flat_bytes,
     map_slices,
     ranges,
@@ -70,7 +71,10 @@ def locate_stretches(texts: DataFrame, window: int) -> DataFrame:
     home = F.coalesce("home", F.when(n > _FEW, block).when(n > 1, block.bitwiseOR(_FEW - 1)))
     repeated = counted.withColumns({"home": home, "end": F.col("start") + F.col("n_windows")})
     stretches = merge_spans(repeated.where(F.col("home").isNotNull()), "home")
-    return stretches.withColumn("end", F.col("end") + window - 1)
+    # Only periodic text outgrows its home. Cut to that size, most of its stretches are copies.
+    longest = F.lit(_FEW << _BLOCK_BITS)
+    cut = stretches.withColumn("start", F.explode(F.sequence("start", F.col("end") - 1, longest)))
+    return cut.withColumn("end", F.least("end", F.col("start") + longest) + window - 1)
 
 
 def _block() -> Column:
@@ -132,9 +136,7 @@ def _anchor_runs(
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """Hash the ``gram`` bytes at every position, eight at a time."""
-    padded = np.append(data, np.zeros(7, np.uint8))
-    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    words = (eights & np.uint64((1 << 8 * min(gram, 8)) - 1)) * MULTIPLIER
+    words = (eight_bytes_at(data) & np.uint64((1 << 8 * min(gram, 8)) - 1)) * MULTIPLIER
     words ^= words >> np.uint64(32)
     hashes = np.zeros(len(data) - gram + 1, np.uint64)
     for offset in [*range(0, gram - 8, 8), max(gram - 8, 0)]:
