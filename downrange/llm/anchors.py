@@ -31,8 +31,8 @@ from downrange.llm.tables import finish_step
 
 _SAMPLE_SHARE, _SAMPLE_HITS, _MAX_COMMON_GRAMS = 1 / 200, 4, 1 << 20
 
-# A home is 2^9 bytes of a document, or 64 times that for anchors with at most 64 occurrences.
-_BLOCK_BITS, _FEW = 9, 64
+# A home is 2^8 bytes of a document, or 64 times that for anchors with at most 64 occurrences.
+_BLOCK_BITS, _FEW = 8, 64
 
 _COMMON = np.uint64(1 << 63)
 _SLICE_BYTES = 1 << 16
