@@ -74,7 +74,12 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Give each document its packed ``token_ids``. Bytes that are not UTF-8 count as U+FFFD."""
+    """Give each document its packed ``token_ids``.
+
+    A null or empty text has none, a word of any length is encoded whole, and bytes that are not
+    UTF-8 count as U+FFFD. Every row with a ``doc_id``, repeated or not, gives one row, so no rows
+    give none. Other columns are ignored.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def work(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -110,7 +115,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield [*rows.columns, [text.decode(errors="replace") for text in texts]]
 
     schema = "doc_id bigint, token_ids binary, text string"
-    return map_slices(encoded.select("doc_id", "token_ids"), work, schema, "token_ids", _SLICE_BYTES)
+    ids = encoded.select("doc_id", "token_ids")
+    return map_slices(ids, work, schema, "token_ids", _SLICE_BYTES)
 
 
 class TrieEncoder:

@@ -51,7 +51,8 @@ def url_key(url: str) -> str:
         return url
     scheme, host, port, path, query = parts.groups("")
     site = ",".join(reversed(host.split("."))) + ("" if port == _DEFAULT_PORTS[scheme] else port)
-    return f"{site}){path.rstrip('/') or '/'}?{'&'.join(sorted(query.split('&')))}".removesuffix("?")
+    query = "&".join(sorted(query.split("&")))
+    return f"{site}){path.rstrip('/') or '/'}?{query}".removesuffix("?")
 
 
 def capture_histories(archives: DataFrame, captures_per_task: int = CAPTURES_PER_TASK) -> DataFrame:

@@ -65,6 +65,10 @@ def find_contamination(
     one without words or text has none. An item without an ``item_id`` hits but is not listed. A
     benchmark of more than ``broadcast_bytes`` is taken in parts of that size, a scan for each.
 
+    A null or empty text has no words, and a long one is scanned whole. Every row with a ``doc_id``,
+    repeated or not, gives one row; a repeated item counts once, and an empty benchmark hits
+    nothing. Other columns are ignored.
+
     Returns:
         doc_id, text, n_words, hit_words (their numbers, from 0), item_ids (distinct, ascending)
         and spans (the runs of hit words, as UTF-8 byte offsets).

@@ -14,14 +14,16 @@ from downrange.llm.tables import finish_step, identified
 
 COUNTERS = 4096
 
-# A summary is made of at most 2^16 rows, and this many summaries are merged in one place.
-_RUN_BITS, _FAN_IN = 16, 64
+# A summary is made of a run of at most 2^16 rows.
+_RUN_BITS = 16
 
 
 def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Report every row with the row that stays for it.
 
-    Null, empty and blank texts are all equal. A repeated row counts in ``group_size`` each time.
+    Null, empty and blank texts are all equal, and long ones are compared whole. Every row with a
+    ``doc_id`` gives one row; a repeated one counts in ``group_size`` each time and is ``kept`` each
+    time or never. Other columns are ignored.
 
     Returns:
         doc_id, keep_id, group_size, kept and text_sha256 (of the text without white space).
@@ -76,29 +78,26 @@ def misra_gries(keys: DataFrame, counters: int) -> DataFrame:
     """Summarise the column ``key`` in at most ``counters`` rows of ``key`` and ``weight``.
 
     A weight falls short of the key's count by at most 1 in ``counters + 1`` of all rows, so every
-    key with more rows than that is listed. Runs of rows are summarised apart, and the summaries
-    merged in a tree (Agarwal and others, *Mergeable Summaries*, 2012).
+    key with more rows than that is listed. Runs of rows are summarised apart and the summaries
+    added up; both steps lower all counters by the first one that has no room (Agarwal and others,
+    *Mergeable Summaries*, 2012).
     """
-    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
-    entries = keys.select(F.xxhash64(run).alias("summary"), "key", F.lit(1).alias("weight"))
-    summaries = _decrement(entries, counters)
-    for n_left in (_FAN_IN**2, _FAN_IN, 1):
-        merged = summaries.withColumn("summary", F.pmod("summary", F.lit(n_left)))
-        summaries = _decrement(merged, counters)
-    return summaries.drop("summary")
-
-
-def _decrement(entries: DataFrame, counters: int) -> DataFrame:
-    """Add up each summary's counters, and lower all alike until ``counters`` at most are left."""
-    totals = (
-        entries.repartition("summary")
-        .groupBy("summary", "key")
-        .agg(F.sum("weight").alias("weight"))
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS).alias("run")
+    counts = keys.select(run, "key").repartition("run").groupBy("run", "key").count()
+    heaviest_first = Window.partitionBy("run").orderBy(F.desc("count"))
+    whole_run = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.col("count") - F.zeroifnull(F.nth_value("count", counters + 1).over(whole_run))
+    summaries = counts.select("key", weight.alias("weight")).where(F.col("weight") > 0)
+
+    merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
+    heaviest = merged.orderBy(F.desc("weight")).limit(counters + 1)
+    surplus = F.when(F.count("*") > counters, F.min("weight")).otherwise(0).alias("surplus")
+    return (
+        heaviest.agg(F.collect_list(F.struct("key", "weight")).alias("counters"), surplus)
+        .select("surplus", F.inline("counters"))
+        .select("key", (F.col("weight") - F.col("surplus")).alias("weight"))
+        .where(F.col("weight") > 0)
     )
-    heaviest_first = Window.partitionBy("summary").orderBy(F.desc("weight"))
-    whole = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surplus = F.zeroifnull(F.nth_value("weight", counters + 1).over(whole))
-    return totals.withColumn("weight", F.col("weight") - surplus).where(F.col("weight") > 0)
 
 
 def _identity() -> list[Column]:

@@ -60,6 +60,10 @@ def similarity_classes(
     Each set is first compared within one tile of its likeliest home, which connects most of a large
     group in linear time. Then all candidates are verified that this has not connected yet.
 
+    A null, empty or blank text is a class by itself, a long one is compared whole, and a pair right
+    at the threshold is similar. Every row with a ``doc_id``, repeated or not, gives one row. Other
+    columns are ignored.
+
     Returns:
         For every row doc_id, n_shingles, component_id (the smallest doc_id that it reaches, its own
         included) and set_id (the smallest doc_id with the same non-empty set, or its own).
@@ -116,7 +120,8 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             spelled = as_bytes(cut_bytes(hashes.view(np.uint8), bounds * hashes.itemsize))
             seats = similarity.seats(np.diff(bounds))
             places = pa.StructArray.from_arrays([seats.band, seats.distance], ["band", "distance"])
-            listed = pa.ListArray.from_arrays(np.searchsorted(seats.row, range(len(bounds))), places)
+            firsts = np.searchsorted(seats.row, range(len(bounds)))
+            listed = pa.ListArray.from_arrays(firsts, places)
             digests = list(map(xxhash.xxh3_128_digest, spelled))
             yield [rows["doc_id"], np.diff(bounds), digests, listed]
 

@@ -38,6 +38,9 @@ def repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFra
 def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     """Cut the runs of ``repeated_lines``, with any blank lines inside them, out of the texts.
 
+    A null text is empty, and a long one is read whole. Every row with a ``doc_id`` gives one row,
+    and a repeated row does not repeat its own lines. Other columns are ignored.
+
     Returns:
         doc_id, n_lines (an empty text has one), n_removed, spans (of lines) and the remaining text.
     """

@@ -82,6 +82,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Cut ``repeated_spans`` out of the texts.
 
+    A null text is empty, and a long one is searched whole. Every row with a ``doc_id`` gives one
+    row, and a repeated row does not repeat its own bytes. Other columns are ignored.
+
     Returns:
         doc_id, n_bytes, n_removed, spans, kept (the remaining bytes) and text (the same as a
         string, with U+FFFD for a character that a span cuts through).
@@ -143,7 +146,7 @@ def _join_pieces(found: DataFrame) -> DataFrame:
 
 
 def _widen(found: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Extend each piece beyond its home while all occurrences agree, by up to ``reach`` each way."""
+    """Extend each piece by up to ``reach`` each way, as far as all its occurrences agree."""
 
     def flanks(data: Column, place: Column) -> Column:
         n_before = F.least(place.start, F.lit(reach))
@@ -161,7 +164,8 @@ def _widen(found: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
 
     places = found.groupBy("doc_id").agg(F.collect_list(F.struct(found.columns)).alias("places"))
     flanked = with_value(
-        F.col("text").cast("binary"), lambda data: F.transform("places", lambda at: flanks(data, at))
+        F.col("text").cast("binary"),
+        lambda data: F.transform("places", lambda place: flanks(data, place)),
     )
     sides = texts.join(places, "doc_id").select(F.inline(flanked)).groupBy("piece")
     gains = finish_step(sides.agg(agreed("left"), agreed("right")))

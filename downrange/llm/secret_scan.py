@@ -65,6 +65,9 @@ def find_secrets(
     Rules with mandatory trigrams are verified on the candidates from ``index``, a stored result of
     ``build_index`` that is otherwise built on the way. The other rules scan every text.
 
+    A null or empty text has no secrets, and a long one is scanned whole. Rows without a ``doc_id``
+    and other columns are ignored.
+
     Returns:
         doc_id, kind, start, end (code points from 0, the end excluded) and secret.
     """

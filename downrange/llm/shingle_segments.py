@@ -19,7 +19,7 @@ from downrange.llm.batches import (
     split_words,
 )
 
-# Band b holds the set sizes from _BAND_STARTS[b] up to the next start, which is half as large again.
+# Band b holds the set sizes from _BAND_STARTS[b] up to the next start, half as large again.
 _BAND_STARTS = np.unique([3**power // 2**power for power in range(64)])
 
 # Overlaps are counted over this many shingles at a time.
@@ -113,7 +113,8 @@ class Similarity:
         sizes = np.bincount(row, minlength=len(texts))
 
         is_shared = np.bincount(shingle) > 1
-        row, column = row[is_shared[shingle]], (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]]
+        kept = is_shared[shingle]
+        row, column = row[kept], (np.cumsum(is_shared) - 1)[shingle[kept]]
         left, right, n_shared = np.flatnonzero(left), np.flatnonzero(right), is_shared.sum()
         common = np.zeros((len(left), len(right)), np.int64)
         for first in range(0, n_shared, _MATRIX_COLUMNS):

@@ -53,7 +53,8 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, min_length: int) -> It
 
     # An open interval is [depth, first rank, byte before it, first place in each child].
     stack = [[0, 0, _DIVERSE, []]]
-    for rank, (first, left, depth) in enumerate(zip(order.data, before[ranks].data, with_next.data)):
+    leaves = zip(order.data, before[ranks].data, with_next.data)
+    for rank, (first, left, depth) in enumerate(leaves):
         start = rank
         while depth < stack[-1][0]:
             length, start, shared_left, firsts = stack.pop()

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from downrange.runtime import checkpoint_as_table, session_setting
-from downrange.sources.tables import check_schema, table_path
+from downrange.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string",
@@ -17,8 +18,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def load_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a corpus table, failing before any work is done if it lacks a declared column."""
-    return check_schema(spark.read.parquet(table_path(input_dir, name)), SCHEMAS[name], name)
+    """Read a corpus table with its declared columns in their types. Further columns may follow."""
+    typed = {f.name: F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(SCHEMAS[name])}
+    return spark.read.parquet(table_path(input_dir, name)).withColumns(typed)
 
 
 def identified(docs: DataFrame) -> DataFrame:

@@ -76,6 +76,10 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """Score every document from 0 to 1. Without words, or without a model, it scores 0.
 
+    A null text has no words, a long one has more windows, and of equally bad windows the first is
+    the worst. Every row with a ``doc_id``, repeated or not, gives one row. Other columns are
+    ignored.
+
     Returns:
         doc_id, score, n_windows and worst_word (where its worst window starts; null if none).
     """

@@ -56,7 +56,8 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads with ``min_revisit_bytes``
     or more, the smallest ``page_id`` is the response, and the others revisit it. A null url is
     written as about:blank and a null time as the start of 1970. A row without a ``page_id`` is left
-    out, and a repeated row is written each time.
+    out, a repeated row is written each time, and a page of any size is one record. No pages give no
+    archives. Other columns are ignored.
 
     Args:
         captured_at: each page's time of capture.

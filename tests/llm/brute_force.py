@@ -113,7 +113,8 @@ def components(docs: Documents, width: int = 5, percent: int = 80) -> dict[int,
 
 
 def base_secrets(text: str) -> list[str]:
-    assign = r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+    assign = r"(password|passwd|secret|token|api_?key)"
+    assign += r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
     rules = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),

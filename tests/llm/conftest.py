@@ -14,7 +14,8 @@ def docs_of(spark):
     def make(texts, n_partitions=3):
         texts = texts if isinstance(texts, dict) else dict(enumerate(texts))
         columns = [pa.array(texts, pa.int64()), pa.array(texts.values(), pa.string())]
-        return spark.createDataFrame(pa.table(columns, ["doc_id", "text"])).repartition(n_partitions)
+        docs = spark.createDataFrame(pa.table(columns, ["doc_id", "text"]))
+        return docs.repartition(n_partitions)
 
     return make
 

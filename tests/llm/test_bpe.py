@@ -45,7 +45,7 @@ def test_texts_side_by_side_are_encoded_as_the_library_encodes_each(tools, texts
 
 
 def test_overlapping_and_unreachable_merges_give_the_librarys_ids(tmp_path):
-    merges = [("a", "a"), ("b", "c"), ("a", "b"), ("ab", "c"), ("aa", "a"), ("aa", "aa"), ("c", "ab")]
+    merges = [tuple(pair.split("+")) for pair in "a+a b+c a+b ab+c aa+a aa+aa c+ab".split()]
     spellings = [*pre_tokenizers.ByteLevel.alphabet(), *map("".join, merges)]
     library = Tokenizer(models.BPE({spelling: i for i, spelling in enumerate(spellings)}, merges))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)

@@ -32,8 +32,9 @@ def test_hits_are_verified_even_if_all_hashes_collide(spark, docs_of, monkeypatc
 
 
 def test_passages_are_cut_out_and_no_window_crosses_documents(spark, docs_of):
-    docs = docs_of(["Né? What is, the ANSWER! Rest. what is the answer", "what is", "the answer"], 1)
-    cleaned = remove_passages(docs.orderBy("doc_id"), benchmark_of(spark, [(1, "What is the answer")]))
+    docs = docs_of(["Né? What is, the ANSWER! Rest. what is the answer", "what is", "the answer"])
+    side_by_side = docs.coalesce(1).orderBy("doc_id")
+    cleaned = remove_passages(side_by_side, benchmark_of(spark, [(1, "What is the answer")]))
     assert_same_rows(cleaned, [(0, "Né? ! Rest. "), (1, "what is"), (2, "the answer")])
 
 

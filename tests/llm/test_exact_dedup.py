@@ -11,7 +11,8 @@ KEEP_IDS = [30 if i % 3 == 0 else i // 3 * 3 + 1 for i in range(300)]
 def test_a_summary_of_many_runs_keeps_its_guarantee(spark, monkeypatch):
     monkeypatch.setattr("downrange.llm.exact_dedup._RUN_BITS", 6)
     keys = spark.range(1, 5001, numPartitions=5).selectExpr("5000 div (id * 37 % 5000 + 1) AS key")
-    counts, weights = Counter(row.key for row in keys.collect()), dict(misra_gries(keys, 7).collect())
+    counts = Counter(row.key for row in keys.collect())
+    weights = dict(misra_gries(keys, 7).collect())
     assert 2 <= len(weights) <= 7
     assert all(0 <= count - weights.get(key, 0) <= 5000 / 8 for key, count in counts.items())
 

@@ -13,7 +13,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import edited, prose
 from tests.support.compare import assert_same_rows
 
-STRINGS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"abababab", b"a" * 9]), min_size=1, max_size=8)
+PIECES = [b"a", b"b", b"\0", b"abababab", b"a" * 9]
+STRINGS = st.lists(st.sampled_from(PIECES), min_size=1, max_size=8)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -37,7 +38,7 @@ def test_spans_are_exact_whatever_the_sample_finds(docs_of, monkeypatch, min_byt
         *(edited(story, seed, seed % 4) for seed in range(100)),
         *(f"{prose(seed, 20)} {line} {prose(seed % 5, 20)}" for seed in range(100, 180)),
         *("".join(draw.choices(["a", "b", "ab" * 60], [30, 30, 1], k=150)) for _ in range(30)),
-        *("z" * n for n in (min_bytes - 1, min_bytes + 1, min_bytes, 5000)),
+        *("z" * n for n in (min_bytes - 1, min_bytes + 1, min_bytes, 50_000)),
     ]
     removed = brute_force.repeated_bytes(list(enumerate(texts)), min_bytes)
     expected = [(i, *run) for i, places in removed.items() for run in brute_force.runs(places)]
@@ -52,11 +53,12 @@ def test_groups_are_maximal_and_complete_across_homes(docs_of):
         groups[encoded[first][at : at + length], (first, at), n_occurrences].append(tuple(place))
 
     for (repeat, first, n_occurrences), places in groups.items():
-        ends = [(i, part) for i, data in enumerate(encoded) for part in data.split(repeat)[:-1]]
-        assert len(set(places)) == len(places) == len(ends) == n_occurrences and min(places) == first
+        assert n_occurrences == sum(data.count(repeat) for data in encoded)
+        assert len(set(places)) == len(places) == n_occurrences and min(places) == first
         assert all(encoded[i].startswith(repeat, at) for i, at in places)
         for shift in (-1, len(repeat)):
             beside = {encoded[i][at + shift : at + shift + 1] for i, at in places}
             assert b"" in beside or len(beside) > 1
     counts = {repeat.decode(): n_occurrences for repeat, _, n_occurrences in groups}
-    assert counts.items() >= {common: 70, f"0{common}": 7, f"{common}1": 11, long: 2, rare: 2}.items()
+    expected = {common: 70, f"0{common}": 7, f"{common}1": 11, long: 2, rare: 2}
+    assert counts.items() >= expected.items()

@@ -34,7 +34,8 @@ def shard_of(ids: np.ndarray, block_ids: int, plane_bits: int) -> pa.Buffer:
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2)).map("".join), max_size=4))
 def test_encoding_word_by_word_gives_the_librarys_ids(encoders, texts):
     library, encode = encoders
-    found = [np.frombuffer(ids, ID_TYPE) for ids in encode(pa.array(texts, pa.string())).to_pylist()]
+    packed = encode(pa.array(texts, pa.string())).to_pylist()
+    found = [np.frombuffer(ids, ID_TYPE) for ids in packed]
     assert list(map(list, found)) == [library.encode(text).ids for text in texts]
 
 
@@ -42,7 +43,8 @@ def test_encoding_word_by_word_gives_the_librarys_ids(encoders, texts):
 @pytest.mark.parametrize("n_ids", [1, 100, 333])
 def test_any_run_of_ids_is_read_back(plane_bits, n_ids):
     draw = np.random.default_rng(n_ids)
-    ids = draw.integers(2**32, size=n_ids, dtype=ID_TYPE) >> draw.integers(32, size=n_ids, dtype="u1")
+    ids = draw.integers(2**32, size=n_ids, dtype=ID_TYPE)
+    ids >>= draw.integers(32, size=n_ids, dtype="u1")
     reader = ShardReader(pa.BufferReader(shard_of(ids, 50, plane_bits)))
     for offset in range(0, n_ids, 49):
         for end in (offset + 1, n_ids):
@@ -58,8 +60,9 @@ def test_planes_of_zeros_take_no_room_and_a_cut_off_shard_is_refused():
 
 def test_some_documents_are_read_from_the_version_in_force(spark, docs_of, tmp_path):
     path, texts = jobs.tokenizer_path(jobs.BYTE_TOKENIZER), [prose(i, i % 9) for i in range(40)]
+    encoder = library_encoder(spark, path)
     for docs in (docs_of(["replaced"]), docs_of(texts)):
-        write_tokens(docs, str(tmp_path), library_encoder(spark, path), 7, plane_bits=1, block_ids=16)
+        write_tokens(docs, str(tmp_path), encoder, 7, plane_bits=1, block_ids=16)
     ids = [[*encoding.ids, 7] for encoding in Tokenizer.from_file(path).encode_batch(texts)]
     read = read_tokens(spark, str(tmp_path), F.col("doc_id") % 3 > 0)
     expected = [(i, sum(map(len, ids[:i])), ids[i]) for i in range(40) if i % 3]

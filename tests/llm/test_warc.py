@@ -60,7 +60,10 @@ def test_url_keys(url, key):
 def test_payloads_come_back_and_small_ones_are_never_revisits(spark, folder):
     read = records(warc.read_archives(warc.list_archives(spark, str(folder))))
     payloads = {record["record_id"]: record["payload"] for record in read}
-    resolved = [(r["url"], payloads[r["refers_to"] or r["record_id"]], r["captured_at"]) for r in read]
+    resolved = [
+        (record["url"], payloads[record["refers_to"] or record["record_id"]], record["captured_at"])
+        for record in read
+    ]
     assert_same_rows(resolved, [(url, html.encode(), seen) for _, url, html, seen in PAGES])
     assert Counter(record["record_type"] for record in read) == {"response": 48, "revisit": 72}
 
