@@ -47,35 +47,42 @@ def library_encoder(spark: SparkSession, path: str) -> EncoderFactory:
     ]
     marks = (re.fullmatch(r"<[^\s,.]+>", token["content"]) for token in spec["added_tokens"])
     by_word = steps == _CASELESS_WORD_STEPS and all(marks) and not spec["model"].get("dropout")
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def make_encoder() -> Callable[[pa.Array], pa.Array]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        model = tokenizer.model
+    def workers_encoder() -> Callable[[pa.Array], pa.Array]:
+        # A worker keeps its copy of a broadcast from task to task, and so the words that it met.
+        if "encoder" not in (kept := shared.value):
+            kept["encoder"] = _make_encoder(kept["definition"], by_word)
+        return kept["encoder"]
 
-        def encode_text(text: bytes) -> bytes:
-            if by_word and _PLAIN_WORD.fullmatch(text):
-                spelled = text.decode("latin-1")
-                spelled = spelled if text.isascii() else spelled.translate(BYTE_SPELLING)
-                ids = [token.id for token in model.tokenize(spelled)]
-            else:
-                ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
+    return workers_encoder
 
-        memory = WordMemory(partial(map, encode_text))
 
-        def encode_words(texts: pa.Array) -> pa.Array:
-            words = split_words(_with_fewer_spellings(texts), NOT_SPACE, fold_case=False)
-            return memory.encode_texts(words.vocabulary, words.codes, words.bounds)
+def _make_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    model = tokenizer.model
 
-        def encode_whole(texts: pa.Array) -> pa.Array:
-            return pa.array(map(encode_text, as_bytes(texts.cast(pa.binary()))), pa.large_binary())
+    def encode_text(text: bytes) -> bytes:
+        if by_word and _PLAIN_WORD.fullmatch(text):
+            spelled = text.decode("latin-1")
+            spelled = spelled if text.isascii() else spelled.translate(BYTE_SPELLING)
+            ids = [token.id for token in model.tokenize(spelled)]
+        else:
+            ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-        return encode_words if by_word else encode_whole
+    memory = WordMemory(partial(map, encode_text))
 
-    return make_encoder
+    def encode_words(texts: pa.Array) -> pa.Array:
+        words = split_words(_with_fewer_spellings(texts), NOT_SPACE, fold_case=False)
+        return memory.encode_texts(words.vocabulary, words.codes, words.bounds)
+
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        return pa.array(map(encode_text, as_bytes(texts.cast(pa.binary()))), pa.large_binary())
+
+    return encode_words if by_word else encode_whole
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:

@@ -28,7 +28,7 @@ from downrange.llm.batches import bounds_of, cut_bytes, flat_bytes, map_slices,
 from downrange.llm.tables import texts_of
 from downrange.llm.task_files import create, open_file, unique_name
 from downrange.llm.token_ids import ID_TYPE, EncoderFactory
-from downrange.runtime import estimated_bytes, local_frame
+from downrange.runtime import local_frame
 from downrange.sources.filesystem import qualified
 from downrange.sources.outputs import current_folder, new_version
 
@@ -40,9 +40,6 @@ _SHARD_STARTS = "shard string, shard_start bigint"
 # A reading task hands over about this many ids at a time.
 _READ_IDS = 1 << 20
 
-# Bounds the number of files, also where the optimizer's estimate of the input is far too high.
-_MAX_SHARDS_PER_CORE = 128
-
 
 def write_tokens(
     docs: DataFrame,
@@ -52,21 +49,23 @@ def write_tokens(
     *,
     plane_bits: int = 8,
     block_ids: int = 1 << 16,
-    shard_bytes: int = 128 << 20,
+    shard_documents: int = 10_000,
 ) -> None:
     """Replace the token files under ``root`` with the encoded documents, each ended by ``end_id``.
 
-    An empty text is the end id alone. A repeated row is written each time.
+    A null or empty text is the end id alone, and a long one spans as many blocks as it needs. A row
+    without a ``doc_id`` is left out, a repeated row is written each time, and rows that tie in
+    ``doc_id`` are ordered by text. No rows give no shards. Other columns are ignored.
 
     Args:
         plane_bits: 8 for byte planes, 1 for bit planes.
-        shard_bytes: about how much of the stored input goes into one shard.
+        shard_documents: about the most in one shard; fewer if that keeps all cores busy.
     """
     if plane_bits not in (1, 8):
         raise ValueError("planes are 1 or 8 bits wide")
     spark, texts = docs.sparkSession, texts_of(docs)
     cores = spark.sparkContext.defaultParallelism
-    waves = min(math.ceil(estimated_bytes(docs) / shard_bytes / cores), _MAX_SHARDS_PER_CORE)
+    waves = math.ceil(texts.count() / shard_documents / cores)
     ranged = texts.repartitionByRange(cores * max(waves, 1), "doc_id")
 
     with new_version(spark, root) as folder:

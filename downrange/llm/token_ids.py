@@ -43,7 +43,7 @@ def id_count(token_ids: Column | str) -> Column:
 
 
 class WordMemory:
-    """Has each distinct word encoded once in a task, and starts afresh at ``max_bytes``."""
+    """Has each distinct word encoded once, and starts afresh at ``max_bytes``."""
 
     def __init__(
         self, encode: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 160 << 20
