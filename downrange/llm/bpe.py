@@ -29,6 +29,9 @@ _MAX_PAIRS = 500_000
 # The trie of a slice's new words takes many times the slice's size.
 _SLICE_BYTES = 2 << 20
 
+_ENCODED = "doc_id bigint, token_ids binary"
+_DECODED = f"{_ENCODED}, text string"
+
 
 class Vocabulary(NamedTuple):
     """The tokens of a byte-level BPE model, and how merges make them."""
@@ -73,27 +76,31 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(ids, merges, reserved)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
     """Give each document its packed ``token_ids``.
 
     A null or empty text has none, a word of any length is encoded whole, and bytes that are not
     UTF-8 count as U+FFFD. Every row with a ``doc_id``, repeated or not, gives one row, so no rows
     give none. Other columns are ignored.
+
+    ``with_decoded`` adds the ``text`` that ``decode`` would, without a second Python worker.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def work(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         known = Vocabulary(*shared.value)
         splitter, memory = WordSplitter(known.reserved), WordMemory(TrieEncoder(known).encode)
+        spellings = _spellings(known)
         for rows in slices:
             data, bounds = flat_bytes(rows["text"])
             cuts = splitter.word_bounds(data, bounds)
             words = cut_bytes(data, cuts).dictionary_encode()
             firsts = np.searchsorted(cuts, bounds)
-            yield [rows["doc_id"], memory.encode_texts(words.dictionary, words.indices, firsts)]
+            ids = memory.encode_texts(words.dictionary, words.indices, firsts)
+            yield [rows["doc_id"], ids, *([_spell(ids, spellings)] if with_decoded else [])]
 
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    return map_slices(texts, work, "doc_id bigint, token_ids binary", slice_bytes=_SLICE_BYTES)
+    return map_slices(texts, work, _DECODED if with_decoded else _ENCODED, slice_bytes=_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -102,21 +109,26 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Reserved tokens are spelled out, unknown ids are skipped, ids that end within a character give
     U+FFFD, and null ids give an empty text.
     """
-    spelling = {i: token for token, i in [*vocabulary.ids.items(), *vocabulary.reserved.items()]}
-    unknown = max(spelling) + 1
-    table = pa.array([spelling.get(i, b"") for i in range(unknown + 1)], pa.large_binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(_spellings(vocabulary))
 
     def work(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for rows in slices:
-            packed, bounds = flat_bytes(rows["token_ids"])
-            data, ends = flat_bytes(shared.value.take(np.minimum(packed.view(ID_TYPE), unknown)))
-            texts = as_bytes(cut_bytes(data, ends[bounds // ID_TYPE.itemsize]))
-            yield [*rows.columns, [text.decode(errors="replace") for text in texts]]
+        return ([*rows.columns, _spell(rows["token_ids"], shared.value)] for rows in slices)
 
-    schema = "doc_id bigint, token_ids binary, text string"
     ids = encoded.select("doc_id", "token_ids")
-    return map_slices(ids, work, schema, "token_ids", _SLICE_BYTES)
+    return map_slices(ids, work, _DECODED, "token_ids", _SLICE_BYTES)
+
+
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """Give the bytes of each id, and last the empty spelling of all unknown ones."""
+    known = {i: token for token, i in [*vocabulary.ids.items(), *vocabulary.reserved.items()]}
+    return pa.array([known.get(i, b"") for i in range(max(known) + 2)], pa.large_binary())
+
+
+def _spell(token_ids: pa.Array, spellings: pa.Array) -> list[str]:
+    packed, bounds = flat_bytes(token_ids)
+    data, ends = flat_bytes(spellings.take(np.minimum(packed.view(ID_TYPE), len(spellings) - 1)))
+    texts = as_bytes(cut_bytes(data, ends[bounds // ID_TYPE.itemsize]))
+    return [text.decode(errors="replace") for text in texts]
 
 
 class TrieEncoder:
