@@ -42,8 +42,8 @@ def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give doc_id, packed token_ids, the text that they decode to, and n_tokens (0 for null)."""
     vocabulary = bpe.load_vocabulary(tokenizer_path(BYTE_TOKENIZER))
-    decoded = bpe.decode(bpe.encode(spread(docs), vocabulary), vocabulary)
-    return decoded.withColumn("n_tokens", id_count("token_ids"))
+    encoded = bpe.encode(spread(docs), vocabulary, with_decoded=True)
+    return encoded.withColumn("n_tokens", id_count("token_ids"))
 
 
 STAGES = [
