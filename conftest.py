@@ -65,3 +65,28 @@ def no_broadcast(setting):
     """Makes joins behave as they do when both sides are large."""
     with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """Gives a function that spells out a frame's physical plan."""
+
+    def explain(df) -> str:
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def lose_executor(spark):
+    """Gives a function that forgets every cached block and shuffle output of the local executor."""
+
+    def lose():
+        context = spark.sparkContext._jsc
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    return lose

@@ -15,15 +15,6 @@ from downrange.streaming.pages import of_newest_revisions
 from tests.support.compare import assert_same_rows
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df) -> str:
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     "job",
     [

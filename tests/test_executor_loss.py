@@ -9,20 +9,6 @@ from downrange.plans.sites import surroundings
 from tests.support.compare import assert_same_rows, records
 
 
-@pytest.fixture
-def lose_executor(spark):
-    """Gives a function that forgets every cached block and shuffle output of the local executor."""
-
-    def lose():
-        context = spark.sparkContext._jsc
-        environment = context.sc().env()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in context.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(rdd_id, True)
-
-    return lose
-
-
 @pytest.mark.parametrize(
     "job", [table.launch_table, cores.core_reuse_history, surroundings.nearest_features]
 )
@@ -37,11 +23,11 @@ def test_training_goes_on_after_a_loss_before_every_pass(
     spark, tiny_dir, lose_executor, monkeypatch
 ):
     undisturbed = fitting.kernel_svm_predictions(spark, tiny_dir)
-    total = TrainingSet.total
+    one_pass = TrainingSet.map
 
-    def total_after_a_loss(training, measure):
+    def pass_after_a_loss(*arguments):
         lose_executor()
-        return total(training, measure)
+        return one_pass(*arguments)
 
-    monkeypatch.setattr(TrainingSet, "total", total_after_a_loss)
+    monkeypatch.setattr(TrainingSet, "map", pass_after_a_loss)
     assert_same_rows(fitting.kernel_svm_predictions(spark, tiny_dir), undisturbed)
