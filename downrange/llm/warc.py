@@ -56,8 +56,9 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads with ``min_revisit_bytes``
     or more, the smallest ``page_id`` is the response, and the others revisit it. A null url is
     written as about:blank and a null time as the start of 1970. A row without a ``page_id`` is left
-    out, a repeated row is written each time, and a page of any size is one record. No pages give no
-    archives. Other columns are ignored.
+    out, a repeated row is written each time, rows that share a ``page_id`` are each judged by their
+    own payload, and a page of any size is one record. No pages give no archives. Other columns are
+    ignored.
 
     Args:
         captured_at: each page's time of capture.
@@ -74,7 +75,9 @@ def write_archives(
         capture.alias("capture"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
-    planned = spread(records).join(_revisits(records, min_revisit_bytes), "page_id", "left")
+    paired = spread(records).join(_revisits(records, min_revisit_bytes), "page_id", "left")
+    original = F.col("originals")[F.hex(_payload_key())]
+    planned = paired.select("capture", "payload", original.alias("original"))
 
     with new_version(spark, root) as folder:
         archive_folder = qualified(spark, f"{folder}/archives")
@@ -164,16 +167,19 @@ def read_captures(archives: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
-    """Give the ``page_id`` of each revisit with the ``original`` capture of its payload.
-
-    Payloads are compared by SHA-256, since different ones with the same SHA-1 can be made.
-    """
+    """Give the ``page_id`` of each revisit, with ``originals``: first captures by payload key."""
     large = records.where(F.length("payload") >= min_bytes)
-    keyed = finish_step(large.select("capture", F.unhex(F.sha2("payload", 256)).alias("key")))
+    keyed = finish_step(large.select("capture", _payload_key().alias("key")))
     groups = keyed.groupBy("key").agg(F.min("capture").alias("original"), F.count("*").alias("n"))
     paired = balanced_join(keyed, finish_step(groups.where(F.col("n") > 1)), "key")
     later = paired.where(F.col("capture.page_id") != F.col("original.page_id"))
-    return finish_step(later.groupBy("capture.page_id").agg(F.min("original").alias("original")))
+    originals = F.map_from_entries(F.collect_set(F.struct(F.hex("key"), "original")))
+    return finish_step(later.groupBy("capture.page_id").agg(originals.alias("originals")))
+
+
+def _payload_key() -> Column:
+    """Tell payloads apart by SHA-256, since different ones with the same SHA-1 can be made."""
+    return F.unhex(F.sha2("payload", 256))
 
 
 def _spell_record(row: dict, crawl: str) -> tuple[dict[str, str], bytes]:

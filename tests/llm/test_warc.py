@@ -89,3 +89,11 @@ def test_a_cut_off_archive_is_an_error():
     assert [record.block for record in unpack_records(io.BytesIO(archive))] == [b"block"] * 2
     with pytest.raises(ValueError, match="not one whole"):
         list(unpack_records(io.BytesIO(archive[:-5])))
+
+
+def test_no_payload_is_lost_when_different_pages_share_an_id(spark, tmp_path):
+    rows = [(1, "a", "first"), (2, "b", "first"), (2, "b", "first"), (2, "b", "second")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    archives = warc.write_archives(pages, str(tmp_path), F.timestamp_seconds("page_id"))
+    stored = warc.read_archives(archives).select(warc.page_id_of("record_id"), "payload")
+    assert_same_rows(stored, [(1, b"first"), (2, None), (2, None), (2, b"second")])
