@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,26 +48,49 @@ def map_slices(
 
     ``work`` yields lists of columns, which are converted to ``schema``.
     """
-    settings = df.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    _limit_batches(df)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, bounds = flat_bytes(batch[by])
-            firsts = np.flatnonzero(run_starts(bounds[:-1] // slice_bytes)).tolist()
-            for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-                yield batch.slice(first, end - first)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(sliced(batches)):
+        slices = (rows[part] for rows in batches for part in _parts(rows[by], slice_bytes))
+        for columns in work(slices):
             yield pa.record_batch(list(columns), schema=arrow_schema)
             pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
 
+def filter_slices(
+    df: DataFrame, text: Column, judge: Callable[[Iterator[pa.Array]], Iterator[np.ndarray]]
+) -> DataFrame:
+    """Keep the rows that ``judge`` marks, yielding a mask for each slice of their ``text``.
+
+    Rows are decided where they are read, and their other columns never enter Python.
+    """
+    _limit_batches(df)
+
+    @F.arrow_udf("boolean")
+    def stays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        slices = (texts[part] for texts in batches for part in _parts(texts, _BATCH_BYTES))
+        for mask in judge(slices):
+            yield pa.array(mask)
+            pa.default_memory_pool().release_unused()
+
+    # So marked, the costly test is neither repeated by the optimizer nor moved before a ``spread``.
+    return df.where(stays.asNondeterministic()(text))
+
+
+def _limit_batches(df: DataFrame) -> None:
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
+def _parts(values: pa.Array, n_bytes: int) -> Iterator[slice]:
+    firsts = np.flatnonzero(run_starts(flat_bytes(values)[1][:-1] // n_bytes)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(values)])
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Give the bytes of all values end to end, and the offsets that bound each. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -19,6 +19,7 @@ from downrange.llm.batches import (
     MULTIPLIER,
     HashSet,
     Words,
+    filter_slices,
     flat_bytes,
     map_slices,
     owners,
@@ -28,7 +29,7 @@ from downrange.llm.batches import (
     split_words,
 )
 from downrange.llm.spans import SPANS, bytes_outside
-from downrange.llm.tables import finish_step, texts_of, without
+from downrange.llm.tables import finish_step, identified, text_or_empty, texts_of
 
 WINDOW_WORDS = 10
 
@@ -86,9 +87,17 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, **options: int) -> Da
     return find_contamination(docs, benchmark, **options).select("doc_id", rest.alias("text"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """Drop every document that holds a window of the benchmark."""
-    return without(docs, find_contamination(docs, benchmark, **options).where(F.size("spans") > 0))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    broadcast_bytes: int = BROADCAST_TEXT_BYTES,
+) -> DataFrame:
+    """Drop the rows in whose own text ``find_contamination`` would hit a word, with no join."""
+    kept = identified(docs)
+    for number, items in enumerate(_in_parts(benchmark, broadcast_bytes)):
+        kept = _unhit(finish_step(kept) if number else kept, _windows_of(items, window_words))
+    return kept
 
 
 def _in_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
@@ -165,6 +174,23 @@ def _scan(found: DataFrame, windows: _Windows) -> DataFrame:
     return map_slices(found.select("doc_id", "text", "hit_words", "item_ids"), work, _FINDINGS)
 
 
+def _unhit(docs: DataFrame, windows: _Windows) -> DataFrame:
+    """Keep the documents that hold none of ``windows``."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(windows))
+
+    def judge(slices: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+        known = _Windows(*shared.value)
+        hash_set = HashSet(known.hashes)
+        for texts in slices:
+            words = split_words(texts, ALPHANUMERIC_OR_WIDE)
+            row_of, is_clean = owners(words.bounds), np.ones(len(texts), bool)
+            for _, starts, _ in _verified_hits(words, row_of, known, hash_set):
+                is_clean[row_of[starts]] = False
+            yield is_clean
+
+    return filter_slices(docs, text_or_empty(), judge)
+
+
 def _verified_hits(
     words: Words, row_of: np.ndarray, known: _Windows, hash_set: HashSet
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

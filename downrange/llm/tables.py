@@ -1,6 +1,6 @@
 """The corpus tables, and the steps on them that all operators share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,10 +28,14 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
+def text_or_empty() -> Column:
+    """Give a document's ``text``, empty if it is null."""
+    return F.coalesce("text", F.lit(""))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Reduce documents to ``doc_id`` and ``text``, neither of them null."""
-    text = F.coalesce("text", F.lit(""))
-    return identified(docs).select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    return identified(docs).select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
 def finish_step(df: DataFrame) -> DataFrame:

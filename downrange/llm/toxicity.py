@@ -5,15 +5,23 @@ text, and a document is as toxic as its worst window. It is fitted on a bounded
 broadcast, so that scoring shuffles nothing. A score depends on the text alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.llm.batches import Words, bounds_of, map_slices, owners, ranges, run_starts
+from downrange.llm.batches import (
+    Words,
+    bounds_of,
+    filter_slices,
+    map_slices,
+    owners,
+    ranges,
+    run_starts,
+)
 from downrange.llm.recurrent import (
     Adam,
     Weights,
@@ -23,7 +31,7 @@ from downrange.llm.recurrent import (
     project,
     sigmoid,
 )
-from downrange.llm.tables import finish_step, texts_of, without
+from downrange.llm.tables import finish_step, identified, text_or_empty, texts_of
 from downrange.llm.word_inputs import (
     N_INPUTS,
     Evidence,
@@ -88,19 +96,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
         zero, unknown = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
         scores = texts_of(docs).select("doc_id", F.lit(0.0), zero, unknown)
         return scores.toDF("doc_id", "score", "n_windows", "worst_word")
-    shared = docs.sparkSession.sparkContext.broadcast((*model[:-1], tuple(model.evidence)))
+    score = _shared_scorer(docs.sparkSession, model)
 
     def work(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        known = ToxicityModel(*shared.value[:-1], Evidence(*shared.value[-1]))
-        for rows in slices:
-            yield [rows["doc_id"], *score_texts(known, rows["text"])]
+        return ([rows["doc_id"], *score(rows["text"])] for rows in slices)
 
     return map_slices(spread(_valid_texts(docs)), work, schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.5) -> DataFrame:
-    """Drop the documents that score ``threshold`` or more."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """Drop the rows whose own text scores ``threshold`` or more, in one scan and with no join."""
+    if model is None:
+        return identified(docs).where(F.lit(threshold > 0))
+    score = _shared_scorer(docs.sparkSession, model)
+
+    def judge(slices: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+        return (scores < threshold for scores, *_ in map(score, slices))
+
+    return filter_slices(spread(identified(docs)), F.make_valid_utf8(text_or_empty()), judge)
 
 
 def score_texts(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -161,6 +174,17 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel |
     return ToxicityModel(network, embeddings, embedded_words, evidence)
 
 
+def _shared_scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[pa.Array], tuple]:
+    """Broadcast a model, whose size the sample bounds, and give its ``score_texts`` for tasks."""
+    shared = spark.sparkContext.broadcast((model[:-1], tuple(model.evidence)))
+
+    def score(texts: pa.Array) -> tuple:
+        learned, evidence = shared.value
+        return score_texts(ToxicityModel(*learned, Evidence(*evidence)), texts)
+
+    return score
+
+
 def _valid_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
 

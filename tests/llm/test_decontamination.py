@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from downrange.llm import decontamination
-from downrange.llm.decontamination import find_contamination, remove_passages
+from downrange.llm.decontamination import drop_contaminated, find_contamination, remove_passages
+from downrange.llm.tables import finish_step
 from tests.llm import brute_force
 from tests.support.compare import assert_same_rows
 
@@ -20,6 +22,9 @@ def assert_finds_all(docs, benchmark, **options):
     found = find_contamination(docs, benchmark, window_words=4, **options)
     expected = brute_force.contamination(list(enumerate(TEXTS)), ITEMS, width=4)
     assert_same_rows(found.select("doc_id", "n_words", "hit_words", "item_ids"), expected)
+    clean = [(doc_id, TEXTS[doc_id]) for doc_id, _, hits, _ in expected if not hits]
+    assert 0 < len(clean) < len(TEXTS)
+    assert_same_rows(drop_contaminated(docs, benchmark, window_words=4, **options), clean)
 
 
 def test_a_benchmark_too_large_for_one_broadcast_is_taken_in_parts(spark, docs_of):
@@ -41,3 +46,11 @@ def test_passages_are_cut_out_and_no_window_crosses_documents(spark, docs_of):
 def test_an_empty_benchmark_hits_nothing(spark, docs_of):
     cleaned = remove_passages(docs_of(["some words", None]), benchmark_of(spark, []))
     assert_same_rows(cleaned, [(0, "some words"), (1, "")])
+
+
+def test_the_filter_scans_once_and_moves_no_row(spark, docs_of, no_broadcast, plan_of):
+    docs = finish_step(docs_of(["A question?", "another", None]).withColumn("a.b", F.lit(7)))
+    kept = drop_contaminated(docs, benchmark_of(spark, [(1, "a question")]))
+    plan = plan_of(kept)
+    assert plan.count(") Scan") == 1 and "Exchange" not in plan
+    assert_same_rows(kept, [(1, "another", 7), (2, None, 7)])
