@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 from threading import Lock
 from typing import NamedTuple, TypeVar
@@ -99,13 +100,29 @@ class TrainingSet:
 
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
         """Add up an array over all blocks, in stages if there are many tasks. Returns it flat."""
+        return sum(np.frombuffer(row.total) for row in self._subtotals(measure).collect())
+
+    def from_total(
+        self, measure: Callable[[Block], np.ndarray], derive: Callable[[np.ndarray], T]
+    ) -> T:
+        """Give the plain values that ``derive`` makes of a ``total``, worked out in a task."""
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"derived": [pickle.dumps(derive(sum(_arrays(batches))))]})
+
+        # Added in a fixed order, the subtotals give the same last digits in every run.
+        in_order = self._subtotals(measure).repartition(1).sortWithinPartitions("total")
+        (row,) = in_order.mapInArrow(finish, "derived binary").collect()
+        return pickle.loads(row.derived)
+
+    def _subtotals(self, measure: Callable[[Block], np.ndarray]) -> DataFrame:
         sums = self.map(lambda blocks: _added(map(measure, blocks)), "total binary")
         n_sums = self.n_tasks
         while n_sums > _SUMS_PER_TASK:
             n_sums = math.ceil(n_sums / _SUMS_PER_TASK)
             grouped = sums.repartition(n_sums)
             sums = grouped.mapInArrow(lambda batches: _added(_arrays(batches)), "total binary")
-        return sum(np.frombuffer(row.total) for row in sums.collect())
+        return sums
 
 
 def _fold(examples: DataFrame) -> Column:
