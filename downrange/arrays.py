@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays, for use inside tasks."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,11 @@ def to_batch(columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({name: _to_arrow(values) for name, values in columns.items()})
 
 
+def rows_to_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    """Make a batch of rows of plain values, of which there may be none."""
+    return pa.RecordBatch.from_struct_array(pa.array(map(tuple, rows), pa.struct(schema)))
+
+
 def to_arrays(table: pa.Table | pa.RecordBatch, names: Iterable[str]) -> list[np.ndarray]:
     """Undo ``to_batch`` for some columns of a non-empty table."""
     columns = (table[name] for name in names)
