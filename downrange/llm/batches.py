@@ -52,7 +52,7 @@ def map_slices(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (rows[part] for rows in batches for part in _parts(rows[by], slice_bytes))
+        slices = (rows[part] for rows in batches for part in slices_of(rows[by], slice_bytes))
         for columns in work(slices):
             yield pa.record_batch(list(columns), schema=arrow_schema)
             pa.default_memory_pool().release_unused()
@@ -71,7 +71,7 @@ def filter_slices(
 
     @F.arrow_udf("boolean")
     def stays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slices = (texts[part] for texts in batches for part in _parts(texts, _BATCH_BYTES))
+        slices = (texts[part] for texts in batches for part in slices_of(texts))
         for mask in judge(slices):
             yield pa.array(mask)
             pa.default_memory_pool().release_unused()
@@ -86,7 +86,8 @@ def _limit_batches(df: DataFrame) -> None:
         settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
-def _parts(values: pa.Array, n_bytes: int) -> Iterator[slice]:
+def slices_of(values: pa.Array, n_bytes: int = _BATCH_BYTES) -> Iterator[slice]:
+    """Cut a column into stretches of whole values with about ``n_bytes`` each."""
     firsts = np.flatnonzero(run_starts(flat_bytes(values)[1][:-1] // n_bytes)).tolist()
     return map(slice, firsts, [*firsts[1:], len(values)])
 
