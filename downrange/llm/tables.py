@@ -12,6 +12,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
