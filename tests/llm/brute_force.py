@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 Documents = list[tuple[int, str]]
@@ -127,3 +127,79 @@ def base_secrets(text: str) -> list[str]:
         if len(match[group]) >= least
     )
     return [f"{kind}:{start}:{end}" for start, _, kind, end in found]
+
+
+def phrase_counts(texts: list[tuple], max_words: int = 4) -> Counter:
+    """Count each (lang, words) in rows of (lang, text). No words at all occur once per word."""
+    counts = Counter()
+    for lang, text in texts:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text or "")):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for start in range(len(words)):
+                for end in range(start, min(start + max_words, len(words)) + 1):
+                    counts["und" if lang is None else lang, words[start:end]] += 1
+    return counts
+
+
+def collocations(texts: list[tuple], min_count: int = 30, top: int = 2000) -> list[tuple]:
+    """Give (lang, rank, phrase, count, left count, right count, all words, score)."""
+    counts, absorbed, found = phrase_counts(texts), set(), defaultdict(list)
+    candidates = [key for key, count in counts.items() if len(key[1]) > 1 and count >= min_count]
+    for lang, words in candidates:
+        for start, end in combinations(range(len(words) + 1), 2):
+            inner = words[start:end]
+            if inner != words and 100 * counts[lang, words] >= 80 * counts[lang, inner]:
+                absorbed.add((lang, inner))
+    for lang, words in set(candidates) - absorbed:
+        count, cuts = counts[lang, words], []
+        for cut in range(1, len(words)):
+            left, right = counts[lang, words[:cut]], counts[lang, words[cut:]]
+            cuts.append((2_000_000 * count // (left + right), cut, left, right))
+        score, _, left, right = min(cuts)
+        found[lang].append((" ".join(words), count, left, right, counts[lang, ()], score))
+    return [
+        (lang, rank, *row)
+        for lang, rows in found.items()
+        for rank, row in enumerate(sorted(rows, key=lambda r: (-r[-1], -r[1], r[0].encode())), 1)
+        if rank <= top
+    ]
+
+
+UNIT_PATTERNS = {
+    "word": r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+",
+    "line": r"[^\n]*\n|[^\n]+",
+    "character": r"(?s).",
+}
+
+
+def infilled(doc_id: int, text: str, unit: str = "word", percent: int = 50) -> tuple:
+    """Give (number of units, form, prefix length, middle length, output)."""
+    units, digest = re.findall(UNIT_PATTERNS[unit], text), sha256(f"42:{doc_id}")
+    draws = [int(digest[start : start + 8], 16) for start in (0, 8, 16, 24)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= percent:
+        return len(units), "plain", None, None, text
+    low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (units[:low], units[low:high], units[high:]))
+    if draws[3] % 100 < 80:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def conversations(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Give the (role, text) of each conversation's turns, from (conv_id, turn, role, text)."""
+    found = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        role, text = role or "", text or ""
+        order = turn is None, turn or 0, role.encode(), hashlib.md5(text.encode()).digest()
+        found[conv_id].append((order, role, text))
+    return {conv_id: [turn[1:] for turn in sorted(turns)] for conv_id, turns in found.items()}
+
+
+def chat_digests(rows: list[tuple]) -> list[tuple]:
+    """Give (conv_id, number and digest of the turns, length and digest of the answers)."""
+    digests = []
+    for conv_id, turns in conversations(rows).items():
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        answers = "".join(text for role, text in turns if role == "assistant")
+        digests.append((conv_id, len(turns), sha256(listed), len(answers), sha256(answers)))
+    return digests
