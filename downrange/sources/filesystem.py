@@ -1,9 +1,16 @@
 """Small files and listings on any storage that the session can reach, object stores included."""
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "oss")
+_CHECKSUMMED = "org.apache.hadoop.fs.ChecksumFileSystem"
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
@@ -37,34 +44,124 @@ def size_of(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str, update: bool = False) -> None:
-    """Write a small UTF-8 file; an existing one is an error unless this is to ``update`` it."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Give the bytes of each file in a folder, by name."""
+    storage, location = _locate(spark, folder)
+    return {status.getPath().getName(): status.getLen() for status in storage.listStatus(location)}
+
+
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """Give the operating system's name for a path, or None if it is on other storage."""
     storage, location = _locate(spark, path)
-    stream = storage.create(location, update)
-    try:
+    uri = storage.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file; an existing one is an error."""
+    storage, location = _locate_plain(spark, path)
+    with closing(storage.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def write_text_at_once(spark: SparkSession, path: str, text: str) -> None:
     """Create a new small UTF-8 file that appears only when it is whole."""
-    write_text(spark, draft := f"{path}.{uuid.uuid4().hex}", text)
+    write_text(spark, draft := draft_beside(path), text)
     storage, location = _locate(spark, path)
     if storage.exists(location) or not storage.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file so that readers get the whole old one or the whole new one."""
+    write_text(spark, draft := draft_beside(path), text)
+    swap_in(spark, draft, path)
+
+
+def draft_beside(path: str) -> str:
+    """Give an unused name in the folder of ``path``, of a kind that readers of folders skip."""
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}.{name[:32]}.{uuid.uuid4().hex}.draft"
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a new folder beside ``path`` for the length of a block."""
+    storage, location = _locate(spark, folder := draft_beside(path))
+    storage.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        storage.delete(location, True)
+
+
+def swap_in(spark: SparkSession, draft: str, path: str) -> None:
+    """Give ``path`` the content of the file ``draft`` in one step, whether or not it exists.
+
+    That is a rename on HDFS and on local or mounted storage, and an upload on object stores, which
+    show it only once it is complete. On other storage the path may be missing for a moment.
+    """
+    (storage, target), (_, source) = _locate_plain(spark, path), _locate(spark, draft)
+    hadoop = spark._jvm.org.apache.hadoop
+    if storage.isDirectory(target):
+        raise IsADirectoryError(path)
+    scheme = storage.getUri().getScheme()
+    if scheme in _OBJECT_STORES:
+        _copy(spark, [draft], path)
+    elif scheme == "file":
+        # This wrapper also keeps Hadoop's checksum files in step.
+        if not hadoop.fs.LocalFileSystem(storage).rename(source, target):
+            raise OSError(f"cannot replace {path}")
+    else:
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+        overwrite[0] = hadoop.fs.Options.Rename.OVERWRITE
+        context = hadoop.fs.FileContext.getFileContext(storage.getUri(), storage.getConf())
+        context.rename(source, target, overwrite)
+
+
+def concatenate(spark: SparkSession, drafts: Sequence[str]) -> str:
+    """Put files of one folder end to end, which may use them up, and give the result's path.
+
+    The first must be empty. HDFS only relinks their blocks. Other storage needs a streaming copy.
+    """
+    storage, first = _locate_plain(spark, drafts[0])
+    if len(drafts) == 1:
+        return drafts[0]
+    if not storage.hasPathCapability(first, _CAN_CONCATENATE):
+        _copy(spark, drafts, joined := draft_beside(drafts[0]))
+        return joined
+    path_type = spark._jvm.org.apache.hadoop.fs.Path
+    others = spark.sparkContext._gateway.new_array(path_type, len(drafts) - 1)
+    for place, draft in enumerate(drafts[1:]):
+        others[place] = path_type(draft)
+    storage.concat(first, others)
+    return drafts[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     storage, location = _locate(spark, path)
-    stream = storage.open(location)
-    try:
+    with closing(storage.open(location)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
+
+
+def _copy(spark: SparkSession, sources: Sequence[str], path: str) -> None:
+    storage, location = _locate_plain(spark, path)
+    target = storage.create(location, True)
+    for source in sources:
+        with closing(storage.open(_locate(spark, source)[1])) as stream:
+            stream.transferTo(target)
+    # Closing completes an upload, so it must not happen after an error.
+    target.close()
 
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _locate_plain(spark: SparkSession, path: str):
+    """Do without the checksum file beside a local one, since two files cannot swap at once."""
+    storage, location = _locate(spark, path)
+    keeps_checksums = is_instance_of(spark.sparkContext._gateway, storage, _CHECKSUMMED)
+    return storage.getRawFileSystem() if keeps_checksums else storage, location

@@ -6,7 +6,7 @@ anything, and a job that stops midway leaves the previous version in force. Each
 one writer at a time. Removing superseded versions is left to the storage's retention rules.
 
 Beside the versions, ``_manifest.json`` lists under ``paths`` the folders that are in force, so that
-a reader needs nothing from this library.
+a reader needs nothing from this library. It is swapped in whole, so it can be read at any time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +30,9 @@ log = logging.getLogger(__name__)
 _MARKER = "_SUCCESS"
 _MANIFEST = "_manifest.json"
 _DOCUMENT = "content.json"
+_DESCRIPTION = "_description.json"
 _VERSION_NAME = re.compile(r"v(?P<number>\d+)(?P<added>_add)?(?:-(?P<tag>.+))?")
 
-# The batches of a search finish side by side under one root.
-_PUBLISHING = Lock()
-
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -63,15 +60,14 @@ def new_version(
 
 
 def publish(spark: SparkSession, root: str, manifest: dict) -> None:
-    """Bring an output's manifest up to date."""
-    content = json.dumps(manifest, indent=1)
-    with _PUBLISHING:
-        filesystem.write_text(spark, f"{root}/{_MANIFEST}", content, update=True)
+    """Bring an output's manifest up to date, by writing a draft and swapping that in."""
+    filesystem.replace_text(spark, f"{root}/{_MANIFEST}", json.dumps(manifest, indent=1))
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict:
-    """Read an output's manifest."""
-    return json.loads(filesystem.read_text(spark, f"{root}/{_MANIFEST}"))
+    """Read an output's manifest, which is empty until one has been published."""
+    path = f"{root}/{_MANIFEST}"
+    return json.loads(filesystem.read_text(spark, path)) if filesystem.exists(spark, path) else {}
 
 
 def finished_versions(spark: SparkSession, root: str) -> Iterator[Version]:
@@ -99,6 +95,20 @@ def read_document(spark: SparkSession, root: str) -> dict:
     return json.loads(filesystem.read_text(spark, f"{current_folder(spark, root)}/{_DOCUMENT}"))
 
 
+def write_described_table(df: DataFrame, root: str, description: dict) -> None:
+    """Replace a table together with a few values that belong to its rows."""
+    with new_version(df.sparkSession, root) as folder:
+        df.write.parquet(folder)
+        filesystem.write_text(df.sparkSession, f"{folder}/{_DESCRIPTION}", json.dumps(description))
+
+
+def read_described_table(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    """Read the current version of what ``write_described_table`` wrote."""
+    folder = current_folder(spark, root)
+    description = json.loads(filesystem.read_text(spark, f"{folder}/{_DESCRIPTION}"))
+    return spark.read.parquet(folder), description
+
+
 def write_report(spark: SparkSession, root: str, figures: dict) -> None:
     """Log a job's quality figures and keep them beside its output."""
     log.info("%s: %s", root.rpartition("/")[2], figures)
@@ -154,13 +164,18 @@ class StoredTable:
         """Add the rows of ``df`` all at once, and return them as read from storage."""
         return self._write(df, tag, added=True)
 
-    def reuse_or_build(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Read the version that carries ``tag``, building it first unless an earlier run did."""
+    def find(self, tag: str) -> DataFrame | None:
+        """Read the newest finished version that carries ``tag``, if there is one."""
         for version in finished_versions(self.spark, self.root):
             if version.tag == tag:
                 log.info("reusing %s", version.folder)
                 return self._scan([version.folder])
-        return self.replace(build(), tag)
+        return None
+
+    def reuse_or_build(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Read the version that carries ``tag``, building it first unless an earlier run did."""
+        found = self.find(tag)
+        return self.replace(build(), tag) if found is None else found
 
     def _write(self, df: DataFrame, tag: str | None, added: bool) -> DataFrame:
         with new_version(self.spark, self.root, tag, added) as folder:

@@ -42,12 +42,17 @@ class Sink:
             folder = f"{self.root}/batch-{batch_id:06d}-{uuid.uuid4().hex}"
             after = {"schema": batch.schema.jsonValue(), **self._apply(batch, before, folder)}
             filesystem.write_text_at_once(self.spark, record, json.dumps(after))
-        publish(self.spark, self.root, self._record(batch_id))
+        publish(self.spark, self.root, {"batch_id": batch_id, **self._record(batch_id)})
 
     def read(self) -> DataFrame:
-        """Read the table as it is now."""
-        manifest = read_manifest(self.spark, self.root)
-        return self._scan(manifest["paths"], StructType.fromJson(manifest["schema"]))
+        """Read the table as of its last commit record, which a stop may have left unpublished."""
+        batch_id = read_manifest(self.spark, self.root).get("batch_id", -1)
+        while filesystem.exists(self.spark, self._record_path(batch_id + 1)):
+            batch_id += 1
+        if batch_id < 0:
+            raise FileNotFoundError(f"no batch has been committed under {self.root}")
+        record = self._record(batch_id)
+        return self._scan(record["paths"], StructType.fromJson(record["schema"]))
 
     def _apply(self, batch: DataFrame, before: dict, folder: str) -> dict:
         """Write what changes to ``folder``, and give the record that follows ``before``."""
