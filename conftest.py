@@ -1,6 +1,7 @@
 """The one session and the input folders that all tests share."""
 
 import os
+import uuid
 from functools import partial
 
 import pytest
@@ -67,6 +68,31 @@ def no_broadcast(setting):
         yield
 
 
+@pytest.fixture
+def range_bytes(setting):
+    """Gives a context manager within which files are read in ranges of some bytes."""
+    return lambda n_bytes: setting("spark.sql.files.maxPartitionBytes", str(n_bytes))
+
+
+@pytest.fixture
+def jobs_of(spark):
+    """Gives a function that runs an action, and lists per Spark job the tasks of its last stage."""
+    context = spark.sparkContext
+
+    def run(action) -> list[int]:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        status = context.statusTracker()
+        stages = (max(status.getJobInfo(job).stageIds) for job in status.getJobIdsForGroup(group))
+        return [info.numTasks if (info := status.getStageInfo(stage)) else 0 for stage in stages]
+
+    return run
+
+
 @pytest.fixture
 def plan_of(capsys):
     """Gives a function that spells out a frame's physical plan."""

@@ -14,8 +14,7 @@ from downrange.operators.grouping import row_count
 from downrange.operators.joins import balanced_join
 from downrange.operators.ordering import align_by_position, look_back, renumber
 from downrange.runtime import checkpoint, checkpoint_as_table
-from downrange.sources.csv_text import csv_records, header_position, named_field
-from downrange.sources.files import scan_whole_files
+from downrange.sources.csv_text import csv_records, header_position, named_field, scan_csv_parts
 from downrange.sources.tables import SchemaError, load_table
 
 # The columns of a site file: each one's header, and how its text is read.
@@ -28,6 +27,8 @@ SITE_COLUMNS = {
 
 LABEL_HEADER = "Class"
 
+_FILE_COLUMNS = ("file_id", "batch_id", "dataset", "file_no", "records_before", "content")
+
 
 class Paired(NamedTuple):
     """The outcome of pairing feature and label records."""
@@ -46,17 +47,17 @@ def load_deliveries(
     """Give the delivered files of some ``datasets``, in the layout of the ``csv_files`` table.
 
     With ``from_files`` they are one batch of CSV files in order of path. The folder holds them
-    directly, or in a subfolder per dataset if there are several.
+    directly, or in a subfolder per dataset if there are several. A large one comes in many parts.
     """
     if not from_files:
         return load_table(spark, input_dir, "csv_files").where(F.col("dataset").isin(*datasets))
 
     def scan(dataset: str) -> DataFrame:
         folder = f"{input_dir}/{dataset}" if len(datasets) > 1 else input_dir
-        return scan_whole_files(spark, folder).withColumn("dataset", F.lit(dataset))
+        return scan_csv_parts(spark, folder).withColumn("dataset", F.lit(dataset))
 
-    files = reduce(DataFrame.union, map(scan, datasets)).drop("modified_at")
-    numbers = checkpoint_as_table(renumber(files.select("path"), ["path"], "file_no"))
+    files = reduce(DataFrame.union, map(scan, datasets))
+    numbers = checkpoint_as_table(renumber(files.select("path").distinct(), ["path"], "file_no"))
     return balanced_join(files, numbers, "path").withColumn("batch_id", F.lit(1).cast("bigint"))
 
 
@@ -79,7 +80,7 @@ def site_records(files: DataFrame) -> DataFrame:
     )
     records = csv_records(files).withColumns(values).withColumn("status", status)
     return records.select(
-        *files.drop("content").columns,
+        *files.drop("content", "records_before").columns,
         "record_no",
         "status",
         *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in SITE_COLUMNS),
@@ -109,7 +110,7 @@ def pair_by_position(files: DataFrame) -> Paired:
         "header": F.when(is_feature & (F.col("record_no") == 1), F.col("header")),
     }
     wanted = files.where(F.col("dataset").isin("features", "labels"))
-    parsed = csv_records(wanted.select("file_id", "batch_id", "dataset", "file_no", "content"))
+    parsed = csv_records(wanted.select([name for name in files.columns if name in _FILE_COLUMNS]))
     records = checkpoint(parsed.withColumns(values).drop("fields"))
 
     sequence, file_order = ["batch_id", "dataset"], ["file_no", "file_id"]
@@ -140,7 +141,7 @@ def examples_from_files(
     Returns the examples, with the position as ``row_id``, and the names of the features.
     """
     features, labels = (
-        checkpoint(csv_records(scan_whole_files(spark, folder).select("path", "content")))
+        checkpoint(csv_records(scan_csv_parts(spark, folder).drop("file_id")))
         for folder in (feature_dir, label_dir)
     )
     headers = features.select("header").distinct().take(2)

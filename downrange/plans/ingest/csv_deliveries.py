@@ -15,8 +15,7 @@ from downrange.operators.deliveries import (
 )
 from downrange.operators.merging import append_unseen, not_loaded
 from downrange.runtime import checkpoint, output_folder, run_together
-from downrange.sources.csv_text import csv_records
-from downrange.sources.files import scan_whole_files
+from downrange.sources.csv_text import csv_records, scan_csv_parts
 from downrange.sources.outputs import StoredTable
 from downrange.sources.tables import load_table
 
@@ -30,7 +29,7 @@ def ingest_site_csv(
     rows. With ``from_files`` the input folder holds the CSV files themselves instead of tables.
     """
     if from_files:
-        files = scan_whole_files(spark, input_dir).drop("modified_at")
+        files = scan_csv_parts(spark, input_dir)
     else:
         deliveries = load_table(spark, input_dir, "csv_files")
         files = deliveries.where(F.col("dataset") == "sites").select("file_id", "content")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from downrange.operators.enrichment import distinct_launches
 from downrange.operators.shaping import flatten_structs, utc_date
 from downrange.runtime import output_folder
-from downrange.sources.files import scan_csv, write_csv
+from downrange.sources.files import scan_csv, write_csv, write_csv_file
 from downrange.sources.tables import load_table
 
 
@@ -15,14 +15,19 @@ def flatten_launches(spark: SparkSession, input_dir: str, separator: str = "_")
 
 
 def launch_csv_export(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, in_parts: bool = False
 ) -> DataFrame:
-    """Export every launch with its free text to ``launches_csv``, and read those files back.
+    """Export every launch with its free text to ``launches_csv``, and read that folder back.
 
-    Quotes, backslashes, line breaks and outer spaces survive; empty text comes back as null.
+    Quotes, backslashes, line breaks and outer spaces survive; empty text comes back as null. The
+    folder holds one file, which a rerun replaces. With ``in_parts``, which suits object stores, it
+    holds a version of many files per run, and a manifest that names the current one.
     """
     dated = utc_date(load_table(spark, input_dir, "launches"), "date_utc", "date")
     launches = distinct_launches(dated, "flight_number", "date", "success", "details")
-    folder = write_csv(launches, f"{output_folder(spark, output_dir)}/launches_csv")
-    # Naming the line separator keeps the reader from rewriting carriage returns inside values.
-    return scan_csv(spark, folder, launches.schema, lineSep="\n")
+    folder = f"{output_folder(spark, output_dir)}/launches_csv"
+    if in_parts:
+        folder = write_csv(launches, folder)
+    else:
+        write_csv_file(launches, f"{folder}/launches.csv")
+    return scan_csv(spark, folder, launches.schema)

@@ -14,7 +14,7 @@ from downrange.operators.map_layers import site_summary
 from downrange.operators.ordering import head_rows, rank_descending, renumber, tail_rows
 from downrange.operators.proximity import linked_groups, valid_points
 from downrange.runtime import checkpoint
-from downrange.sources.files import scan_whole_files
+from downrange.sources.csv_text import scan_csv_parts
 from downrange.sources.tables import SchemaError, declared_schema, load_table
 
 # The radius of a site's circle on the map.
@@ -27,7 +27,7 @@ def load_site_launches(
     """Read ``site_launches``, or site CSV files, whose unreadable records have no values."""
     if not site_csv_dir:
         return load_table(spark, input_dir, "site_launches")
-    records = site_records(scan_whole_files(spark, site_csv_dir).select("path", "content"))
+    records = site_records(scan_csv_parts(spark, site_csv_dir).drop("file_id"))
     launches = renumber(records, ["path", "record_no"], "row_id")
     if incomplete := launches.where(F.col("status") == "missing_column").first():
         raise SchemaError(f"{incomplete.path} lacks one of the site columns")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_POOL_PROPERTY = "spark.scheduler.pool"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets the jobs of different ``scheduler_pool`` blocks share the cores evenly.
+    "spark.scheduler.mode": "FAIR",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One session per application needs no class loader of its own, and reuses generated code.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -58,6 +61,21 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, usual)
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Give a block's Spark jobs a share of the cores, so that they need not queue behind others.
+
+    It holds for this thread and what that runs together, if ``spark.scheduler.mode`` is FAIR.
+    """
+    context = spark.sparkContext
+    usual = context.getLocalProperty(_POOL_PROPERTY)
+    context.setLocalProperty(_POOL_PROPERTY, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_POOL_PROPERTY, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
@@ -107,6 +125,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= limit
 
 
+def scan_task_bytes(spark: SparkSession) -> int:
+    """Return ``spark.sql.files.maxPartitionBytes``, the most that a task reads of its files."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input that is costly per row, such as pages to parse.
 

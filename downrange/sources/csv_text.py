@@ -1,39 +1,116 @@
-"""Split CSV files that are held as text in a column into records.
+"""Split CSV files into records, whether they lie on storage or are held as text in a column.
 
-Spark's CSV reader wants one layout for all files and hides how many fields a record had.
-Deliveries have a header of their own and records of the wrong width, so tasks split them with the
-standard library's reader. Matching headers and typing values is left to column expressions.
+Spark's CSV reader gives a file with quoted line breaks to one task, wants one layout for all files
+and hides how many fields a record had. So large files are first cut into parts of whole records,
+and tasks split those with the standard library's reader. Typing is left to column expressions.
 """
 
 import csv
 import io
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.runtime import spread, with_fields
+from downrange.sources.file_parts import Crossing, describe_ends, scan_parts
 
 _RECORD_COLUMNS = "record_no bigint, header array<string>, fields array<string>"
 _RECORDS_PER_BATCH = 8192
 _BYTE_ORDER_MARK = "\ufeff"
+_QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
 
 # Only LF and CRLF end a line, but the standard reader would also end one at a lone CR. While it
 # reads, a surrogate, which no UTF-8 text holds, stands in for that.
 _LONE_RETURN = "\ud80d"
 
 
+@dataclass(frozen=True)
+class CsvGrammar:
+    """Finds the ends of CSV records. The state tells whether a quoted value is open.
+
+    An even run of quotes never changes the state. An odd one at the start of a field flips it.
+    Anywhere else an odd run closes the value or, like the mark in ``5" pipe``, is mere text.
+    """
+
+    delimiter: str = ","
+    separator = "\n"
+
+    def __post_init__(self):
+        if len(self.delimiter.encode()) != 1 or self.delimiter in '"\r\n':
+            raise ValueError("the delimiter must be one ASCII character, no quote or line break")
+
+    def begin(self, head: bytes) -> tuple[str, bool]:
+        """Start outside any value."""
+        return "csv", False
+
+    def summarize(self, block: bytes) -> list[list]:
+        """Give the crossing of a block of whole lines from outside a value, and from inside one."""
+        data = np.frombuffer(block, np.uint8)
+        quotes, feeds = np.flatnonzero(data == _QUOTE), np.flatnonzero(data == _LINE_FEED)
+        firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+        runs = quotes[firsts[np.diff(firsts, append=len(quotes)) % 2 == 1]]
+        # Index -1 is the block's last line feed, which stands in for the one before its start.
+        flips = np.isin(data[runs - 1], (ord(self.delimiter), _LINE_FEED))
+        last_reset = np.maximum.accumulate(np.append(0, np.arange(1, len(runs) + 1) * ~flips))
+
+        n_runs, widths = np.searchsorted(runs, feeds), np.diff(feeds, prepend=-1) - 1
+        is_blank = (widths == 0) | ((widths == 1) & (data[feeds - 1] == _RETURN))
+        flipped, remembers = (n_runs - last_reset[n_runs]) % 2 == 1, last_reset[n_runs] == 0
+        return [
+            [bool(is_open[-1]), *describe_ends(feeds[~is_open & ~is_blank] + 1)]
+            for is_open in (flipped, flipped ^ remembers)
+        ]
+
+    def cross(self, summary: list[list], state: bool) -> Crossing:
+        """Pick the crossing that applies."""
+        return Crossing(*summary[state])
+
+
+def scan_csv_parts(
+    spark: SparkSession, path: str, delimiter: str = ",", encoding: str = "UTF-8"
+) -> DataFrame:
+    """Read the CSV files at ``path`` as rows of file_id, path, records_before and content.
+
+    A large file gives many rows. Each content is a CSV text of its own, with the file's header and
+    the records that follow ``records_before`` others. The id is a hash of the path, so a file keeps
+    it from one load to the next. ``encoding`` is 'UTF-8' or 'ISO-8859-1'.
+    """
+    if encoding.upper() not in ("UTF-8", "ISO-8859-1"):
+        raise ValueError(f"cannot split files in the encoding {encoding}")
+    parts = scan_parts(spark, path, CsvGrammar(delimiter))
+    opens_file, data = F.col("opens_file"), F.col("data")
+    headers = parts.where(opens_file & ~F.col("closes_file")).select("path", data.alias("header"))
+    later = parts.where(~opens_file).join(headers, "path")
+    headed = later.withColumn("data", F.concat("header", data)).drop("header")
+
+    endless = F.concat(F.lit("a record is too long, or a quote never closes, in "), "path")
+    is_utf8 = encoding.upper() == "UTF-8"
+    text = F.make_valid_utf8(data.cast("string")) if is_utf8 else F.decode(data, encoding)
+    return headed.unionByName(parts.where(opens_file)).select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.greatest(F.col("records_before") - 1, F.lit(0)).alias("records_before"),
+        F.when(F.col("is_cut"), F.raise_error(endless)).otherwise(text).alias("content"),
+    )
+
+
 def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
     """Replace ``content`` with one row per record: ``record_no`` from 1, ``header`` and ``fields``.
 
     A byte order mark and blank lines are ignored, and null or empty content has no records. With
     ``with_header_row`` the header itself appears as record 0, so header-only files stay visible.
+    The parts of a file from ``scan_csv_parts`` are numbered through.
     """
-    schema = with_fields(files.drop("content").schema, _RECORD_COLUMNS)
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0))
+    schema = with_fields(files.drop("content", "records_before").schema, _RECORD_COLUMNS)
     records = spread(files).mapInArrow(_split_files, schema)
     return records if with_header_row else records.where(F.col("record_no") > 0)
 
@@ -48,19 +125,69 @@ def named_field(name: str) -> Column:
     return F.get("fields", header_position(name) - 1)
 
 
+def column_names(parts: DataFrame, delimiter: str = ",") -> list[str]:
+    """List the columns of all files in ``scan_csv_parts``, in the order of their first mention."""
+
+    @F.arrow_udf("array<string>")
+    def names_in(contents: pa.Array) -> pa.Array:
+        headers = (next(_read_records(text, delimiter), []) for text in contents.to_pylist())
+        return pa.array([_distinct_names(header) for header in headers], pa.list_(pa.string()))
+
+    openings = parts.where(F.col("records_before") == 0)
+    mentions = openings.select("path", F.posexplode(names_in("content")).alias("place", "name"))
+    firsts = mentions.groupBy("name").agg(F.min(F.struct("path", "place")).alias("first"))
+    return [row.name for row in sorted(firsts.collect(), key=lambda row: row.first)]
+
+
+def csv_columns(
+    parts: DataFrame, names: Sequence[str], delimiter: str = ",", required: bool = True
+) -> DataFrame:
+    """Give path, record_no, the ``fields`` under ``names``, and ``n_surplus`` of every record.
+
+    That is how many more fields it has than its header. Fields that a record or a file lacks are
+    empty, but a file that lacks ``required`` names is an error.
+    """
+
+    def pick(part: dict) -> Iterator[pa.RecordBatch]:
+        records, number = _read_records(part["content"], delimiter), part["records_before"] + 1
+        places = {name: place for place, name in enumerate(_distinct_names(next(records, [])))}
+        if required and places and (absent := [name for name in names if name not in places]):
+            raise ValueError(f"{part['path']} lacks the columns {absent}")
+        wanted = np.array([places.get(name, np.iinfo(np.int32).max) for name in names], np.int64)
+        while chunk := list(islice(records, _RECORDS_PER_BATCH)):
+            listed = pa.array(chunk, pa.list_(pa.string()))
+            starts, widths = listed.offsets.to_numpy()[:-1], listed.value_lengths().to_numpy()
+            at = np.ma.array(starts[:, None] + wanted, mask=wanted >= widths[:, None])
+            values = listed.values.take(pa.array(at.ravel())).fill_null("")
+            yield pa.record_batch(
+                {
+                    "path": pa.repeat(part["path"], len(chunk)),
+                    "record_no": number + np.arange(len(chunk)),
+                    "fields": pa.ListArray.from_arrays(np.arange(len(at) + 1) * len(names), values),
+                    "n_surplus": widths - len(places),
+                }
+            )
+            number += len(chunk)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows for batch in batches for part in batch.to_pylist() for rows in pick(part))
+
+    schema = "path string, record_no bigint, fields array<string>, n_surplus int"
+    return spread(parts).mapInArrow(split, schema)
+
+
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(sys.maxsize)
     texts = pa.list_(pa.string())
     for files in batches:
         readers = [_read_records(content) for content in files["content"].to_pylist()]
         headers = [next(reader, None) for reader in readers]
         header_column = pa.array(headers, texts)
-        records = _number_records(headers, readers)
+        records = _number_records(headers, readers, files["records_before"].to_pylist())
         while chunk := list(islice(records, _RECORDS_PER_BATCH)):
             file_rows, numbers, fields = zip(*chunk)
             file_rows = pa.array(file_rows)
             yield (
-                files.drop_columns("content")
+                files.drop_columns(["content", "records_before"])
                 .take(file_rows)
                 .append_column("record_no", pa.array(numbers, pa.int64()))
                 .append_column("header", header_column.take(file_rows))
@@ -68,18 +195,30 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _read_records(content: str | None) -> Iterator[list[str]]:
+def _read_records(content: str | None, delimiter: str = ",") -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)
     text = (content or "").removeprefix(_BYTE_ORDER_MARK)
     text, n_hidden = re.subn(r"\r(?!\n)", _LONE_RETURN, text)
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
     if not n_hidden:
         return records
     return ([field.replace(_LONE_RETURN, "\r") for field in fields] for fields in records)
 
 
-def _number_records(headers, readers) -> Iterator[tuple[int, int, list[str]]]:
+def _number_records(headers, readers, n_before) -> Iterator[tuple[int, int, list[str]]]:
     for file_row, (header, reader) in enumerate(zip(headers, readers)):
         if header is not None:
             yield file_row, 0, header
-        for number, fields in enumerate(reader, start=1):
+        for number, fields in enumerate(reader, start=n_before[file_row] + 1):
             yield file_row, number, fields
+
+
+def _distinct_names(header: list[str]) -> list[str]:
+    """Name an unnamed or repeated column after its place, as in ``_c2`` and ``mass_3``."""
+    names = {}
+    for place, name in enumerate(header):
+        name = name or f"_c{place}"
+        while name.lower() in names:
+            name = f"{name}_{place}"
+        names[name.lower()] = name
+    return list(names.values())

@@ -14,7 +14,7 @@ def test_every_short_awkward_text_survives_csv(spark, tmp_path):
     rows = [(str(number), value, value) for number, value in enumerate([*texts, "x" * 100_000])]
     schema = "number string, middle string, last string"
     folder = files.write_csv(spark.createDataFrame(rows, schema), str(tmp_path))
-    assert_same_rows(files.scan_csv(spark, folder, schema, lineSep="\n"), rows)
+    assert_same_rows(files.scan_csv(spark, folder, schema), rows)
     assert_same_rows(written.csv_rows(spark, tmp_path)[1], rows)
 
 
@@ -29,7 +29,7 @@ def test_json_files_may_hold_an_array_or_one_object(spark, tmp_path):
     (tmp_path / "many.json").write_text('[\n{"id": "a", "block": 1},\n{"id": "b", "more": 2}\n]')
     (tmp_path / "one.json").write_text('{"id": "c",\n "block": 3}')
     cores = files.scan_json(spark, str(tmp_path), "id string, block int")
-    assert_same_rows(cores, [("a", 1), ("b", None), ("c", 3)])
+    assert_same_rows(cores, [("a", 1, None), ("b", None, None), ("c", 3, None)])
 
 
 def test_schema_check_allows_extra_fields_and_names_every_problem(spark):
