@@ -12,10 +12,10 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
-from downrange.plans.ingest import csv_deliveries, response_quality, responses
+from downrange.plans.ingest import csv_deliveries, json_dumps, response_quality, responses
 from downrange.plans.launches import cores, exports, payloads, quality, table
 from downrange.plans.models import deliveries as model_deliveries
-from downrange.plans.models import fitting, preparation, scoring, similarity, tuning
+from downrange.plans.models import feature_matrix, fitting, preparation, scoring, similarity, tuning
 from downrange.plans.pages import layout, records, recovery, revisions
 from downrange.plans.sites import deliveries as site_deliveries
 from downrange.plans.sites import maps, positions, surroundings
@@ -25,10 +25,10 @@ from downrange.streaming import launches, models, pages, sites
 
 _JOB_MODULES = (
     *(table, quality, cores, payloads, exports),
-    *(responses, response_quality, csv_deliveries),
+    *(responses, response_quality, csv_deliveries, json_dumps),
     *(layout, records, revisions, recovery),
     *(positions, maps, surroundings, site_deliveries),
-    *(preparation, fitting, similarity, tuning, scoring, model_deliveries),
+    *(feature_matrix, preparation, fitting, similarity, tuning, scoring, model_deliveries),
     *(launches, sites, pages, models),
 )
 

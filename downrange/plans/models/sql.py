@@ -3,6 +3,7 @@
 Neighbours are found among all pairs here, which is what the jobs themselves avoid.
 """
 
+from downrange.plans.launches.sql import LAUNCH_TABLE
 from downrange.plans.models.preparation import FEATURES
 
 _EXAMPLES = f"""
@@ -132,3 +133,28 @@ KNN_FOLD_SCORES = f"""
     SELECT *, rank() OVER (ORDER BY round(mean_accuracy, 12) DESC, candidate_id) = 1 AS is_best
     FROM means
 """
+
+LAUNCH_FEATURE_MATRIX = f"""
+    WITH launch_table AS MATERIALIZED ({LAUNCH_TABLE}),
+    texts AS (
+        SELECT flight_number, unnest([1, 2, 3, 4]) AS place,
+            unnest([orbit, launch_site, landing_pad, serial]) AS value
+        FROM launch_table
+    ),
+    numbered AS (
+        SELECT flight_number, 9 + dense_rank() OVER (ORDER BY place, value) AS feature_no
+        FROM texts WHERE value IS NOT NULL
+    ),
+    listed AS (
+        SELECT flight_number, list(feature_no ORDER BY feature_no) AS own FROM numbered GROUP BY ALL
+    )
+    SELECT flight_number, starts_with(outcome, 'True')::INT AS class,
+        list_transform(
+            [flight_number::DOUBLE, payload_mass, flights, grid_fins::INT, reused::INT, legs::INT,
+                block, reused_count, longitude, latitude],
+            lambda x: CASE WHEN isfinite(x) THEN x END
+        ) AS numbers,
+        coalesce(own, []) AS indicators,
+        (SELECT coalesce(max(feature_no), 9) + 1 FROM numbered) AS n_features
+    FROM launch_table LEFT JOIN listed USING (flight_number)
+"""

@@ -17,7 +17,7 @@ from downrange.operators.scraping import (
 )
 from downrange.operators.shaping import filter_array_size, utc_date
 from downrange.runtime import checkpoint, output_folder
-from downrange.sources.files import scan_html, write_csv
+from downrange.sources.files import scan_csv, scan_html, write_csv, write_csv_file
 from downrange.sources.outputs import StoredTable, write_report
 from downrange.sources.tables import load_table, load_tables
 
@@ -30,15 +30,30 @@ def scraped_launch_table(
     A missing cell or link gives null, and a damaged page gives what can be read from it. With
     ``from_files`` the input folder holds HTML files instead of tables.
     """
-    if from_files:
-        pages = scan_html(spark, input_dir)
-    else:
-        pages = load_table(spark, input_dir, "launch_pages")
-    records = checkpoint(scraped_table(pages.select("page_id", "html")))
+    records = _scrape(spark, input_dir, from_files)
     write_csv(records, f"{output_folder(spark, output_dir)}/scraped_launches_csv", SCRAPED_HEADERS)
     return records
 
 
+def csv_file_handoff(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    file_name: str = "web_scraped.csv",
+    from_files: bool = False,
+) -> DataFrame:
+    """Publish the scraped launches in page order as one CSV file, and load that file back.
+
+    A reader finds the whole old file or the whole new one at the path, at any time. The result is
+    what the file alone gives, with ``record_no`` from 1; empty text comes back as null.
+    """
+    path = f"{output_folder(spark, output_dir)}/{file_name}"
+    write_csv_file(_scrape(spark, input_dir, from_files), path, ROW_KEY, SCRAPED_HEADERS)
+    as_text = ", ".join(f"`{header}` string" for header in SCRAPED_HEADERS.values())
+    loaded = scan_csv(spark, path, as_text, numbered=True)
+    return loaded.drop("_path").toDF("record_no", *SCRAPED_HEADERS)
+
+
 def numbered_rows_with_carry(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the numbered rows, letting a heading with mixed markup inherit the previous number."""
     pages = load_table(spark, input_dir, "launch_pages").select("page_id", "html")
@@ -126,6 +141,14 @@ def _gaps_before_and_after(name: str) -> Column:
     return F.struct(before.alias("before"), F.count_if(is_missing).alias("after")).alias(name)
 
 
+def _scrape(spark: SparkSession, input_dir: str, from_files: bool) -> DataFrame:
+    if from_files:
+        pages = scan_html(spark, input_dir)
+    else:
+        pages = load_table(spark, input_dir, "launch_pages")
+    return checkpoint(scraped_table(pages.select("page_id", "html")))
+
+
 def _match_launches(pages: DataFrame, launches: DataFrame, *scraped_columns: str) -> DataFrame:
     mentions = scraped_table(pages.select("page_id", "revised_at", "html")).select(
         *scraped_columns,
