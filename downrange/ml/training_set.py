@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.arrays import to_arrays, to_matrix
+from downrange.runtime import expect_short_tasks
 
 T = TypeVar("T")
 
@@ -64,7 +65,7 @@ class TrainingSet:
             math.ceil(self.n_rows / task_rows),
         )
         in_order = examples.repartition(self.n_tasks, "row_id").sortWithinPartitions("row_id")
-        values = F.concat("features", F.array("class", _fold(examples)).cast("array<double>"))
+        values = F.concat("features", F.array("class", fold_of(examples)).cast("array<double>"))
         self._packed = in_order.select(values).mapInArrow(_pack, "block binary").persist()
         self._facts, self._locks = {}, {}
 
@@ -125,18 +126,18 @@ class TrainingSet:
         return sums
 
 
-def _fold(examples: DataFrame) -> Column:
+def fold_of(examples: DataFrame) -> Column:
+    """Give the examples' ``fold``, which is ``NO_FOLD`` if they have none."""
     return F.col("fold") if "fold" in examples.columns else F.lit(NO_FOLD).alias("fold")
 
 
 def _describe_folds(training: TrainingSet) -> Folds:
-    values = [F.col("features")[index] for index in range(training.width)]
-    rows = training.examples.select(_fold(training.examples), "class", "features")
-    described = rows.groupBy("fold", "class").agg(
-        F.count("*").alias("n_rows"),
-        F.array(*map(F.min, values)).alias("low"),
-        F.array(*map(F.max, values)).alias("high"),
-    )
+    def per_feature(aggregate: str) -> Column:
+        values = (f"{aggregate}(features[{index}])" for index in range(training.width))
+        return F.expr(f"array({', '.join(values)})").alias(aggregate)
+
+    rows = training.examples.select(fold_of(training.examples), "class", "features")
+    described = rows.groupBy("fold", "class").agg(F.count("*"), *map(per_feature, ("min", "max")))
     return Folds(*to_arrays(described.toArrow(), described.columns))
 
 
@@ -155,6 +156,7 @@ def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
+    expect_short_tasks()
     for values in _arrays(batches):
         matrix = values.reshape(-1, width + 2)
         yield Block(matrix[:, :width], *matrix[:, width:].T.astype(np.int64))

@@ -2,47 +2,33 @@
 
 MLlib has neither random thresholds nor a minimum split size, and grows one tree per run. Here each
 task counts its rows in the open nodes of all trees, the counts are shuffled by node, and each
-node's split is chosen where they meet. Rows never move.
+node's split is chosen where they meet (see ``tree_passes``). Rows never move.
 """
 
 from __future__ import annotations
 
-import math
-import pickle
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.arrays import to_arrays, to_batch, to_matrix
-from downrange.ml.training_set import Block, Folds, TrainingSet
-from downrange.ml.tree_levels import (
-    BINS,
-    KINDS,
-    Counts,
-    Draws,
-    Level,
-    Route,
-    Splits,
-    TreeSettings,
-    choose_splits,
-    count_rows,
-    descend,
-    draw,
-)
-from downrange.operators.ordering import look_back
-from downrange.runtime import checkpoint, run_together
+from downrange.ml.quantiles import bin_edges
+from downrange.ml.training_set import TrainingSet
+from downrange.ml.tree_levels import KINDS, Forest, Level, Splits, TreeSettings, draw
+from downrange.ml.tree_passes import TreePasses
+from downrange.runtime import checkpoint
 
-# The splits so far are sent to every task, so trees that may have more than this many between them
-# are grown in separate groups.
-_SHARED_NODES = 1 << 22
+# A level's splits are sent to every task, and a task keeps four bytes per row and tree. Trees that
+# would exceed either of these bounds between them are grown in separate groups.
+_SHARED_NODES, _TREES_TOGETHER = 1 << 22, 128
 
-# The counts of this many neighbouring nodes of a tree travel together.
-_NODES_PER_GROUP = 256
+_NODES_PER_ROW = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -98,151 +84,66 @@ def grow_trees(training: TrainingSet, trees: Sequence[TreeSettings]) -> DataFram
         tree (the index in the list), node_id, feature, threshold, n_rows, n_landed, n_held_out,
         n_correct, and for a split correct_gain: how many more held-out rows its children get right.
     """
-    needs_edges = any(settings.splitter == "best" for settings in trees)
-    folds, edges = run_together(
-        training.spark, [training.folds, lambda: training.once(bin_edges) if needs_edges else None]
-    )
     most_splits = min(2 ** max(settings.max_depth for settings in trees), training.n_rows)
-    n_together, grown = max(1, _SHARED_NODES // most_splits), []
-    for first in range(0, len(trees), n_together):
-        group = dict(enumerate(trees[first : first + n_together], start=first))
-        nodes = pa.Table.from_batches(list(_grow_together(training, group, folds, edges)))
-        grown.append(checkpoint(training.spark.createDataFrame(nodes.combine_chunks())))
+    n_together = min(max(1, _SHARED_NODES // most_splits), _TREES_TOGETHER)
+    alike, grown = defaultdict(list), []
+    for number, settings in enumerate(trees):
+        alike[settings.splitter, settings.max_features].append(number)
+    for numbers in alike.values():
+        for some in np.split(np.array(numbers), range(n_together, len(numbers), n_together)):
+            forest = Forest.of([trees[number] for number in some], training.width)
+            grown.append(_stored(training.spark, list(_grow(training, forest, some))))
     return reduce(DataFrame.union, grown)
 
 
-def bin_edges(training: TrainingSet) -> np.ndarray:
-    """Give each feature's bin edges, from exact counts over all rows.
-
-    A feature with few values has an edge between any two. Otherwise the edges lie at its quantiles,
-    and beside its lowest and highest value.
-    """
-    values = training.examples.select(F.posexplode("features").alias("feature", "value"))
-    steps = look_back(
-        values.groupBy("feature", "value").count(),
-        by=["feature"],
-        order=["value"],
-        totals={"n_below": F.col("count"), "rank": F.lit(1)},
-        previous={"lower": F.col("value"), "n_lower": F.col("count")},
-    ).dropna(subset="lower")
-    n_below, per_bin = F.col("n_below"), training.n_rows / (BINS - 2)
-    crosses = F.floor(n_below / per_bin) > F.floor((n_below - F.col("n_lower")) / per_bin)
-    is_outer = (F.col("rank") == 1) | (n_below + F.col("count") == training.n_rows)
-    marked = steps.withColumn("chosen", crosses | is_outer)
-    listed = marked.where(F.col("chosen") | (F.col("rank") <= BINS)).collect()
-
-    edges = np.full((training.width, BINS - 1), np.inf)
-    crowded = {row.feature for row in listed if row.rank >= BINS}
-    filled = np.zeros(training.width, int)
-    for row in sorted(listed):
-        if row.chosen or row.feature not in crowded:
-            middle = row.lower / 2 + row.value / 2
-            edges[row.feature, filled[row.feature]] = middle if middle < row.value else row.lower
-            filled[row.feature] += 1
-    return edges
-
-
-def _grow_together(
-    training: TrainingSet,
-    trees: dict[int, TreeSettings],
-    folds: Folds,
-    edges: np.ndarray | None,
-) -> Iterator[pa.RecordBatch]:
-    """Yield the nodes of some trees, level by level."""
-    fold, label, n_rows, low, high = folds
-    root, root_range = np.array([1]), (low.min(axis=0)[None], high.max(axis=0)[None])
-    levels, draws, routes = {}, {}, {tree: [] for tree in trees}
-    for tree, settings in trees.items():
-        tally = np.bincount(label + 2 * (fold == settings.held_out), n_rows, KINDS)
-        levels[tree] = Level(root, tally.astype(np.int64)[None])
-        if levels[tree].may_split(settings).any():
-            draws[tree] = draw(settings, root, *root_range)
-
-    while levels:
-        chosen = _split_level(training, trees, routes, draws, edges) if draws else {}
-        for tree, level in levels.items():
-            yield _describe(tree, trees[tree], level, chosen.get(tree, Splits()), edges)
-        levels = {tree: levels[tree].children(splits) for tree, splits in chosen.items()}
-        parents, draws = draws, {}
-        for tree, splits in chosen.items():
-            settings, children = trees[tree], levels[tree].node_id
-            if (is_open := levels[tree].may_split(settings)).any():
-                routes[tree].append(splits.route(parents[tree].node_id, is_open))
-                ranges = root_range
-                if settings.splitter == "random":
-                    limits = splits.low, splits.high
-                    ranges = (limit.reshape(len(children), -1)[is_open] for limit in limits)
-                draws[tree] = draw(settings, children[is_open], *ranges)
-
-
-def _split_level(
-    training: TrainingSet,
-    trees: dict[int, TreeSettings],
-    routes: dict[int, list[Route]],
-    draws: dict[int, Draws],
-    edges: np.ndarray | None,
-) -> dict[int, Splits]:
-    """Count the rows in all open nodes, and choose their splits, in one Spark job."""
-    shared = training.spark.sparkContext.broadcast(
-        {tree: (tuple(draws[tree]), list(map(tuple, routes[tree]))) for tree in draws}
-    )
-
-    def count(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(blocks)):
-            return
-        block = Block(*map(np.concatenate, zip(*parts)))
-        # 'best' trees see bin numbers in place of values.
-        views = {"random": np.ascontiguousarray(block.x.T)}
-        if edges is not None:
-            views["best"] = np.array(list(map(np.searchsorted, edges, views["random"])), np.uint8)
-        for tree, (drawn, way) in shared.value.items():
-            settings, columns = trees[tree], views[trees[tree].splitter]
-            rows, places = descend([Route(*step) for step in way], columns)
-            kinds = block.y + 2 * (block.fold == settings.held_out)
-            groups, packed = np.unique(places // _NODES_PER_GROUP), []
-            for group in groups:
-                own = slice(*np.searchsorted(places, (group + np.arange(2)) * _NODES_PER_GROUP))
-                seen = columns.take(rows[own], axis=1), kinds[rows[own]], places[own]
-                packed.append(_pack(count_rows(settings, Draws(*drawn), *seen)))
-            addressed = to_batch({"tree": np.full(len(groups), tree), "group": groups})
-            yield addressed.append_column("arrays", pa.array(packed, pa.binary()))
-
-    def choose(parts: pa.Table) -> pa.Table:
-        tree = parts["tree"][0].as_py()
-        counts = [Counts(*_unpack(packed)) for packed in parts["arrays"].to_pylist()]
-        splits = choose_splits(trees[tree], Draws(*shared.value[tree][0]), Counts.merged(counts))
-        return parts.select(["tree", "group"])[:1].append_column("arrays", [[_pack(splits)]])
-
-    schema = "tree bigint, group bigint, arrays binary"
-    n_groups = sum(math.ceil(len(drawn.node_id) / _NODES_PER_GROUP) for drawn in draws.values())
-    n_tasks = min(n_groups, training.n_tasks)
-    counts = training.map(count, schema).repartition(n_tasks, "tree", "group")
-    chosen = counts.groupBy("tree", "group").applyInArrow(choose, schema).collect()
-    shared.destroy()
-    found = {}
-    for tree, _, packed in sorted(chosen):
-        if len((splits := Splits(*_unpack(packed))).node_id):
-            found.setdefault(tree, []).append(splits)
-    return {tree: Splits(*map(np.concatenate, zip(*parts))) for tree, parts in found.items()}
+def _grow(training: TrainingSet, forest: Forest, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Yield the nodes of a forest, whose trees have ``numbers``, level by level."""
+    fold, label, n_rows, low, high = training.folds()
+    edges = None if forest.is_random else training.once(bin_edges)
+    tallies = [np.bincount(label + 2 * (fold == out), n_rows, KINDS) for out in forest.held_out]
+    level = Level(np.arange(len(numbers)), np.ones_like(numbers), np.array(tallies, np.int64))
+    ranges = low.min(axis=0)[None], high.max(axis=0)[None]
+    is_open, route = level.may_split(forest), None
+
+    with TreePasses(training, forest, edges) as passes:
+        while is_open.any():
+            draws = draw(forest, level.tree[is_open], level.node_id[is_open], *ranges)
+            splits = passes.split_level(route, draws)
+            inner = np.flatnonzero(is_open)[splits.place]
+            yield _describe(level._replace(tree=numbers[level.tree]), inner, splits, edges)
+            level = level.children(inner, splits.left)
+            is_open = level.may_split(forest)
+            route = splits.route(len(draws.tree), is_open)
+            if forest.is_random:
+                ranges = splits.low[is_open], splits.high[is_open]
+    yield _describe(level._replace(tree=numbers[level.tree]), Splits().place, Splits(), edges)
+
+
+def _stored(spark: SparkSession, levels: list[pa.RecordBatch]) -> DataFrame:
+    """Store nodes. They are handed over as a few rows of arrays, to keep the plan small."""
+    nodes = pa.concat_batches(levels)
+    bounds = [*range(0, len(nodes), _NODES_PER_ROW), len(nodes)]
+    arrays = {name: pa.ListArray.from_arrays(bounds, nodes[name]) for name in nodes.column_names}
+    listed = spark.createDataFrame(pa.table(arrays))
+    return checkpoint(listed.select(F.inline(F.arrays_zip(*arrays))))
 
 
 def _describe(
-    tree: int, settings: TreeSettings, level: Level, splits: Splits, edges: np.ndarray | None
+    level: Level, inner: np.ndarray, splits: Splits, edges: np.ndarray | None
 ) -> pa.RecordBatch:
-    thresholds = splits.threshold
-    if settings.splitter == "best":
+    thresholds, correct = splits.threshold, level.correct()
+    if edges is not None:
         thresholds = edges[splits.feature, thresholds.astype(int)]
-    inner, correct = np.searchsorted(level.node_id, splits.node_id), level.correct()
 
     def null_for_leaves(values: np.ndarray) -> np.ndarray:
         spread = np.ma.masked_all(len(level.node_id), values.dtype)
         spread[inner] = values
         return spread
 
-    gain = level.children(splits).correct().reshape(-1, 2).sum(axis=1) - correct[inner]
+    gain = level.children(inner, splits.left).correct().reshape(-1, 2).sum(axis=1) - correct[inner]
     return to_batch(
         {
-            "tree": np.full(len(level.node_id), tree),
+            "tree": level.tree,
             "node_id": level.node_id,
             "feature": null_for_leaves(splits.feature),
             "threshold": null_for_leaves(thresholds),
@@ -253,11 +154,3 @@ def _describe(
             "correct_gain": null_for_leaves(gain),
         }
     )
-
-
-def _pack(arrays: Sequence[np.ndarray]) -> bytes:
-    return pickle.dumps(tuple(arrays))
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, ...]:
-    return pickle.loads(packed)

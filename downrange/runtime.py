@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,6 +23,9 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _POOL_PROPERTY = "spark.scheduler.pool"
 
+# Task functions bring their own globals, so a worker remembers things in its environment.
+_FROZEN_MARK = "DOWNRANGE_WORKER_FROZEN"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -169,3 +174,14 @@ def run_together(
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=at_once or max(len(inheriting), 1)) as pool:
         return [future.result() for future in [pool.submit(action) for action in inheriting]]
+
+
+def expect_short_tasks() -> None:
+    """Call this in the tasks of an iterative job, to shorten the pause between them.
+
+    A Python worker collects garbage after every task, and looking through its imported modules can
+    take longer than the task did. So what exists at the first call is left out from then on.
+    """
+    if _FROZEN_MARK not in os.environ:
+        os.environ[_FROZEN_MARK] = "1"
+        gc.freeze()

@@ -1,13 +1,28 @@
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from downrange.arrays import to_batch
+from downrange.ml import quantiles
 from downrange.ml.families import TREE
 from downrange.ml.features import standardize
 from downrange.ml.metrics import accuracy
+from downrange.ml.quantiles import bin_edges
 from downrange.ml.search import expand_grid, grid_search
 from downrange.ml.training_set import TrainingSet
-from downrange.ml.tree_levels import TreeSettings
+from downrange.ml.tree_levels import (
+    Draws,
+    Examples,
+    Forest,
+    Positions,
+    Route,
+    TreeSettings,
+    count_level,
+)
+from downrange.ml.tree_passes import TreePasses
 from downrange.ml.trees import decision_tree, grow_trees
 from downrange.runtime import local_frame
 from tests.support.compare import assert_same_rows
@@ -68,19 +83,89 @@ def test_trees_do_not_depend_on_how_rows_and_nodes_are_dealt_out(examples, monke
         TreeSettings("gini", "best", max_depth=4, held_out=0),
         TreeSettings("entropy", "random", max_depth=5, min_samples_leaf=1),
         TreeSettings(max_depth=0),
+        TreeSettings("entropy", "best", max_depth=2, seed=7),
     ]
     with TrainingSet(examples) as whole, TrainingSet(examples, task_rows=50) as divided:
         expected = grow_trees(whole, trees)
-        monkeypatch.setattr("downrange.ml.trees._NODES_PER_GROUP", 2)
+        for name in ("_PLACES_PER_GROUP", "_FETCHED_BYTES", "_COUNTS_PER_MERGE", "_SECTION_ROWS"):
+            monkeypatch.setattr(f"downrange.ml.tree_passes.{name}", 3)
         assert_same_rows(grow_trees(divided, trees), expected)
 
 
-def test_each_level_takes_one_pass(examples, monkeypatch):
-    passes, one_pass = [], TrainingSet.map
-    monkeypatch.setattr(TrainingSet, "map", lambda *args: passes.append(1) or one_pass(*args))
+def test_each_level_takes_one_pass_and_only_the_first_reads_the_examples(examples, monkeypatch):
+    passes, read, split_level = [], TrainingSet.map, TreePasses.split_level
     with TrainingSet(examples) as training:
-        grow_trees(training, [TreeSettings(splitter=s, max_depth=3) for s in ("best", "random")])
-    assert len(passes) == 3
+        training.once(bin_edges)
+        monkeypatch.setattr(TrainingSet, "map", lambda *args: passes.append("bin") or read(*args))
+        monkeypatch.setattr(
+            TreePasses, "split_level", lambda *args: passes.append("level") or split_level(*args)
+        )
+        grow_trees(training, [TreeSettings(name, max_depth=3) for name in ("gini", "entropy")])
+    assert passes == ["level", "bin", "level", "level"]
+
+
+def test_kept_positions_survive_a_loss_before_every_level(examples, monkeypatch, lose_executor):
+    trees = [TreeSettings(splitter=s, max_depth=8, min_samples_leaf=1) for s in ("best", "random")]
+    split = TreePasses.split_level
+    with TrainingSet(examples, task_rows=120) as training:
+        undisturbed = grow_trees(training, trees)
+        monkeypatch.setattr(TreePasses, "split_level", lambda *a: lose_executor() or split(*a))
+        assert_same_rows(grow_trees(training, trees), undisturbed)
+
+
+@pytest.mark.parametrize("max_features", [3, 6])
+def test_the_larger_sibling_is_counted_by_subtraction(examples, monkeypatch, max_features):
+    trees = [TreeSettings(max_depth=5, max_features=max_features, held_out=0)]
+    with TrainingSet(examples, task_rows=120) as training:
+        counted_directly = grow_trees(training, trees)
+        monkeypatch.setattr("downrange.ml.tree_levels._DENSE_ROWS", 10)
+        assert_same_rows(grow_trees(training, trees), counted_directly)
+
+
+def test_subtraction_does_not_read_the_larger_sibling():
+    forest, ids = Forest.of([TreeSettings()], width=1), np.arange(9000)
+    rows = Examples((ids[None] % 9).astype(np.uint8), ids % 2, ids % 1)
+    root, children = (Draws(np.zeros(n, int), np.zeros((n, 1), int), None) for n in (1, 2))
+    at = Positions.at_roots(np.arange(1), len(ids))
+    _, parents = count_level(forest, root, rows, at, {})
+    at = at.descend(Route(np.array([0, 0]), np.array([2, 0]), np.array([[0, 1], [-1, -1]])), rows)
+    expected, _ = count_level(forest, children, rows, at, {})
+    only_left = rows._replace(columns=rows.columns * (rows.columns <= 2))
+    blinded, _ = count_level(forest, children, only_left, at, parents)
+    assert np.array_equal(blinded[:2], expected[:2])
+
+
+def plain_edges(values: np.ndarray) -> list[float]:
+    distinct, counts = np.unique(values, return_counts=True)
+    filled = np.floor(np.append(0, counts.cumsum()) / (len(values) / 254))
+    return [
+        middle if (middle := below / 2 + above / 2) < above else below
+        for at, (below, above) in enumerate(pairwise(distinct))
+        if len(distinct) <= 256 or at in (0, len(distinct) - 2) or filled[at + 1] > filled[at]
+    ]
+
+
+@pytest.mark.parametrize("n_rows", [5000, 40_000])
+def test_bin_edges_are_exact_quantiles_from_histograms_of_bounded_size(spark, monkeypatch, n_rows):
+    rng, ids = np.random.default_rng(n_rows), np.arange(n_rows)
+    normal, extreme = rng.normal(size=n_rows), np.finfo(float).max
+    columns = [normal, normal * (ids % 3 > 0), ids % 256, ids % 257, ids % 2, np.ones(n_rows)]
+    columns += [1 + ids * 2.0**-52, np.append(normal[2:], [-extreme, extreme])]
+    columns += [np.sign(normal) * 10.0 ** rng.uniform(-300, 300, n_rows)]
+    rows = to_batch({"row_id": ids, "features": np.column_stack(columns), "class": ids % 2})
+
+    sizes, count = [], quantiles._count
+
+    def note_size(training, ranges):
+        sizes.append(max(len(starts) for starts, _ in ranges.values()))
+        return count(training, ranges)
+
+    monkeypatch.setattr(quantiles, "_RANGES", 4096)
+    monkeypatch.setattr(quantiles, "_count", note_size)
+    with TrainingSet(spark.createDataFrame(pa.table(rows))) as training:
+        for edges, values in zip(bin_edges(training), columns, strict=True):
+            assert edges[edges < np.inf].tolist() == plain_edges(values)
+    assert len(sizes) <= 8 and max(sizes) <= 4096 + 3 * 256
 
 
 def test_a_random_node_stays_whole_only_if_none_of_its_features_varies(examples):
