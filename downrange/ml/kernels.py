@@ -33,16 +33,18 @@ class Basis:
         """Give each row's values in this basis."""
         if self.kernel == "linear":
             return x
+        if self.kernel == "rbf":
+            # With both squared norms as further coordinates, one product gives the distances.
+            own, other = (np.vecdot(points, points) for points in (x, self.landmarks))
+            rows = np.column_stack([x, own, np.ones_like(own)])
+            columns = np.vstack([2 * self.landmarks.T, -np.ones_like(other), -other])
+            powers = rows @ (self.gamma * columns)
+            # Flooring the exponent avoids subnormal numbers, which slow all later arithmetic.
+            return np.exp(powers.clip(_NEGLIGIBLE_EXPONENT, 0.0, out=powers), out=powers)
         products = x @ (self.gamma * self.landmarks.T)
         if self.kernel == "poly":
-            return products * np.square(products)
-        if self.kernel == "sigmoid":
-            return np.tanh(products, out=products)
-        products *= 2
-        products -= self.gamma * np.square(x).sum(axis=1, keepdims=True)
-        products -= self.gamma * np.square(self.landmarks).sum(axis=1)
-        # Flooring the exponent avoids subnormal numbers, which slow all later arithmetic.
-        return np.exp(np.maximum(products, _NEGLIGIBLE_EXPONENT, out=products), out=products)
+            return np.multiply(products, np.square(products), out=products)
+        return np.tanh(products, out=products)
 
     def unit_directions(self, width: int) -> np.ndarray:
         """Give, as columns, weight vectors that are orthonormal in the kernel's own norm.

@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
 
-from downrange.ml import training_set
+from downrange.ml import linear, training_set
 from downrange.ml.linear import linear_svm, logistic_regression
-from downrange.ml.margin import ConvergenceError, Fit
+from downrange.ml.margin import LINEAR, ConvergenceError, Fit
 from downrange.ml.metrics import accuracy, confusion_matrix
 from downrange.ml.saving import Classifier
 from downrange.ml.svm_batch import fit_svms, kernel_svm
+from downrange.ml.training_set import TrainingSet
+from downrange.runtime import checkpoint
 from tests.support import exact_models
 from tests.support.compare import assert_same_rows
 
@@ -46,13 +48,36 @@ def test_linear_svm_nears_its_minimum_on_separable_rows(examples_with):
 def test_machines_trained_together_each_reach_their_minimum(examples_with):
     labels, strengths = (X[:, 0] + np.sin(9 * X[:, 1]) > 0.5).astype(float), (0.01, 1, 1000)
     rows = exact_models.Rows(None, X, labels, X)
-    with training_set.TrainingSet(examples_with(labels)) as training:
+    with TrainingSet(examples_with(labels)) as training:
         models = fit_svms(training, [Fit("hinge", c) for c in strengths])
     for c, model in zip(strengths, models):
         reached = exact_models.hinge_objective(rows, np.append(model.weights, model.intercept), c)
         assert reached <= 1.02 * exact_models.least_hinge_objective(rows, c)
 
 
+def test_a_warm_start_along_c_needs_fewer_passes_than_cold_ones(examples_with, monkeypatch):
+    fits, passes, one_pass = [Fit("hinge", c) for c in (1, 10, 100, 1000)], [], TrainingSet.total
+    monkeypatch.setattr(TrainingSet, "total", lambda *args: passes.append(1) or one_pass(*args))
+    with TrainingSet(examples_with(X[:, 0] + np.sin(9 * X[:, 1]) > 0.5)) as training:
+        fit_svms(training, fits[-1:])
+        n_cold = len(passes)
+        fit_svms(training, fits)
+    assert len(passes) - n_cold < 2 * n_cold
+
+
+def test_folds_and_omitted_features_share_one_stored_copy(examples_with, monkeypatch):
+    labels, copies = (X[:, 0] + X[:, 1] + np.sin(9 * X[:, 1]) > 0.5).astype(float), []
+    monkeypatch.setattr(linear, "checkpoint", lambda df: copies.append(df) or checkpoint(df))
+    fits = [Fit("log", 1, held_out=1), Fit("log", 1, omitted=0), Fit("log", 0.1, LINEAR, 0, 1)]
+    with TrainingSet(examples_with(labels).selectExpr("*", "row_id % 3 AS fold")) as training:
+        models = linear.fit_linear(training, fits)
+    assert len(copies) == 1
+    for fit, model in zip(fits, models):
+        rows = exact_models.Rows(None, X, labels, X * (np.arange(2) != fit.omitted))
+        exact = exact_models.logistic(rows[np.arange(len(X)) % 3 != fit.held_out], fit.c)
+        assert [*model.weights, model.intercept] == pytest.approx(exact, abs=1e-3)
+
+
 @pytest.mark.parametrize("learn", [logistic_regression, lambda rows: kernel_svm(rows, "rbf", 9, 1)])
 def test_a_fit_that_has_not_converged_is_an_error(examples_with, monkeypatch, learn):
     for module in ("linear", "svm_batch"):
@@ -80,7 +105,7 @@ def test_a_kernel_learns_what_no_line_can_and_survives_saving(spark, examples_wi
 
 def test_sums_of_many_tasks_are_added_in_stages(examples_with, monkeypatch):
     monkeypatch.setattr(training_set, "_SUMS_PER_TASK", 3)
-    with training_set.TrainingSet(examples_with(np.ones(len(X))), task_rows=20) as training:
+    with TrainingSet(examples_with(np.ones(len(X))), task_rows=20) as training:
         assert training.n_tasks == 15
         assert training.total(lambda block: block.x.sum(axis=0)) == pytest.approx(X.sum(axis=0))
 

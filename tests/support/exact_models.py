@@ -102,6 +102,16 @@ def svm(gram: np.ndarray, labels: np.ndarray, c: float) -> tuple[np.ndarray, flo
     return c * a * y, intercept
 
 
+def svm_fold_mean(gram: np.ndarray, labels: np.ndarray, folds: np.ndarray, c: float) -> float:
+    """Give the exact machine's mean accuracy over the folds."""
+    # Equal rows would make the equations singular at a huge c.
+    gram, shares = gram + np.diag(1e-11 * gram.diagonal()), []
+    for out in (folds == fold for fold in np.unique(folds)):
+        coefficients, intercept = svm(gram[~out][:, ~out], labels[~out], c)
+        shares.append(np.mean((gram[out][:, ~out] @ coefficients + intercept > 0) == labels[out]))
+    return np.mean(shares)
+
+
 def hinge_objective(rows: Rows, w: np.ndarray, c: float) -> float:
     margins = (2 * rows.y - 1) * (rows.x @ w[:-1] + w[-1])
     return w[:-1] @ w[:-1] / 2 + c * np.maximum(0, 1 - margins).sum()
