@@ -5,7 +5,9 @@ text, and a document is as toxic as its worst window. It is fitted on a bounded
 broadcast, so that scoring shuffles nothing. A score depends on the text alone.
 """
 
+import logging
 from collections.abc import Callable, Iterator
+from copy import deepcopy
 from typing import NamedTuple
 
 import numpy as np
@@ -32,36 +34,36 @@ from downrange.llm.recurrent import (
     sigmoid,
 )
 from downrange.llm.tables import finish_step, identified, text_or_empty, texts_of
-from downrange.llm.word_inputs import (
-    N_INPUTS,
-    Evidence,
-    Spelled,
-    commonest_words,
-    count_evidence,
-    initial_embeddings,
-    look_up_evidence,
-    read_words,
-    sum_rows,
-)
+from downrange.llm.word_inputs import N_INPUTS, Spellings, pretrained_table, read_words, sum_rows
 from downrange.runtime import local_frame, spread
 
+log = logging.getLogger(__name__)
+
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 4000, 12 << 20
 
 _WINDOW, _STRIDE, _UNITS = 64, 48, 8
-_FOLDS, _EPOCHS, _STEPS_PER_EPOCH, _BATCH = 4, 4, 50, 64
-_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.001
+_BATCH, _LEAST_STEPS_PER_EPOCH = 64, 80
+_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.03
+
+# Adagrad's starting sum of squares, below which a rare row moves in proportion to its gradient.
+_FIRST_SQUARES = 1e-3
+
+# One text in so many of each label is kept for validation. An epoch that lowers its loss by less
+# than this share halves the rates, and training ends at the third such epoch.
+_VALIDATION_SHARE, _LEAST_GAIN, _PATIENCE = 8, 0.02, 3
+
+# The share of labels that is taken to be wrong, so that no text need be learned by heart.
+_LABEL_NOISE = 0.1
 
 # So many windows are scored at once that their states stay in the processor's cache.
 _WINDOWS_AT_ONCE = 1024
 
 
 class ToxicityModel(NamedTuple):
-    """A trained network with the vocabularies of its inputs."""
+    """A trained network with the embedding table of its inputs. Both have a fixed size."""
 
     network: Weights
-    embeddings: Weights
-    embedded_words: pa.Array
-    evidence: Evidence
+    table: np.ndarray
 
 
 def fit_toxicity(
@@ -123,66 +125,94 @@ def score_texts(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.n
     scores, worst = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
     has_words = np.diff(bounds) > 0
     if has_words.any():
-        evidence = look_up_evidence(model.evidence, words.vocabulary)
-        inputs = Spelled(words.vocabulary, model.embedded_words).inputs(model.embeddings, evidence)
-        logits = _logits(model.network, inputs, windows)
+        logits = _logits(model, Spellings.of(words.vocabulary), windows)
         worst[has_words] = _highest(logits, owners(bounds))
         scores[has_words] = sigmoid(logits[worst[has_words]].astype(np.float64))
     return scores, np.diff(bounds), pa.array((worst - bounds[:-1]) * _STRIDE, mask=~has_words)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel | None:
-    """Fit the network to texts labelled as a whole, by training on each one's worst window."""
+    """Fit network and embeddings to texts labelled as a whole, until validation stops improving.
+
+    Each epoch finds every text's worst window anew, and trains on those.
+    """
     words, random = read_words(texts), np.random.default_rng(seed)
     windows, bounds = _windows(words)
-    text_of, fold = owners(bounds), np.arange(len(texts)) % _FOLDS
-    if len(set(toxic[text_of])) < 2:
+    text_of, spoken = owners(bounds), np.flatnonzero(np.diff(bounds))
+    labels = toxic[spoken]
+    if len(set(labels)) < 2:
+        log.warning("no toxicity model without words under both labels: every text will score 0")
         return None
-    counts = _count_texts(words, fold * 2 + toxic).reshape(_FOLDS, 2, -1)
-    evidence, unseen_evidence = count_evidence(words.vocabulary, counts)
-    embedded_words = commonest_words(words.vocabulary, counts.sum(axis=(0, 1)))
-    network, embeddings = initial_weights(N_INPUTS, _UNITS, random), initial_embeddings(random)
-    network_steps, embedding_steps = Adam(network), Adam(embeddings)
-
-    def embed(chosen: np.ndarray) -> tuple[Spelled, np.ndarray, np.ndarray]:
-        """Give the distinct words of some windows, their inputs, and the windows over those."""
-        codes, rows = windows[:, chosen], np.full((_WINDOW, len(chosen)), -1)
-        keys = (codes * _FOLDS + fold[text_of[chosen]])[codes >= 0]
-        keys, rows[codes >= 0] = np.unique(keys, return_inverse=True)
-        spelled = Spelled(words.vocabulary.take(keys // _FOLDS), embedded_words)
-        told = unseen_evidence[keys % _FOLDS, keys // _FOLDS]
-        return spelled, spelled.inputs(embeddings, told), rows
+    learns, validates = _split(labels)
 
+    spellings, (text, word) = Spellings.of(words.vocabulary), _distinct_pairs(words)
+    is_seen = np.isin(text, spoken[learns])
+    table = pretrained_table(spellings, word[is_seen], toxic[text[is_seen]], random)
+    model = ToxicityModel(initial_weights(N_INPUTS, _UNITS, random), table)
+    trainer = _Trainer(model, spellings)
     # Until the network can tell, the worst window is the one with the most telling word.
-    suspicion = (unseen_evidence.sum(axis=2)[fold[text_of], windows] * (windows >= 0)).max(axis=0)
-    for epoch in range(_EPOCHS):
-        if epoch:
-            parts = np.array_split(np.arange(len(text_of)), -(-len(text_of) // _WINDOWS_AT_ONCE))
-            suspicion = np.concatenate([_logits(network, *embed(part)[1:]) for part in parts])
-        worst = _highest(suspicion, text_of)
-        pools = [worst[toxic[text_of[worst]] == label] for label in (0, 0, 0, 1)]
-        for _ in range(_STEPS_PER_EPOCH):
+    logits = spellings.inputs(table).sum(axis=1)[windows].max(axis=0)
+
+    best, least_loss, n_stalls = model, np.inf, 0
+    while n_stalls < _PATIENCE:
+        worst = _highest(logits, text_of)
+        pools = [worst[learns & (labels == label)] for label in (0, 0, 0, 1)]
+        for _ in range(max(learns.sum() // _BATCH, _LEAST_STEPS_PER_EPOCH)):
             batch = np.concatenate([random.choice(pool, _BATCH // len(pools)) for pool in pools])
-            (spelled, inputs, rows), trace = embed(batch), []
-            logits = forward(network, project(network, inputs), rows, trace)
-            errors = (sigmoid(logits) - toxic[text_of[batch]]).astype(np.float32) / len(batch)
-            gradients, d_inputs = backward(network, inputs[rows], trace, errors)
-            d_inputs = sum_rows(d_inputs.reshape(-1, N_INPUTS), rows.ravel(), len(inputs))
-            pace = 1 - epoch / _EPOCHS
-            network_steps.step(gradients, _NETWORK_RATE * pace)
-            embedding_steps.step(spelled.gradients(embeddings, d_inputs), _EMBEDDING_RATE * pace)
-    return ToxicityModel(network, embeddings, embedded_words, evidence)
+            trainer.step(windows[:, batch], toxic[text_of[batch]], pace=0.5**n_stalls)
+        logits = _logits(model, spellings, windows)
+        loss = _log_loss(logits[_highest(logits, text_of)], labels)[0][validates].mean()
+        n_stalls += not loss < least_loss - _LEAST_GAIN * loss
+        if loss < least_loss:
+            best, least_loss = deepcopy(model), loss
+    return best
+
+
+class _Trainer:
+    """Takes gradient steps on a model: Adam for the network, Adagrad for the rows that it reads."""
+
+    def __init__(self, model: ToxicityModel, spellings: Spellings):
+        self._model, self._spellings = model, spellings
+        self._adam, self._squares = Adam(model.network), np.zeros_like(model.table)
+
+    def step(self, windows: np.ndarray, toxic: np.ndarray, pace: float) -> None:
+        (network, table), local, trace = self._model, np.full(windows.shape, -1), []
+        words, local[windows >= 0] = np.unique(windows[windows >= 0], return_inverse=True)
+        spellings = self._spellings.take(words)
+        inputs = spellings.inputs(table)
+        logits = forward(network, project(network, inputs), local, trace)
+        errors = _log_loss(logits, toxic)[1].astype(np.float32) / len(toxic)
+        gradients, d_inputs = backward(network, inputs[local], trace, errors)
+        self._adam.step(gradients, _NETWORK_RATE * pace)
+
+        d_words = sum_rows(d_inputs.reshape(-1, N_INPUTS), local.ravel(), len(inputs))
+        rows, d_rows = spellings.gradient(d_words)
+        self._squares[rows] = squares = self._squares.take(rows, axis=0) + d_rows**2
+        table[rows] -= _EMBEDDING_RATE * pace * d_rows / np.sqrt(squares + _FIRST_SQUARES)
+
+
+def _log_loss(logits: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the loss of labels that may be wrong, and its slope."""
+    signs = 2 * toxic - 1
+    agreement = sigmoid(signs * logits)
+    chance = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * agreement
+    return -np.log(chance), -signs * (chance - _LABEL_NOISE) * (1 - agreement) / chance
+
+
+def _split(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the texts to learn from and to validate on. Those of a very rare label serve both."""
+    learns, validates = np.ones((2, len(labels)), bool)
+    for own in (np.flatnonzero(labels == label) for label in (0, 1)):
+        if len(own) >= _VALIDATION_SHARE:
+            learns[own[_VALIDATION_SHARE - 1 :: _VALIDATION_SHARE]] = False
+            validates[own] = ~learns[own]
+    return learns, validates
 
 
 def _shared_scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[pa.Array], tuple]:
-    """Broadcast a model, whose size the sample bounds, and give its ``score_texts`` for tasks."""
-    shared = spark.sparkContext.broadcast((model[:-1], tuple(model.evidence)))
-
-    def score(texts: pa.Array) -> tuple:
-        learned, evidence = shared.value
-        return score_texts(ToxicityModel(*learned, Evidence(*evidence)), texts)
-
-    return score
+    """Broadcast a model, and give its ``score_texts`` for tasks."""
+    shared = spark.sparkContext.broadcast(tuple(model))
+    return lambda texts: score_texts(ToxicityModel(*shared.value), texts)
 
 
 def _valid_texts(docs: DataFrame) -> DataFrame:
@@ -218,17 +248,14 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, words.codes.take(places, mode="clip"), -1), bounds_of(n_windows)
 
 
-def _count_texts(words: Words, groups: np.ndarray) -> np.ndarray:
-    """Count, as [group, word], the texts that hold a word."""
-    n_words = len(words.vocabulary)
-    pairs = np.sort(owners(words.bounds) * n_words + words.codes)
-    text, word = np.divmod(pairs[run_starts(pairs)], n_words)
-    counts = np.bincount(groups[text] * n_words + word, minlength=2 * _FOLDS * n_words)
-    return counts.astype(np.float32)
+def _distinct_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Give text and word of each word's first occurrence in a text."""
+    pairs = np.sort(owners(words.bounds) * len(words.vocabulary) + words.codes)
+    return np.divmod(pairs[run_starts(pairs)], len(words.vocabulary))
 
 
-def _logits(network: Weights, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    projected = project(network, inputs)
+def _logits(model: ToxicityModel, spellings: Spellings, windows: np.ndarray) -> np.ndarray:
+    network, projected = model.network, project(model.network, spellings.inputs(model.table))
     parts = np.array_split(windows, -(-windows.shape[1] // _WINDOWS_AT_ONCE), axis=1)
     return np.concatenate([forward(network, projected, part) for part in parts])
 

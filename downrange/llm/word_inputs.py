@@ -1,11 +1,12 @@
-"""What the toxicity network is told about a word: its identity and its characters.
+"""What the toxicity network is told about a word: its identity and its spelling.
 
-Each of the two channels has a learned embedding, and evidence counted in the labelled texts: how
-much likelier the word, or the most telling of its character n-grams, is in toxic ones. Counts reach
-the rare spellings that gradients would see too seldom (Wang and Manning, *Baselines and Bigrams*).
+A word's input is its own embedding beside the sum of those of its character n-grams, so an unseen
+word is known by its parts (Bojanowski et al., *Enriching Word Vectors with Subword Information*,
+2017). Words and n-grams are hashed to the rows of one table, which is learned by gradient.
 """
 
-from collections.abc import Iterator
+from __future__ import annotations
+
 from typing import NamedTuple
 
 import numpy as np
@@ -14,31 +15,80 @@ import pyarrow.compute as pc
 
 from downrange.llm.batches import (
     ALPHANUMERIC_OR_WIDE,
-    MULTIPLIER,
+    NOT_SPACE,
     Words,
+    bounds_of,
     eight_bytes_at,
     flat_bytes,
+    hash_words,
     owners,
+    ranges,
+    scramble,
     split_words,
 )
-from downrange.llm.recurrent import Weights
 
-_GRAM_LENGTHS = (4, 5, 6, 8)
-_GRAM_SLOT_BITS, _GRAMS_AT_ONCE = 21, 1 << 16
-_EMBEDDED_WORDS, _EMBEDDING_WIDTH = 512, 4
-N_INPUTS = 1 + len(_GRAM_LENGTHS) + 2 * _EMBEDDING_WIDTH
+_GRAM_LENGTHS = np.array([4, 5, 6, 8])
+_ROW_BITS, _WIDTH = 21, 4
+N_INPUTS = 2 * _WIDTH
+
+# N-grams are hashed and summed this many at a time, however long a word is.
+_GRAMS_AT_ONCE = 1 << 16
+
+# Pre-training: Adagrad's rate, the L1 penalty, a word's logit before anything is learned, and the
+# relative gain of two steps at which it ends.
+_PRETRAINING_RATE, _SPARSITY, _PRIOR_LOGIT, _LEAST_GAIN = 0.6, 1.0, -1.5, 1e-2
 
-# Evidence is shrunk towards none as if by this many further sightings in toxic texts.
-_PRIOR = 2.0
+# A word in this many texts starts with other coordinates of this spread, to be told from others.
+_COMMON_TEXTS, _SPREAD = 20, 0.5
 
 
-class Evidence(NamedTuple):
-    """Log ratios, 0 or more, of seen to expected counts in toxic texts."""
+class Spellings(NamedTuple):
+    """The table rows of some words. Word ``i`` has the n-grams ``bounds[i]:bounds[i + 1]``."""
 
-    words: pa.Array
-    of_words: np.ndarray
-    # One table of hashed n-grams for each length.
-    of_grams: np.ndarray
+    words: np.ndarray
+    grams: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: pa.Array) -> Spellings:
+        """Hash each word, and the n-grams of its bytes between two blanks."""
+        data, bounds = flat_bytes(vocabulary)
+        eights = eight_bytes_at(np.insert(data, np.repeat(bounds, 2)[1:-1], ord(" ")))
+        ends, grams = bounds[1:] + 2 * np.arange(1, len(bounds)), []
+        masks = np.array([(1 << 8 * length) - 1 for length in _GRAM_LENGTHS.tolist()], np.uint64)
+        remaining = np.repeat(ends, np.diff(bounds) + 2) - np.arange(len(eights))
+        for first in range(0, len(eights), _GRAMS_AT_ONCE):
+            part = slice(first, first + _GRAMS_AT_ONCE)
+            fits = remaining[part, None] >= _GRAM_LENGTHS
+            grams.append(_rows((eights[part, None] & masks)[fits]))
+        n_grams = np.maximum(np.diff(bounds)[:, None] + 3 - _GRAM_LENGTHS, 0).sum(axis=1)
+        words = _rows(hash_words(vocabulary, NOT_SPACE)[0])
+        return cls(words, np.concatenate(grams), bounds_of(n_grams))
+
+    def take(self, words: np.ndarray) -> Spellings:
+        """Pick some of the words."""
+        n_grams = self.bounds[words + 1] - self.bounds[words]
+        grams = self.grams[ranges(self.bounds[words], n_grams)]
+        return Spellings(self.words[words], grams, bounds_of(n_grams))
+
+    def inputs(self, table: np.ndarray) -> np.ndarray:
+        """Give each word's input vector, and then the zero vector for padding."""
+        vectors = np.zeros((len(self.words) + 1, N_INPUTS), table.dtype)
+        vectors[:-1, :_WIDTH] = table.take(self.words, axis=0)
+        for first in range(0, len(self.grams), _GRAMS_AT_ONCE):
+            grams = self.grams[first : first + _GRAMS_AT_ONCE]
+            low, high = np.searchsorted(self.bounds, [first, first + len(grams) - 1], "right")
+            cuts = (self.bounds[low - 1 : high + 1] - first).clip(0, len(grams))
+            filled = np.flatnonzero(np.diff(cuts))
+            sums = np.add.reduceat(table.take(grams, axis=0), cuts[filled])
+            vectors[low - 1 + filled, _WIDTH:] += sums
+        return vectors
+
+    def gradient(self, d_inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Turn the gradient of ``inputs`` into the table's: the rows that have one, and theirs."""
+        rows, place = np.unique(np.append(self.words, self.grams), return_inverse=True)
+        terms = np.vstack([d_inputs[:-1, :_WIDTH], d_inputs[owners(self.bounds), _WIDTH:]])
+        return rows, sum_rows(terms, place, len(rows))
 
 
 def read_words(texts: pa.Array) -> Words:
@@ -50,77 +100,33 @@ def read_words(texts: pa.Array) -> Words:
     )
 
 
-def count_evidence(vocabulary: pa.Array, counts: np.ndarray) -> tuple[Evidence, np.ndarray]:
-    """Weigh words and n-grams by ``counts``: the texts that hold a word, as [fold, label, word].
+def pretrained_table(
+    spellings: Spellings, words: np.ndarray, toxic: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Start the table by gradient descent, with each of ``words`` predicting if its text is toxic.
 
-    Returns:
-        The evidence of all folds, and for each fold the [word, feature] evidence of the others.
-        Training on that shows the network evidence as unreliable as it is for unseen texts.
+    The network learns from a text's worst word alone, and so would see rare spellings too seldom.
+    Here every word counts: it multiplies the odds by 1 + exp(its rows' first coordinates, summed).
     """
-    counts = np.concatenate([counts.sum(axis=0) - counts, counts.sum(axis=0, keepdims=True)])
-    clean, toxic = counts.sum(axis=2).T
-    odds = (toxic + 1) / (clean + 1)
-    features = np.empty((len(counts), len(vocabulary), 1 + len(_GRAM_LENGTHS)), np.float16)
-    tables = []
-    for part, (n_clean, n_toxic) in enumerate(counts):
-        features[part, :, 0] = _log_ratio(n_clean, n_toxic, odds[part])
-    for column, (slots, bounds) in enumerate(_gram_slots(vocabulary), 1):
-        for part, by_label in enumerate(counts):
-            totals = (_totals(slots, np.repeat(n, np.diff(bounds))) for n in by_label)
-            table = _log_ratio(*totals, odds[part])
-            table[0] = 0
-            features[part, :, column] = np.maximum.reduceat(table[slots], bounds[:-1])
-        tables.append(table)
-    telling = np.flatnonzero(features[-1, :, 0])
-    evidence = Evidence(vocabulary.take(telling), features[-1, telling, 0], np.stack(tables))
-    return evidence, features[:-1]
-
-
-def look_up_evidence(evidence: Evidence, vocabulary: pa.Array) -> np.ndarray:
-    """Give the [word, feature] evidence for some words."""
-    columns = [np.append(evidence.of_words, np.float16(0))[_places(vocabulary, evidence.words)]]
-    for table, (slots, bounds) in zip(evidence.of_grams, _gram_slots(vocabulary)):
-        columns.append(np.maximum.reduceat(table[slots], bounds[:-1]))
-    return np.stack(columns, axis=1)
-
-
-def initial_embeddings(random: np.random.Generator) -> Weights:
-    """Draw vectors for the commonest words, for all other words together, and for each byte."""
-    rows = {"words": _EMBEDDED_WORDS + 1, "characters": 256}
-    return {
-        name: random.normal(0, 0.05, (n_rows, _EMBEDDING_WIDTH)).astype(np.float32)
-        for name, n_rows in rows.items()
-    }
-
-
-def commonest_words(vocabulary: pa.Array, counts: np.ndarray) -> pa.Array:
-    """Choose the words that get an embedding of their own."""
-    return vocabulary.take(np.argsort(-counts, kind="stable")[:_EMBEDDED_WORDS])
-
-
-class Spelled:
-    """Some words, ready to be embedded and to pass gradients back to the embeddings."""
-
-    def __init__(self, words: pa.Array, embedded_words: pa.Array):
-        self._rows = _places(words, embedded_words)
-        self._bytes, self._bounds = flat_bytes(words)
-        self._lengths = np.diff(self._bounds).astype(np.float32)[:, None]
-
-    def inputs(self, embeddings: Weights, evidence: np.ndarray) -> np.ndarray:
-        """Give each word's input vector, and then the zero vector for padding."""
-        characters = embeddings["characters"].take(self._bytes, axis=0)
-        characters = np.add.reduceat(characters, self._bounds[:-1]) / self._lengths
-        vectors = np.hstack([embeddings["words"][self._rows], characters, evidence])
-        return np.vstack([vectors, np.zeros_like(vectors[:1])])
-
-    def gradients(self, embeddings: Weights, d_inputs: np.ndarray) -> Weights:
-        """Turn the gradient of ``inputs`` into those of the embeddings."""
-        d_words, d_characters = np.split(d_inputs[:-1, : 2 * _EMBEDDING_WIDTH], 2, axis=1)
-        d_bytes = (d_characters / self._lengths)[owners(self._bounds)]
-        return {
-            "words": sum_rows(d_words, self._rows, len(embeddings["words"])),
-            "characters": sum_rows(d_bytes, self._bytes.astype(np.int64), 256),
-        }
+    rows, place = np.unique(np.append(spellings.words, spellings.grams), return_inverse=True)
+    word_of = np.append(np.arange(len(spellings.words)), owners(spellings.bounds))
+    n_all, n_toxic = (np.bincount(words, each, len(spellings.words)) for each in (None, toxic))
+    usual_odds = (n_toxic.sum() + 1) / ((n_all - n_toxic).sum() + 1)
+    weights, squares, losses = np.zeros(len(rows)), np.ones(len(rows)), []
+    while len(losses) < 3 or np.ptp(losses[-3:]) > _LEAST_GAIN * (1 + losses[0] - min(losses)):
+        lift = np.exp((np.bincount(word_of, weights[place]) + _PRIOR_LOGIT).clip(max=30))
+        odds = usual_odds * (1 + lift)
+        log_loss = (n_all * np.log1p(odds) - n_toxic * np.log(odds)).sum()
+        losses.append(log_loss + _SPARSITY * weights.sum())
+        d_logits = (n_all * odds / (1 + odds) - n_toxic) * lift / (1 + lift)
+        gradient = np.bincount(place, d_logits[word_of])
+        squares += gradient**2
+        weights = (weights - _PRETRAINING_RATE * (gradient + _SPARSITY) / np.sqrt(squares)).clip(0)
+    table = np.zeros((1 << _ROW_BITS, _WIDTH), np.float32)
+    table[rows, 0] = weights
+    common = spellings.words[n_all >= _COMMON_TEXTS]
+    table[common, 1:] = random.normal(0, _SPREAD, (len(common), _WIDTH - 1))
+    return table
 
 
 def sum_rows(values: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
@@ -130,36 +136,5 @@ def sum_rows(values: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndar
     return np.stack(sums, axis=1).astype(values.dtype)
 
 
-def _places(words: pa.Array, known: pa.Array) -> np.ndarray:
-    return pc.index_in(words, known).fill_null(-1).to_numpy()
-
-
-def _gram_slots(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield per length the slots of the byte n-grams of each word between blanks, with bounds.
-
-    Slot 0 stands where too few bytes are left.
-    """
-    data, bounds = flat_bytes(vocabulary)
-    marked = np.insert(data, np.repeat(bounds, 2)[1:-1], ord(" "))
-    bounds = bounds + 2 * np.arange(len(bounds))
-    remaining = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(marked))).astype(np.int32)
-    eights = eight_bytes_at(marked)
-    for length in _GRAM_LENGTHS:
-        slots = np.empty(len(marked), np.int32)
-        for first in range(0, len(marked), _GRAMS_AT_ONCE):
-            part = slice(first, first + _GRAMS_AT_ONCE)
-            hashes = (eights[part] & np.uint64((1 << 8 * length) - 1)) * MULTIPLIER
-            hashes = (hashes ^ hashes >> np.uint64(32)) * MULTIPLIER
-            slots[part] = (hashes >> np.uint64(64 - _GRAM_SLOT_BITS)) * (remaining[part] >= length)
-        yield slots, bounds
-
-
-def _totals(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    totals = np.zeros(1 << _GRAM_SLOT_BITS, counts.dtype)
-    np.add.at(totals, slots, counts)
-    return totals
-
-
-def _log_ratio(n_clean: np.ndarray, n_toxic: np.ndarray, odds: float) -> np.ndarray:
-    ratio = (n_toxic + _PRIOR) / (n_clean * odds + _PRIOR)
-    return np.log(np.maximum(ratio.astype(np.float32), 1))
+def _rows(values: np.ndarray) -> np.ndarray:
+    return (scramble(values) >> np.uint64(64 - _ROW_BITS)).astype(np.int32)
