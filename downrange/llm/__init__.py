@@ -7,7 +7,8 @@ input unless their own docstring says otherwise:
 - A row without a ``doc_id`` cannot be named in a result, and is left out.
 - Rows that share a ``doc_id`` are taken for one document that was delivered twice. They are no
   duplicates of each other, and each gets that document's result. Should their texts differ, the
-  operators that need no other document, such as toxicity, judge each by its own.
+  operators that need no other document, such as toxicity, judge each by its own. For those that
+  compare documents, the text with the lowest hash stands for the id and the others take no part.
 - Reports read only those two columns, so the names of others do not matter. The ``drop_``
   functions return the rows that stay with all their columns as they were.
 - No documents give no rows, with the usual columns.

@@ -8,9 +8,10 @@ let more strangers through, so use it to save work and never to decide a result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BYTES = 16 << 20
@@ -30,10 +31,8 @@ class BloomFilter:
     @classmethod
     def of(cls, hashes: DataFrame, n_hashes: int, max_bytes: int = MAX_BYTES) -> BloomFilter:
         """Summarise the bigint column ``hash``, which has about ``n_hashes`` distinct values."""
-        n_words = min(n_hashes // _HASHES_PER_WORD + 1, max(max_bytes // 8, 1))
-        word = F.shiftrightunsigned("hash", _WORD_PLACE) % n_words
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _BIT_PLACES)
-        filled = hashes.groupBy(word.alias("word")).agg(F.bit_or(F.expr(bits))).toArrow()
+        n_words = _n_words(n_hashes, max_bytes)
+        filled = _filled_words(hashes, F.col("hash"), n_words).toArrow()
         words = np.zeros(n_words, np.int64)
         words[filled[0].to_numpy()] = filled[1].to_numpy()
         return cls(words.view(np.uint64))
@@ -45,3 +44,33 @@ class BloomFilter:
         for at in _BIT_PLACES:
             found = found & (words >> ((hashes >> at) & 63))
         return found.astype(bool)
+
+
+def screen(
+    rows: DataFrame, known: DataFrame, key: str, max_bytes: int = MAX_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Give the ``rows`` whose ``key`` may be in ``known``, and the others, without a shuffle."""
+    hashed, n_words = F.xxhash64(key), _n_words(known.count(), max_bytes)
+    words = F.broadcast(_filled_words(known, hashed, n_words))
+    packed = rows.select(F.struct("*").alias("row"), _word(hashed, n_words), _mask(hashed))
+    met, mask = packed.join(words, "word", "left"), F.col("mask")
+    passes = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+    return met.where(passes).select("row.*"), met.where(~passes).select("row.*")
+
+
+def _n_words(n_hashes: int, max_bytes: int) -> int:
+    return min(n_hashes // _HASHES_PER_WORD + 1, max(max_bytes // 8, 1))
+
+
+def _word(hashed: Column, n_words: int) -> Column:
+    return (F.shiftrightunsigned(hashed, _WORD_PLACE) % n_words).alias("word")
+
+
+def _mask(hashed: Column) -> Column:
+    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in _BIT_PLACES)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits).alias("mask")
+
+
+def _filled_words(df: DataFrame, hashed: Column, n_words: int) -> DataFrame:
+    return df.groupBy(_word(hashed, n_words)).agg(F.bit_or(_mask(hashed)).alias("bits"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.llm.spans import attach_spans, covered, gaps, merge_spans, with_value
-from downrange.llm.tables import finish_step, texts_of
+from downrange.llm.tables import finish_step, one_text_per_id
 from downrange.operators.joins import balanced_join
 
 WINDOW_LINES = 3
@@ -24,22 +24,15 @@ def repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFra
     Returns:
         doc_id, start and end: line numbers from 0, the end excluded.
     """
-    windows = F.inline(_windows(F.col("text"), window_lines))
-    occurrences = finish_step(texts_of(docs).select("doc_id", windows))
-    place = F.struct("doc_id", "start")
-    places = occurrences.groupBy("digest").agg(
-        F.min(place).alias("first"), F.max(place).alias("last")
-    )
-    repeated = finish_step(places.where(F.col("first") != F.col("last")).drop("last"))
-    later = balanced_join(occurrences, repeated, "digest").where(place != F.col("first"))
-    return finish_step(merge_spans(later))
+    return _later_runs(one_text_per_id(docs)[0], window_lines)
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     """Cut the runs of ``repeated_lines``, with any blank lines inside them, out of the texts.
 
     A null text is empty, and a long one is read whole. Every row with a ``doc_id`` gives one row,
-    and a repeated row does not repeat its own lines. Other columns are ignored.
+    and a repeated row does not repeat its own lines. Of different texts under one id, one takes
+    part and the others stay whole. Other columns are ignored.
 
     Returns:
         doc_id, n_lines (an empty text has one), n_removed, spans (of lines) and the remaining text.
@@ -50,7 +43,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
         kept = F.transform(gaps(spans, F.size(lines)), lambda g: F.sequence(g.start, g.end - 1))
         return F.array_join(F.transform(F.flatten(kept), lambda i: F.get(lines, i)), "\n")
 
-    return attach_spans(texts_of(docs), repeated_lines(docs, window_lines)).select(
+    texts, strays = one_text_per_id(docs)
+    return attach_spans(texts, _later_runs(texts, window_lines), strays).select(
         "doc_id",
         F.size(lines).cast("bigint").alias("n_lines"),
         covered(spans).alias("n_removed"),
@@ -59,6 +53,18 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     )
 
 
+def _later_runs(texts: DataFrame, window_lines: int) -> DataFrame:
+    windows = F.inline(_windows(F.col("text"), window_lines))
+    occurrences = finish_step(texts.select("doc_id", windows))
+    place = F.struct("doc_id", "start")
+    places = occurrences.groupBy("digest").agg(
+        F.min(place).alias("first"), F.max(place).alias("last")
+    )
+    repeated = finish_step(places.where(F.col("first") != F.col("last")).drop("last"))
+    later = balanced_join(occurrences, repeated, "digest").where(place != F.col("first"))
+    return finish_step(merge_spans(later))
+
+
 def _windows(text: Column, width: int) -> Column:
     """Give a text's windows as an array of (128-bit digest, first line, line after the last)."""
 

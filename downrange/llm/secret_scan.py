@@ -10,12 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from downrange.llm.tables import finish_step, texts_of
+from downrange.llm.tables import finish_step, join_few, text_key, texts_of
 from downrange.llm.trigram_index import (
-    block_of,
     build_index,
     find_candidates,
-    is_listed,
+    listed_documents,
     trigram_query,
 )
 
@@ -69,7 +68,8 @@ def find_secrets(
     and other columns are ignored.
 
     Returns:
-        doc_id, kind, start, end (code points from 0, the end excluded) and secret.
+        doc_id, kind, start, end (code points from 0, the end excluded), secret, and text_key,
+        which tells in which text it lies if an id has several.
     """
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("give one or more rules, each of its own kind")
@@ -80,22 +80,18 @@ def find_secrets(
         scans.append(_matches(texts, unindexed))
     if queries:
         postings = build_index(docs) if index is None else index
-        blocks = finish_step(find_candidates(postings, queries))
-        suspects = texts.withColumn("block", block_of("doc_id")).join(blocks, "block")
-        admitted = {
-            rule: is_listed(F.col("candidates")[rule.kind], "doc_id")
-            for rule in rules
-            if rule.kind in queries
-        }
+        candidates = finish_step(listed_documents(find_candidates(postings, queries)))
+        suspects, indexed = join_few(texts, candidates), [r for r in rules if r.kind in queries]
+        admitted = {rule: F.array_contains("queries", rule.kind) for rule in indexed}
         scans.append(_matches(suspects, admitted))
 
     # A match ends where the text before each match so far and the matches themselves add up to.
-    in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
+    in_order = Window.partitionBy("doc_id", "text_key", "kind").orderBy("number")
     matches = reduce(DataFrame.unionByName, scans).repartition("doc_id").distinct()
     placed = matches.withColumn("end", F.sum("advance").over(in_order))
-    return placed.where(F.length("secret") >= F.col("min_length")).select(
-        "doc_id", "kind", (F.col("end") - F.length("secret")).alias("start"), "end", "secret"
-    )
+    start = (F.col("end") - F.length("secret")).alias("start")
+    found = placed.where(F.length("secret") >= F.col("min_length"))
+    return found.select("doc_id", "kind", start, "end", "secret", "text_key")
 
 
 def _matches(texts: DataFrame, admitted: dict[Rule, Column]) -> DataFrame:
@@ -112,10 +108,11 @@ def _matches(texts: DataFrame, admitted: dict[Rule, Column]) -> DataFrame:
         )
         return F.when(admitted[rule] & F.col("text").rlike(rule.pattern), found)
 
-    searched = texts.select("doc_id", F.inline(F.array_compact(F.array(*map(search, admitted)))))
-    number = F.col("number")
+    searches = F.inline(F.array_compact(F.array(*map(search, admitted))))
+    searched, number = texts.select("doc_id", text_key(), searches), F.col("number")
     return searched.select("*", F.posexplode("secrets").alias("number", "secret")).select(
         "doc_id",
+        "text_key",
         "kind",
         "min_length",
         "number",

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from downrange.llm.tables import finish_step, join_few
+
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -28,10 +30,11 @@ def merge_spans(spans: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def attach_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give each text the sorted array ``spans`` of its rows in ``spans``, empty if it has none."""
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    listed = texts.join(spans.groupBy("doc_id").agg(in_order.alias("spans")), "doc_id", "left")
+def attach_spans(texts: DataFrame, spans: DataFrame, strays: DataFrame) -> DataFrame:
+    """Give each text the sorted array ``spans`` of its rows in ``spans``, and ``strays`` none."""
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    joined = join_few(texts, finish_step(spans.groupBy("doc_id").agg(in_order)), "left")
+    listed = joined.unionByName(strays, allowMissingColumns=True)
     return listed.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 

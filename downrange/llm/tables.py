@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from downrange.runtime import checkpoint_as_table, session_setting
+from downrange.functions.text import column
+from downrange.llm.bloom import screen
+from downrange.runtime import checkpoint_as_table, fits_broadcast, session_setting
 from downrange.sources.tables import table_path
 
 SCHEMAS = {
@@ -39,21 +41,51 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
+def text_key() -> Column:
+    """Give a hash that tells apart the different texts under one ``doc_id``."""
+    return F.xxhash64(text_or_empty()).alias("text_key")
+
+
+def one_text_per_id(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``texts_of`` into the rows that stand for their ``doc_id``, and the strays.
+
+    Should an id come with different texts, the one with the lowest ``text_key`` stands for it.
+    """
+    texts, key = texts_of(docs), text_key()
+    keys = texts.groupBy("doc_id").agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
+    disputed = finish_step(keys.where(F.col("lowest") != F.col("highest")))
+    if disputed.isEmpty():
+        return texts, texts.limit(0)
+    judged, stands = join_few(texts, disputed, "left"), F.coalesce("lowest", key) == key
+    return judged.where(stands).select(texts.columns), judged.where(~stands).select(texts.columns)
+
+
 def finish_step(df: DataFrame) -> DataFrame:
     """Write a step's result to shared storage, and let Spark release the shuffles behind it.
 
     Later steps start from the stored rows, so a lost executor repeats part of one step only, and
-    a job needs the scratch space of its largest step instead of the sum of all.
+    the executors' own disks hold one step's shuffles at a time. The stored rows of all steps stay
+    until the checkpoint folder is cleared.
     """
     with session_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
         return checkpoint_as_table(df)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the documents whose ``doc_id`` is in ``rejected``.
+def join_few(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join stored ``facts`` about some documents by ``doc_id``, moving as few texts as possible.
 
-    The ids are stored first, so that the planner knows whether they fit a broadcast, in which
-    case no text is shuffled.
+    Facts that fit a broadcast move none. Beyond that, a Bloom filter of their ids keeps most other
+    documents out of the shuffle. ``how`` is 'inner', 'left' or 'left_anti'.
     """
-    ids = finish_step(rejected.select("doc_id"))
-    return identified(docs).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    if fits_broadcast(facts):
+        return docs.join(F.broadcast(facts), "doc_id", how)
+    ids = facts.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    likely, unaffected = screen(docs, ids, "doc_id")
+    joined = likely.join(facts, "doc_id", how)
+    return joined if how == "inner" else joined.unionByName(unaffected, allowMissingColumns=True)
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the documents whose ``doc_id`` is in ``rejected``."""
+    kept = join_few(identified(docs), finish_step(rejected.select("doc_id")), "left_anti")
+    return kept.select(*map(column, docs.columns))

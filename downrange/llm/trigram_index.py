@@ -41,7 +41,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     below the aggregation, so that only their postings are built.
     """
     encoded = texts_of(docs).select(
-        block_of("doc_id").alias("block"),
+        F.shiftright("doc_id", _BLOCK_BITS).alias("block"),
         F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit_of("doc_id")).alias("doc"),
         F.col("text").cast("binary").alias("data"),
     )
@@ -77,14 +77,13 @@ def find_candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame
     return answers.where(F.exists(F.map_values("candidates"), lambda docs: docs != 0))
 
 
-def block_of(doc_id: str) -> Column:
-    """Give the block of a document."""
-    return F.shiftright(doc_id, _BLOCK_BITS)
-
-
-def is_listed(bitmap: Column, doc_id: str) -> Column:
-    """Tell whether a document is in a bitmap of its block."""
-    return F.bit_get(bitmap, _bit_of(doc_id)) == 1
+def listed_documents(blocks: DataFrame) -> DataFrame:
+    """Spell out ``find_candidates`` as each doc_id with the names of its ``queries``."""
+    bit = F.col("bit")
+    bits = blocks.select("*", F.explode(F.lit(list(range(1 << _BLOCK_BITS)))).alias("bit"))
+    names = F.map_keys(F.map_filter("candidates", lambda _, docs: F.bit_get(docs, bit) == 1))
+    listed = bits.select(F.shiftleft("block", _BLOCK_BITS) + bit, names).toDF("doc_id", "queries")
+    return listed.where(F.size("queries") > 0)
 
 
 def trigram_query(pattern: str) -> Query | None:

@@ -49,4 +49,5 @@ def test_a_stored_index_finds_what_a_full_scan_finds(spark, docs_of, tmp_path, n
         if len(match[rule.group]) >= rule.min_length
     ]
     assert {kind for _, kind, *_ in expected} == {rule.kind for rule in RULES}
-    assert_same_rows(find_secrets(docs, index=spark.read.parquet(f"{tmp_path}/index")), expected)
+    found = find_secrets(docs, index=spark.read.parquet(f"{tmp_path}/index"))
+    assert_same_rows(found.drop("text_key"), expected)
