@@ -2,6 +2,8 @@
 
 Every task attempt writes under names of its own, and a file counts only if a table that Spark
 committed lists it. What a lost or speculative attempt leaves behind is therefore never read.
+
+Tasks reach the storage through PyArrow, with its own credentials and not those of Hadoop.
 """
 
 import uuid
@@ -10,6 +12,14 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
+
+
+def check_storage(uri: str) -> None:
+    """Fail before any work is done if tasks could not open files under ``uri``."""
+    if uri.partition(":")[0] not in SCHEMES:
+        raise ValueError(f"tasks can write only to {', '.join(SCHEMES)} storage, not to {uri}")
+
 
 def unique_name(number: int, suffix: str) -> str:
     """Name a file so that it sorts by ``number`` and no other attempt can choose the same."""

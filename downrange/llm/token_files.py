@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from downrange.llm.batches import bounds_of, cut_bytes, flat_bytes, map_slices, run_starts
 from downrange.llm.tables import texts_of
-from downrange.llm.task_files import create, open_file, unique_name
+from downrange.llm.task_files import check_storage, create, open_file, unique_name
 from downrange.llm.token_ids import ID_TYPE, EncoderFactory
-from downrange.runtime import local_frame
+from downrange.operators.ordering import look_back
 from downrange.sources.filesystem import qualified
 from downrange.sources.outputs import current_folder, new_version
 
@@ -37,6 +37,9 @@ _TRAILER = "<QII8s"
 _DOCUMENTS = "doc_id bigint, shard string, offset bigint, n_tokens bigint"
 _SHARD_STARTS = "shard string, shard_start bigint"
 
+# Ranges are balanced by rows, so a text is followed by an empty row for each this many bytes.
+_BYTES_PER_ROW = 4096
+
 # A reading task hands over about this many ids at a time.
 _READ_IDS = 1 << 20
 
@@ -49,7 +52,7 @@ def write_tokens(
     *,
     plane_bits: int = 8,
     block_ids: int = 1 << 16,
-    shard_documents: int = 10_000,
+    shard_bytes: int = 48 << 20,
 ) -> None:
     """Replace the token files under ``root`` with the encoded documents, each ended by ``end_id``.
 
@@ -59,14 +62,17 @@ def write_tokens(
 
     Args:
         plane_bits: 8 for byte planes, 1 for bit planes.
-        shard_documents: about the most in one shard; fewer if that keeps all cores busy.
+        shard_bytes: about the most text in one shard; less if that keeps all cores busy.
     """
     if plane_bits not in (1, 8):
         raise ValueError("planes are 1 or 8 bits wide")
     spark, texts = docs.sparkSession, texts_of(docs)
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(texts.count() / shard_documents / cores)
-    ranged = texts.repartitionByRange(cores * max(waves, 1), "doc_id")
+    check_storage(qualified(spark, root))
+    ballast = F.array_repeat(F.lit(None), (F.octet_length("text") / _BYTES_PER_ROW).cast("int"))
+    weighted = texts.select("doc_id", F.explode(F.concat(F.array("text"), ballast)).alias("text"))
+    waves = math.ceil(weighted.count() * _BYTES_PER_ROW / shard_bytes / cores)
+    ranged = weighted.repartitionByRange(cores * max(waves, 1), "doc_id")
 
     with new_version(spark, root) as folder:
         shard_folder = qualified(spark, f"{folder}/shards")
@@ -77,7 +83,7 @@ def write_tokens(
             encode, name = make_encoder(), unique_name(TaskContext.get().partitionId(), ".ids")
             with create(f"{shard_folder}/{name}") as file:
                 shard = ShardWriter(file, block_ids, plane_bits)
-                for rows in chain([first], slices):
+                for rows in filter(len, (some.drop_null() for some in chain([first], slices))):
                     data, bounds = flat_bytes(encode(rows["text"]))
                     bounds = bounds // ID_TYPE.itemsize
                     offsets = shard.n_ids + bounds + np.arange(len(bounds))
@@ -88,9 +94,9 @@ def write_tokens(
         written = map_slices(ranged.sortWithinPartitions("doc_id", "text"), write, _DOCUMENTS)
         written.write.parquet(f"{folder}/documents")
         documents = spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")
-        sizes = dict(sorted(documents.groupBy("shard").agg(F.sum("n_tokens")).collect()))
-        starts = zip(sizes, bounds_of(list(sizes.values())).tolist())
-        local_frame(spark, starts, _SHARD_STARTS).write.parquet(f"{folder}/shard_starts")
+        sizes = documents.groupBy("shard").agg(F.sum("n_tokens").alias("n"), F.lit(0).alias("all"))
+        starts = look_back(sizes, ["all"], ["shard"], totals={"shard_start": F.col("n")})
+        starts.select("shard", "shard_start").write.parquet(f"{folder}/shard_starts")
 
 
 def read_tokens(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
@@ -102,7 +108,6 @@ def read_tokens(spark: SparkSession, root: str, where: Column | None = None) ->
     folder = qualified(spark, current_folder(spark, root))
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")
     starts = spark.read.schema(_SHARD_STARTS).parquet(f"{folder}/shard_starts")
-    shard_starts = spark.sparkContext.broadcast(dict(starts.collect()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,13 +124,14 @@ def read_tokens(spark: SparkSession, root: str, where: Column | None = None) ->
                 packed = cut_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)
                 columns = {
                     "doc_id": batch["doc_id"][first:end],
-                    "start": offsets[first:end] + shard_starts.value[names[first]],
+                    "start": offsets[first:end] + batch["shard_start"][first].as_py(),
                     "token_ids": packed.cast(pa.binary()),
                 }
                 yield pa.record_batch(columns)
 
     wanted = documents if where is None else documents.where(where)
-    return wanted.mapInArrow(read, "doc_id bigint, start bigint, token_ids binary")
+    placed = wanted.join(starts, "shard", "left").sortWithinPartitions("shard", "offset")
+    return placed.mapInArrow(read, "doc_id bigint, start bigint, token_ids binary")
 
 
 class ShardWriter:

@@ -67,3 +67,15 @@ def test_some_documents_are_read_from_the_version_in_force(spark, docs_of, tmp_p
     read = read_tokens(spark, str(tmp_path), F.col("doc_id") % 3 > 0)
     expected = [(i, sum(map(len, ids[:i])), ids[i]) for i in range(40) if i % 3]
     assert_same_rows(read.withColumn("token_ids", id_list("token_ids")), expected)
+
+
+def test_shards_are_sized_by_bytes_and_found_without_a_broadcast(
+    spark, docs_of, tmp_path, no_broadcast
+):
+    texts = [" a" * 10_000] * 60 + [" a"] * 600
+    encoder = library_encoder(spark, jobs.tokenizer_path(jobs.BYTE_TOKENIZER))
+    write_tokens(docs_of(texts), str(tmp_path), encoder, 7, shard_bytes=200_000)
+    index = spark.read.parquet(f"{tmp_path}/v000001/documents")
+    assert max(n_ids for _, n_ids in index.groupBy("shard").sum("n_tokens").collect()) <= 100_000
+    starts = np.cumsum([0, *(len(text) // 2 + 1 for text in texts[:-1])]).tolist()
+    assert_same_rows(read_tokens(spark, str(tmp_path)).drop("token_ids"), enumerate(starts))
