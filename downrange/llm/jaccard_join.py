@@ -11,8 +11,12 @@ so d + 1 suffice, and each set chooses the ones with the shortest lists. The ste
 
 1. Documents with equal sets are reduced to one.
 2. A set with more than d segments that no other set has needs no further look.
-3. The rest index their segments and one-deletion neighbourhoods, and allocate their probes.
-4. Candidates are verified on their words, in tiles of bounded size.
+3. The shingles that a set shares with none of the rest bound its *reach*, the size of its largest
+   partner. A set that does not reach its own size, like a filled-in form, is never the smaller of a
+   pair. So it is not indexed, and many such sets are never compared with each other.
+4. Sets index their segments and one-deletion neighbourhoods, and allocate their probes. A list with
+   no set within reach costs nothing.
+5. Candidates are verified on their words, in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -26,16 +30,17 @@ from pyspark.sql import functions as F
 
 from downrange.llm.batches import as_bytes, cut_bytes, map_slices
 from downrange.llm.shingle_segments import Seats, Similarity, sign, spanning_links
-from downrange.llm.tables import finish_step, texts_of, without
+from downrange.llm.tables import finish_step, join_few, one_text_per_id, without
 from downrange.operators.components import connected_components
 from downrange.operators.joins import balanced_join
 from downrange.runtime import spread
 
 NEAR_DUPLICATE = Similarity(words=5, percent=80)
 
-# One side of a tile holds about this many shingles, in at most about 512 documents.
+# One side of a tile holds about this many shingles, and at most about so many documents. The
+# first tiles only have to connect most of a group, for which fewer do.
 TILE_SHINGLES = 1 << 18
-_TILE_DOCUMENTS = 512
+_TILE_DOCUMENTS, _FIRST_TILE_DOCUMENTS = 256, 64
 
 _SLICE_BYTES = 1 << 20
 
@@ -61,8 +66,8 @@ def similarity_classes(
     group in linear time. Then all candidates are verified that this has not connected yet.
 
     A null, empty or blank text is a class by itself, a long one is compared whole, and a pair right
-    at the threshold is similar. Every row with a ``doc_id``, repeated or not, gives one row. Other
-    columns are ignored.
+    at the threshold is similar. Every row with a ``doc_id``, repeated or not, gives one row. Of
+    different texts under one id, one decides the result for all. Other columns are ignored.
 
     Returns:
         For every row doc_id, n_shingles, component_id (the smallest doc_id that it reaches, its own
@@ -103,14 +108,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
 
 
 def _find_candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
-    texts = texts_of(docs)
+    texts, strays = one_text_per_id(docs)
     sets = _distinct_sets(spread(texts), similarity)
     is_copy = F.col("doc_id") != F.col("set_id")
     originals = without(spread(texts), sets.where(is_copy))
     open_bands = finish_step(_screen(originals, sets.where(~is_copy), similarity))
-    suspects = finish_step(texts.join(open_bands, "doc_id").dropDuplicates(["doc_id"]))
-    homes = finish_step(_allocate_probes(_shared_entries(spread(suspects), similarity)))
-    return _Candidates(sets.select("doc_id", "n_shingles", "set_id"), suspects, homes)
+    suspects = finish_step(join_few(texts, open_bands).dropDuplicates(["doc_id"]))
+    lone = finish_step(_lone_shingles(spread(suspects), similarity))
+    bounded = spread(suspects).join(lone, "doc_id", "left").fillna(0, "n_lone")
+    homes = finish_step(_allocate_probes(_shared_entries(bounded, similarity)))
+    of_strays = strays.select("doc_id").join(sets.drop("seats").distinct(), "doc_id")
+    return _Candidates(sets.drop("seats").union(of_strays), suspects, homes)
 
 
 def _distinct_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,10 +184,30 @@ def _screen(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
+def _lone_shingles(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Count, per set that has any, the shingles that no other suspect has."""
+
+    def shingles(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in slices:
+            hashes, bounds = similarity.sets(rows["text"])
+            yield [hashes.view(np.int64), rows["doc_id"].to_numpy().repeat(np.diff(bounds))]
+
+    schema = "shingle bigint, doc_id bigint"
+    return (
+        map_slices(suspects.select("doc_id", "text"), shingles, schema, slice_bytes=_SLICE_BYTES)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"))
+        .where(F.col("n_holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_lone"))
+    )
+
+
 def _shared_entries(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Index segments and their one-deletion neighbours, and keep those that meet another entry.
 
-    Each comes with the lengths of its signature's two lists, and with their ``home``.
+    Each comes with the lengths of its signature's two lists, and with their ``home``. An entry
+    is left out if no set in those lists is within its reach.
     """
 
     def index(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -191,34 +219,38 @@ def _shared_entries(suspects: DataFrame, similarity: Similarity) -> DataFrame:
             signed = sign(hashes, bounds, seats)
             segment = np.concatenate([np.arange(len(signed.whole)), signed.source])
             seat = signed.seat[segment]
-            row = seats.row[seat]
+            row, sizes = seats.row[seat], np.diff(bounds)
+            reach = similarity.reach(sizes, rows["n_lone"].to_numpy())
             yield [
                 np.concatenate([signed.whole, signed.less_one]),
                 np.arange(len(segment)) < len(signed.whole),
                 segment - np.searchsorted(signed.seat, range(len(seats.row)))[seat],
                 rows["doc_id"].to_numpy()[row],
                 seats.band[seat],
-                seats.is_own[seat],
+                seats.is_own[seat] & (reach >= sizes)[row],
                 (2 * seats.n_segments - seats.distance_down - 1)[seat],
-                np.diff(bounds)[row],
+                sizes[row],
+                reach[row],
                 rows["oddness"].to_numpy()[row],
             ]
 
     schema = (
         "signature bigint, whole boolean, segment int, doc_id bigint, band int, indexed boolean,"
-        " spare_probes int, n_shingles bigint, oddness double"
+        " spare_probes int, n_shingles int, reach int, oddness double"
     )
     entries = map_slices(suspects, index, schema, slice_bytes=_SLICE_BYTES // 4)
     whole, indexed = F.col("whole"), F.col("indexed")
     lists = entries.groupBy("signature").agg(
         F.count_if(indexed & whole).alias("n_whole"),
         F.count_if(indexed & ~whole).alias("n_less_one"),
+        F.min(F.when(indexed, F.col("n_shingles"))).alias("smallest"),
         F.min_by("doc_id", "oddness").alias("home"),
         ((F.count("*") > 1) & F.bool_or(whole)).alias("meets"),
     )
     met = lists.where(F.col("meets") & (F.col("n_whole") + F.col("n_less_one") > 0)).drop("meets")
     # Both sides are shuffled for this join alone, so adaptive execution splits a hot signature.
-    return finish_step(entries.drop("oddness").join(finish_step(met), "signature"))
+    listed = entries.drop("oddness").join(finish_step(met), "signature")
+    return finish_step(listed.where(F.col("smallest") <= F.col("reach")).drop("smallest", "reach"))
 
 
 def _allocate_probes(entries: DataFrame) -> DataFrame:
@@ -266,7 +298,8 @@ def _likeliest_tiles(homes: DataFrame, tile_shingles: int) -> DataFrame:
         F.max(F.struct("n_lists", "home"))["home"].alias("sheet")
     )
     chosen = finish_step(chosen)
-    counts = chosen.groupBy("sheet").agg(_n_blocks(F.lit(True), tile_shingles).alias("n_blocks"))
+    n_blocks = _n_blocks(F.lit(True), tile_shingles, _FIRST_TILE_DOCUMENTS)
+    counts = chosen.groupBy("sheet").agg(n_blocks.alias("n_blocks"))
     block = F.pmod(F.xxhash64("doc_id"), "n_blocks")
     both_sides = [F.lit(True).alias("left"), F.lit(True).alias("right")]
     return (
@@ -329,8 +362,8 @@ def _tiles(sides: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
-def _n_blocks(counted: Column, tile_shingles: int) -> Column:
-    weight = F.greatest("n_shingles", F.lit(tile_shingles // _TILE_DOCUMENTS))
+def _n_blocks(counted: Column, tile_shingles: int, most: int = _TILE_DOCUMENTS) -> Column:
+    weight = F.greatest("n_shingles", F.lit(tile_shingles // most))
     return F.ceil(F.sum(F.when(counted, F.least(weight, F.lit(tile_shingles)))) / tile_shingles)
 
 

@@ -94,6 +94,10 @@ class Similarity:
             self._distance(size, np.minimum(size, top)),
         )
 
+    def reach(self, sizes: np.ndarray, n_lone: np.ndarray) -> np.ndarray:
+        """Give the largest size of a partner of sets that share all but ``n_lone`` shingles."""
+        return (sizes - n_lone) * (100 + self.percent) // self.percent - sizes
+
     def overlaps(
         self, texts: pa.Array, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

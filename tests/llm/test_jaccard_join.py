@@ -3,7 +3,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from downrange.llm import jaccard_join
 from downrange.llm.batches import NOT_SPACE, hash_words
 from downrange.llm.jaccard_join import similar_pairs, similarity_classes
 from downrange.llm.shingle_segments import Similarity
@@ -45,6 +47,25 @@ def test_large_groups_chains_and_shared_passages_give_the_exact_classes(docs_of,
     assert_same_rows(classes.select("doc_id", "component_id"), list(expected.items()))
 
 
+def test_filled_in_forms_are_not_compared_with_each_other(docs_of, monkeypatch):
+    comparisons, verify = [], jaccard_join._verify
+
+    def count_and_verify(tiles, *arguments, **options):
+        pairs = tiles.groupBy("tile").agg(F.count_if("left") * F.count_if("right")).collect()
+        comparisons[-1] += sum(n_pairs for _, n_pairs in pairs)
+        return verify(tiles, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_verify", count_and_verify)
+    # Forms have a Jaccard index of 0.78 or 0.59 with their kind; the first, 0.87 with their blank.
+    blanks = [prose(-1, 88), prose(-2, 75)]
+    for n_forms in (1000, 4000):
+        forms = [f"{blanks[i % 2]} {prose(9 + i, (12, 25)[i % 2])}" for i in range(1, n_forms)]
+        comparisons.append(0)
+        classes = similarity_classes(docs_of([blanks[0], *forms])).select("doc_id", "component_id")
+        assert_same_rows(classes, [(i, i * (i % 2)) for i in range(n_forms)])
+        assert comparisons[-1] < 40 * n_forms
+
+
 def test_words_of_any_length_hash_alike_only_if_they_are_equal():
     words = [f"{'a' * n}{end}" for n in range(80) for end in ("b", "\0", "ca")]
     hashes, bounds = hash_words(pa.array([" ".join(words), "\n".join(words).upper()]), NOT_SPACE)
