@@ -7,6 +7,10 @@ documents that hold it. Neighbouring windows with the same home form a stretch.
 
 Grams that a sample shows to be common come last in the order of hashes, which keeps boilerplate
 from drawing all the text around it into one home. The sample affects the balance, never a result.
+
+Text made of a few recurring phrases has only common grams, and crowds their homes. Such homes are
+dealt out again with each whole window as its own anchor. All stretches of a home are then parts of
+one small block, which bounds the different ones.
 """
 
 from collections.abc import Iterator
@@ -31,20 +35,26 @@ from downrange.llm.tables import finish_step
 
 _SAMPLE_SHARE, _SAMPLE_HITS, _MAX_COMMON_GRAMS = 1 / 200, 4, 1 << 20
 
-# A home is 2^8 bytes of a document, or 64 times that for anchors with at most 64 occurrences.
-_BLOCK_BITS, _FEW = 8, 64
+# A home is a block of a document, two to four windows long, or 64 blocks for anchors with at most
+# 64 occurrences. For whole windows as anchors, a block is a quarter of that and 8 take that role.
+_FEW, _FEW_WHOLE = 64, 8
 
 _COMMON = np.uint64(1 << 63)
 _SLICE_BYTES = 1 << 16
 
 
-def locate_stretches(texts: DataFrame, window: int) -> DataFrame:
+def locate_stretches(pieces: DataFrame, window: int, whole: bool = False) -> DataFrame:
     """Give doc_id, home, start and end of stretches that hold every repeated ``window`` of bytes.
 
     Each such window lies in exactly one stretch, and equal windows lie in stretches of one home.
+
+    Args:
+        pieces: doc_id, and a text that begins at the byte ``origin`` of that document.
+        whole: take whole windows as anchors, which costs a shuffled row for every byte.
     """
-    gram = max(2 * window // 5, 1)
-    shared = texts.sparkSession.sparkContext.broadcast(_common_grams(texts, gram))
+    gram, few = (window, _FEW_WHOLE) if whole else (max(2 * window // 5, 1), _FEW)
+    block_bits = min(max(window.bit_length(), 7) + (-1 if whole else 1), 24)
+    shared = pieces.sparkSession.sparkContext.broadcast(_common_grams(pieces, gram, block_bits))
 
     def find_anchors(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         common, common_homes = HashSet(shared.value[0]), shared.value[1]
@@ -54,7 +64,8 @@ def locate_stretches(texts: DataFrame, window: int) -> DataFrame:
                 continue
             anchor, start, n_windows = _anchor_runs(data, bounds, window, gram, common)
             row = np.searchsorted(bounds, start, "right") - 1
-            doc_id, start = rows["doc_id"].to_numpy()[row], start - bounds[row]
+            doc_id, origin = (rows[name].to_numpy()[row] for name in ("doc_id", "origin"))
+            start = start - bounds[row] + origin
             # A common anchor's home is known, so its rows are scattered instead of being counted.
             is_common, home = anchor >= _COMMON, np.zeros(len(anchor), np.int64)
             home[is_common] = common_homes[np.searchsorted(common.hashes, anchor[is_common] << 1)]
@@ -62,27 +73,27 @@ def locate_stretches(texts: DataFrame, window: int) -> DataFrame:
             yield [anchor.view(np.int64), doc_id, pa.array(home, mask=~is_common), start, n_windows]
 
     schema = "anchor bigint, doc_id bigint, home bigint, start int, n_windows int"
-    runs = map_slices(texts, find_anchors, schema, slice_bytes=_SLICE_BYTES)
-    same_anchor = Window.partitionBy("anchor")
+    runs = map_slices(pieces, find_anchors, schema, slice_bytes=_SLICE_BYTES)
+    same_anchor, lowest_block = Window.partitionBy("anchor"), F.min(_block(block_bits))
     counted = runs.withColumns(
-        {"n": F.count("*").over(same_anchor), "block": F.min(_block()).over(same_anchor)}
+        {"n": F.count("*").over(same_anchor), "block": lowest_block.over(same_anchor)}
     )
     n, block = F.col("n"), F.col("block")
-    home = F.coalesce("home", F.when(n > _FEW, block).when(n > 1, block.bitwiseOR(_FEW - 1)))
+    home = F.coalesce("home", F.when(n > few, block).when(n > 1, block.bitwiseOR(few - 1)))
     repeated = counted.withColumns({"home": home, "end": F.col("start") + F.col("n_windows")})
     stretches = merge_spans(repeated.where(F.col("home").isNotNull()), "home")
     # Only periodic text outgrows its home. Cut to that size, most of its stretches are copies.
-    longest = F.lit(_FEW << _BLOCK_BITS)
+    longest = F.lit(few << block_bits)
     cut = stretches.withColumn("start", F.explode(F.sequence("start", F.col("end") - 1, longest)))
     return cut.withColumn("end", F.least("end", F.col("start") + longest) + window - 1)
 
 
-def _block() -> Column:
+def _block(bits: int) -> Column:
     """Name the block at ``start`` so that names sort by a hash of the document, then by place."""
-    return F.shiftleft(F.xxhash64("doc_id"), 31 - _BLOCK_BITS) + F.shiftright("start", _BLOCK_BITS)
+    return F.shiftleft(F.xxhash64("doc_id"), 31 - bits) + F.shiftright("start", bits)
 
 
-def _common_grams(texts: DataFrame, gram: int) -> tuple[np.ndarray, np.ndarray]:
+def _common_grams(pieces: DataFrame, gram: int, block_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Give the sorted hashes of the grams that a sample has most often, and a home for each."""
 
     def list_grams(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -92,14 +103,14 @@ def _common_grams(texts: DataFrame, gram: int) -> tuple[np.ndarray, np.ndarray]:
             if n_grams.any():
                 hashes = _gram_hashes(data, gram)[ranges(bounds[:-1], n_grams)]
                 doc_ids = np.repeat(rows["doc_id"].to_numpy(), n_grams)
-                yield [hashes.view(np.int64), doc_ids, ranges(0, n_grams)]
+                yield [hashes.view(np.int64), doc_ids, ranges(rows["origin"].to_numpy(), n_grams)]
 
-    sample = texts.sample(fraction=_SAMPLE_SHARE, seed=1)
+    sample = pieces.sample(fraction=_SAMPLE_SHARE, seed=1)
     schema = "hash bigint, doc_id bigint, start int"
     common = (
         map_slices(sample, list_grams, schema, slice_bytes=_SLICE_BYTES)
         .groupBy("hash")
-        .agg(F.count("*").alias("n"), F.min(_block()).alias("home"))
+        .agg(F.count("*").alias("n"), F.min(_block(block_bits)).alias("home"))
         .where(F.col("n") >= _SAMPLE_HITS)
     )
     top = finish_step(common).orderBy(F.desc("n"), "home").limit(_MAX_COMMON_GRAMS).toArrow()
@@ -135,11 +146,12 @@ def _anchor_runs(
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """Hash the ``gram`` bytes at every position, eight at a time."""
-    words = (eight_bytes_at(data) & np.uint64((1 << 8 * min(gram, 8)) - 1)) * MULTIPLIER
-    words ^= words >> np.uint64(32)
-    hashes = np.zeros(len(data) - gram + 1, np.uint64)
-    for offset in [*range(0, gram - 8, 8), max(gram - 8, 0)]:
-        hashes += words[offset:][: len(hashes)]
-        hashes *= MULTIPLIER
-    return hashes
+    """Hash the ``gram`` bytes at every position, starting from eight and doubling."""
+    covered = min(gram, 8)
+    hashes = (eight_bytes_at(data) & np.uint64((1 << 8 * covered) - 1)) * MULTIPLIER
+    while step := min(covered, gram - covered):
+        longer = hashes[:-step] >> np.uint64(29)
+        longer ^= hashes[:-step]
+        longer += hashes[step:]
+        hashes, covered = np.multiply(longer, MULTIPLIER, out=longer), covered + step
+    return hashes[: len(data) - gram + 1]

@@ -3,69 +3,34 @@
 Suffixes that share ``min_bytes`` always meet in one home (see ``anchors``), so the part of the
 corpus's suffix array that matters falls apart into one small array per home. Tasks build these and
 scan them for maximal repeats. Identical stretches are indexed once, however many copies they have.
-Texts are read as UTF-8 bytes, and no match crosses documents.
+Texts are read as UTF-8 bytes, and no match crosses documents. Only as many occurrences are reported
+as cover all later copies; ``repeat_groups`` lists every one.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downrange.llm.anchors import locate_stretches
-from downrange.llm.batches import flat_bytes, map_slices
-from downrange.llm.spans import (
-    attach_spans,
-    bytes_of,
-    bytes_outside,
-    covered,
-    merge_spans,
-    with_value,
+from downrange.llm.batches import flat_bytes
+from downrange.llm.homes import (
+    HOME_BYTES,
+    Occurrence,
+    divide_by_crowding,
+    fill_stretches,
+    scan_homes,
+    whole_texts,
 )
+from downrange.llm.spans import attach_spans, bytes_outside, covered, merge_spans
 from downrange.llm.suffix_array import maximal_repeats
-from downrange.llm.tables import finish_step, texts_of
-from downrange.operators.joins import balanced_join
+from downrange.llm.tables import finish_step, one_text_per_id
 from downrange.runtime import spread
 
 MIN_BYTES = 100
 
-# Small homes are indexed together, about this many bytes at a time.
-_INDEX_BYTES = 1 << 16
-
-# A task hands over its findings about this many at a time.
-_OUTPUT_ROWS = 1 << 16
-
-# The bytes on either side of a repeat that are compared first; each further step takes more.
-_FIRST_REACH = 32
-
-
-def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """List maximal repeats of at least ``min_bytes``, each with all of its occurrences.
-
-    Every repeated window lies in a listed repeat. A repeat may go unlisted only if it is a chain
-    of listed ones that each occur more often.
-
-    Returns:
-        A row per occurrence: first_doc_id, first_start and length, which name the repeat; its
-        n_occurrences; and the occurrence's doc_id and start.
-    """
-    texts = texts_of(docs)
-    found = _occurrences(texts, min_bytes, every=True).distinct()
-    piece = F.struct("first_doc_id", "first_start", "length").alias("piece")
-    growing = finish_step(_join_pieces(finish_step(found.select(piece, "doc_id", "start"))))
-    grown, reach = [growing.limit(0)], _FIRST_REACH
-    while not growing.isEmpty():
-        widened = finish_step(_widen(growing, texts, reach))
-        grown.append(widened.where(~F.col("may_grow")).select(growing.columns))
-        growing, reach = widened.where("may_grow").select(growing.columns), 16 * reach
-    return (
-        reduce(DataFrame.union, grown)
-        .select("piece.first_doc_id", "first_start", "length", "n_occurrences", "doc_id", "start")
-        .distinct()
-    )
-
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Give doc_id, start and end of the maximal runs that later occurrences of repeats cover.
@@ -73,24 +38,22 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     These are the bytes inside a window of ``min_bytes`` that also starts earlier: in a document
     with a smaller id, or further left in the same one, even if the two overlap.
     """
-    found = _occurrences(texts_of(docs), min_bytes, every=False)
-    is_first = (F.col("doc_id") == F.col("first_doc_id")) & (F.col("start") == F.col("first_start"))
-    later = found.where(~is_first).withColumn("end", F.col("start") + F.col("length"))
-    return finish_step(merge_spans(later))
+    return _later_runs(one_text_per_id(docs)[0], min_bytes)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Cut ``repeated_spans`` out of the texts.
 
     A null text is empty, and a long one is searched whole. Every row with a ``doc_id`` gives one
-    row, and a repeated row does not repeat its own bytes. Other columns are ignored.
+    row, and a repeated row does not repeat its own bytes. Of different texts under one id, one
+    takes part and the others stay whole. Other columns are ignored.
 
     Returns:
         doc_id, n_bytes, n_removed, spans, kept (the remaining bytes) and text (the same as a
         string, with U+FFFD for a character that a span cuts through).
     """
-    spans = F.col("spans")
-    cut = attach_spans(texts_of(docs), repeated_spans(docs, min_bytes)).select(
+    (texts, strays), spans = one_text_per_id(docs), F.col("spans")
+    cut = attach_spans(texts, _later_runs(texts, min_bytes), strays).select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         covered(spans).alias("n_removed"),
@@ -100,124 +63,27 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _occurrences(texts: DataFrame, min_bytes: int, every: bool) -> DataFrame:
-    """Give ``every`` occurrence of each home's repeats, or just enough to cover the later ones."""
-    stretches = finish_step(_cut_stretches(texts, min_bytes))
-    place = F.struct("doc_id", "start")
-    distinct = stretches.groupBy("digest").agg(
-        F.first("home").alias("home"),
-        F.first("content").alias("content"),
-        F.min(place).alias("place"),
-        (F.min(place) != F.max(place)).alias("has_copies"),
-    )
-
-    def scan(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for homes in _whole_homes(slices):
-            yield from _scan_homes(homes, min_bytes, every)
-
-    schema = "digest binary, offset int, length int, first_doc_id bigint, first_start int"
-    in_order = distinct.repartition("home").sortWithinPartitions("home", "place")
-    found = finish_step(map_slices(in_order, scan, schema, "content", _INDEX_BYTES))
-    copies = balanced_join(stretches.select("digest", "doc_id", "start"), found, "digest")
-    start = (F.col("start") + F.col("offset")).alias("start")
-    return copies.select("first_doc_id", "first_start", "length", "doc_id", start)
-
-
-def _join_pieces(found: DataFrame) -> DataFrame:
-    """Let one piece stand for those of other homes that it touches, if they occur alike."""
-    shift = F.col("start") - F.col("piece.first_start")
-    pattern = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", shift)))
-    first = {
-        "doc_id": F.col("piece.first_doc_id"),
-        "start": F.col("piece.first_start"),
-        "end": F.col("piece.first_start") + F.col("piece.length"),
-    }
-    pieces = found.groupBy("piece").agg(pattern.alias("pattern")).withColumns(first)
-    head = ["doc_id", "pattern", "start"]
-    heads = pieces.groupBy(*head).agg(F.max("piece").alias("piece"))
-    chains = merge_spans(pieces, "pattern").join(heads, head)
-    chains = chains.select(
-        "piece",
-        F.col("start").alias("first_start"),
-        (F.col("end") - F.col("start")).alias("length"),
-        F.col("pattern.n").alias("n_occurrences"),
-    )
-    return balanced_join(found, finish_step(chains), "piece")
-
-
-def _widen(found: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Extend each piece by up to ``reach`` each way, as far as all its occurrences agree."""
-
-    def flanks(data: Column, place: Column) -> Column:
-        n_before = F.least(place.start, F.lit(reach))
-        before = F.substring(data, place.start - n_before + 1, n_before)
-        after = F.substring(data, place.start + place["length"] + 1, reach)
-        sides = F.reverse(F.hex(before)).alias("left"), F.hex(after).alias("right")
-        return F.struct(place.piece.alias("piece"), *sides)
-
-    def agreed(side: str) -> Column:
-        """Give the bytes that all flanks share, which are those that the outermost two share."""
-        low, high = (F.split(end(side), "") for end in (F.min, F.max))
-        unequal = F.zip_with(low, high, lambda a, b: ~a.eqNullSafe(b))
-        n_digits = F.array_position(F.array_append(unequal, True), True) - 1
-        return (n_digits / 2).cast("int").alias(side)
-
-    places = found.groupBy("doc_id").agg(F.collect_list(F.struct(found.columns)).alias("places"))
-    flanked = with_value(
-        F.col("text").cast("binary"),
-        lambda data: F.transform("places", lambda place: flanks(data, place)),
-    )
-    sides = texts.join(places, "doc_id").select(F.inline(flanked)).groupBy("piece")
-    gains = finish_step(sides.agg(agreed("left"), agreed("right")))
-    left, right = F.col("left"), F.col("right")
-    return balanced_join(found, gains, "piece").withColumns(
-        {
-            "start": F.col("start") - left,
-            "first_start": F.col("first_start") - left,
-            "length": F.col("length") + left + right,
-            "may_grow": F.greatest(left, right) == reach,
-        }
-    )
+def _later_runs(texts: DataFrame, min_bytes: int) -> DataFrame:
+    found = scan_homes(_bounded_homes(texts, min_bytes), lambda rows: _covering(rows, min_bytes))
+    is_first = (F.col("doc_id") == F.col("first_doc_id")) & (F.col("start") == F.col("first_start"))
+    later = found.where(~is_first).withColumn("end", F.col("start") + F.col("length"))
+    return finish_step(merge_spans(later))
 
 
-def _cut_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
-    located = locate_stretches(spread(texts), min_bytes).groupBy("doc_id")
-    listed = located.agg(F.collect_list(F.struct("home", "start", "end")).alias("stretches"))
-    filled = with_value(
-        F.col("text").cast("binary"),
-        lambda data: F.transform("stretches", lambda s: s.withField("content", bytes_of(data, s))),
-    )
-    stretches = texts.join(finish_step(listed), "doc_id").select("doc_id", F.inline(filled))
-    digest = F.unhex(F.sha2("content", 256))
-    return stretches.where(F.length("content") >= min_bytes).withColumn("digest", digest)
-
-
-def _whole_homes(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut rows that are sorted by ``home`` anew, so that no home is divided."""
-    pending = []
-    for rows in slices:
-        homes = rows["home"].to_numpy()
-        last_home = int(np.searchsorted(homes, homes[-1]))
-        if last_home or (pending and pending[-1]["home"][-1].as_py() != homes[0]):
-            yield pa.concat_batches([*pending, rows.slice(0, last_home)])
-            pending = []
-        pending.append(rows.slice(last_home))
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _scan_homes(stretches: pa.RecordBatch, min_bytes: int, every: bool) -> Iterator[list]:
-    """Report repeats by the stretch and offset of their occurrences, and the place of the first."""
-    data, bounds = flat_bytes(stretches["content"])
-    doc_ids, starts = (field.to_numpy() for field in stretches["place"].flatten())
+def _bounded_homes(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Give the stretches, with those of crowded homes dealt out again by their whole windows."""
+    stretches = fill_stretches(texts, locate_stretches(whole_texts(texts), min_bytes))
+    roomy, crowded = divide_by_crowding(stretches, HOME_BYTES)
+    if crowded is None:
+        return roomy
+    pieces = crowded.select("doc_id", "start", "content").toDF("doc_id", "origin", "text")
+    located = locate_stretches(spread(finish_step(pieces)), min_bytes, whole=True)
+    return roomy.union(fill_stretches(texts, located.withColumn("home", F.xxhash64("home"))))
 
-    def columns(found: list[tuple[int, int, int]]) -> list:
-        place, length, first = np.array(found, np.int64).reshape(-1, 3).T
-        row, first_row = (np.searchsorted(bounds, at, "right") - 1 for at in (place, first))
-        first_start = starts[first_row] + first - bounds[first_row]
-        digests = stretches["digest"].take(row)
-        return [digests, place - bounds[row], length, doc_ids[first_row], first_start]
 
+def _covering(stretches: pa.RecordBatch, min_bytes: int) -> Iterator[Occurrence]:
+    """Yield enough occurrences of the stretches' repeats to cover all later ones."""
+    data, bounds = flat_bytes(stretches["content"])
     # A stretch with copies is a repeat as a whole, though the index holds it once. This maps its
     # place and length to its first occurrence, which may lie in another stretch.
     copied = np.flatnonzero(stretches["has_copies"].to_numpy(zero_copy_only=False))
@@ -226,12 +92,8 @@ def _scan_homes(stretches: pa.RecordBatch, min_bytes: int, every: bool) -> Itera
     whole_lengths[bounds[copied]] = np.diff(bounds)[copied]
     lengths = {length for _, length in wholes}
 
-    found = []
     for length, places, first, branches in maximal_repeats(data, bounds, min_bytes):
-        found += [(place, length, first) for place in (places.tolist() if every else branches)]
+        yield from ((place, length, first) for place in branches)
         if length in lengths:
             wholes |= {(place, length): first for place in places[whole_lengths[places] == length]}
-        if len(found) >= _OUTPUT_ROWS:
-            yield columns(found)
-            found = []
-    yield columns(found + [(*whole, first) for whole, first in wholes.items()])
+    yield from ((*whole, first) for whole, first in wholes.items())

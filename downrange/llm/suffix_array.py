@@ -28,12 +28,15 @@ class Repeat(NamedTuple):
     branches: list[int]
 
 
-def maximal_repeats(data: np.ndarray, bounds: np.ndarray, min_length: int) -> Iterator[Repeat]:
+def maximal_repeats(
+    data: np.ndarray, bounds: np.ndarray, min_length: int, counts: np.ndarray | None = None
+) -> Iterator[Repeat]:
     """Yield the maximal repeats of the non-empty strings that lie end to end in ``data``.
 
     Suffixes with a common prefix form an interval of the suffix array, and the intervals nest as
     a tree. A stack holds the path of those that are open. Each is right-maximal, and is a maximal
-    repeat if the bytes before its suffixes are diverse.
+    repeat if the bytes before its suffixes are diverse. A mask ``counts`` of the positions leaves
+    out the occurrences that start elsewhere.
     """
     remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
     remaining = remaining.astype(np.int32)
@@ -43,6 +46,11 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, min_length: int) -> It
     before = before[order]
     differs = run_starts(before) | (before == _DIVERSE)
     common = _common_prefixes(data, remaining, order, differs, min_length)
+    if counts is not None:
+        ranks = np.flatnonzero(counts[order])
+        common = np.minimum.reduceat(common[: ranks[-1] + 1], np.append(0, ranks[:-1] + 1))
+        order, before = order[ranks], before[ranks]
+        differs = run_starts(before) | (before == _DIVERSE)
 
     # A subtree in which all suffixes follow the same byte has nothing to report.
     subtree = np.cumsum(common == 0, dtype=np.int32)
@@ -114,13 +122,14 @@ def _common_prefixes(
     # ends[i] is where the common prefix of the suffix at i ends, which never moves backwards.
     ends = np.zeros(len(data), np.int32)
     for i, j, limit in zip(a.tolist(), b.tolist(), np.minimum(remaining[a], remaining[b]).tolist()):
-        ends[i] = i + _match_length(data[i : i + limit], data[j : j + limit])
+        ends[i] = i + match_length(data[i : i + limit], data[j : j + limit])
     common = np.maximum.accumulate(ends)[order] - order
     return common * (common >= least)
 
 
-def _match_length(a: np.ndarray, b: np.ndarray) -> int:
-    done = 0
+def match_length(a: np.ndarray, b: np.ndarray) -> int:
+    """Give the length of the common prefix of two strings of bytes."""
+    a, b, done = a[: len(b)], b[: len(a)], 0
     while done < len(a):
         unequal = a[done : 2 * done + 1024] != b[done : 2 * done + 1024]
         if unequal[place := unequal.argmax()]:

@@ -6,8 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from downrange.llm import repeats
 from downrange.llm.batches import flat_bytes
-from downrange.llm.repeats import repeat_groups, repeated_spans
+from downrange.llm.repeat_groups import repeat_groups
+from downrange.llm.repeats import repeated_spans
 from downrange.llm.suffix_array import maximal_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose
@@ -32,7 +34,7 @@ def test_the_scan_gives_exactly_the_maximal_repeats_with_all_occurrences(strings
 @pytest.mark.parametrize(("min_bytes", "sample_share"), [(100, 0.3), (12, 0.02)])
 def test_spans_are_exact_whatever_the_sample_finds(docs_of, monkeypatch, min_bytes, sample_share):
     monkeypatch.setattr("downrange.llm.anchors._SAMPLE_SHARE", sample_share)
-    monkeypatch.setattr("downrange.llm.repeats._INDEX_BYTES", 2000)
+    monkeypatch.setattr("downrange.llm.homes._INDEX_BYTES", 2000)
     draw, story, line = random.Random(1), prose(1, 150), prose(2, 12)
     texts = [
         *(edited(story, seed, seed % 4) for seed in range(100)),
@@ -45,6 +47,43 @@ def test_spans_are_exact_whatever_the_sample_finds(docs_of, monkeypatch, min_byt
     assert_same_rows(repeated_spans(docs_of(texts), min_bytes), expected)
 
 
+@pytest.mark.parametrize("n_texts", [150, 600])
+def test_homes_stay_small_for_text_of_a_few_recurring_phrases(docs_of, monkeypatch, n_texts):
+    draw, phrases, sizes = random.Random(3), [prose(seed, 7) for seed in range(3)], []
+    logs = [" ".join(f"{p} {draw.randrange(30)}" for p in phrases * 4) for _ in range(n_texts)]
+    texts = logs + [",".join(draw.choices(["true", "false"], k=60)) for _ in range(n_texts)]
+    scan_homes = repeats.scan_homes
+
+    def measure_and_scan(stretches, scan):
+        different = stretches.selectExpr("home", "digest", "length(content) AS size").distinct()
+        sizes.extend(size for _, size in different.groupBy("home").sum("size").collect())
+        return scan_homes(stretches, scan)
+
+    monkeypatch.setattr(repeats, "HOME_BYTES", 60_000)
+    monkeypatch.setattr(repeats, "scan_homes", measure_and_scan)
+    removed = brute_force.repeated_bytes(list(enumerate(texts)))
+    expected = [(i, *run) for i, places in removed.items() for run in brute_force.runs(places)]
+    assert_same_rows(repeated_spans(docs_of(texts)), expected)
+    assert max(sizes) <= 60_000
+
+
+@pytest.mark.parametrize("home_bytes, scale", [(1 << 20, 3), (0, 16)])
+def test_groups_equal_brute_force_on_chained_passages(docs_of, monkeypatch, home_bytes, scale):
+    monkeypatch.setattr("downrange.llm.repeat_groups.HOME_BYTES", home_bytes)
+    monkeypatch.setattr("downrange.llm.repeat_groups._SCALE", scale)
+    draw, passages = random.Random(2), [prose(seed, 4) for seed in range(8)]
+    texts = [" ".join(draw.choices(passages, k=6)) for _ in range(40)]
+    texts += [texts[0], texts[1][:50], "z" * 70, "ab" * 30 + "z" * 15, *["twelve bytes"] * 2]
+    groups = brute_force.maximal_repeats([text.encode() for text in texts], 12)
+    expected = [(*at[0], len(text), len(at), *place) for text, at in groups.items() for place in at]
+    docs = docs_of([*texts, None, ""])
+    assert_same_rows(repeat_groups(docs.union(docs.where("doc_id < 3")), 12), expected)
+
+
+def test_no_documents_have_no_groups(docs_of):
+    assert repeat_groups(docs_of([])).isEmpty()
+
+
 def test_groups_are_maximal_and_complete_across_homes(docs_of):
     common, long, rare = prose(1, 300), prose(2, 12_000), prose(3, 30)
     texts = [f"{'#' * i}{i}{common}{i}" for i in range(70)] + [f"A{long}A{rare}B{rare}", f"C{long}"]
