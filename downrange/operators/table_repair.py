@@ -7,21 +7,28 @@ markup. This reading takes what a person would see:
   most of their columns. Tables of planned launches never count.
 * The header says where the columns are, in any order and in other words, and which are absent.
 * Spans are expanded, and rows with too few or too many cells are realigned by what the page's
-  intact rows hold (see ``html_grid``). What stays in doubt is null, never a guess.
+  intact rows hold (see ``cell_looks`` and ``html_grid``). What stays in doubt is null, no guess.
 * Footnotes, links and stray markup are ignored, and dates, masses and outcomes become typed values.
+
+A page's cells stay in its row as nested arrays, so every step is a column expression and none needs
+a shuffle. Python only parses the page and places cells, which has to go row by row.
 """
 
-import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from downrange.functions.dates import at_utc_time, find_date
-from downrange.functions.text import empty_to_null, first_match, map_literal
+from downrange.functions.text import empty_to_null, first_match, map_literal, matches
+from downrange.operators.cell_looks import NEUTRAL, Sign, gather_looks, score_texts
 from downrange.operators.scraping import LAUNCH_TABLE_CLASS, ROW_KEY
-from downrange.sources.html_grid import Grid, Looks, Sign, visible_text
-from downrange.sources.html_markup import Table, read_tables
-from downrange.sources.html_pages import replace_html
+from downrange.runtime import computed_once
+from downrange.sources.html_grid import Cell, Score, place_cells
+from downrange.sources.html_pages import parse_tables
 
 # The nine data columns in their usual order, with the words that a header may call them by.
 _HEADERS = {
@@ -35,7 +42,17 @@ _HEADERS = {
     "outcome": r"^(?:launch |mission )?(?:outcome|result|status)",
     "landing": r"landing|recovery",
 }
-_REMARKS = r"remark|note|comment|ref|source"
+_KNOWN_HEADERS = _HEADERS | {"remarks": r"remark|note|comment|ref|source"}
+
+# The name of the flight number's column and of any with an unknown header, and then all names.
+_OTHER = ""
+_COLUMNS = [*_KNOWN_HEADERS, _OTHER]
+
+_FOOTNOTE = r"(?U)\[(?:[a-z]+ )?\w{1,3}\]"
+_NO_VALUE = r"(?i)|[-–—?]|n/a|tb[ad]|unknown|undisclosed|classified"
+
+# The greatest spans that HTML allows.
+_MOST_ROWS, _MOST_COLUMNS = 65534, 1000
 
 _KG_PER_UNIT = {"kg": 1.0, "t": 1000.0, "lb": 0.45359237}
 _NUMBER = r"\d[\d,]*(?:\.\d+)?"
@@ -51,9 +68,9 @@ _SIGNS = {
     "landing": Sign(_OUTCOME),
 }
 
-_ROWS = (
-    "array<struct<table_idx: int, row_idx: int, flight_no: string, cells: map<string, string>,"
-    " repairs: array<string>, ambiguous: boolean>>"
+_PLACED_ROWS = (
+    "array<struct<table: int, row_idx: int, texts: array<string>, repairs: array<string>,"
+    " is_sound: boolean, ambiguous: boolean>>"
 )
 
 
@@ -64,7 +81,7 @@ def recover_launches(pages: DataFrame) -> DataFrame:
     Empty cells, 'N/A' and the like are null. ``repairs`` lists what was wrong with the row's
     structure, and ``ambiguous`` tells that values were left out as their column is in doubt.
     """
-    rows = replace_html(pages, "rows", _ROWS, _read_rows).select("*", F.inline("rows"))
+    rows = _numbered_rows(_with_placed_rows(_launch_tables(pages)))
     cell = {name: F.col("cells")[name] for name in _HEADERS}
     time = first_match(cell["date"], r"(\d\d:\d\d(?::\d\d)?)")
     return rows.withColumn("launch_date", find_date(cell["date"])).select(
@@ -87,39 +104,140 @@ def recover_launches(pages: DataFrame) -> DataFrame:
     )
 
 
-def _read_rows(html: str | None) -> list[tuple]:
-    """Give the numbered rows of a page's launch tables, with their cells' texts by column."""
-    tables = {
-        table_idx: (table, *found)
-        for table_idx, table in enumerate(read_tables(html))
-        if (found := _as_launch_table(table))
+def _launch_tables(pages: DataFrame) -> DataFrame:
+    """Give each page_id its launch ``tables``, with their columns named and their cells cleaned."""
+    usual, class_words = F.lit(list(_HEADERS)), F.lit(LAUNCH_TABLE_CLASS.split())
+
+    def with_header(table: Column, table_idx: Column) -> Column:
+        first_row = F.get(table.rows, 0)
+        header = F.when(F.forall(first_row, lambda cell: cell.tag == "th"), first_row)
+        titles = F.transform(header, lambda cell: F.translate(_lines(cell), "\n", " "))
+        widths = F.transform(header, lambda cell: _span(cell.colspan, _MOST_COLUMNS))
+        spanned = F.flatten(F.zip_with(F.transform(titles, _column_name), widths, F.array_repeat))
+        named = F.coalesce(F.filter(spanned, lambda _, place: place > 0), F.array())
+        return _record(table=table, table_idx=table_idx, named=named)
+
+    def lists_launches(found: Column) -> Column:
+        words = F.split(F.coalesce(found.table.css_class, F.lit("")), r"(?U)\s+")
+        has_class = F.size(F.array_except(class_words, words)) == 0
+        has_header = 2 * F.size(F.array_intersect(found.named, usual)) > len(_HEADERS)
+        return ~F.array_contains(words, "planned") & (has_class | has_header)
+
+    def cleaned(found: Column) -> Column:
+        table, is_headless = found.table, F.size(found.named) == 0
+        # Where all known headers stand in their usual places, so do the columns with unknown ones.
+        agree = F.zip_with(found.named, usual, lambda name, wanted: name.isin(_OTHER, wanted))
+        in_place = is_headless | ((F.size(found.named) == len(_HEADERS)) & F.array_min(agree))
+        other_class = ~table.css_class.eqNullSafe(LAUNCH_TABLE_CLASS)
+        faults = F.array(F.when(other_class, "table_class"), F.when(~in_place, "column_order"))
+
+        def heading(row: Column, row_idx: Column) -> Column:
+            return F.when((F.get(row, 0).tag == "th") & (is_headless | (row_idx > 0)), row[0])
+
+        return _record(
+            table_idx=found.table_idx,
+            columns=F.array_prepend(F.when(in_place, usual).otherwise(found.named), _OTHER),
+            faults=F.array_compact(faults),
+            headings=F.transform(table.rows, heading),
+            rows=F.transform(table.rows, lambda row: F.transform(row, _cell)),
+        )
+
+    parsed = parse_tables(pages, ["tag", "sole_text", "shown_text", "rowspan", "colspan"])
+    chosen = F.transform(F.filter(F.transform("tables", with_header), lists_launches), cleaned)
+    return parsed.select("page_id", chosen.alias("tables"))
+
+
+def _with_placed_rows(pages: DataFrame) -> DataFrame:
+    """Add the data ``rows`` of all tables. The page's sound rows tell how to realign the others."""
+
+    @F.arrow_udf(row_type := DataType.fromDDL(_PLACED_ROWS))
+    def place(tables: pa.Array, scores: pa.Array) -> pa.Array:
+        placed = map(_place_page, tables.to_pylist(), scores.to_pylist())
+        return pa.array(map(list, placed), to_arrow_type(row_type))
+
+    def named_texts(row: Column) -> Column:
+        names = F.col("tables")[row.table].columns
+        return F.zip_with(names, row.texts, lambda n, t: _record(name=empty_to_null(n), text=t))
+
+    def own_texts(row: Column) -> Column:
+        return F.col("tables")[row.table].rows[row.row_idx].text
+
+    plain, sound = F.col("plain"), F.filter("plain", lambda row: row.is_sound)
+    unsound = F.flatten(F.transform(F.filter(plain, lambda row: ~row.is_sound), own_texts))
+    is_damaged = F.exists(plain, lambda row: ~row.is_sound)
+    steps = {
+        "plain": place("tables", F.lit(None).cast("string")),
+        "examples": F.when(is_damaged, F.flatten(F.transform(sound, named_texts))),
+        "looks": gather_looks(F.col("examples"), _COLUMNS),
+        "scores": score_texts(F.array_distinct(F.array_compact(unsound)), F.col("looks"), _SIGNS),
     }
-    looks, rows = Looks([grid for _, grid, _ in tables.values()], _SIGNS), []
-    for table_idx, (table, grid, table_repairs) in tables.items():
-        for row_idx, texts, repairs, is_ambiguous in grid.read(looks):
-            heading = table.rows[row_idx][0]
-            if re.fullmatch(r"[0-9]+[a-z]?", number := visible_text(heading)):
-                is_bare = re.fullmatch(r"\s*[0-9]+\s*", heading.sole_text() or "")
-                repairs = table_repairs + ([] if is_bare else ["flight_number"]) + repairs
-                rows.append((table_idx, row_idx, number, texts, repairs, is_ambiguous))
-    return rows
-
-
-def _as_launch_table(table: Table) -> tuple[Grid, list[str]] | None:
-    """Give a launch table with its columns named, and what is wrong with it as a whole."""
-    words, usual = set((table.css_class or "").split()), list(_HEADERS)
-    known = _HEADERS | {"remarks": _REMARKS}
-    named = [
-        next((name for name in known if re.search(known[name], header.lower())), None)
-        for header in Grid.headers(table)
-    ]
-    has_class = words >= set(LAUNCH_TABLE_CLASS.split())
-    if "planned" in words or not (has_class or 2 * len(set(named) & set(usual)) > len(usual)):
-        return None
-    # Where all known headers stand in their usual places, so do the columns with unknown ones.
-    in_place = len(named) in (0, len(usual)) and all(n in (None, u) for n, u in zip(named, usual))
-    faults = {"table_class": table.css_class != LAUNCH_TABLE_CLASS, "column_order": not in_place}
-    return Grid(table, usual if in_place else named), [name for name in faults if faults[name]]
+    for name, value in steps.items():
+        pages = computed_once(pages, name, value)
+    realigned = place(F.when(is_damaged, F.col("tables")), "scores")
+    return pages.withColumn("rows", F.when(is_damaged, realigned).otherwise(plain))
+
+
+def _place_page(tables: list[dict] | None, scored: list[dict] | None) -> Iterator[tuple]:
+    scores = {cell["text"]: dict(zip(_COLUMNS, cell["scores"])) for cell in scored or ()}
+
+    def scorer(columns: list[str]) -> Score:
+        return lambda text, column: scores[text][columns[column]] if text in scores else NEUTRAL
+
+    for number, table in enumerate(tables or ()):
+        rows = [[Cell(**cell) for cell in row] for row in table["rows"]]
+        is_data, columns = list(map(bool, table["headings"])), table["columns"]
+        score = None if scored is None else scorer(columns)
+        yield from ((number, *row) for row in place_cells(rows, is_data, len(columns), score))
+
+
+def _numbered_rows(pages: DataFrame) -> DataFrame:
+    """Give a row per placed row with a flight number, with the texts of its ``cells`` by column."""
+
+    def described(row: Column) -> Column:
+        table = F.col("tables")[row.table]
+        heading = table.headings[row.row_idx]
+        is_bare = matches(heading.sole_text, r"(?U)\s*[0-9]+\s*").eqNullSafe(True)
+        number_repair = F.array_compact(F.array(F.when(~is_bare, "flight_number")))
+        places = {name: F.array_position(table.columns, name).cast("int") - 1 for name in _HEADERS}
+        return _record(
+            table_idx=table.table_idx,
+            row_idx=row.row_idx,
+            flight_no=_lines(heading),
+            cells=_record(**{name: F.get(row.texts, place) for name, place in places.items()}),
+            repairs=F.concat(table.faults, number_repair, row.repairs),
+            ambiguous=row.ambiguous,
+        )
+
+    rows = pages.select("page_id", F.inline(F.transform("rows", described)))
+    return rows.where(matches(F.col("flight_no"), "[0-9]+[a-z]?"))
+
+
+def _column_name(title: Column) -> Column:
+    known = (F.when(title.rlike(f"(?iU){words}"), name) for name, words in _KNOWN_HEADERS.items())
+    return F.coalesce(*known, F.lit(_OTHER))
+
+
+def _cell(cell: Column) -> Column:
+    value = first_match(_lines(cell), rf"(?s)\A(?!(?:{_NO_VALUE})\z)(.*)")
+    n_rows, n_columns = _span(cell.rowspan, _MOST_ROWS), _span(cell.colspan, _MOST_COLUMNS)
+    return _record(text=value, n_rows=n_rows, n_columns=n_columns)
+
+
+def _lines(cell: Column) -> Column:
+    """Give a cell's lines without footnotes, blank lines or surplus spaces."""
+    unmarked = F.regexp_replace(cell.shown_text, _FOOTNOTE, "")
+    spaced = F.regexp_replace(unmarked, r"(?U)[^\S\n]+", " ")
+    return F.btrim(F.regexp_replace(spaced, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
+
+
+def _span(attribute: Column, most: int) -> Column:
+    """Read a span; what is no positive integer is 1."""
+    digits = first_match(attribute, r"(?U)\A\s*0*([1-9][0-9]{0,5})[0-9]*\s*\z")
+    return F.least(F.coalesce(digits.cast("int"), F.lit(1)), F.lit(most))
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _mass(text: Column) -> list[Column]:

@@ -1,210 +1,119 @@
-"""The per-table helper behind ``table_repair``: it says which cell belongs to which column.
+"""The per-table helper behind ``table_repair``: it expands spans and realigns damaged rows.
 
 A row is intact if, with the cells that span into it, it fills the columns exactly. Otherwise cells
-were lost or added, and every way to place the gaps or the surplus is scored by how much each cell
-looks like the values that the page's intact rows have in that column. A column gets a value only
-if all placements that score about as well as the best agree on it.
+were lost or added, and every way to place the gaps or the surplus is judged by its cells' scores. A
+column gets a value only if all placements that score about as well as the best agree on it.
 """
 
-from __future__ import annotations
-
-import re
-import unicodedata
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-from downrange.sources.html_markup import Element, Table
-
-_ASIDE_TAGS = ("sup", "table", "script", "style")
-_FOOTNOTE = re.compile(r"\[(?:[a-z]+ )?\w{1,3}\]")
-_NO_VALUE = re.compile(r"(?i)|[-–—?]|n/a|tb[ad]|unknown|undisclosed|classified")
-
-# A cell scores from 0 to 1 in a column. These are the score where nothing is known, the cost of
-# each run of lost or added cells, and the lead that one placement needs over another.
-_NEUTRAL, _DAMAGE_COST, _CLEAR_LEAD = 0.3, 0.4, 0.2
-
+# A cell scores from 0 to 1 in a column. These are the cost of each run of lost or added cells, and
+# the lead that one placement needs over another.
+_DAMAGE_COST, _CLEAR_LEAD = 0.4, 0.2
 
-class Sign(NamedTuple):
-    """A pattern that begins a column's values and few others; ``is_usual`` if nearly all."""
+# Says how well a text suits the column with some number.
+Score = Callable[[str | None, int], float]
 
-    pattern: str
-    is_usual: bool = False
 
+class Cell(NamedTuple):
+    """A cell's value and how far it spans."""
 
-class _Cell(NamedTuple):
     text: str | None
     n_rows: int
     n_columns: int
 
 
-def visible_text(cell: Element) -> str:
-    """Give a cell's lines without footnotes, nested tables, blank lines or surplus spaces."""
-    elements = (node for node in cell.descendants() if not isinstance(node, str))
-    asides = {element for element in elements if element.tag in _ASIDE_TAGS}
-    pieces = (
-        node.replace("\n", " ") if isinstance(node, str) else "\n" * (node.tag == "br")
-        for node in cell.descendants(without=asides)
-    )
-    text = _FOOTNOTE.sub("", unicodedata.normalize("NFKC", "".join(pieces)))
-    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
-
-
-class Grid:
-    """A table whose rows have a heading and then ``columns``; None names one of no interest."""
-
-    def __init__(self, table: Table, columns: Sequence[str | None]):
-        self._columns = [None, *columns]
-        self._rows = [[_read_cell(cell) for cell in row] for row in table.rows]
-        self._is_data = [len(row) > 0 and row[0].tag == "th" for row in table.rows]
-        if self.headers(table):
-            self._is_data[0] = False
-
-    @staticmethod
-    def headers(table: Table) -> list[str]:
-        """Give the header over each column after the first, if the first row is a header."""
-        first = table.rows[0] if table.rows else []
-        if any(cell.tag != "th" for cell in first):
-            return []
-        spanned = ([visible_text(cell)] * _span(cell, "colspan", 1000) for cell in first)
-        return [text.replace("\n", " ") for texts in spanned for text in texts][1:]
-
-    def read(self, looks: Looks | None) -> Iterator[tuple[int, dict[str, str], list[str], bool]]:
-        """Yield each data row's index, texts by column, repairs and whether any text is in doubt.
-
-        Without ``looks``, only the intact rows are given.
-        """
-        width = len(self._columns)
-        # Per column, the text of the latest cell there and the row before which its span ends.
-        texts, ends = [None] * width, [0] * width
-        # Cells of damaged rows span into the rows before this one.
-        sound_from = 0
-        for index, cells in enumerate(self._rows):
-            free = [column for column in range(width) if ends[column] <= index]
-            starts, surplus = _place_in_order(cells, free)
-            repairs = ["spanned_cells"] if len(free) < width or _spans_columns(cells) else []
-            in_doubt = set()
-            if surplus:
-                sound_from = max([sound_from, *(index + cell.n_rows for cell in cells)])
-            if surplus and looks and self._is_data[index]:
-                plain = starts
-                starts, in_doubt = self._realign(cells, free, surplus > 0, looks)
-                repairs.append("extra_cells" if surplus > 0 else "missing_cells")
-                repairs += ["shifted_cells"] if starts != plain else []
-            for column in free:
-                texts[column] = None
-            for cell, start in zip(cells, starts):
-                for column in () if start is None else free[start : _after(cell, start, free)]:
-                    texts[column] = None if column in in_doubt else cell.text
-                    ends[column] = index + cell.n_rows
-            if self._is_data[index] and (looks or index >= sound_from):
-                named = reversed(list(zip(self._columns, texts)))
-                yield index, {name: text for name, text in named if name}, repairs, bool(in_doubt)
-
-    def _realign(
-        self, cells: list[_Cell], free: list[int], has_surplus: bool, looks: Looks
-    ) -> tuple[list[int | None], set[int]]:
-        """Give each cell's best place among the ``free`` columns, and the columns in doubt.
-
-        A state is (cells used, columns used, whether the last step was damage), and a step places
-        a cell, passes over a stray one or leaves a column empty.
-        """
-        steps, ahead, came_by = [], {(0, 0, False): 0.0}, {}
-        for i in range(len(cells) + 1):
-            for j in range(len(free) + 1):
-                for state in sorted(ahead.keys() & {(i, j, False), (i, j, True)}):
-                    moves = []
-                    if i < len(cells) and j < len(free):
-                        fit = looks.score(cells[i].text, self._columns[free[j]])
-                        moves.append(((i + 1, _after(cells[i], j, free), False), fit))
-                    if (i or not free) and (i < len(cells) if has_surplus else j < len(free)):
-                        damaged = (i + has_surplus, j + (not has_surplus), True)
-                        moves.append((damaged, 0.0 if state[2] else -_DAMAGE_COST))
-                    for reached, gain in moves:
-                        steps.append((state, reached, gain))
-                        if reached not in ahead or ahead[state] + gain >= ahead[reached]:
-                            ahead[reached], came_by[reached] = ahead[state] + gain, state
-
-        to_come = {state: 0.0 for state in ahead if state[:2] == (len(cells), len(free))}
-        last, offers = max(to_come, key=ahead.get), defaultdict(set)
-        for state, reached, gain in reversed(steps):
-            if reached in to_come:
-                onward = gain + to_come[reached]
-                to_come[state] = max(to_come.get(state, onward), onward)
-                if ahead[state] + onward > ahead[last] - _CLEAR_LEAD:
-                    for column in free[state[1] : reached[1]]:
-                        offers[column].add(None if reached[2] else cells[state[0]].text)
-
-        starts = [None] * len(cells)
-        while before := came_by.get(last):
-            if not last[2]:
-                starts[before[0]] = before[1]
-            last = before
-        return starts, {column for column, offered in offers.items() if len(offered) > 1}
-
-
-class Looks:
-    """What the values of each column look like: their words, and their shapes."""
-
-    def __init__(self, grids: Sequence[Grid], signs: Mapping[str, Sign]):
-        self._signs, self._words, self._shapes = signs, defaultdict(set), defaultdict(set)
-        intact = (texts for grid in grids for _, texts, *_ in grid.read(None))
-        for column, text in {pair for texts in intact for pair in texts.items()}:
-            if text:
-                self._words[column] |= _words(text)
-                self._shapes[column].add(_shape(text))
-
-    def score(self, text: str | None, column: str | None) -> float:
-        """Say from 0 to 1 how well a text suits a column."""
-        if text is None:
-            return _NEUTRAL
-        signed = [name for name, sign in self._signs.items() if re.match(sign.pattern, text)]
-        if signed and column not in signed:
-            return 0.0
-        if column not in self._shapes:
-            lacks_sign = column in self._signs and self._signs[column].is_usual
-            return 1.0 if signed else 0.0 if lacks_sign else _NEUTRAL
-        words, shape = _words(text), _shape(text)
-        likeness = max(len(shape & known) / len(shape | known) for known in self._shapes[column])
-        familiarity = 1.0 if signed else len(words & self._words[column]) / max(len(words), 1)
-        return (likeness + familiarity) / 2
-
-
-def _words(text: str) -> set[str]:
-    return set(re.findall(r"[^\W\d_]+", text))
-
-
-def _shape(text: str) -> frozenset[str]:
-    """Give the pairs of adjacent kinds of character: capitals, other letters, digits, each mark."""
-    kinds = [
-        "A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in text
-    ]
-    return frozenset(a + b for a, b in zip(["^", *kinds], [*kinds, "$"]) if a != b)
-
-
-def _read_cell(cell: Element) -> _Cell:
-    text = visible_text(cell)
-    spans = _span(cell, "rowspan", 65534), _span(cell, "colspan", 1000)
-    return _Cell(None if _NO_VALUE.fullmatch(text) else text, *spans)
-
-
-def _span(cell: Element, name: str, most: int) -> int:
-    """Read a span, of which HTML allows ``most``; what is no positive integer is 1."""
-    digits = cell.attributes and re.fullmatch(r"\s*0*([1-9][0-9]*)\s*", cell.attribute(name) or "")
-    return min(int(digits[1][:6]), most) if digits else 1
-
-
-def _spans_columns(cells: list[_Cell]) -> bool:
-    return any(cell.n_columns > 1 for cell in cells)
-
-
-def _after(cell: _Cell, start: int, free: list[int]) -> int:
+class PlacedRow(NamedTuple):
+    """A row with a text for each column. It ``is_sound`` if no damaged row has a share in it."""
+
+    row_idx: int
+    texts: list[str | None]
+    repairs: list[str]
+    is_sound: bool
+    ambiguous: bool
+
+
+def place_cells(
+    rows: Sequence[Sequence[Cell]], is_data: Sequence[bool], width: int, score: Score | None
+) -> Iterator[PlacedRow]:
+    """Yield a table's data rows. Without ``score``, damaged ones are placed as a browser would."""
+    # Per column, the text of the latest cell there and the row before which its span ends.
+    texts, ends = [None] * width, [0] * width
+    # Cells of damaged rows span into the rows before this one.
+    sound_from = 0
+    for index, cells in enumerate(rows):
+        free = [column for column in range(width) if ends[column] <= index]
+        starts, surplus = _place_in_order(cells, free)
+        has_spans = len(free) < width or any(cell.n_columns > 1 for cell in cells)
+        repairs, in_doubt = ["spanned_cells"] if has_spans else [], set()
+        if surplus:
+            sound_from = max([sound_from, *(index + cell.n_rows for cell in cells)])
+        if surplus and score and is_data[index]:
+            plain = starts
+            starts, in_doubt = _realign(cells, free, surplus > 0, score)
+            repairs.append("extra_cells" if surplus > 0 else "missing_cells")
+            repairs += ["shifted_cells"] if starts != plain else []
+        for column in free:
+            texts[column] = None
+        for cell, start in zip(cells, starts):
+            for column in () if start is None else free[start : _after(cell, start, free)]:
+                texts[column] = None if column in in_doubt else cell.text
+                ends[column] = index + cell.n_rows
+        if is_data[index]:
+            yield PlacedRow(index, texts.copy(), repairs, index >= sound_from, bool(in_doubt))
+
+
+def _realign(
+    cells: Sequence[Cell], free: list[int], has_surplus: bool, score: Score
+) -> tuple[list[int | None], set[int]]:
+    """Give each cell's best place among the ``free`` columns, and the columns in doubt.
+
+    A state is (cells used, columns used, whether the last step was damage), and a step places
+    a cell, passes over a stray one or leaves a column empty.
+    """
+    steps, ahead, came_by = [], {(0, 0, False): 0.0}, {}
+    for i in range(len(cells) + 1):
+        for j in range(len(free) + 1):
+            for state in sorted(ahead.keys() & {(i, j, False), (i, j, True)}):
+                moves = []
+                if i < len(cells) and j < len(free):
+                    fit = score(cells[i].text, free[j])
+                    moves.append(((i + 1, _after(cells[i], j, free), False), fit))
+                if (i or not free) and (i < len(cells) if has_surplus else j < len(free)):
+                    damaged = (i + has_surplus, j + (not has_surplus), True)
+                    moves.append((damaged, 0.0 if state[2] else -_DAMAGE_COST))
+                for reached, gain in moves:
+                    steps.append((state, reached, gain))
+                    if reached not in ahead or ahead[state] + gain >= ahead[reached]:
+                        ahead[reached], came_by[reached] = ahead[state] + gain, state
+
+    to_come = {state: 0.0 for state in ahead if state[:2] == (len(cells), len(free))}
+    last, offers = max(to_come, key=ahead.get), defaultdict(set)
+    for state, reached, gain in reversed(steps):
+        if reached in to_come:
+            onward = gain + to_come[reached]
+            to_come[state] = max(to_come.get(state, onward), onward)
+            if ahead[state] + onward > ahead[last] - _CLEAR_LEAD:
+                for column in free[state[1] : reached[1]]:
+                    offers[column].add(None if reached[2] else cells[state[0]].text)
+
+    starts = [None] * len(cells)
+    while before := came_by.get(last):
+        if not last[2]:
+            starts[before[0]] = before[1]
+        last = before
+    return starts, {column for column, offered in offers.items() if len(offered) > 1}
+
+
+def _after(cell: Cell, start: int, free: list[int]) -> int:
     """Give the place in ``free`` that follows a cell which starts at place ``start``."""
     return bisect_left(free, free[start] + cell.n_columns)
 
 
-def _place_in_order(cells: list[_Cell], free: list[int]) -> tuple[list[int | None], int]:
+def _place_in_order(cells: Sequence[Cell], free: list[int]) -> tuple[list[int | None], int]:
     """Place cells as a browser would; also give how many are left over, or columns if negative."""
     starts, place = [], 0
     for cell in cells:

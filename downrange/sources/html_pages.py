@@ -15,6 +15,9 @@ _PAGES_PER_BATCH = 64
 # A header's name leaves out its first line break, then its first link, then its first footnote.
 _HEADER_NOISE = ("br", "a", "sup")
 
+# What a reader does not take for part of a cell's value.
+_ASIDE_TAGS = ("sup", "table", "script", "style")
+
 
 def _link_text(cell: Element) -> str | None:
     link = cell.find("a")
@@ -25,6 +28,17 @@ def _text_nfkd(cell: Element) -> str:
     return unicodedata.normalize("NFKD", "".join(cell.text_nodes()))
 
 
+def _shown_text(cell: Element) -> str:
+    """Give the text without asides, with a line break for each ``<br>`` and no other."""
+    elements = (node for node in cell.descendants() if not isinstance(node, str))
+    asides = {element for element in elements if element.tag in _ASIDE_TAGS}
+    pieces = (
+        node.replace("\n", " ") if isinstance(node, str) else "\n" * (node.tag == "br")
+        for node in cell.descendants(without=asides)
+    )
+    return unicodedata.normalize("NFKC", "".join(pieces))
+
+
 def _header_parts(cell: Element) -> list[str] | None:
     if cell.tag != "th":
         return None
@@ -46,6 +60,9 @@ CELL_VIEWS: dict[str, tuple[str, Callable[[Element], object]]] = {
     "link_text": ("string", _link_text),
     "text_nfkd": ("string", _text_nfkd),
     "header_parts": ("array<string>", _header_parts),
+    "shown_text": ("string", _shown_text),
+    "rowspan": ("string", lambda cell: cell.attribute("rowspan")),
+    "colspan": ("string", lambda cell: cell.attribute("colspan")),
 }
 
 
