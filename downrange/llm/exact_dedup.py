@@ -10,7 +10,8 @@ Everything here is DataFrame expressions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from downrange.llm.tables import finish_step, identified
+from downrange.functions.text import column
+from downrange.llm.tables import finish_step, identified, join_few
 
 COUNTERS = 4096
 
@@ -29,33 +30,27 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
         doc_id, keep_id, group_size, kept and text_sha256 (of the text without white space).
     """
     digests = finish_step(identified(docs).select(*_identity()))
-    marked = digests.join(F.broadcast(frequent_digests(digests, counters)), "digest", "left")
-    group = Window.partitionBy("digest")
-    rare = marked.where(F.col("winner").isNull()).withColumns(
-        {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}
-    )
-    return (
-        marked.where(F.col("winner").isNotNull())
-        .unionByName(rare)
-        .select(
-            "claim.doc_id",
-            F.col("winner.doc_id").alias("keep_id"),
-            "group_size",
-            (F.col("claim") == F.col("winner")).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-        )
-    )
+    return _marked(digests, frequent_digests(digests, counters))
 
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Keep exactly one row for each text, also where the row that stays is itself repeated."""
-    rows = identified(docs).select(F.struct("*").alias("row"), *_identity())
-    frequent = frequent_digests(finish_step(rows.drop("row")), counters)
+    """Keep exactly one row for each text, also where the row that stays is itself repeated.
+
+    The digests show which documents have a copy at all, and only those are looked at again.
+    """
+    docs = identified(docs)
+    digests = finish_step(docs.select(*_identity()))
+    frequent = frequent_digests(digests, counters)
+    copied = _marked(digests, frequent).where(F.col("group_size") > 1).select("doc_id").distinct()
+    copied = finish_step(copied)
+    as_given = F.struct(*map(column, docs.columns)).alias("row")
+    rows = join_few(docs, copied).select(as_given, *_identity())
     contenders = rows.join(F.broadcast(frequent), "digest", "left").where(
         F.col("winner").isNull() | (F.col("claim") == F.col("winner"))
     )
     place = F.row_number().over(Window.partitionBy("digest").orderBy("claim"))
-    return contenders.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    winners = contenders.withColumn("place", place).where(F.col("place") == 1).select("row")
+    return winners.union(join_few(docs, copied, "left_anti").select(as_given)).select("row.*")
 
 
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -100,6 +95,25 @@ def misra_gries(keys: DataFrame, counters: int) -> DataFrame:
     )
 
 
+def _marked(digests: DataFrame, frequent: DataFrame) -> DataFrame:
+    marked = digests.join(F.broadcast(frequent), "digest", "left")
+    group = Window.partitionBy("digest")
+    rare = marked.where(F.col("winner").isNull()).withColumns(
+        {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}
+    )
+    return (
+        marked.where(F.col("winner").isNotNull())
+        .unionByName(rare)
+        .select(
+            "claim.doc_id",
+            F.col("winner.doc_id").alias("keep_id"),
+            "group_size",
+            (F.col("claim") == F.col("winner")).alias("kept"),
+            F.lower(F.hex("digest")).alias("text_sha256"),
+        )
+    )
+
+
 def _identity() -> list[Column]:
     """Give a row's ``digest``, and its ``claim`` to stay, of which the smallest wins."""
     bare = text = F.coalesce("text", F.lit(""))
