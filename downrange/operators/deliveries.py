@@ -74,11 +74,12 @@ def site_records(files: DataFrame) -> DataFrame:
         unreadable.append((named_field(header) != "") & F.col(name).isNull())
     status = (
         F.when(reduce(operator.or_, absent), "missing_column")
-        .when(F.size("fields") != F.size("header"), "bad_width")
+        .when(F.size("fields") != F.col("width"), "bad_width")
         .when(reduce(operator.or_, unreadable), "bad_value")
         .otherwise("ok")
     )
-    records = csv_records(files).withColumns(values).withColumn("status", status)
+    headers = [header for header, _ in SITE_COLUMNS.values()]
+    records = csv_records(files, headers).withColumns(values).withColumn("status", status)
     return records.select(
         *files.drop("content", "records_before").columns,
         "record_no",
@@ -107,10 +108,10 @@ def pair_by_position(files: DataFrame) -> Paired:
     values = {
         "features": F.when(is_feature, F.transform("fields", feature_value)),
         "class": F.when(~is_feature, label_value()),
-        "header": F.when(is_feature & (F.col("record_no") == 1), F.col("header")),
+        "header": F.when(is_feature, F.col("header")),
     }
-    wanted = files.where(F.col("dataset").isin("features", "labels"))
-    parsed = csv_records(wanted.select([name for name in files.columns if name in _FILE_COLUMNS]))
+    wanted = files.select([name for name in files.columns if name in _FILE_COLUMNS])
+    parsed = csv_records(wanted.where(F.col("dataset").isin("features", "labels")), [LABEL_HEADER])
     records = checkpoint(parsed.withColumns(values).drop("fields"))
 
     sequence, file_order = ["batch_id", "dataset"], ["file_no", "file_id"]
@@ -141,16 +142,16 @@ def examples_from_files(
     Returns the examples, with the position as ``row_id``, and the names of the features.
     """
     features, labels = (
-        checkpoint(csv_records(scan_csv_parts(spark, folder).drop("file_id")))
+        checkpoint(csv_records(scan_csv_parts(spark, folder).drop("file_id"), [LABEL_HEADER]))
         for folder in (feature_dir, label_dir)
     )
-    headers = features.select("header").distinct().take(2)
+    headers = features.select("header").dropna().distinct().take(2)
     if len(headers) != 1:
         raise SchemaError(f"{feature_dir} must hold records, all under the same header")
     if unlabelled := labels.where(header_position(LABEL_HEADER) == 0).first():
         raise SchemaError(f"{unlabelled.path} lacks the column {LABEL_HEADER}")
     # A record of the wrong width keeps its position, but none of its values can be trusted.
-    is_whole = F.size("fields") == F.size("header")
+    is_whole = F.size("fields") == F.col("width")
     values = F.when(is_whole, F.transform("fields", feature_value))
     order = ["path", "record_no"]
     paired = align_by_position(

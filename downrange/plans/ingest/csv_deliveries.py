@@ -78,13 +78,13 @@ def training_set_from_csv(
 def csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """Infer each delivered file's column types from all of its records of the right width."""
     files = load_table(spark, input_dir, "csv_files").select("file_id", "content")
-    records = csv_records(files, with_header_row=True).where(F.size("fields") == F.size("header"))
+    records = csv_records(files, with_header_row=True).where(F.size("fields") == F.col("width"))
     fields = records.select(
         "file_id",
         (F.col("record_no") > 0).alias("is_data"),
-        F.posexplode(F.arrays_zip("header", "fields")).alias("column_idx", "field"),
+        F.posexplode("fields").alias("column_idx", "text"),
     )
-    text = F.col("field.fields")
+    text = F.col("text")
     is_value = F.col("is_data") & (text != "")
     # The candidate types, narrowest first.
     fits = {
@@ -92,8 +92,8 @@ def csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:
         "double": parse_decimal(text).isNotNull(),
         "boolean": matches(text, "(?i)true|false"),
     }
-    columns = fields.groupBy("file_id", "column_idx", F.col("field.header").alias("column_name"))
-    counts = columns.agg(
+    counts = fields.groupBy("file_id", "column_idx").agg(
+        F.collect_list(F.when(~F.col("is_data"), text))[0].alias("column_name"),
         F.count_if(is_value).alias("n_values"),
         F.count_if(F.col("is_data") & (text == "")).alias("n_empty"),
         *(F.count_if(is_value & fit).alias(f"n_{kind}") for kind, fit in fits.items()),

@@ -17,11 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from downrange.functions.text import column
 from downrange.runtime import spread, with_fields
 from downrange.sources.file_parts import Crossing, describe_ends, scan_parts
 
-_RECORD_COLUMNS = "record_no bigint, header array<string>, fields array<string>"
+_RECORD_COLUMNS = "record_no bigint, fields array<string>, header array<string>, width int"
+_POSITION_OF = "position of "
 _RECORDS_PER_BATCH = 8192
 _BYTE_ORDER_MARK = "\ufeff"
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
@@ -101,8 +104,13 @@ def scan_csv_parts(
     )
 
 
-def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
-    """Replace ``content`` with one row per record: ``record_no`` from 1, ``header`` and ``fields``.
+def csv_records(
+    files: DataFrame, names: Sequence[str] = (), with_header_row: bool = False
+) -> DataFrame:
+    """Replace ``content`` with one row per record: ``record_no`` from 1 and ``fields``.
+
+    A file's first record also has the ``header``. Every record has its ``width``, and what
+    ``header_position`` and ``named_field`` need to find the columns ``names``.
 
     A byte order mark and blank lines are ignored, and null or empty content has no records. With
     ``with_header_row`` the header itself appears as record 0, so header-only files stay visible.
@@ -111,13 +119,15 @@ def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
     if "records_before" not in files.columns:
         files = files.withColumn("records_before", F.lit(0))
     schema = with_fields(files.drop("content", "records_before").schema, _RECORD_COLUMNS)
-    records = spread(files).mapInArrow(_split_files, schema)
+    for name in names:
+        schema.add(_POSITION_OF + name, IntegerType())
+    records = spread(files).mapInArrow(lambda batches: _split_files(batches, names), schema)
     return records if with_header_row else records.where(F.col("record_no") > 0)
 
 
 def header_position(name: str) -> Column:
     """Give the place of ``name`` in a record's header, from 1, or 0 if the header lacks it."""
-    return F.array_position("header", name).cast("int")
+    return column(_POSITION_OF + name)
 
 
 def named_field(name: str) -> Column:
@@ -176,23 +186,28 @@ def csv_columns(
     return spread(parts).mapInArrow(split, schema)
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_files(
+    batches: Iterator[pa.RecordBatch], names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     texts = pa.list_(pa.string())
     for files in batches:
         readers = [_read_records(content) for content in files["content"].to_pylist()]
-        headers = [next(reader, None) for reader in readers]
+        headers = [next(reader, []) for reader in readers]
+        layouts = {"width": list(map(len, headers))} | {
+            _POSITION_OF + name: [row.index(name) + 1 if name in row else 0 for row in headers]
+            for name in names
+        }
         header_column = pa.array(headers, texts)
         records = _number_records(headers, readers, files["records_before"].to_pylist())
         while chunk := list(islice(records, _RECORDS_PER_BATCH)):
             file_rows, numbers, fields = zip(*chunk)
-            file_rows = pa.array(file_rows)
-            yield (
-                files.drop_columns(["content", "records_before"])
-                .take(file_rows)
-                .append_column("record_no", pa.array(numbers, pa.int64()))
-                .append_column("header", header_column.take(file_rows))
-                .append_column("fields", pa.array(fields, texts))
-            )
+            file_rows, numbers = np.array(file_rows), np.array(numbers)
+            own = files.drop_columns(["content", "records_before"]).take(file_rows)
+            columns = dict(zip(own.column_names, own.columns))
+            columns |= {"record_no": numbers, "fields": pa.array(fields, texts)}
+            columns["header"] = header_column.take(pa.array(file_rows, mask=numbers != 1))
+            columns |= {name: np.int32(values)[file_rows] for name, values in layouts.items()}
+            yield pa.record_batch(columns)
 
 
 def _read_records(content: str | None, delimiter: str = ",") -> Iterator[list[str]]:
@@ -207,7 +222,7 @@ def _read_records(content: str | None, delimiter: str = ",") -> Iterator[list[st
 
 def _number_records(headers, readers, n_before) -> Iterator[tuple[int, int, list[str]]]:
     for file_row, (header, reader) in enumerate(zip(headers, readers)):
-        if header is not None:
+        if header:
             yield file_row, 0, header
         for number, fields in enumerate(reader, start=n_before[file_row] + 1):
             yield file_row, number, fields

@@ -94,6 +94,8 @@ def scan_parts(
         layout, null for a whole file; and is_cut, for the start of a record over the size limit.
     """
     if filesystem.exists(spark, path):
+        if path.rpartition("/")[2].startswith(("_", ".")) and not filesystem.is_folder(spark, path):
+            raise ValueError(f"Spark takes {path} for a hidden file, and would skip it")
         path = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
     size = F.col("_metadata.file_size")
     is_small = size <= scan_task_bytes(spark) // _SMALL_FILES_PER_TASK
