@@ -6,13 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from downrange.llm import repeats
+from downrange.llm import jobs, repeats
 from downrange.llm.batches import flat_bytes
 from downrange.llm.repeat_groups import repeat_groups
 from downrange.llm.repeats import repeated_spans
 from downrange.llm.suffix_array import maximal_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose
+from tests.support import written
 from tests.support.compare import assert_same_rows
 
 PIECES = [b"a", b"b", b"\0", b"abababab", b"a" * 9]
@@ -80,6 +81,13 @@ def test_groups_equal_brute_force_on_chained_passages(docs_of, monkeypatch, home
     assert_same_rows(repeat_groups(docs.union(docs.where("doc_id < 3")), 12), expected)
 
 
+def test_the_job_gives_a_row_per_group_and_stores_the_occurrences(spark, docs_of, tmp_path):
+    docs_of(["abcde-abc", None, "+abcde"]).write.parquet(f"{tmp_path}/documents.parquet")
+    groups = jobs.maximal_repeat_groups(spark, str(tmp_path), str(tmp_path), min_bytes=3)
+    assert_same_rows(groups, [(0, 0, 3, 3, 2, 1), (0, 0, 5, 2, 2, 1)])
+    assert written.published(spark, tmp_path / "repeat_occurrences").count() == 5
+
+
 def test_no_documents_have_no_groups(docs_of):
     assert repeat_groups(docs_of([])).isEmpty()
 
