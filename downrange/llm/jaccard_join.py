@@ -298,7 +298,7 @@ def _likeliest_tiles(homes: DataFrame, tile_shingles: int) -> DataFrame:
         F.max(F.struct("n_lists", "home"))["home"].alias("sheet")
     )
     chosen = finish_step(chosen)
-    n_blocks = _n_blocks(F.lit(True), tile_shingles, _FIRST_TILE_DOCUMENTS)
+    n_blocks = F.ceil(_weight(F.lit(True), tile_shingles, _FIRST_TILE_DOCUMENTS) / tile_shingles)
     counts = chosen.groupBy("sheet").agg(n_blocks.alias("n_blocks"))
     block = F.pmod(F.xxhash64("doc_id"), "n_blocks")
     both_sides = [F.lit(True).alias("left"), F.lit(True).alias("right")]
@@ -340,10 +340,18 @@ def _unconnected_sides(homes: DataFrame) -> DataFrame:
 
 
 def _tiles(sides: DataFrame, tile_shingles: int) -> DataFrame:
-    """Cut each ``sheet`` of ``left`` by ``right`` sets into tiles, and list each tile's sets."""
+    """Cut each ``sheet`` of ``left`` by ``right`` sets into tiles, and list each tile's sets.
+
+    A narrow sheet gets smaller, square tiles, which spread its work without copying much more.
+    """
+    left, right = (_weight(F.col(side), tile_shingles) for side in ("left", "right"))
+    edge = F.greatest(F.least(left, right, F.lit(tile_shingles)), F.lit(tile_shingles / 8))
+
+    def n_blocks(side: str, weight: Column) -> Column:
+        return F.nullifzero(F.least(F.ceil(weight / edge), F.count_if(side)))
+
     shapes = sides.groupBy("sheet").agg(
-        _n_blocks(F.col("left"), tile_shingles).alias("n_rows"),
-        _n_blocks(F.col("right"), tile_shingles).alias("n_columns"),
+        n_blocks("left", left).alias("n_rows"), n_blocks("right", right).alias("n_columns")
     )
     n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
     row, column = (F.pmod(F.xxhash64("doc_id"), n) for n in (n_rows, n_columns))
@@ -362,9 +370,10 @@ def _tiles(sides: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
-def _n_blocks(counted: Column, tile_shingles: int, most: int = _TILE_DOCUMENTS) -> Column:
+def _weight(counted: Column, tile_shingles: int, most: int = _TILE_DOCUMENTS) -> Column:
+    """Sum the shingles of some sets, so that a tile has room for at least one and ``most``."""
     weight = F.greatest("n_shingles", F.lit(tile_shingles // most))
-    return F.ceil(F.sum(F.when(counted, F.least(weight, F.lit(tile_shingles)))) / tile_shingles)
+    return F.sum(F.when(counted, F.least(weight, F.lit(tile_shingles))))
 
 
 def _verify(
