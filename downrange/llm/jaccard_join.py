@@ -113,7 +113,10 @@ def _find_candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
     is_copy = F.col("doc_id") != F.col("set_id")
     originals = without(spread(texts), sets.where(is_copy))
     open_bands = finish_step(_screen(originals, sets.where(~is_copy), similarity))
-    suspects = finish_step(join_few(texts, open_bands).dropDuplicates(["doc_id"]))
+    # Each shingle of a suspect becomes several rows, so their partitions must not be coalesced.
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = join_few(texts, open_bands).repartition(n_partitions, "doc_id")
+    suspects = finish_step(dealt.dropDuplicates(["doc_id"]))
     lone = finish_step(_lone_shingles(spread(suspects), similarity))
     bounded = spread(suspects).join(lone, "doc_id", "left").fillna(0, "n_lone")
     homes = finish_step(_allocate_probes(_shared_entries(bounded, similarity)))
