@@ -40,7 +40,7 @@ NEAR_DUPLICATE = Similarity(words=5, percent=80)
 # One side of a tile holds about this many shingles, and at most about so many documents. The
 # first tiles only have to connect most of a group, for which fewer do.
 TILE_SHINGLES = 1 << 18
-_TILE_DOCUMENTS, _FIRST_TILE_DOCUMENTS = 256, 64
+_TILE_DOCUMENTS, _FIRST_TILE_DOCUMENTS = 128, 64
 
 _SLICE_BYTES = 1 << 20
 
