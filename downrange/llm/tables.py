@@ -1,5 +1,7 @@
 """The corpus tables, and the steps on them that all operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,17 +73,20 @@ def finish_step(df: DataFrame) -> DataFrame:
         return checkpoint_as_table(df)
 
 
-def join_few(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join stored ``facts`` about some documents by ``doc_id``, moving as few texts as possible.
+def join_few(
+    docs: DataFrame, facts: DataFrame, how: str = "inner", on: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Join stored ``facts`` about some documents, moving as few texts as possible.
 
-    Facts that fit a broadcast move none. Beyond that, a Bloom filter of their ids keeps most other
-    documents out of the shuffle. ``how`` is 'inner', 'left' or 'left_anti'.
+    Facts that fit a broadcast move none. Beyond that, a Bloom filter of their ids, the first of the
+    keys ``on``, keeps most other documents out of the shuffle. ``how`` is 'inner', 'left' or
+    'left_anti'.
     """
     if fits_broadcast(facts):
-        return docs.join(F.broadcast(facts), "doc_id", how)
-    ids = facts.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    likely, unaffected = screen(docs, ids, "doc_id")
-    joined = likely.join(facts, "doc_id", how)
+        return docs.join(F.broadcast(facts), list(on), how)
+    ids = facts.select(F.col(on[0]).cast(docs.schema[on[0]].dataType))
+    likely, unaffected = screen(docs, ids, on[0])
+    joined = likely.join(facts, list(on), how)
     return joined if how == "inner" else joined.unionByName(unaffected, allowMissingColumns=True)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from downrange.llm.batches import map_slices
-from downrange.llm.tables import finish_step
+from downrange.llm.tables import finish_step, join_few
 from downrange.llm.task_files import create, open_file, unique_name
 from downrange.llm.warc_records import (
     REVISIT_PROFILE,
@@ -58,7 +58,7 @@ def write_archives(
     written as about:blank and a null time as the start of 1970. A row without a ``page_id`` is left
     out, a repeated row is written each time, rows that share a ``page_id`` are each judged by their
     own payload, and a page of any size is one record. No pages give no archives. Other columns are
-    ignored.
+    ignored. Responses are nearly all written by the tasks that read them, without a shuffle.
 
     Args:
         captured_at: each page's time of capture.
@@ -75,7 +75,7 @@ def write_archives(
         capture.alias("capture"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
-    paired = spread(records).join(_revisits(records, min_revisit_bytes), "page_id", "left")
+    paired = join_few(spread(records), _revisits(records, min_revisit_bytes), "left", ["page_id"])
     original = F.col("originals")[F.hex(_payload_key())]
     planned = paired.select("capture", "payload", original.alias("original"))
 

@@ -97,3 +97,17 @@ def test_no_payload_is_lost_when_different_pages_share_an_id(spark, tmp_path):
     archives = warc.write_archives(pages, str(tmp_path), F.timestamp_seconds("page_id"))
     stored = warc.read_archives(archives).select(warc.page_id_of("record_id"), "payload")
     assert_same_rows(stored, [(1, b"first"), (2, None), (2, None), (2, b"second")])
+
+
+def test_without_a_broadcast_most_responses_are_written_where_they_are_read(
+    spark, tmp_path, no_broadcast, monkeypatch
+):
+    monkeypatch.setattr(warc, "spread", lambda df: df)
+    html = "if(id % 10 = 0, 'same', string(id)) AS html"
+    pages = spark.range(0, 2000, 1, 2).selectExpr("id AS page_id", "'a' AS url", html)
+    captures = warc.read_archives(warc.write_archives(pages, str(tmp_path), F.lit(START)))
+    ids = captures.withColumn("page_id", warc.page_id_of("record_id"))
+    expected = [(i, 0 if i and i % 10 == 0 else None) for i in range(2000)]
+    assert_same_rows(ids.select("page_id", warc.page_id_of("refers_to")), expected)
+    per_file = ids.groupBy("path").agg(F.count("*"), F.count_distinct(F.col("page_id") < 1000))
+    assert sum(n for _, n, n_origins in per_file.collect() if n_origins == 1) > 1700
