@@ -60,6 +60,30 @@ def map_slices(
     return df.mapInArrow(run, schema)
 
 
+def describe_slices(
+    df: DataFrame,
+    work: Callable[[Iterator[tuple[pa.Array, ...]]], Iterator[Sequence]],
+    schema: str,
+    text: Column | str,
+    *others: Column | str,
+) -> Column:
+    """Give a struct of ``schema``, whose fields ``work`` yields per slice of (text, *others).
+
+    Unlike with ``map_slices``, the rows keep their texts without a way back from Python.
+    """
+    _limit_batches(df)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    @F.arrow_udf(schema)
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        slices = (rows[part].flatten() for rows in batches for part in slices_of(rows.field(0)))
+        for columns in work(map(tuple, slices)):
+            yield pa.record_batch(list(columns), schema=arrow_schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
+
+    return describe.asNondeterministic()(F.struct(text, *others))
+
+
 def filter_slices(
     df: DataFrame, text: Column, judge: Callable[[Iterator[pa.Array]], Iterator[np.ndarray]]
 ) -> DataFrame:

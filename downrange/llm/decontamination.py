@@ -3,9 +3,13 @@
 Both sides are read as words: runs of digits, letters and non-ASCII characters, with A-Z
 lower-cased. The items' windows of words are broadcast as a hash set. Every window of every document
 is looked up in it, and a hit counts only once its words are verified. Documents are not shuffled.
+
+A benchmark too large for one broadcast takes a scan per part. Between the scans only the hits are
+stored, and only documents that were hit may have to move to meet them.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +23,9 @@ from downrange.llm.batches import (
     MULTIPLIER,
     HashSet,
     Words,
+    describe_slices,
     filter_slices,
     flat_bytes,
-    map_slices,
     owners,
     ranges,
     run_starts,
@@ -29,17 +33,23 @@ from downrange.llm.batches import (
     split_words,
 )
 from downrange.llm.spans import SPANS, bytes_outside
-from downrange.llm.tables import finish_step, identified, text_or_empty, texts_of
+from downrange.llm.tables import (
+    finish_step,
+    identified,
+    join_few,
+    text_key,
+    text_or_empty,
+    texts_of,
+)
 
 WINDOW_WORDS = 10
 
 # The benchmark text behind one broadcast. Its windows take about twelve times as many bytes.
 BROADCAST_TEXT_BYTES = 8 << 20
 
-_FINDINGS = (
-    "doc_id bigint, text string, n_words bigint, hit_words array<int>, item_ids array<bigint>,"
-    f" spans {SPANS}"
-)
+_FINDINGS = f"n_words bigint, hit_words array<int>, item_ids array<bigint>, spans {SPANS}"
+_HITS = {"hit_words": "array<int>", "item_ids": "array<bigint>"}
+_TEXT_ID = ("doc_id", "text_key")
 
 
 class _Windows(NamedTuple):
@@ -74,11 +84,13 @@ def find_contamination(
         doc_id, text, n_words, hit_words (their numbers, from 0), item_ids (distinct, ascending)
         and spans (the runs of hit words, as UTF-8 byte offsets).
     """
-    nothing = {"hit_words": "array<int>", "item_ids": "array<bigint>"}
-    found = texts_of(docs).withColumns({name: F.array().cast(t) for name, t in nothing.items()})
-    for number, items in enumerate(_in_parts(benchmark, broadcast_bytes)):
-        found = _scan(finish_step(found) if number else found, _windows_of(items, window_words))
-    return found
+    texts = texts_of(docs)
+    hits, last_windows = _scan_all_but_last(texts, benchmark, window_words, broadcast_bytes)
+    if hits is not None:
+        merged = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _HITS)
+        earlier = finish_step(hits.groupBy(*_TEXT_ID).agg(*merged))
+        texts = join_few(texts.select("*", text_key()), earlier, "left", _TEXT_ID)
+    return _scan(texts, last_windows)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -93,11 +105,30 @@ def drop_contaminated(
     window_words: int = WINDOW_WORDS,
     broadcast_bytes: int = BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
-    """Drop the rows in whose own text ``find_contamination`` would hit a word, with no join."""
-    kept = identified(docs)
-    for number, items in enumerate(_in_parts(benchmark, broadcast_bytes)):
-        kept = _unhit(finish_step(kept) if number else kept, _windows_of(items, window_words))
-    return kept
+    """Drop the rows in whose own text ``find_contamination`` would hit a word."""
+    kept, texts = identified(docs), texts_of(docs)
+    hits, last_windows = _scan_all_but_last(texts, benchmark, window_words, broadcast_bytes)
+    if hits is not None:
+        keyed = kept.select("doc_id", text_key(), F.struct("*").alias("row"))
+        earlier = finish_step(hits.select(*_TEXT_ID).distinct())
+        kept = join_few(keyed, earlier, "left_anti", _TEXT_ID).select("row.*")
+    return _unhit(kept, last_windows)
+
+
+def _scan_all_but_last(
+    texts: DataFrame, benchmark: DataFrame, width: int, max_bytes: int
+) -> tuple[DataFrame | None, _Windows]:
+    """Give the stored hits of the earlier parts, if there are such, and the last part's windows.
+
+    The hits have a row per text and part, however often the text's row is repeated.
+    """
+    parts, stored = _in_parts(benchmark, max_bytes), []
+    windows = _windows_of(next(parts), width)
+    for items in parts:
+        hit = _scan(texts, windows).where(F.size("hit_words") > 0)
+        stored.append(finish_step(hit.select("doc_id", text_key(), *_HITS).distinct()))
+        windows = _windows_of(items, width)
+    return reduce(DataFrame.union, stored) if stored else None, windows
 
 
 def _in_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
@@ -141,20 +172,21 @@ def _windows_of(items: list[Row], width: int) -> _Windows:
     )
 
 
-def _scan(found: DataFrame, windows: _Windows) -> DataFrame:
-    """Add the hits of ``windows`` to those that earlier parts of the benchmark left."""
-    shared = found.sparkSession.sparkContext.broadcast(tuple(windows))
+def _scan(docs: DataFrame, windows: _Windows) -> DataFrame:
+    """Add the hits of ``windows`` to any that ``docs`` have from earlier parts of the benchmark."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(windows))
 
-    def work(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def work(slices: Iterator[tuple[pa.Array, ...]]) -> Iterator[list]:
         known = _Windows(*shared.value)
         hash_set = HashSet(known.hashes)
-        for rows in slices:
-            words = split_words(rows["text"], ALPHANUMERIC_OR_WIDE)
+        for texts, *earlier in slices:
+            words = split_words(texts, ALPHANUMERIC_OR_WIDE)
             row_of = owners(words.bounds)
-            earlier_rows, earlier_words = _entries(rows["hit_words"])
-            is_hit = np.zeros(len(row_of), bool)
-            is_hit[words.bounds[earlier_rows] + earlier_words] = True
-            items = [np.stack(_entries(rows["item_ids"]))]
+            is_hit, items = np.zeros(len(row_of), bool), [np.zeros((2, 0), np.int64)]
+            if earlier:
+                (hit_rows, hit_words), hit_items = map(_entries, earlier)
+                is_hit[words.bounds[hit_rows] + hit_words] = True
+                items.append(np.stack(hit_items))
             for length, starts, matched in _verified_hits(words, row_of, known, hash_set):
                 is_hit[starts[:, None] + np.arange(length)] = True
                 row, matched = np.unique([row_of[starts], matched], axis=1)
@@ -163,15 +195,14 @@ def _scan(found: DataFrame, windows: _Windows) -> DataFrame:
                 items.append(np.stack([np.repeat(row, end - first), ids]))
             hits = np.flatnonzero(is_hit)
             yield [
-                rows["doc_id"],
-                rows["text"],
                 np.diff(words.bounds),
-                _lists(len(rows), row_of[hits], hits - words.bounds[row_of[hits]]),
-                _lists(len(rows), *np.unique(np.hstack(items), axis=1)),
-                _spans(rows["text"], words, hits, row_of[hits]),
+                _lists(len(texts), row_of[hits], hits - words.bounds[row_of[hits]]),
+                _lists(len(texts), *np.unique(np.hstack(items), axis=1)),
+                _spans(texts, words, hits, row_of[hits]),
             ]
 
-    return map_slices(found.select("doc_id", "text", "hit_words", "item_ids"), work, _FINDINGS)
+    found = describe_slices(docs, work, _FINDINGS, "text", *(n for n in _HITS if n in docs.columns))
+    return docs.withColumn("found", found).select("doc_id", "text", "found.*")
 
 
 def _unhit(docs: DataFrame, windows: _Windows) -> DataFrame:
@@ -219,7 +250,8 @@ def _spans(texts: pa.Array, words: Words, hits: np.ndarray, rows: np.ndarray) ->
 
 
 def _entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return owners(lists.offsets.to_numpy()), lists.flatten().to_numpy()
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()
 
 
 def _lists(n_rows: int, rows: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:

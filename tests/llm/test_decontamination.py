@@ -54,3 +54,28 @@ def test_the_filter_scans_once_and_moves_no_row(spark, docs_of, no_broadcast, pl
     plan = plan_of(kept)
     assert plan.count(") Scan") == 1 and "Exchange" not in plan
     assert_same_rows(kept, [(1, "another", 7), (2, None, 7)])
+
+
+def test_only_hits_are_stored_between_the_parts(spark, no_broadcast, lose_executor, monkeypatch):
+    stored = []
+
+    def store(df):
+        stored.append(finish_step(df))
+        lose_executor()
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "finish_step", store)
+    clean = [(1, "another text of this id"), (3, None), *((i, f"no {i}") for i in range(4, 200))]
+    rows = [*[(1, "so: one two three four!")] * 100, (2, "one two"), *clean]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    docs = docs.withColumns({"text_key": F.lit(7), "row": F.lit(8), "hit_words": F.lit(9)})
+    benchmark = benchmark_of(spark, [(5, "one two"), (4, "two three"), (3, "four")])
+
+    found = find_contamination(docs, benchmark, broadcast_bytes=1)
+    expected = [*[(1, [1, 2, 3, 4], [3, 4, 5])] * 100, (2, [0, 1], [5])]
+    expected += [(doc_id, [], []) for doc_id, _ in clean]
+    assert_same_rows(found.select("doc_id", "hit_words", "item_ids"), expected)
+    kept = drop_contaminated(docs, benchmark, broadcast_bytes=1)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept, [(*row, 7, 8, 9) for row in clean])
+    assert stored and all("text" not in df.columns and df.count() <= 2 for df in stored)
