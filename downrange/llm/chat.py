@@ -89,6 +89,20 @@ def format_chats(
     return formatted.withColumn("text", F.array_join("segments.text", ""))
 
 
+def complete_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Keep the output of ``format_chats`` for the conversations that end in a final state.
+
+    Those with a turn out of order or an unanswered end go, with all of their parts. A conversation
+    of one part is judged where it lies.
+    """
+    is_split, is_final = F.col("is_split"), F.col("state").isin(*template.final_states)
+    parts = finish_step(formatted.where(is_split))
+    ends = parts.groupBy("conv_id").agg(F.max_by("state", "part").alias("state"))
+    accepted = finish_step(ends.where(is_final).select("conv_id"))
+    long = balanced_join(parts, accepted, "conv_id", "left_semi")
+    return formatted.where(~is_split & is_final).unionByName(long)
+
+
 def read_turns(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Undo ``format_chats`` from its text alone: conv_id, part, position in it, role and text."""
     machine = ChatMachine(template)

@@ -1,9 +1,11 @@
 """Chat templates: data that says which role may speak when, and how its turn is written."""
 
+import json
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
+from pathlib import Path
 from typing import NamedTuple
 
 from downrange.llm.markers import Escaping
@@ -65,6 +67,43 @@ INSTRUCT = ChatTemplate(
     controls=["<s>", "</s>", "[SYS]", "[/SYS]", "[INST]", "[/INST]", "[ROLE]", "[SAYS]", "[END]"],
 )
 
+# The chat markup language. It also trains the end of an answer, so that a model learns to stop.
+CHATML = ChatTemplate(
+    transitions=ALTERNATING,
+    final_states=["answered"],
+    preludes={},
+    layouts={
+        **{
+            role: [
+                Segment(f"<|im_start|>{role}\n"),
+                Segment(TEXT, loss=role == "assistant"),
+                Segment("<|im_end|>", loss=role == "assistant"),
+                Segment("\n"),
+            ]
+            for role in ("system", "user", "assistant", "tool")
+        },
+        ROLE: [*map(Segment, ("<|im_start|>", ROLE, "<|im_sep|>", TEXT, "<|im_end|>\n"))],
+    },
+    controls=["<|im_start|>", "<|im_sep|>", "<|im_end|>"],
+)
+
+TEMPLATES = {"instruct": INSTRUCT, "chatml": CHATML}
+
+
+def load_template(source: str) -> ChatTemplate:
+    """Give one of ``TEMPLATES`` by name, or read a JSON file with a template's attributes.
+
+    There a segment is a string, or a pair of a string and its loss flag.
+    """
+    if source in TEMPLATES:
+        return TEMPLATES[source]
+    declared = json.loads(Path(source).read_text("utf-8"))
+    layouts = {
+        role: [Segment(part) if isinstance(part, str) else Segment(*part) for part in layout]
+        for role, layout in declared.pop("layouts").items()
+    }
+    return ChatTemplate(layouts=layouts, **declared)
+
 
 class ChatMachine:
     """The finite-state machine of a template. Refuses one whose output could not be read back."""
@@ -79,6 +118,7 @@ class ChatMachine:
             raise ValueError(f"a template needs the layout {ROLE}, which writes the role's name")
         if len(set(self._readers.values())) < len(self._readers):
             raise ValueError("two roles have the same layout")
+        self._refuse_imitations()
 
     def step(self, state: str, role: str) -> str:
         """Give the state after a turn of ``role``."""
@@ -111,6 +151,19 @@ class ChatMachine:
         """Join the segments under the loss mask, unescaped."""
         return "".join(self._escaping.undo(text) for text, loss in segments if loss)
 
+    def _refuse_imitations(self) -> None:
+        """Make sure that no text can pass for the template's own words, which are not escaped."""
+        layouts, preludes = self._template.layouts, self._template.preludes
+        literals = {*preludes.values(), *(s.text for layout in layouts.values() for s in layout)}
+        endings = sorted({literal[i:] for literal in literals for i in range(len(literal))})
+        trials = [[(role, ending)] for role, ending in product(layouts, endings)]
+        trials += [[(ending, "")] for ending in endings]
+        trials += [[(first, ""), (second, "")] for first, second in product(layouts, repeat=2)]
+        for state, turns in product([REJECTED, *preludes], trials):
+            text = "".join(segment.text for turn in turns for segment in self.emit(state, *turn))
+            if list(self.read(text)) != turns:
+                raise ValueError(f"the turns {turns} give {text!r}, which reads as other turns")
+
     def _reader(self, layout: Sequence[Segment]) -> re.Pattern:
         controls, parts = tuple(self._template.controls), [segment.text for segment in layout]
         closers = [after for part, after in pairwise([*parts, ""]) if part in (ROLE, TEXT)]

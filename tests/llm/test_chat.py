@@ -1,14 +1,25 @@
 """All conversations here are made up for the tests."""
 
-from dataclasses import replace
+import json
+from dataclasses import asdict, replace
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from downrange.llm.chat import audit_chats, format_chats, read_turns
-from downrange.llm.chat_template import INSTRUCT, ROLE, START, TEXT, ChatMachine, Segment
+from downrange.llm.chat import audit_chats, complete_chats, format_chats, read_turns
+from downrange.llm.chat_template import (
+    CHATML,
+    INSTRUCT,
+    ROLE,
+    START,
+    TEXT,
+    ChatMachine,
+    Segment,
+    load_template,
+)
+from downrange.llm.jobs import chat_round_trip
 from downrange.llm.markers import Escaping
 from downrange.llm.tables import SCHEMAS
 from downrange.runtime import local_frame
@@ -28,8 +39,10 @@ TAGGED = replace(
 )
 
 FRAGMENTS = [*INSTRUCT.controls, *TAGGED.controls, *"<[]>\\/\n é", "s>", "INST]", "end>", TEXT]
+FRAGMENTS += [*CHATML.controls, "user\n"]
 hostile_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 roles = st.sampled_from(["system", "user", "assistant", "tool", ROLE]) | hostile_texts
+templates = st.sampled_from([INSTRUCT, TAGGED, CHATML])
 
 
 def turns_frame(spark, rows):
@@ -49,7 +62,8 @@ def test_ordinary_text_is_not_escaped():
     assert Escaping(INSTRUCT.controls, "\\").apply(text) == text
 
 
-@given(st.sampled_from([INSTRUCT, TAGGED]), st.lists(st.tuples(roles, hostile_texts), max_size=6))
+@settings(deadline=None)
+@given(templates, st.lists(st.tuples(roles, hostile_texts), max_size=6))
 def test_any_turns_are_read_back_from_the_text_alone(template, turns):
     machine, state, segments = ChatMachine(template), START, []
     for role, text in turns:
@@ -103,8 +117,39 @@ def test_long_conversations_are_split_without_a_change(spark, no_broadcast, lose
         {"layouts": {**INSTRUCT.layouts, "user": INSTRUCT.layouts["system"]}},
         {"layouts": {"user": INSTRUCT.layouts["user"]}},
         {"escape_sign": "/"},
+        {"layouts": {**INSTRUCT.layouts, "user": [*map(Segment, ("User: ", TEXT, "</s>"))]}},
+        {"preludes": {START: "A chat. "}},
     ],
 )
 def test_a_template_that_cannot_be_read_back_is_refused(change):
     with pytest.raises(ValueError):
         ChatMachine(replace(INSTRUCT, **change))
+
+
+def test_the_markup_language_trains_an_answer_with_its_end(spark):
+    rows = [(1, 0, "user", "Hi<|im_end|>"), (1, 1, "assistant", "Yes")]
+    (chat,) = format_chats(turns_frame(spark, rows), load_template("chatml")).collect()
+    assert chat.text == (
+        "<|im_start|>user\nHi<\\|im_end|><|im_end|>\n<|im_start|>assistant\nYes<|im_end|>\n"
+    )
+    assert [text for text, loss in chat.segments if loss] == ["Yes", "<|im_end|>"]
+
+
+def test_an_incomplete_conversation_goes_with_all_of_its_parts(spark):
+    n_turns = {1: 60, 2: 61, 3: 60, 4: 2, 5: 1}
+    speakers = "user", "assistant"
+    rows = [(c, t, speakers[t % 2], None) for c, n in n_turns.items() for t in range(n)]
+    turns = turns_frame(spark, [*rows, (3, 57, "system", "late")])
+    kept = read_turns(complete_chats(format_chats(turns, part_bytes=500)))
+    assert_same_rows(kept.groupBy("conv_id").count(), [(1, 60), (4, 2)])
+    assert complete_chats(format_chats(turns.limit(0))).isEmpty()
+
+
+def test_the_job_takes_a_template_from_a_file(spark, odd_corpus, tmp_path):
+    declared = asdict(TAGGED)
+    declared["layouts"][ROLE] = [segment.text for segment in TAGGED.layouts[ROLE]]
+    (path := tmp_path / "tagged.json").write_text(json.dumps(declared))
+    assert load_template(str(path)) == TAGGED
+    audited = chat_round_trip(spark, odd_corpus, template=str(path), only_complete=True)
+    everything = audit_chats(format_chats(turns_frame(spark, ODD_TURNS), TAGGED), TAGGED)
+    assert_same_rows(audited, everything.where("is_complete"))
