@@ -43,6 +43,9 @@ _BLOCKS_PER_TASK, _SMALL_FILES_PER_TASK = 8, 32
 # The endings by which Spark knows that a file is compressed.
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
+# Of those, the only format that several tasks can share.
+_SPLITTABLE = r"(?i)\.bz2$"
+
 _BLOCKS = "path string, start bigint, n_bytes bigint, head binary, summary string, data binary"
 _PLACES = (
     "block_id bigint, layout string, n_before bigint, n_ends bigint, first_end int, last_end int,"
@@ -65,6 +68,9 @@ class Grammar(Protocol):
     # Blocks end just after this character, which should occur in about every record.
     separator: str
 
+    # For tolerant scans, a second such character. A well-formed file must end in neither.
+    witness: str
+
     def begin(self, head: bytes) -> tuple[str, Any]:
         """Give the name of a file's layout and the state at its start."""
 
@@ -87,7 +93,8 @@ def scan_parts(
 
     Args:
         tolerant: a file that cannot be read gives one part with nothing but its path, and no error.
-            Damage to a large compressed file is an error even so, as it could not be noticed.
+            Large compressed files are unpacked twice for this. Damage to a large bzip2 file is an
+            error even so, as it might not be noticed.
 
     Returns:
         path; records_before, in that file; data; whether the part opens_file and closes_file;
@@ -109,6 +116,8 @@ def scan_parts(
         parts = checkpoint_as_table(parts)
     if not (large := files.where(~F.col("is_small"))).isEmpty():
         blocks = _store_blocks(spark, path, ~is_small, grammar, tolerant)
+        if tolerant:
+            large = large.join(_witnessed_bytes(spark, path, ~is_small, grammar), "path", "left")
         parts = parts.union(_cut(blocks, _place_blocks(blocks, large, grammar, tolerant)))
     if not tolerant:
         return parts
@@ -121,7 +130,7 @@ def _store_blocks(
 ) -> DataFrame:
     """Read the large files once. Their ranges vary with the cluster's size, so the cut is kept."""
     block_bytes = max(scan_task_bytes(spark) // _BLOCKS_PER_TASK, 1)
-    is_compressed = F.col("_metadata.file_path").rlike(_COMPRESSED)
+    hides_damage = F.col("_metadata.file_path").rlike(_SPLITTABLE)
 
     def pieces(wanted: Column, skips_damage: bool) -> DataFrame:
         reader = spark.read.option("ignoreCorruptFiles", skips_damage)
@@ -139,11 +148,25 @@ def _store_blocks(
                 yield pa.RecordBatch.from_pylist([row])
                 earliest += len(block)
 
-    both = pieces(~is_compressed, tolerant).union(pieces(is_compressed, False))
+    both = pieces(~hides_damage, tolerant).union(pieces(hides_damage, False))
     blocks = both.mapInArrow(summarize, _BLOCKS)
     return checkpoint_as_table(blocks.withColumn("block_id", F.monotonically_increasing_id()))
 
 
+def _witnessed_bytes(
+    spark: SparkSession, path: str, is_large: Column, grammar: Grammar
+) -> DataFrame:
+    """Measure the compressed files again, in pieces that end at the grammar's ``witness``.
+
+    Spark does not tell that it gave up on a file. But it then stops just after a separator, which
+    is another place for each of two characters, while both reach the end of a sound file.
+    """
+    reader, name = spark.read.option("ignoreCorruptFiles", True), F.col("_metadata.file_path")
+    pieces = reader.text(path, lineSep=grammar.witness, recursiveFileLookup=True)
+    streams = pieces.where(is_large & name.rlike(_COMPRESSED) & ~name.rlike(_SPLITTABLE))
+    return streams.groupBy(_path()).agg(F.sum(F.octet_length("value") + 1).alias("n_witnessed"))
+
+
 def _stretches(pieces: pa.RecordBatch, separator: str, n_bytes: int) -> Iterator[tuple]:
     """Put neighbouring pieces of one range together again, each followed by the separator."""
     paths, starts, data = pieces.columns
@@ -176,9 +199,12 @@ def _place_blocks(
         file = next(rows)
         # The text source drops a byte order mark, and does not tell if a separator came last.
         surplus, mark = file["n_bytes"] - file["size"], len(BYTE_ORDER_MARK)
+        is_whole = surplus in (0, 1, -mark, 1 - mark)
         if re.search(_COMPRESSED, file["path"]):
             surplus = int(grammar.separator != "\n")
-        elif surplus not in (0, 1, -mark, 1 - mark):
+            was_strict = not tolerant or re.search(_SPLITTABLE, file["path"])
+            is_whole = was_strict or file["n_witnessed"] == file["n_bytes"]
+        if not is_whole:
             if tolerant:
                 return
             raise OSError(f"{file['path']} changed while it was read")
@@ -199,7 +225,7 @@ def _place_blocks(
         F.count("*").alias("n_blocks"),
         _joined("head", F.length("head") > 0).alias("head"),
     )
-    described = totals.join(files.select("path", "size"), "path")
+    described = totals.join(files, "path")
     rows = described.unionByName(blocks.drop("head", "data"), allowMissingColumns=True)
     return checkpoint_as_table(scan_in_order(rows, "path", ["start", "block_id"], scan, _PLACES))
 

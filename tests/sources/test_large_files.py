@@ -227,3 +227,24 @@ def test_the_schema_of_json_lines_is_inferred_from_all_good_records(spark, tmp_p
 )
 def test_a_json_layout_is_told_from_the_start_of_a_file(head, layout):
     assert json_text.layout_of(head.encode()) == layout
+
+
+@pytest.mark.parametrize("n_bytes", [100_000, 128 << 20])
+def test_damage_inside_a_compressed_json_file_is_reported(spark, tmp_path, range_bytes, n_bytes):
+    draw = random.Random(1)
+    records = [{"n": n, "a": draw.randbytes(40).hex()} for n in range(5000)]
+    lines = "".join(f"{json.dumps(record)}\n" for record in records).encode()
+    packed, array = gzip.compress(lines), gzip.compress(json.dumps(records).encode())
+    members = gzip.compress(b"\xef\xbb\xbf" + lines[:70_001]) + gzip.compress(lines[70_001:])
+    sound = {"lines.gz": packed, "array.gz": array, "members.gz": members}
+    sound["lines.bz2"] = bz2.compress(lines)
+    damaged = {"cut.gz": packed[: len(packed) // 2], "cut_array.gz": array[:-9000]}
+    damaged |= {"checksum.gz": packed[:-8] + bytes(8), "not_packed.gz": lines}
+    for name, content in (sound | damaged).items():
+        (tmp_path / name).write_bytes(content)
+    with range_bytes(n_bytes):
+        found = json_records(spark, str(tmp_path))
+        counts = found.selectExpr("substring_index(path, '/', -1) AS name", "problem")
+        expected = [(name, None, 5000) for name in sound]
+        expected += [(name, "unreadable_file", 1) for name in damaged]
+        assert_same_rows(counts.groupBy("name", "problem").count(), expected)
