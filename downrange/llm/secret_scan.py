@@ -23,13 +23,15 @@ class Rule(NamedTuple):
     """A kind of secret: the leftmost non-overlapping matches of a Java ``pattern``.
 
     The pattern must not match an empty text. The secret is its ``group``, which must end where the
-    match ends. A match whose secret is shorter than ``min_length`` is dropped.
+    match ends. A match whose secret is shorter than ``min_length`` is dropped. The reported span is
+    the secret's, or with ``spans_match`` that of the whole match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
 BASE_RULES = (
@@ -89,7 +91,7 @@ def find_secrets(
     in_order = Window.partitionBy("doc_id", "text_key", "kind").orderBy("number")
     matches = reduce(DataFrame.unionByName, scans).repartition("doc_id").distinct()
     placed = matches.withColumn("end", F.sum("advance").over(in_order))
-    start = (F.col("end") - F.length("secret")).alias("start")
+    start = (F.col("end") - F.col("width")).alias("start")
     found = placed.where(F.length("secret") >= F.col("min_length"))
     return found.select("doc_id", "kind", start, "end", "secret", "text_key")
 
@@ -102,6 +104,7 @@ def _matches(texts: DataFrame, admitted: dict[Rule, Column]) -> DataFrame:
         found = F.struct(
             F.lit(rule.kind).alias("kind"),
             F.lit(rule.min_length).alias("min_length"),
+            F.lit(rule.spans_match).alias("spans_match"),
             F.transform(F.split("text", pattern), lambda gap: F.length(gap)).alias("gaps"),
             F.regexp_extract_all("text", pattern, 0).alias("matches"),
             F.regexp_extract_all("text", pattern, rule.group).alias("secrets"),
@@ -110,6 +113,7 @@ def _matches(texts: DataFrame, admitted: dict[Rule, Column]) -> DataFrame:
 
     searches = F.inline(F.array_compact(F.array(*map(search, admitted))))
     searched, number = texts.select("doc_id", text_key(), searches), F.col("number")
+    matched = F.length(F.col("matches")[number])
     return searched.select("*", F.posexplode("secrets").alias("number", "secret")).select(
         "doc_id",
         "text_key",
@@ -117,5 +121,6 @@ def _matches(texts: DataFrame, admitted: dict[Rule, Column]) -> DataFrame:
         "min_length",
         "number",
         "secret",
-        (F.col("gaps")[number] + F.length(F.col("matches")[number])).alias("advance"),
+        F.when(F.col("spans_match"), matched).otherwise(F.length("secret")).alias("width"),
+        (F.col("gaps")[number] + matched).alias("advance"),
     )

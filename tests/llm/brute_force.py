@@ -121,7 +121,7 @@ def base_secrets(text: str) -> list[str]:
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     found = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(rules)
         for match in pattern.finditer(text)
         if len(match[group]) >= least

@@ -1,13 +1,16 @@
 """All credentials in these tests are made up."""
 
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from downrange.llm.jobs import secret_report
 from downrange.llm.secret_scan import RULES, find_secrets
 from downrange.llm.trigram_index import build_index, find_candidates, trigram_query
+from tests.llm.brute_force import base_secrets
 from tests.llm.corpora import SECRETS
 from tests.support.compare import assert_same_rows
 
@@ -51,3 +54,14 @@ def test_a_stored_index_finds_what_a_full_scan_finds(spark, docs_of, tmp_path, n
     assert {kind for _, kind, *_ in expected} == {rule.kind for rule in RULES}
     found = find_secrets(docs, index=spark.read.parquet(f"{tmp_path}/index"))
     assert_same_rows(found.drop("text_key"), expected)
+
+
+def test_the_report_spans_an_assignment_from_its_keyword(spark, docs_of, tmp_path, no_broadcast):
+    words = "PassWd secret TOKEN api_key to\u212aen \u017fecret abcdefgh AKIA 0123456789abcdef"
+    draw, pieces = random.Random(1), [*words.split(), "EXAMPLE00000", *"==: '\"/\n\0é😀"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(200))) for _ in range(2000)]
+    docs = docs_of(['é token = "abcdefgh" password=short', None, *texts])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:19", "", *(",".join(base_secrets(text)) for text in texts)]
+    report = secret_report(spark, str(tmp_path))
+    assert_same_rows(report.select("doc_id", "spans"), list(enumerate(expected)))

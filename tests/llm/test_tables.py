@@ -44,8 +44,8 @@ def test_an_id_has_the_class_of_the_text_that_stands_for_it(spark, disputed_dir,
 
 
 def test_each_text_under_an_id_has_its_own_secrets(spark, disputed_dir):
-    in_copy = f"assign:{len(LINES) + 10}:{len(LINES) + 21}"
-    expected = [(i, in_copy) for i in range(9)] + [(i, "assign:6:15") for i in range(1, 9)]
+    in_copy = f"assign:{len(LINES) + 1}:{len(LINES) + 21}"
+    expected = [(i, in_copy) for i in range(9)] + [(i, "assign:0:15") for i in range(1, 9)]
     assert_same_rows(jobs.secret_report(spark, disputed_dir).select("doc_id", "spans"), expected)
 
 
