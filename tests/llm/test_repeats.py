@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from downrange.llm import jobs, repeats
+from downrange.llm import jobs, repeats, tables
 from downrange.llm.batches import flat_bytes
 from downrange.llm.repeat_groups import repeat_groups
 from downrange.llm.repeats import repeated_spans
@@ -109,3 +109,27 @@ def test_groups_are_maximal_and_complete_across_homes(docs_of):
     counts = {repeat.decode(): n_occurrences for repeat, _, n_occurrences in groups}
     expected = {common: 70, f"0{common}": 7, f"{common}1": 11, long: 2, rare: 2}
     assert counts.items() >= expected.items()
+
+
+@pytest.mark.parametrize("home_bytes", [1 << 20, 0])
+def test_occurrences_are_spelled_out_last(docs_of, monkeypatch, setting, home_bytes):
+    store, n_stored = tables.checkpoint_as_table, []
+
+    def store_and_count(df):
+        n_stored.append((stored := store(df)).count())
+        return stored
+
+    monkeypatch.setattr(tables, "checkpoint_as_table", store_and_count)
+    monkeypatch.setattr("downrange.llm.repeat_groups.HOME_BYTES", home_bytes)
+    monkeypatch.setattr("downrange.llm.repeat_groups._SHARE_STRETCHES", 25)
+    story = prose(1, 40)[:150]
+    texts = [f"{story[:at]}#{story[at:]}" for at in range(0, 150, 3)] * 2 + ["z" * 40] * 3
+    groups = brute_force.maximal_repeats([text.encode() for text in texts], 12)
+    expected = [
+        (*at[0], len(text), len(at), *place, place == max(at))
+        for text, at in groups.items()
+        for place in at
+    ]
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
+        assert_same_rows(repeat_groups(docs_of(texts), 12, mark_last=True), expected)
+    assert max(n_stored) < len(expected) / 10
