@@ -17,6 +17,7 @@ from downrange.operators.deliveries import examples_from_files
 from downrange.plans.ingest.csv_deliveries import ingest_site_csv
 from downrange.sources import json_text
 from downrange.sources.csv_text import CsvGrammar
+from downrange.sources.file_parts import scan_parts
 from downrange.sources.files import scan_csv, scan_json
 from downrange.sources.json_text import JsonGrammar, json_records, split_records
 from tests.support.compare import assert_same_rows
@@ -248,3 +249,11 @@ def test_damage_inside_a_compressed_json_file_is_reported(spark, tmp_path, range
         expected = [(name, None, 5000) for name in sound]
         expected += [(name, "unreadable_file", 1) for name in damaged]
         assert_same_rows(counts.groupBy("name", "problem").count(), expected)
+
+
+def test_parts_stay_small_however_much_a_task_reads(spark, tmp_path, setting):
+    (tmp_path / "dump.json").write_text(json.dumps([{"text": "x" * 1000}] * 12_000))
+    with setting("spark.sql.files.openCostInBytes", str(128 << 20)):
+        parts = scan_parts(spark, str(tmp_path), JsonGrammar())
+    largest, total = parts.selectExpr("max(length(data))", "sum(length(data))").first()
+    assert largest < 5 << 20 and total == (tmp_path / "dump.json").stat().st_size
