@@ -152,8 +152,10 @@ def _with_placed_rows(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf(row_type := DataType.fromDDL(_PLACED_ROWS))
     def place(tables: pa.Array, scores: pa.Array) -> pa.Array:
-        placed = map(_place_page, tables.to_pylist(), scores.to_pylist())
-        return pa.array(map(list, placed), to_arrow_type(row_type))
+        # As Python objects, cells take many times their size, so only one page is unpacked at once.
+        placed = (_place_page(own.as_py(), scored.as_py()) for own, scored in zip(tables, scores))
+        arrow_type = to_arrow_type(row_type)
+        return pa.concat_arrays([pa.array([list(rows)], arrow_type) for rows in placed])
 
     def named_texts(row: Column) -> Column:
         names = F.col("tables")[row.table].columns
