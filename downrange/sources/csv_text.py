@@ -6,7 +6,6 @@ and tasks split those with the standard library's reader. Typing is left to colu
 """
 
 import csv
-import io
 import re
 import sys
 from collections.abc import Iterator, Sequence
@@ -28,6 +27,7 @@ _POSITION_OF = "position of "
 _RECORDS_PER_BATCH = 8192
 _BYTE_ORDER_MARK = "\ufeff"
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
+_LINE = re.compile(r"[^\n]+\n?|\n")
 
 # Only LF and CRLF end a line, but the standard reader would also end one at a lone CR. While it
 # reads, a surrogate, which no UTF-8 text holds, stands in for that.
@@ -180,7 +180,8 @@ def csv_columns(
             number += len(chunk)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (rows for batch in batches for part in batch.to_pylist() for rows in pick(part))
+        one_by_one = (part.as_py() for batch in batches for part in batch.to_struct_array())
+        return (rows for part in one_by_one for rows in pick(part))
 
     schema = "path string, record_no bigint, fields array<string>, n_surplus int"
     return spread(parts).mapInArrow(split, schema)
@@ -214,7 +215,8 @@ def _read_records(content: str | None, delimiter: str = ",") -> Iterator[list[st
     csv.field_size_limit(sys.maxsize)
     text = (content or "").removeprefix(_BYTE_ORDER_MARK)
     text, n_hidden = re.subn(r"\r(?!\n)", _LONE_RETURN, text)
-    records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
+    lines = (line[0] for line in _LINE.finditer(text))
+    records = filter(None, csv.reader(lines, delimiter=delimiter))
     if not n_hidden:
         return records
     return ([field.replace(_LONE_RETURN, "\r") for field in fields] for fields in records)
