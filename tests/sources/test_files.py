@@ -37,3 +37,14 @@ def test_schema_check_allows_extra_fields_and_names_every_problem(spark):
     assert check_schema(df, "a int, items array<struct<x: int>>", "t") is df
     with pytest.raises(SchemaError, match="t: a is int, not string; b is missing; items is"):
         check_schema(df, "a string, b int, items array<struct<y: int>>", "t")
+
+
+def test_small_pages_share_tasks(spark, tmp_path, range_bytes):
+    cores = spark.sparkContext.defaultParallelism
+    texts = [f"<p>{number}" for number in range(20 * cores)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.html").write_text(text)
+    with range_bytes(4 << 20):
+        pages = files.scan_html(spark, str(tmp_path))
+        assert pages.rdd.getNumPartitions() <= 4 * cores
+        assert_same_rows(pages.select("html"), [(text,) for text in texts])
