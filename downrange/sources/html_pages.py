@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from downrange.runtime import spread, with_fields
+from downrange.runtime import limit_batches, spread, with_fields
 from downrange.sources.html_markup import Element, read_tables, read_title
 
 _PAGES_PER_BATCH = 64
@@ -111,4 +111,5 @@ def replace_html(
                 values = pa.array([read(html) for html in some["html"].to_pylist()], arrow_type)
                 yield some.drop_columns("html").append_column(name, values)
 
+    limit_batches(pages.sparkSession)
     return spread(pages).mapInArrow(read_pages, schema)
