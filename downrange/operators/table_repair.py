@@ -15,6 +15,7 @@ a shuffle. Python only parses the page and places cells, which has to go row by
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,9 @@ _PLACED_ROWS = (
     " is_sound: boolean, ambiguous: boolean>>"
 )
 
+# An Arrow array of this nested type takes kilobytes even when empty, so several pages share one.
+_PAGES_PER_ARRAY = 64
+
 
 def recover_launches(pages: DataFrame) -> DataFrame:
     """Give one record per numbered row of the pages' launch tables, without a shuffle.
@@ -154,8 +158,9 @@ def _with_placed_rows(pages: DataFrame) -> DataFrame:
     def place(tables: pa.Array, scores: pa.Array) -> pa.Array:
         # As Python objects, cells take many times their size, so only one page is unpacked at once.
         placed = (_place_page(own.as_py(), scored.as_py()) for own, scored in zip(tables, scores))
+        runs = (islice(placed, _PAGES_PER_ARRAY) for _ in range(0, len(tables), _PAGES_PER_ARRAY))
         arrow_type = to_arrow_type(row_type)
-        return pa.concat_arrays([pa.array([list(rows)], arrow_type) for rows in placed])
+        return pa.concat_arrays([pa.array(list(map(list, run)), arrow_type) for run in runs])
 
     def named_texts(row: Column) -> Column:
         names = F.col("tables")[row.table].columns

@@ -2,6 +2,7 @@
 
 import gc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from downrange.operators import table_repair
@@ -24,3 +25,18 @@ def test_pages_are_unpacked_one_at_a_time(spark, monkeypatch):
     html = F.when(F.col("id") == 0, TABLE * 2).otherwise(TABLE)
     pages = spark.range(n_pages).select("id", html).toDF("page_id", "html")
     assert table_repair.recover_launches(pages).count() == n_pages + 1
+
+
+def test_placed_pages_do_not_each_hold_an_array_of_their_own(spark, monkeypatch):
+    place_page, per_task, held = table_repair._place_page, 2000, []
+
+    def place_in_little_memory(tables, scored):
+        held.append(pa.total_allocated_bytes())
+        if held[-1] - held[0] > 64 * per_task:
+            raise MemoryError(f"{len(held)} pages without rows hold {held[-1] - held[0]} bytes")
+        return place_page(tables, scored)
+
+    monkeypatch.setattr(table_repair, "_place_page", place_in_little_memory)
+    ids = spark.range(per_task * spark.sparkContext.defaultParallelism)
+    pages = ids.select("id", F.when(F.col("id") == 0, TABLE).otherwise("")).toDF("page_id", "html")
+    assert table_repair.recover_launches(pages).count() == 1
