@@ -93,6 +93,24 @@ def jobs_of(spark):
     return run
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """Gives a function that runs an action, and lists the rows of each shuffle that it wrote."""
+    context = spark.sparkContext._jsc.sc()
+
+    def run(action) -> list[int]:
+        first_job = context.dagScheduler().numTotalJobs()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        status = spark.sparkContext.statusTracker()
+        jobs = map(status.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+        stages = sorted({stage for job in jobs for stage in job.stageIds})
+        attempts = map(context.statusStore().lastStageAttempt, stages)
+        return [n_rows for attempt in attempts if (n_rows := attempt.shuffleWriteRecords())]
+
+    return run
+
+
 @pytest.fixture
 def plan_of(capsys):
     """Gives a function that spells out a frame's physical plan."""

knn_grid_search: keep neighbour matches in their cell

Symptom: knn_grid_search shuffled 168 MB to tune on a table of under 3 MB.
Evidence: Cells were cut through crowded places, so most rows visited other cells; each distance shuffled the points again; and all 3.8 million matches (69 MB) were shuffled just to be ranked.
Fix: The neighbour join moves a row only where it must: exact searches cut cells where few points lie, both distances share each shuffle, and a row that visits no other cell is ranked in place. Repeated and null ids rank as before. neighbors_by_distance now returns one frame with a _p column.
Effect: at 1 GB of input CPU 773 -> 813 s, shuffle 1.62 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 411 -> 169 MB; at 6 GB of input CPU 3011 -> 2678 s, shuffle 9.33 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 411 -> 445 MB; with hot keys, at 1 GB of input CPU 842 -> 747 s, shuffle 1.62 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 411 -> 169 MB.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,8 +78,7 @@ class NeighborModel:
 
 
 def _pairs(queries: DataFrame, known: DataFrame, k: int, ps: Sequence[int], **options) -> DataFrame:
-    found = neighbors_by_distance(queries, known, k, ps, **options)
-    return reduce(DataFrame.union, (pairs.withColumn("p", F.lit(p)) for p, pairs in found.items()))
+    return neighbors_by_distance(queries, known, k, ps, **options).withColumnRenamed("_p", "p")
 
 
 def _vote(k: int) -> Column:

@@ -1,10 +1,10 @@
 """An exact k-nearest-neighbour join that never compares all pairs.
 
 1. A bounded sample of the candidates cuts space into cells of about equal population, so dense
-   places get small cells.
+   places get small cells. The cuts run where few points lie, so that few queries reach across.
 2. Each query searches its own cell. Its k-th match there bounds how far a neighbour can be.
 3. It then visits only those other cells whose candidates' box lies within that reach.
-4. The few matches per query are merged.
+4. The few matches of a query that made visits are merged. The others are final where they are.
 
 A cell meets its queries in tasks of bounded size: a crowded cell is split on either side.
 """
@@ -15,7 +15,6 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +25,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from downrange.arrays import to_matrix
-from downrange.operators.regions import TIE_DECIMALS, Pairs, Points, Regions, nearest_in_block
+from downrange.operators.regions import (
+    TIE_DECIMALS,
+    Pairs,
+    Points,
+    Regions,
+    clearest_axis,
+    nearest_in_block,
+    widest_axis,
+)
 from downrange.runtime import checkpoint, local_frame, run_together, with_fields
 
 log = logging.getLogger(__name__)
@@ -49,7 +56,7 @@ def nearest_neighbors(
     queries: DataFrame, candidates: DataFrame, k: int, p: int = 2, **options
 ) -> DataFrame:
     """Search under one distance, with the options and the result of ``neighbors_by_distance``."""
-    return neighbors_by_distance(queries, candidates, k, [p], **options)[p]
+    return neighbors_by_distance(queries, candidates, k, [p], **options).drop("_p")
 
 
 def neighbors_by_distance(
@@ -64,15 +71,16 @@ def neighbors_by_distance(
     slack: float = 1.0,
     cell_rows: int = CELL_ROWS,
     block_rows: int | None = None,
-) -> dict[int, DataFrame]:
+) -> DataFrame:
     """Give each query its ``k`` nearest candidates, or all that qualify if there are fewer.
 
-    Both frames need a unique ``id`` and a ``point``, an array of finite doubles. A result has
-    the query's other columns, ``neighbor`` (the candidate's other columns), ``distance`` and
-    ``rank`` from 1. Distances are compared to nine decimals, and ties take the lower id.
+    Both frames need a unique ``id`` and a ``point``, an array of finite doubles. The result has
+    the query's other columns, ``_p`` (one of ``ps``), ``neighbor`` (the candidate's other columns),
+    ``distance`` and ``rank`` from 1. Distances are compared to nine decimals, and ties take the
+    lower id.
 
     Args:
-        ps: the distances, 1 for Manhattan and 2 for Euclidean. Their searches share the cells.
+        ps: the distances, 1 for Manhattan and 2 for Euclidean. Their searches share every shuffle.
         max_distance: candidates farther away do not qualify.
         same: integer columns in which a candidate must equal the query. Needs ``max_distance``.
         different: a numeric column of few values, such as the fold, in which it must differ.
@@ -86,40 +94,57 @@ def neighbors_by_distance(
         queries, candidates = (_set_apart(df, same, max_distance) for df in (queries, candidates))
     spark = queries.sparkSession
     asked, offered = (df.drop("point").schema.toNullable() for df in (queries, candidates))
-    matched = with_fields(StructType([*asked, StructField("neighbor", offered)]), "distance double")
+    paired = StructType([*asked, StructField("neighbor", offered)])
+    matched = with_fields(paired, "_p int, distance double, rank int")
 
     n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("point"))).first()
     if not n_candidates:
-        return dict.fromkeys(ps, spark.createDataFrame([], with_fields(matched, "rank int")))
-    cells = _cut_cells(candidates, n_candidates, width, cell_rows)
-    unbounded = queries.withColumn("_reach", F.lit(float(max_distance)))
+        return spark.createDataFrame([], matched)
+    cells = _cut_cells(candidates, n_candidates, width, cell_rows, exact=slack <= 1)
     placed, at_home = run_together(
         spark,
         [
             lambda: _place_candidates(candidates, cells, k, different),
-            lambda: _InCells.counted(checkpoint(_locate(unbounded, cells))),
+            lambda: _InCells.counted(checkpoint(_locate(queries, cells))),
         ],
     )
 
     block_rows = block_rows or _BLOCK_VALUES // width
-    matches_or_visits = with_fields(matched, "point array<double>, _cell bigint, _reach double")
-    comparable = F.rint(F.col("distance") * 10.0**TIE_DECIMALS)
-    nearest_first = Window.partitionBy(F.xxhash64("id"), "id").orderBy(comparable, "neighbor.id")
+    n_queries = sum(at_home.sizes.values())
+    # Ranks count per id, so one block can give them only if no other holds a query of that id.
+    has_unique_ids = at_home.rows.select("id").distinct().count() == n_queries
+    unsplit_cells = {cell for cell, size in placed.sizes.items() if size <= block_rows}
+    search = _BlockSearch(
+        cells=cells,
+        ranking_cells=unsplit_cells if has_unique_ids else set(),
+        query_columns=asked.names,
+        neighbor_columns=offered.names,
+        k=k,
+        ps=sorted(set(ps)),
+        max_distance=float(max_distance),
+        different=different,
+        slack=slack,
+    )
 
-    def search_under(p: int) -> DataFrame:
-        search = _BlockSearch(cells, asked.names, offered.names, k, p, different, slack)
-        first = checkpoint(_meet(at_home, placed, search.at_home, matches_or_visits, block_rows))
-        is_visit = F.col("_cell").isNotNull()
-        matches = first.where(~is_visit).select(matched.names)
-        visits = _InCells.counted(first.where(is_visit).drop("neighbor", "distance"))
-        n_visits, n_queries = (sum(side.sizes.values()) for side in (visits, at_home))
-        log.info("%d queries in %d cells visit %d others", n_queries, len(placed.sizes), n_visits)
-        if n_visits:
-            matches = matches.union(_meet(visits, placed, search.away, matched, block_rows))
-        ranked = matches.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k)
+    def meet(asking: _InCells, step: Callable, schema: StructType) -> DataFrame:
+        return _meet(asking, placed, step, schema, block_rows, len(search.ps))
 
-    return dict(zip(ps, run_together(spark, [partial(search_under, p) for p in ps])))
+    reaches = ", ".join(f"{_reach_column(p)} double" for p in search.ps)
+    matches_or_visits = with_fields(matched, f"point array<double>, _cell bigint, {reaches}")
+    first = checkpoint(meet(at_home, search.at_home, matches_or_visits))
+    is_visit, is_final = F.col("_cell").isNotNull(), F.col("rank").isNotNull()
+    matches = first.where(~is_visit & ~is_final).select(matched.names)
+    visits = _InCells.counted(first.where(is_visit).drop("neighbor", "_p", "distance", "rank"))
+    n_visits = sum(visits.sizes.values())
+    log.info("%d queries in %d cells visit %d others", n_queries, len(placed.sizes), n_visits)
+    if n_visits:
+        matches = matches.union(meet(visits, search.away, matched))
+
+    comparable = F.rint(F.col("distance") * 10.0**TIE_DECIMALS)
+    per_search = Window.partitionBy(F.xxhash64("id", "_p"), "id", "_p")
+    rank = F.row_number().over(per_search.orderBy(comparable, "neighbor.id"))
+    merged = matches.withColumn("rank", rank).where(F.col("rank") <= k)
+    return first.where(is_final).select(matched.names).union(merged)
 
 
 class _InCells(NamedTuple):
@@ -133,66 +158,109 @@ class _InCells(NamedTuple):
         return cls(rows, dict(rows.groupBy("_cell").count().collect()))
 
 
+class _Onward(NamedTuple):
+    """Which ``query`` of a block is to visit which ``cell``, and every query's ``reach``."""
+
+    query: np.ndarray
+    cell: np.ndarray
+    reach: np.ndarray
+
+
 @dataclass(frozen=True)
 class _BlockSearch:
-    """What a task does with one block of queries and candidates."""
+    """What a task does with one block of queries and candidates.
+
+    In ``ranking_cells``, one block finds all the matches of a query that visits no other cell.
+    """
 
     cells: Regions
+    ranking_cells: set[int]
     query_columns: list[str]
     neighbor_columns: list[str]
     k: int
-    p: int
+    ps: list[int]
+    max_distance: float
     different: str | None
     slack: float
 
     def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Give the matches in the queries' own cell, and a row for each other cell to visit."""
-        matches, reach, has_all = self._match(queries, candidates)
-        worthwhile = np.where(has_all, reach / self.slack, reach)
-        in_reach = self.cells.leaves_within(to_matrix(queries["point"]), worthwhile, self.p)
-        rows, cells = map(np.concatenate, zip(*in_reach))
-        # Every shard of a cell sees the same queries, so only the first one sends them on.
+        """Give the matches in the queries' own cell, and a row for each other cell to visit.
+
+        Only matches that are final have a ``rank``.
+        """
+        candidates = candidates.sort_by("id")
         home, shard = (queries[name][0].as_py() for name in ("_cell", "_shard"))
-        onward = (cells != home) & (shard == 0)
-        visits = (
-            queries.select([*self.query_columns, "point"])
-            .take(rows[onward])
-            .append_column("_cell", pa.array(cells[onward]))
-            .append_column("_reach", pa.array(reach[rows[onward]]))
-        )
-        return pa.concat_tables([matches, visits], promote_options="default")
+        # A null id sorts last here, but ranks first among ties.
+        can_rank = home in self.ranking_cells and not candidates["id"].null_count
+        found, onward = [], {}
+        for p in self.ps:
+            pairs = self._nearest(queries, candidates, np.full(len(queries), self.max_distance), p)
+            onward[p] = self._onward(queries, pairs, home, p)
+            is_final = can_rank & ~np.isin(pairs.query, onward[p].query)
+            ranks = pa.array(pairs.ranks(), mask=~is_final)
+            found.append(self._matches(queries, candidates, pairs, p).append_column("rank", ranks))
+        # Every shard of a cell sees the same queries, so only the first one sends them on.
+        if shard == 0:
+            found.append(self._visits(queries, onward))
+        return pa.concat_tables(found, promote_options="default")
 
     def away(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Give the matches of visiting queries."""
-        return self._match(queries, candidates)[0]
-
-    def _match(
-        self, queries: pa.Table, candidates: pa.Table
-    ) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        """Give the matches, and per query its new reach and whether it has all k of them."""
-        candidates = candidates.sort_by("id")
-        reach, pairs = queries["_reach"].to_numpy(), Pairs()
-        if len(candidates):
-            sides = self._points(queries), self._points(candidates)
-            pairs = nearest_in_block(*sides, reach, self.k, self.p)
+        """Give the matches of visiting queries, under each distance for which they have a reach."""
+        candidates, found = candidates.sort_by("id"), []
+        for p in self.ps:
+            asking = queries.filter(queries[_reach_column(p)].is_valid())
+            pairs = self._nearest(asking, candidates, asking[_reach_column(p)].to_numpy(), p)
+            found.append(self._matches(asking, candidates, pairs, p))
+        return pa.concat_tables(found)
+
+    def _nearest(self, queries: pa.Table, candidates: pa.Table, reach: np.ndarray, p: int) -> Pairs:
+        if not len(queries) or not len(candidates):
+            return Pairs()
+        return nearest_in_block(self._points(queries), self._points(candidates), reach, self.k, p)
+
+    def _matches(self, queries: pa.Table, candidates: pa.Table, pairs: Pairs, p: int) -> pa.Table:
         neighbors = candidates.select(self.neighbor_columns).take(pairs.candidate)
         fields = [values.combine_chunks() for values in neighbors.columns]
-        matches = (
+        return (
             queries.select(self.query_columns)
             .take(pairs.query)
             .append_column("neighbor", pa.StructArray.from_arrays(fields, self.neighbor_columns))
+            .append_column("_p", pa.repeat(pa.scalar(p, pa.int32()), len(neighbors)))
             .append_column("distance", pa.array(pairs.distance))
         )
+
+    def _onward(self, queries: pa.Table, pairs: Pairs, home: int, p: int) -> _Onward:
+        """Find the other cells that could hold something nearer than ``pairs``."""
         has_all = np.bincount(pairs.query, minlength=len(queries)) == self.k
         farthest = np.zeros(len(queries))
         np.maximum.at(farthest, pairs.query, pairs.distance)
-        return matches, np.where(has_all, farthest, reach), has_all
+        reach = np.where(has_all, farthest, self.max_distance)
+        worthwhile = np.where(has_all, reach / self.slack, reach)
+        in_reach = self.cells.leaves_within(to_matrix(queries["point"]), worthwhile, p)
+        rows, cells = map(np.concatenate, zip(*in_reach))
+        return _Onward(rows[cells != home], cells[cells != home], reach)
+
+    def _visits(self, queries: pa.Table, onward: dict[int, _Onward]) -> pa.Table:
+        """Give one row per query and cell, with a reach for each distance that leads there."""
+        shape = len(queries), len(self.cells.child)
+        wanted = {p: np.ravel_multi_index((to.query, to.cell), shape) for p, to in onward.items()}
+        trips = np.unique(np.concatenate(list(wanted.values())))
+        rows, cells = np.unravel_index(trips, shape)
+        visits = queries.select([*self.query_columns, "point"]).take(rows)
+        for p, to in onward.items():
+            reach = pa.array(to.reach[rows], mask=~np.isin(trips, wanted[p]))
+            visits = visits.append_column(_reach_column(p), reach)
+        return visits.append_column("_cell", pa.array(cells))
 
     def _points(self, rows: pa.Table) -> Points:
         groups = rows[self.different].to_numpy() if self.different else None
         return Points(to_matrix(rows["point"]), groups)
 
 
+def _reach_column(p: int) -> str:
+    return f"_reach_{p:g}"
+
+
 def _set_apart(df: DataFrame, same: Sequence[str], max_distance: float) -> DataFrame:
     """Add an axis per column, on which unequal values lie beyond ``max_distance`` of each other."""
     if math.isinf(max_distance):
@@ -201,12 +269,16 @@ def _set_apart(df: DataFrame, same: Sequence[str], max_distance: float) -> DataF
     return df.withColumn("point", F.concat("point", F.array(axes)))
 
 
-def _cut_cells(candidates: DataFrame, n_rows: int, width: int, cell_rows: int) -> Regions:
+def _cut_cells(
+    candidates: DataFrame, n_rows: int, width: int, cell_rows: int, exact: bool
+) -> Regions:
     wanted = _SAMPLED_PER_CELL * max(n_rows / cell_rows, 0.5)
     fraction = min(wanted, _SAMPLE_VALUES / width, n_rows) / n_rows
     sample = candidates.select("point").sample(fraction=fraction, seed=1).toArrow()
     sampled_per_cell = max(math.ceil(cell_rows * fraction), _SAMPLED_PER_CELL // 4)
-    return Regions(np.unique(to_matrix(sample["point"]), axis=0), sampled_per_cell)
+    # The cells decide what an approximate search finds, but only what an exact one costs.
+    axis_to_cut = clearest_axis if exact else widest_axis
+    return Regions(np.unique(to_matrix(sample["point"]), axis=0), sampled_per_cell, axis_to_cut)
 
 
 def _locate(df: DataFrame, cells: Regions) -> DataFrame:
@@ -251,22 +323,27 @@ def _meet(
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     block_rows: int,
+    n_distances: int,
 ) -> DataFrame:
-    """Run ``search`` on each cell as a grid: shards of its candidates by chunks of its queries."""
+    """Run ``search`` on each cell as a grid: shards of its candidates by chunks of its queries.
+
+    A query has matches for each of ``n_distances``, so it counts that often in the size of a chunk
+    and of a task. Columns of ``schema`` that ``search`` leaves out are null.
+    """
     layout = []
     for cell, n_queries in queries.sizes.items():
         n_candidates = candidates.sizes.get(cell, 1)
         # A chunk is no smaller than the shard that is copied for it.
         chunk_rows = min(max(n_candidates, _MIN_QUERIES_PER_BLOCK), block_rows)
-        n_shards, n_chunks = math.ceil(n_candidates / block_rows), math.ceil(n_queries / chunk_rows)
-        layout.append((cell, n_shards, n_chunks))
+        n_chunks = math.ceil(n_distances * n_queries / chunk_rows)
+        layout.append((cell, math.ceil(n_candidates / block_rows), n_chunks))
     spark = queries.rows.sparkSession
     # One row per cell, and the sample's limit bounds the number of cells.
     grid = local_frame(spark, layout, "_cell bigint, _shards int, _chunks int")
     # Searching is costly per byte, so tasks are sized here and not by adaptive execution.
     n_blocks = sum(n_shards * n_chunks for _, n_shards, n_chunks in layout)
     cores = spark.sparkContext.defaultParallelism
-    n_tasks = max(min(n_blocks, cores), n_blocks // _BLOCKS_PER_TASK, 1)
+    n_tasks = n_distances * max(min(n_blocks, cores), n_blocks // _BLOCKS_PER_TASK, 1)
 
     def in_blocks(rows: DataFrame, shard: Column, chunk: Column) -> GroupedData:
         assigned = rows.join(F.broadcast(grid), "_cell").select(
@@ -279,7 +356,11 @@ def _meet(
     def search_block(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         if not len(some_queries):
             return arrow_schema.empty_table()
-        return search(some_queries, some_candidates).cast(arrow_schema)
+        found = search(some_queries, some_candidates)
+        for field in arrow_schema:
+            if field.name not in found.column_names:
+                found = found.append_column(field, pa.nulls(len(found), field.type))
+        return found.select(arrow_schema.names).cast(arrow_schema)
 
     asking = in_blocks(queries.rows, _each_of("_shards"), _one_of("_chunks"))
     offered = in_blocks(candidates.rows, _one_of("_shards"), _each_of("_chunks"))

@@ -5,7 +5,7 @@ Built on a sample, the boxes partition a join. Built on one task's block, they p
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,29 @@ class Pairs(NamedTuple):
         """Pick pairs by a mask or by index."""
         return Pairs(*(values[wanted] for values in self))
 
+    def ranks(self) -> np.ndarray:
+        """Number each query's pairs from 1, given that they come together."""
+        _, starts, group = np.unique(self.query, return_index=True, return_inverse=True)
+        return (np.arange(len(self.query)) - starts[group] + 1).astype(np.int32)
+
+
+def widest_axis(points: np.ndarray) -> int:
+    """Give the axis along which the points vary most."""
+    return np.argmax(np.where(np.ptp(points, axis=0) > 0, points.var(axis=0), -1))
+
+
+def clearest_axis(points: np.ndarray) -> int:
+    """Give the axis whose cut parts the most points by the most room, so that few lie near it."""
+
+    def clearance(values: np.ndarray) -> float:
+        n_left = _balanced_cut(values)
+        n_parted = min(n_left, len(values) - n_left)
+        # The gap between just two sampled values is mostly chance, so look past the nearest few.
+        n_near = n_parted // 8
+        return n_parted * (values[n_left + n_near] - values[n_left - 1 - n_near])
+
+    return np.argmax([clearance(np.sort(values)) for values in points.T])
+
 
 class Regions:
     """A binary partition of space whose leaves hold at most ``leaf_size`` of ``points``.
@@ -50,16 +73,20 @@ class Regions:
     ``child[r] + 1``. Its points lie in the box from ``low[r]`` to ``high[r]``.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int):
+    def __init__(
+        self,
+        points: np.ndarray,
+        leaf_size: int,
+        axis_to_cut: Callable[[np.ndarray], int] = widest_axis,
+    ):
         parts, boxes, cuts = [np.arange(len(points))], [], []
         for region, members in enumerate(parts):
             inside = points[members]
-            low, high = inside.min(axis=0), inside.max(axis=0)
-            boxes.append((low, high))
+            boxes.append((inside.min(axis=0), inside.max(axis=0)))
             if len(members) <= leaf_size:
                 cuts.append((0, 0.0, -1))
                 continue
-            axis = np.argmax(np.where(low < high, inside.var(axis=0), -1))
+            axis = axis_to_cut(inside)
             ascending = np.argsort(inside[:, axis])
             values = inside[ascending, axis]
             n_left = _balanced_cut(values)

@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from downrange.operators.neighbors import nearest_neighbors
-from downrange.operators.regions import Points, nearest_in_block
+from downrange.operators.neighbors import nearest_neighbors, neighbors_by_distance
+from downrange.operators.regions import Points, clearest_axis, nearest_in_block, widest_axis
 from downrange.runtime import local_frame
 from tests.support.compare import assert_same_rows
 
@@ -29,6 +29,11 @@ def brute_force(queries, candidates, k, p, allowed=lambda i, j: True, max_distan
     return pairs
 
 
+def frame_of(spark, points, ids=None):
+    rows = zip(ids or range(len(points)), np.asarray(points, dtype=float).tolist())
+    return local_frame(spark, rows, "id bigint, point array<double>")
+
+
 @pytest.fixture
 def join(spark):
     def run(queries, candidates, *args, **options):
@@ -86,3 +91,42 @@ def test_slack_bounds_the_error_of_an_approximate_search(join):
     assert len(found) == 10 * len(queries)
     assert all(distance <= 1.5 * exact[i] + 1e-8 for i, _, _, distance in found)
     assert np.mean([distance <= exact[i] + 1e-8 for i, _, _, distance in found]) > 0.9
+
+
+@pytest.mark.parametrize("block_rows", [None, 30])
+def test_distances_that_are_searched_together_are_each_exact(spark, block_rows):
+    queries, candidates = awkward_points(150, 4, 12), awkward_points(600, 4, 13)
+    sides = frame_of(spark, queries), frame_of(spark, candidates)
+    found = neighbors_by_distance(*sides, 5, [1, 2], cell_rows=40, block_rows=block_rows)
+    expected = [(p, *pair) for p in (1, 2) for pair in brute_force(queries, candidates, 5, p)]
+    rows = found.select("_p", "id", "rank", "neighbor.id", "distance").collect()
+    assert_same_rows(rows, expected)
+
+
+def test_a_cut_prefers_a_gap_to_a_wider_but_crowded_axis():
+    points = np.column_stack([np.linspace(0, 4, 400), np.arange(400) % 2, np.zeros(400)])
+    assert (widest_axis(points), clearest_axis(points)) == (0, 1)
+
+
+def test_matches_that_are_final_in_their_cell_are_not_shuffled(spark, shuffled_rows):
+    n, k = 4000, 10
+    points = frame_of(spark, np.random.default_rng(14).normal(size=(n, 2)))
+
+    def search():
+        found = neighbors_by_distance(points, points, k, [1, 2], cell_rows=2000)
+        assert len(found.collect()) == 2 * n * k
+
+    assert sum(shuffled_rows(search)) < n * k
+
+
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_queries_that_share_an_id_share_their_ranks_across_cells(spark, shared_id):
+    queries = frame_of(spark, [[10.25], [190.125]], [shared_id, shared_id])
+    found = nearest_neighbors(queries, frame_of(spark, np.arange(200)[:, None]), 2, cell_rows=40)
+    expected = [(shared_id, 1, 190), (shared_id, 2, 10)]
+    assert_same_rows(found.select("id", "rank", "neighbor.id").collect(), expected)
+
+
+def test_a_candidate_without_an_id_ranks_first_among_ties(spark):
+    found = nearest_neighbors(frame_of(spark, [[0]]), frame_of(spark, [[1], [-1]], [3, None]), 2)
+    assert_same_rows(found.select("rank", "neighbor.id").collect(), [(1, None), (2, 3)])
