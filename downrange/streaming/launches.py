@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from downrange.operators.enrichment import SOURCE_COLUMNS, Lookups, enrich_flights, single_flights
 from downrange.operators.grouping import newest_per_key
 from downrange.operators.shaping import utc_date
-from downrange.runtime import checkpoint, output_folder
+from downrange.runtime import checkpoint, computed_once, output_folder
 from downrange.sources.responses import RECENCY, accepted, decode_responses, rejected
 from downrange.streaming.feeds import Feed
 from downrange.streaming.sinks import AppendSink, UpsertSink
@@ -49,16 +49,28 @@ def stream_monthly_landings(
     folder = output_folder(spark, output_dir)
     columns = ["launch_id", "launchpad", "date_utc", "cores"]
     feed = Feed(spark, input_dir, "launches", folder, columns)
-    landed = F.filter("cores", lambda core: core["landing_success"])
-    launches = utc_date(feed.rows, "date_utc", "date").select(
+    sink = monthly_landings_table(spark, folder)
+    feed.catch_up(monthly_landings(feed.rows), sink.write, mode="update")
+    return sink.read()
+
+
+def monthly_landings(launches: DataFrame) -> DataFrame:
+    """Count distinct launches, their cores and their landings per launchpad and UTC month."""
+    # Using just this field lets the scan skip the cores' others. Unlike a filter with a lambda,
+    # array_remove is compiled.
+    outcomes = F.col("cores.landing_success")
+    n_landed = F.array_size(outcomes) - F.array_size(F.array_remove(outcomes, True))
+    counted = utc_date(launches, "date_utc", "date").select(
         "launch_id",
         "launchpad",
-        F.trunc("date", "month").alias("month"),
-        F.zeroifnull(F.array_size("cores")).alias("n_cores"),
-        F.zeroifnull(F.array_size(landed)).alias("n_landed"),
+        "date",
+        F.zeroifnull(F.array_size(outcomes)).alias("n_cores"),
+        F.zeroifnull(n_landed).alias("n_landed"),
     )
-    counts = (
-        launches.dropna(subset="month")
+    return (
+        computed_once(counted, "month", F.trunc("date", "month"))
+        .drop("date")
+        .dropna(subset="month")
         .dropDuplicates(["launch_id"])
         .groupBy(*_MONTH_KEY)
         .agg(
@@ -67,9 +79,6 @@ def stream_monthly_landings(
             F.sum("n_landed").alias("n_landed"),
         )
     )
-    sink = monthly_landings_table(spark, folder)
-    feed.catch_up(counts, sink.write, mode="update")
-    return sink.read()
 
 
 def newest_launches_table(spark: SparkSession, output_dir: str) -> UpsertSink:
