@@ -1,5 +1,7 @@
 """Streams of launch records and of the raw responses that carry them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,6 +111,6 @@ def stream_launch_upsert(
     return sink.read().drop("response_id", "position")
 
 
-def _merge_versions(records: DataFrame) -> DataFrame:
-    newest = newest_per_key(records, ["launch_id"], RECENCY, F.sum("n_versions").alias("n_all"))
+def _merge_versions(records: DataFrame, keys: Sequence[str] = ("launch_id",)) -> DataFrame:
+    newest = newest_per_key(records, keys, RECENCY, F.sum("n_versions").alias("n_all"))
     return newest.withColumn("n_versions", F.col("n_all")).drop("n_all")

@@ -1,5 +1,7 @@
 """The stream of page revisions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ def stream_page_scrape(
     return sink.read()
 
 
-def of_newest_revisions(records: DataFrame) -> DataFrame:
-    """Keep the records of each url's newest revision."""
+def of_newest_revisions(records: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
+    """Keep the records of each url's newest revision, grouping them by ``keys``."""
     # Spark applies a rank limit on the map side too: each task sends on one revision per url.
-    newest_first = Window.partitionBy("url").orderBy(F.desc("revised_at"), F.desc("page_id"))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("revised_at"), F.desc("page_id"))
     ranked = records.withColumn("_rank", F.rank().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downrange.operators.grouping import newest_per_key
-from downrange.runtime import checkpoint
+from downrange.runtime import checkpoint, session_setting
 from downrange.sources import filesystem
 from downrange.sources.outputs import publish, read_manifest
 
 # Once there are this many folders of the same size in batches, they become one.
 _FOLDERS_PER_MERGE = 8
 
+# Names, in a commit record, the hash by which Spark deals rows to shuffle partitions.
+_BUCKET_HASH = "murmur3"
+
 
 class Sink:
     """A table that is committed batch by batch. Subclasses say what a batch does to it."""
@@ -84,8 +87,12 @@ class UpsertSink(Sink):
     """A table in buckets by a hash of ``keys``, of which a batch rewrites those that it touches.
 
     ``merge`` reduces any mix of stored and changed rows to the current ones, in the same columns.
-    Without it, a key's changed row replaces its stored one. The table keeps as many buckets as its
-    first batch had shuffle partitions.
+    It gets the rows and the columns to group them by. Without it, a key's changed row replaces its
+    stored one. The table keeps as many buckets as its first batch had shuffle partitions.
+
+    A bucket is one partition of a shuffle by ``keys``. So a batch that comes out of such a shuffle
+    is merged and written where it is, and only the stored rows move. Reduce a batch to its current
+    rows first, since all of a key's rows meet in one task.
     """
 
     def __init__(
@@ -93,7 +100,7 @@ class UpsertSink(Sink):
         spark: SparkSession,
         root: str,
         keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
     ):
         super().__init__(spark, root)
         self._keys, self._merge = keys, merge
@@ -101,18 +108,32 @@ class UpsertSink(Sink):
     def _apply(self, batch: DataFrame, before: dict, folder: str) -> dict:
         n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         n_buckets = before.get("n_buckets", n_partitions)
-        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(n_buckets))
-        batch = checkpoint(batch)
-        touched = {f"bucket={row[0]}" for row in batch.select(bucket).distinct().collect()}
+        # Adaptive execution would join small partitions, and hide how the checkpoint is dealt out.
+        with session_setting(batch.sparkSession, "spark.sql.adaptive.enabled", "false"):
+            changed = checkpoint(self._in_buckets(batch, n_buckets))
+        touched = {f"bucket={n}" for n in changed.agg(F.collect_set("bucket")).first()[0]}
         live = {path.rpartition("/")[2]: path for path in before["paths"]}
-        stored = self._scan([live[name] for name in touched & live.keys()], batch.schema)
-        merged = self._merged(stored, batch).select(*batch.columns, bucket.alias("bucket"))
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
-        live |= {name: f"{folder}/{name}" for name in touched}
-        return {"paths": sorted(live.values()), "n_buckets": n_buckets}
-
-    def _merged(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        if self._merge:
-            return self._merge(changed.union(stored))
+        if before.get("bucket_hash") != _BUCKET_HASH:
+            # In a table that was written under another hash, a key may be in any bucket.
+            touched = set(live)
+        stored = self._scan([live.pop(name) for name in touched & live.keys()], batch.schema)
+        merged = self._merged(self._in_buckets(stored, n_buckets), changed, n_buckets)
+        merged.select(changed.columns).write.partitionBy("bucket").parquet(folder)
+        names = filesystem.list_names(self.spark, folder)
+        live |= {name: f"{folder}/{name}" for name in names if name.startswith("bucket=")}
+        return {"paths": sorted(live.values()), "n_buckets": n_buckets, "bucket_hash": _BUCKET_HASH}
+
+    def _in_buckets(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        """Add ``bucket``, with a partition for each. Spark moves no rows that already lie so."""
+        bucket = F.pmod(F.hash(*self._keys), F.lit(n_buckets))
+        return rows.repartition(n_buckets, *self._keys).withColumn("bucket", bucket)
+
+    def _merged(self, stored: DataFrame, changed: DataFrame, n_buckets: int) -> DataFrame:
         both = changed.withColumn("_is_new", F.lit(True)).union(stored.select("*", F.lit(False)))
-        return newest_per_key(both, self._keys, ["_is_new"])
+        # A union of frames that are dealt out alike stays so, and then Spark skips this shuffle.
+        both = both.repartition(n_buckets, *self._keys)
+        # With the bucket first, the merge's sort also serves the write.
+        keys = ["bucket", *self._keys]
+        if self._merge:
+            return self._merge(both.drop("_is_new"), keys)
+        return newest_per_key(both, keys, ["_is_new"])
